@@ -8,12 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unread",
-}
-
 
 def constant(value: object, data_type: str) -> Column:
     """A nested literal, which the optimizer folds once."""
@@ -35,23 +29,3 @@ def remove(text: Column | str, *fragments: str) -> Column:
     for fragment in fragments:
         text = F.replace(text, F.lit(fragment))
     return text
-
-
-def strict_json_object(text: Column, fields: str) -> Column:
-    """Parse `fields` from a text that is exactly one standard JSON object; otherwise NULL.
-
-    Spark's parser stops after the first value and ignores what follows. The text is therefore
-    put in an array ahead of its own hash, and accepted only if the parser reaches that hash next.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.concat(
-        F.lit('{"items":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
-    )
-    schema = f"items array<struct<{fields}, _seal string>>, unread string"
-
-    def whole_object(parsed: Column) -> Column:
-        items = parsed["items"]
-        reached_seal = (F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal.cast("string"))
-        return F.when(parsed["unread"].isNull() & reached_seal, items[0])
-
-    return let(F.from_json(sealed, schema, STRICT_JSON), whole_object)

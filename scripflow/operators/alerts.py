@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scripflow.functions.expressions import strict_json_object
-from scripflow.functions.numbers import finite, parse_decimal
+from scripflow.functions.messages import number_field, parse_message, text_field
 from scripflow.functions.symbols import EXCHANGE_PREFIXES, from_chart_name, to_trading_symbol
 
-FIELDS = ("passphrase", "action", "ticker", "price", "quantity")
+TEXT_FIELDS = ("passphrase", "action", "ticker")
+NUMBER_FIELDS = ("price", "quantity")
 EXCHANGE = EXCHANGE_PREFIXES[0]
 
 
@@ -49,12 +49,12 @@ def validate_alerts(alerts: DataFrame, passphrase: str | None) -> DataFrame:
     a bracket order carries its own. Without a configured passphrase, none is checked. This works
     row by row, on tables and streams alike.
     """
-    message = strict_json_object(F.col("body"), ", ".join(f"{name} variant" for name in FIELDS))
-    fields = alerts.withColumn("message", message).select(
+    body, message = F.col("body"), F.col("message")
+    fields = alerts.withColumn("message", parse_message(body, TEXT_FIELDS + NUMBER_FIELDS)).select(
         *alerts.columns,
-        F.col("message").isNull().alias("malformed"),
-        *(_text(name).alias(name) for name in ("passphrase", "action", "ticker")),
-        *(_number(name).alias(name) for name in ("price", "quantity")),
+        message.isNull().alias("malformed"),
+        *(text_field(message, name).alias(name) for name in TEXT_FIELDS),
+        *(number_field(message, body, name, absent=0.0).alias(name) for name in NUMBER_FIELDS),
     )
     trusted = F.col("passphrase").eqNullSafe(passphrase) if passphrase else F.lit(True)
     side = F.expr("CASE lower(action) WHEN 'buy' THEN 'B' WHEN 'sell' THEN 'S' END")
@@ -80,13 +80,3 @@ def validate_alerts(alerts: DataFrame, passphrase: str | None) -> DataFrame:
         "ticker",
         *(F.when(accepted, value).alias(name) for name, value in details.items()),
     )
-
-
-def _text(field: str) -> Column:
-    value = F.col("message")[field]
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def _number(field: str) -> Column:
-    value = F.col("message")[field]
-    return F.when(value.isNull(), 0.0).otherwise(finite(parse_decimal(F.trim(value.cast("string")))))

@@ -34,9 +34,7 @@ def knn_impute(spark: SparkSession, folder: str) -> DataFrame:
 def approx_knn_impute(spark: SparkSession, folder: str) -> DataFrame:
     """Each gap in the headline figures, filled from approximately nearest companies."""
     filled = imputation.knn_impute(_headline(spark, folder), reach=APPROXIMATE_REACH)
-    return filled.selectExpr("symbol", "features", "explode(donors) AS (feature, donors)").selectExpr(
-        "symbol", "feature", "features[feature] AS value", "donors"
-    )
+    return imputation.filled_gaps(filled)
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,8 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
         "spark.ui.showConsoleProgress": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.codegen.cache.maxEntries": "4000",
     }
     builder = SparkSession.builder.appName("scripflow").config(map=defaults | (conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()

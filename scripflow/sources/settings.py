@@ -1,11 +1,14 @@
-"""Settings files: one JSON object with the fields of a settings class."""
+"""Settings from JSON files and from the command line."""
 
 from __future__ import annotations
 
 import dataclasses
 import json
+from collections.abc import Mapping
+from contextlib import suppress
 from datetime import date, time
-from typing import TypeVar, get_args, get_type_hints
+from types import UnionType
+from typing import TypeVar, get_args, get_origin, get_type_hints
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -15,27 +18,53 @@ from scripflow.errors import InputError
 Settings = TypeVar("Settings")
 
 
-def read_settings(spark: SparkSession, path: str, kind: type[Settings]) -> Settings:
-    """Load a settings file. Absent fields keep their defaults; dates and times are ISO text.
-
-    Unknown fields are refused, since a misspelt one would silently leave its default in force.
-    """
+def read_settings(spark: SparkSession, path: str, defaults: Settings) -> Settings:
+    """Apply a file of one JSON object to a settings object. Dates and times are ISO text."""
     try:
         document = spark.read.text(path, wholetext=True).first()
-        return _convert(json.loads(document.value if document else ""), kind)
+        values = json.loads(document.value if document else "")
     except (AnalysisException, ValueError) as error:
-        raise InputError(f"Cannot use the settings file {path}: {error}") from error
-
-
-def _convert(value: object, hint: type) -> object:
-    if dataclasses.is_dataclass(hint):
-        if not isinstance(value, dict):
-            raise ValueError(f"{hint.__name__} must be a JSON object")
-        hints = get_type_hints(hint)
-        if unknown := sorted(set(value) - set(hints)):
-            raise ValueError(f"unknown fields {', '.join(unknown)}")
-        return hint(**{name: _convert(field, hints[name]) for name, field in value.items()})
-    for kind in (date, time):
-        if isinstance(value, str) and kind in (hint, *get_args(hint)):
-            return kind.fromisoformat(value)
+        raise InputError(f"Cannot read the settings file {path}: {error}") from error
+    return changed(defaults, values)
+
+
+def parse_assignment(assignment: str) -> dict:
+    """'model.trees=50' becomes {'model': {'trees': 50}}. A value that is not JSON is text."""
+    path, _, value = assignment.partition("=")
+    with suppress(ValueError):
+        value = json.loads(value)
+    for name in reversed(path.split(".")):
+        value = {name: value}
     return value
+
+
+def changed(settings: Settings, values: object) -> Settings:
+    """A copy of `settings` with the given fields changed.
+
+    Unknown and mistyped fields are refused: a slip would otherwise leave a default in force.
+    """
+    hints = get_type_hints(type(settings))
+    if not isinstance(values, Mapping):
+        raise InputError(f"Expected an object with some of the settings {', '.join(hints)}.")
+    if unknown := sorted(set(values) - set(hints)):
+        raise InputError(f"Unknown settings: {', '.join(unknown)}. Known: {', '.join(hints)}.")
+    fields = {
+        name: changed(getattr(settings, name), value)
+        if dataclasses.is_dataclass(hints[name])
+        else _typed(name, value, hints[name])
+        for name, value in values.items()
+    }
+    return dataclasses.replace(settings, **fields)
+
+
+def _typed(name: str, value: object, hint: type) -> object:
+    kinds = get_args(hint) if isinstance(hint, UnionType) else (get_origin(hint) or hint,)
+    for kind in kinds:
+        if kind in (date, time) and isinstance(value, str):
+            with suppress(ValueError):
+                return kind.fromisoformat(value)
+        if kind is float and type(value) is int:
+            return float(value)
+        if type(value) is kind or kind is Mapping and isinstance(value, Mapping):
+            return value
+    raise InputError(f"The setting {name} must be {' or '.join(k.__name__ for k in kinds)}.")

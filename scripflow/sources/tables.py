@@ -123,9 +123,9 @@ class KeyedTable(Table):
         if len(folders) <= 1:
             return rows
         write = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("write")
-        versions = rows.withColumn("version", F.struct(*self.newest_by, write))
-        winners = versions.groupBy(*self.key).agg(F.max("version").alias("version"))
-        return versions.join(winners, [*self.key, "version"], "left_semi").select(*rows.columns)
+        versions = rows.withColumn("_version", F.struct(*self.newest_by, write))
+        winners = versions.groupBy(*self.key).agg(F.max("_version").alias("_version"))
+        return versions.join(winners, [*self.key, "_version"], "left_semi").select(*rows.columns)
 
 
 class Ledger(Table):
