@@ -7,8 +7,6 @@ from datetime import time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scripflow.functions.numbers import column
-
 FRIDAY = 4
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -34,15 +32,9 @@ def microseconds(name: str) -> Column:
     return F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, CAST({name} AS timestamp_ntz))")
 
 
-def slot_number(ts: Column | str, slot_minutes: int) -> Column:
-    """The number of the fixed-length time slot that holds `ts`."""
-    minute = F.unix_date(column(ts).cast("date")).cast("bigint") * 1440
-    return F.floor((minute + F.hour(ts) * 60 + F.minute(ts)) / slot_minutes)
-
-
-def slot_start(ts: Column | str, slot_minutes: int) -> Column:
-    """`ts` rounded down to a multiple of `slot_minutes`."""
-    return F.expr(EPOCH) + minutes(slot_minutes) * slot_number(ts, slot_minutes)
+def time_slot(ts: Column | str, slot_minutes: int) -> Column:
+    """The `start` and `end` of the fixed-length slot that holds `ts`."""
+    return F.window(ts, f"{slot_minutes} minutes")
 
 
 def week_end(day: Column | str) -> Column:

@@ -49,7 +49,7 @@ def trend_following_alerts(
 
     Writes `alerts.json`, each alert timed at its day's close, and returns the entries and exits.
     """
-    events = trend_following(clean_bars(inputs.table("daily_bars"), DAILY), settings)
+    events = trend_following(clean_bars(inputs.table("daily_bars"), DAILY), DAILY, settings)
     body = alerts.trend_alert_body(passphrase, from_ticker("ticker"))
     signals = materialize(events.withColumn("body", body))
     close = F.col("trade_date").cast("timestamp_ntz") + minutes(minutes_since_midnight(MARKET_CLOSE))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scripflow.operators import facts, pages
-from scripflow.operators.fact_ratios import calculated_ratio_facts
+from scripflow.operators.fact_ratios import RATIO_KEYS, calculated_ratio_facts
 from scripflow.operators.fact_reports import coverage_report, snapshot_summary
 from scripflow.session import materialize
 from scripflow.sources import snapshots
@@ -35,10 +35,13 @@ def build_fact_snapshot(
     """
     fetches = inputs.table("company_pages")
     outcomes = materialize(pages.crawl_outcomes(fetches, inputs.table("watchlist")))
-    scraped = pages.page_facts(fetches, outcomes, settings.align_headers)
-    aliased = materialize(facts.map_aliases(scraped, inputs.rule_book, settings.exact_aliases))
-    ratios = calculated_ratio_facts(aliased, settings.zero_debt)
-    complete = materialize(facts.overwrite_facts(aliased, ratios, facts.page_metadata(outcomes)))
+    scraped = materialize(pages.page_facts(fetches, outcomes, settings.align_headers))
+    copies = materialize(facts.alias_copies(scraped, inputs.rule_book, settings.exact_aliases))
+    aliased = facts.overwrite_facts(scraped, copies, inputs.rule_book.keys_by_name("alias"))
+    added = calculated_ratio_facts(aliased, settings.zero_debt).unionByName(
+        facts.page_metadata(outcomes), allowMissingColumns=True
+    )
+    complete = facts.overwrite_facts(aliased, materialize(added), [*RATIO_KEYS, *facts.METADATA_KEYS])
     written = snapshots.write_snapshot(facts.finalize_facts(complete), f"{output}/snapshot")
     written = materialize(written)
     missing = outcomes.where("outcome != 'ok'")

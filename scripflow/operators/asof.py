@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scripflow.functions.times import slot_number
-from scripflow.session import broadcast_if_small, large_groups
+from scripflow.functions.times import time_slot
+from scripflow.session import broadcast_if_small, large_groups, materialize
 
 SLOT_MINUTES = 1
 
@@ -39,17 +39,15 @@ def asof_join(rows: DataFrame, events: DataFrame, key: str, time: str) -> DataFr
     if large_groups(rows.select(key).union(events.select(key)), [key]).isEmpty():
         return carry_forward(rows, events, [key], time)
 
-    slot = slot_number(time, SLOT_MINUTES)
-    instants = rows.select(key, time).distinct().withColumn("slot", slot)
-    events = events.withColumn("slot", slot)
+    slot = time_slot(time, SLOT_MINUTES)
+    instants = materialize(rows.select(key, time, slot["start"].alias("slot")).distinct())
     asked = instants.select(key, "slot").distinct()
 
-    closing = events.groupBy(key, (F.col("slot") + 1).alias("slot")).agg(
-        F.max("event").alias("event")
-    )
+    closing = events.groupBy(key, slot["end"].alias("slot")).agg(F.max("event").alias("event"))
     opening = carry_forward(asked, closing, [key], "slot")
     inside = (
-        events.join(broadcast_if_small(asked), [key, "slot"], "left_semi")
+        events.select(key, time, slot["start"].alias("slot"), "event")
+        .join(broadcast_if_small(asked), [key, "slot"], "left_semi")
         .groupBy(key, "slot", time)
         .agg(F.max("event").alias("event"))
     )

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from scripflow.functions.numbers import is_price
 from scripflow.functions.symbols import to_ticker
-from scripflow.functions.times import minutes, minutes_since_midnight, slot_start, week_end
+from scripflow.functions.times import minutes, minutes_since_midnight, time_slot, week_end
 from scripflow.operators.asof import carry_forward
 from scripflow.operators.indicators import ema
 from scripflow.operators.series import DAILY, Axis, scan
+from scripflow.session import broadcast_if_small
 
 PRICE_COLUMNS = ("open_price", "high_price", "low_price", "close_price")
 BAR_MINUTES = 15
@@ -85,7 +86,7 @@ def with_higher_timeframes(
     days = look_up(days, closes, DAILY_TREND_LENGTH, "day_used", "daily_ema")
     weeks = weeks.withColumnRenamed("friday", "trade_date")
     days = look_up(days, weeks, WEEKLY_TREND_LENGTH, "week_used", "weekly_ema")
-    return keyed.join(days, ["ticker", "trade_date"]).drop("ticker", "trade_date")
+    return keyed.join(broadcast_if_small(days), ["ticker", "trade_date"]).drop("ticker", "trade_date")
 
 
 def with_tick_faults(ticks: DataFrame, max_delay_minutes: int = MAX_TICK_DELAY_MINUTES) -> DataFrame:
@@ -97,7 +98,7 @@ def with_tick_faults(ticks: DataFrame, max_delay_minutes: int = MAX_TICK_DELAY_M
 
 def ticks_to_bars(ticks: DataFrame, bar_minutes: int = BAR_MINUTES) -> DataFrame:
     """Distinct, faultless ticks as one bar per symbol and `bar_start`."""
-    start = slot_start("ts", bar_minutes).alias("bar_start")
+    start = time_slot("ts", bar_minutes)["start"].alias("bar_start")
     return ticks.groupBy("symbol", start).agg(*tick_aggregates())
 
 

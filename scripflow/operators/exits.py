@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scripflow.functions.numbers import TOLERANCE
-from scripflow.operators.ranking import with_position
 from scripflow.operators.signals import PivotSettings
 from scripflow.session import materialize
 
 FAN_OUT = 64
-SERIES = ["symbol", "action"]
+FLOORS, CEILINGS = ("buy_floor", "sell_floor"), ("buy_ceiling", "sell_ceiling")
 
 
 def label_bracket_exits(
@@ -28,72 +27,73 @@ def label_bracket_exits(
     A trade enters at the next bar's open. Its levels lie a share of the previous close from the
     entry, and a bar that touches both counts as a stop.
     """
-    numbered = materialize(with_position(materialize(bars), ["symbol"], ["ts"]))
-    longest = numbered.agg(F.max("position")).first()[0] or 0
-    opens = numbered.selectExpr("symbol", "position AS entry_bar", "open_price AS entry_price")
-    trades = (
-        numbered.where("action IS NOT NULL")
-        .selectExpr("symbol", "ts", "action", "position + 1 AS entry_bar")
-        .join(opens, ["symbol", "entry_bar"], "left")
-    )
-    bands = _bands(numbered, settings)
-    exits = _first_touch(trades, bands, "entry_bar", longest, fan_out).withColumnRenamed(
-        "touch", "position"
+    target, stop = f"{settings.target}D * close_before", f"{settings.stop}D * close_before"
+    bands = materialize(bars).selectExpr(
+        "*",
+        f"high_price - {target} + {TOLERANCE} AS buy_floor",
+        f"low_price + {stop} - {TOLERANCE} AS buy_ceiling",
+        f"high_price - {stop} + {TOLERANCE} AS sell_floor",
+        f"low_price + {target} - {TOLERANCE} AS sell_ceiling",
     )
-    stopped = "IF(action = 'buy', entry_price >= ceiling, entry_price <= floor)"
-    return exits.join(bands, [*SERIES, "position"], "left").selectExpr(
+    leaves = _nodes(bands, fan_out, "ts", "action", "open_price", "close_before")
+    longest = (leaves.agg(F.max("node")).first()[0] or 0) * fan_out
+
+    signals = leaves.selectExpr("symbol", "inline(filter(children, bar -> bar.action IS NOT NULL))")
+    trades = signals.selectExpr("symbol", "ts", "action", "position + 1 AS entry_bar")
+    filled = _look_in(trades, leaves, f"entry_bar div {fan_out}", "child.position = entry_bar")
+    trades = filled.selectExpr(*trades.columns, "found.open_price AS entry_price")
+
+    stopped = "IF(action = 'buy', entry_price >= found.buy_ceiling, entry_price <= found.sell_floor)"
+    share = f"IF({stopped}, -{settings.stop}D, {settings.target}D) * IF(action = 'buy', 1, -1)"
+    return _first_touch(trades, leaves, "entry_bar", longest, fan_out).selectExpr(
         "symbol",
         "ts",
         "action",
         "entry_price",
-        f"""CASE WHEN entry_price IS NULL THEN 'unfilled' WHEN exit_ts IS NULL THEN 'open'
+        f"""CASE WHEN entry_price IS NULL THEN 'unfilled' WHEN found IS NULL THEN 'open'
                  WHEN {stopped} THEN 'stop' ELSE 'target' END AS outcome""",
-        "exit_ts",
-        f"entry_price + IF({stopped} = (action = 'buy'), -below, above) AS exit_level",
-        "CAST(position - entry_bar + 1 AS int) AS bars_held",
+        "found.ts AS exit_ts",
+        f"entry_price + {share} * found.close_before AS exit_level",
+        "CAST(found.position - entry_bar + 1 AS int) AS bars_held",
     )
 
 
-def _bands(bars: DataFrame, settings: PivotSettings) -> DataFrame:
-    """Per bar and side, the `floor` and `ceiling` between which an entry price is untouched."""
-    target, stop = f"{settings.target}D * close_before", f"{settings.stop}D * close_before"
-    sides = f"stack(2, 'buy', {target}, {stop}, 'sell', {stop}, {target}) AS (action, above, below)"
-    return bars.selectExpr("symbol", "position", "ts", "high_price", "low_price", sides).selectExpr(
-        *SERIES,
-        "position",
-        "ts AS exit_ts",
-        "above",
-        "below",
-        f"high_price - above + {TOLERANCE} AS floor",
-        f"low_price + below - {TOLERANCE} AS ceiling",
+def _nodes(bands: DataFrame, fan_out: int, *details: str) -> DataFrame:
+    """One `node` per `fan_out` positions, with those `children` and the band that all leave free."""
+    child = F.struct("position", *FLOORS, *CEILINGS, *details)
+    return materialize(
+        bands.groupBy("symbol", F.expr(f"position div {fan_out} AS node")).agg(
+            F.collect_list(child).alias("children"),
+            *(F.max(name).alias(name) for name in FLOORS),
+            *(F.min(name).alias(name) for name in CEILINGS),
+        )
     )
 
 
-def _first_touch(
-    trades: DataFrame, bands: DataFrame, start: str, last: int, fan_out: int
-) -> DataFrame:
-    """Add `touch`: the first position from `start` to `last` whose band the entry price is outside."""
-    nodes = bands.groupBy(*SERIES, F.expr(f"position div {fan_out} AS node")).agg(
-        F.collect_list(F.struct("position", "floor", "ceiling")).alias("children"),
-        F.max("floor").alias("floor"),
-        F.min("ceiling").alias("ceiling"),
+def _look_in(trades: DataFrame, nodes: DataFrame, node: str, test: str) -> DataFrame:
+    """Set `found` to the first child of the given node that passes the test."""
+    return (
+        trades.withColumn("node", F.expr(node))
+        .join(nodes.select("symbol", "node", "children"), ["symbol", "node"], "left")
+        .withColumn("found", F.expr(f"array_min(filter(children, child -> {test}))"))
+        .drop("node", "children")
     )
-    touch = f"""array_min(filter(children, child -> child.position >= {start}
-                    AND (entry_price <= child.floor OR entry_price >= child.ceiling)).position)"""
-
-    def search(rows: DataFrame, node: str) -> DataFrame:
-        return (
-            rows.withColumn("node", F.expr(node))
-            .join(nodes.select(*SERIES, "node", "children"), [*SERIES, "node"], "left")
-            .selectExpr(*trades.columns, f"{touch} AS touch")
-        )
 
+
+def _first_touch(
+    trades: DataFrame, nodes: DataFrame, start: str, last: int, fan_out: int
+) -> DataFrame:
+    """Set `found` to the first child from position `start` on whose band the entry is outside."""
+    touches = f"""child.position >= {start} AND IF(action = 'buy',
+                      entry_price <= child.buy_floor OR entry_price >= child.buy_ceiling,
+                      entry_price <= child.sell_floor OR entry_price >= child.sell_ceiling)"""
     own_node = f"(({start}) div {fan_out})"
-    nearby = search(trades, own_node)
+    nearby = _look_in(trades, nodes, own_node, touches)
     if last < fan_out:
         return nearby
-    near = f"near_{last}"
-    parents = nodes.selectExpr(*SERIES, "node AS position", "floor", "ceiling")
-    marked = nearby.selectExpr(*trades.columns, f"touch IS NOT NULL AS {near}")
-    later = _first_touch(marked, parents, f"{own_node} + 1", last // fan_out, fan_out)
-    return search(later, f"IF({near} OR touch IS NULL, {own_node}, touch)")
+    nearby = materialize(nearby)
+    parents = _nodes(nodes.withColumnRenamed("node", "position"), fan_out)
+    missed = nearby.where("found IS NULL")
+    later = _first_touch(missed, parents, f"{own_node} + 1", last // fan_out, fan_out)
+    descended = _look_in(later, nodes, f"nvl(found.position, {own_node})", touches)
+    return nearby.where("found IS NOT NULL").unionByName(descended)

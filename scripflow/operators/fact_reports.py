@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scripflow.functions.expressions import constant
 from scripflow.functions.numbers import finite
-from scripflow.operators.facts import first_per_name, matching_rules, numeric_facts
+from scripflow.operators.facts import first_per_name, numeric_facts, with_matching_names
 from scripflow.sources.rules import RuleBook
 
 # The clipping bounds, the size cut-off and the median that the fundamental analysis uses.
@@ -16,22 +16,19 @@ REPORTED_QUANTILES = {"p01": 0.01, "p10": 0.10, "p50": 0.50, "p99": 0.99}
 
 def coverage_report(facts: DataFrame, rule_book: RuleBook) -> DataFrame:
     """Per company and category, how many of the wanted names occur in some key."""
-    wanted = [(name, name) for name in rule_book.keys("coverage")]
+    wanted = {name: [name] for name in rule_book.keys("coverage")}
     categories = constant(rule_book.keys_by_name("coverage"), "map<string, array<string>>")
+    present = with_matching_names(facts, wanted).groupBy("symbol").agg(F.collect_set("name"))
     companies = (
-        matching_rules(facts.select("symbol", "fact_key").distinct(), wanted, exact=False)
-        .select("symbol", F.posexplode_outer("matches.name").alias("match", "name"))
-        .groupBy("symbol")
-        .agg(
-            F.expr("count_if(coalesce(match, 0) = 0) AS data_points"),
-            F.collect_set("name").alias("present"),
-        )
+        facts.groupBy("symbol")
+        .agg(F.count_distinct("fact_key").alias("data_points"))
+        .join(present.toDF("symbol", "present"), "symbol", "left")
     )
     return companies.select("*", F.explode(categories).alias("category", "names")).selectExpr(
         "symbol",
         "category",
         "data_points",
-        "size(array_intersect(names, present)) AS found",
+        "size(array_intersect(names, nvl(present, array()))) AS found",
         "size(names) AS wanted",
         "concat(found, '/', wanted) AS coverage",
     )
@@ -57,14 +54,10 @@ def snapshot_summary(facts: DataFrame, key_rules: DataFrame) -> DataFrame:
 def key_ratio_audit(facts: DataFrame, rule_book: RuleBook) -> DataFrame:
     """Per company and key ratio, the first key that equals its name, else the first containing it."""
     wanted = rule_book.keys("audit")
-    matched = matching_rules(facts, [(name, name) for name in wanted], exact=False)
-    candidates = F.expr(
-        """transform(matches, rule -> struct(
-               rule.name AS name, rule.phrase != lower_key AS partial,
-               ord, fact_key, num_value, text_value))"""
-    )
+    matches = with_matching_names(facts, {name: [name] for name in wanted})
+    candidate = "struct(lower(name) != lower(fact_key) partial, ord, fact_key, num_value, text_value)"
     return (
-        first_per_name(matched, candidates)
+        first_per_name(facts, matches, F.expr(candidate))
         .withColumn("wanted", F.explode(constant(wanted, "array<string>")))
         .withColumn("fact", F.expr("found[wanted]"))
         .select(

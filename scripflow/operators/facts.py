@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from scripflow.functions.amounts import CRORE, amount
 from scripflow.functions.expressions import constant
 from scripflow.functions.numbers import finite
+from scripflow.session import broadcast_if_small
 from scripflow.sources.rules import RuleBook
 
 # Text values that a snapshot does not store.
 EMPTY_TEXTS = ("", "None", "N/A")
 
+METADATA_KEYS = ("Ticker", "Data URL", "Last Updated")
+
 # Facts that a step adds sort after a page's own, in the order of the steps.
 FIRST_ALIAS_ORD = 1 << 60
 FIRST_RATIO_ORD = 2 << 60
@@ -54,65 +57,70 @@ def normalize_amounts(facts: DataFrame) -> DataFrame:
     return amounts.dropDuplicates(["symbol", "fact_key"])
 
 
-def matching_rules(facts: DataFrame, rules: Sequence[tuple[str, str]], exact: bool) -> DataFrame:
-    """Add `matches`: the (name, phrase) rules whose phrase is in the key, ignoring case."""
-    phrases = [{"name": name, "phrase": phrase.lower()} for name, phrase in rules]
-    test = "lower_key = rule.phrase" if exact else "contains(lower_key, rule.phrase)"
-    return (
-        facts.withColumns(
-            {
-                "lower_key": F.lower("fact_key"),
-                "rules": constant(phrases, "array<struct<name string, phrase string>>"),
-            }
-        )
-        .withColumn("matches", F.expr(f"filter(rules, rule -> {test})"))
-        .drop("rules")
+def with_matching_names(
+    facts: DataFrame, phrases: Mapping[str, Sequence[str]], exact: bool = False
+) -> DataFrame:
+    """One row per fact and `name` that has a phrase in the fact's key, ignoring case.
+
+    Keys repeat from company to company, so each distinct key is matched only once.
+    """
+    lowered = {name: [phrase.lower() for phrase in own] for name, own in phrases.items()}
+    test = "lower_key = phrase" if exact else "contains(lower_key, phrase)"
+    names = f"map_keys(map_filter(rules, (name, phrases) -> exists(phrases, phrase -> {test})))"
+    matches = (
+        facts.select("fact_key")
+        .distinct()
+        .withColumn("lower_key", F.lower("fact_key"))
+        .withColumn("rules", constant(lowered, "map<string, array<string>>"))
+        .selectExpr("fact_key", f"explode({names}) AS name")
     )
+    return facts.join(broadcast_if_small(matches), "fact_key")
 
 
-def first_per_name(facts: DataFrame, candidates: Column) -> DataFrame:
-    """One row per symbol, with a map `found` from each name to its least candidate.
+def first_per_name(facts: DataFrame, matches: DataFrame, candidate: Column) -> DataFrame:
+    """One row per symbol of `facts`, with a map `found` from each `name` to its least candidate.
 
-    `candidates` is each fact's array of structs that begin with a `name`. A symbol's map is
-    bounded by the number of names, whatever its number of facts.
+    A symbol's map is bounded by the number of names, whatever its number of matches.
     """
-    return (
-        facts.select("symbol", F.explode_outer(candidates).alias("candidate"))
-        .groupBy("symbol", F.col("candidate.name").alias("name"))
-        .agg(F.min("candidate").alias("first"))
+    found = (
+        matches.groupBy("symbol", "name")
+        .agg(F.min(candidate).alias("first"))
         .groupBy("symbol")
-        .agg(F.expr("collect_list(struct(name, first)) FILTER (WHERE name IS NOT NULL) AS found"))
-        .withColumn("found", F.map_from_entries("found"))
+        .agg(F.expr("map_from_entries(collect_list(struct(name, first))) AS found"))
     )
+    return facts.select("symbol").distinct().join(found, "symbol", "left")
 
 
-def map_aliases(facts: DataFrame, rule_book: RuleBook, exact: bool = False) -> DataFrame:
-    """Copy to each standard name the last fact whose key contains one of its aliases.
+def alias_copies(facts: DataFrame, rule_book: RuleBook, exact: bool = False) -> DataFrame:
+    """Under each standard name, a copy of the last fact whose key contains one of its aliases.
 
-    A copy names its `source_key` and replaces an original with the same key. Short aliases also
-    match inside words, as 'ev' does in 'Revenue', unless `exact` asks for the whole key.
+    Short aliases also match inside words, as 'ev' does in 'Revenue', unless `exact` asks for the
+    whole key.
     """
-    aliases = [(rule.rule_name, rule.fact_key) for rule in rule_book.rules("alias")]
-    names = constant(list(rule_book.keys_by_name("alias")), "array<string>")
-    targets = matching_rules(facts, aliases, exact).select(
-        "symbol",
-        F.posexplode(F.expr("concat(array(fact_key), matches.name)")).alias("copy", "target"),
-        F.struct("ord", "fact_key", "num_value", "text_value").alias("fact"),
-    )
-    winners = targets.groupBy("symbol", "target").agg(
-        F.expr("max(struct(copy > 0 AS is_copy, fact)) AS winner"),
-        F.expr("min(fact.ord) FILTER (WHERE copy = 0) AS ord"),
-    )
-    return winners.select(
-        "symbol",
-        F.col("target").alias("fact_key"),
-        F.coalesce("ord", F.array_position(names, F.col("target")) + FIRST_ALIAS_ORD).alias("ord"),
-        finite("winner.fact.num_value").alias("num_value"),
-        "winner.fact.text_value",
-        F.expr("IF(winner.is_copy, winner.fact.fact_key, NULL) AS source_key"),
+    aliases = rule_book.keys_by_name("alias")
+    place = F.array_position(constant(list(aliases), "array<string>"), F.col("name"))
+    return (
+        with_matching_names(facts, aliases, exact)
+        .groupBy("symbol", "name")
+        .agg(F.max(F.struct("ord", "fact_key", "num_value", "text_value")).alias("source"))
+        .select(
+            "symbol",
+            F.col("name").alias("fact_key"),
+            (place + FIRST_ALIAS_ORD).alias("ord"),
+            finite("source.num_value").alias("num_value"),
+            "source.text_value",
+            F.col("source.fact_key").alias("source_key"),
+        )
     )
 
 
+def map_aliases(facts: DataFrame, rule_book: RuleBook, exact: bool = False) -> DataFrame:
+    """Each fact once, with the `alias_copies` added. A copy names its `source_key`."""
+    names = list(rule_book.keys_by_name("alias"))
+    originals = sanitize_facts(facts).withColumn("source_key", F.lit(None).cast("string"))
+    return overwrite_facts(originals, alias_copies(facts, rule_book, exact), names)
+
+
 def as_facts(rows: DataFrame, values: Mapping[str, Column], into: str, first_ord: int) -> DataFrame:
     """Turn expressions over one row per symbol into facts, with their values in column `into`."""
     by_key = F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
@@ -123,27 +131,27 @@ def as_facts(rows: DataFrame, values: Mapping[str, Column], into: str, first_ord
     )
 
 
-def overwrite_facts(facts: DataFrame, *updates: DataFrame) -> DataFrame:
-    """Set facts. A key that exists already gets the new value and keeps its position."""
-    layers = facts.withColumn("layer", F.lit(0))
-    for number, update in enumerate(updates, start=1):
-        layer = update.withColumn("layer", F.lit(number))
-        layers = layers.unionByName(layer, allowMissingColumns=True)
-    return (
-        layers.groupBy("symbol", "fact_key")
-        .agg(F.min("ord").alias("ord"), F.expr("max(struct(layer, num_value, text_value)) AS top"))
-        .select("symbol", "fact_key", "ord", "top.num_value", "top.text_value")
+def overwrite_facts(facts: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Set facts under the given keys. A key that exists gets the new value and keeps its position.
+
+    Facts under all other keys pass by without a shuffle.
+    """
+    affected = F.col("fact_key").isin(list(keys))
+    values = facts.drop("symbol", "fact_key", "ord").columns
+    merged = (
+        facts.where(affected)
+        .unionByName(updates.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        .groupBy("symbol", "fact_key")
+        .agg(F.min("ord").alias("ord"), F.max(F.struct("is_new", *values)).alias("winner"))
+        .select("symbol", "fact_key", "ord", *(f"winner.{name}" for name in values))
     )
+    return facts.where(~affected).unionByName(merged)
 
 
 def page_metadata(outcomes: DataFrame) -> DataFrame:
     """Facts that say where and when each company's page was fetched."""
     stamp = F.regexp_extract(F.col("fetched_at").cast("string"), r"^[^.]+", 0)
-    values = {
-        "Ticker": F.col("symbol"),
-        "Data URL": F.col("url"),
-        "Last Updated": F.translate(stamp, " ", "T"),
-    }
+    values = dict(zip(METADATA_KEYS, (F.col("symbol"), F.col("url"), F.translate(stamp, " ", "T"))))
     return as_facts(outcomes.where("outcome = 'ok'"), values, "text_value", FIRST_METADATA_ORD)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from scripflow.functions.numbers import clip, finite, ratio
 from scripflow.operators.facts import numeric_facts
 from scripflow.operators.ranking import exact_quantiles
-from scripflow.session import materialize
+from scripflow.session import materialize, task_count
 
 MAX_MISSING_SHARE = 0.5
 
@@ -53,18 +53,25 @@ def feature_table(
     rows = materialize(values.unionByName(companies, allowMissingColumns=True))
     counts = rows.groupBy("cohort", "feature").count()
     sizes = counts.where("feature IS NULL").selectExpr("cohort", "count AS size")
-    kept = (
-        attach(counts, sizes)
-        .where(F.col("size") - F.col("count") <= F.col("size") * max_missing)
-        .groupBy("cohort")
-        .agg(F.sort_array(F.collect_list("feature")).alias("kept"))
+    # Most companies have a kept feature, so there are about as few as one company has values.
+    kept = F.broadcast(
+        materialize(
+            attach(counts.where("feature IS NOT NULL"), sizes)
+            .where(F.col("size") - F.col("count") <= F.col("size") * max_missing)
+            .select("cohort", "feature")
+        )
     )
-    entries = "collect_list(struct(feature, value)) FILTER (WHERE array_contains(kept, feature))"
-    gathered = attach(rows, kept).groupBy("cohort", "symbol").agg(
-        F.map_from_entries(F.expr(entries)).alias("own")
+    gaps = rows.where("feature IS NULL").drop("feature").join(kept, "cohort", "left")
+    entries = "collect_list(struct(feature, value)) FILTER (WHERE feature IS NOT NULL)"
+    return materialize(
+        rows.join(kept, ["cohort", "feature"], "left_semi")
+        .unionByName(gaps)
+        .repartition(task_count(rows.sparkSession), "cohort", "symbol")
+        .groupBy("cohort", "symbol", "feature")
+        .agg(F.max("value").alias("value"))
+        .groupBy("cohort", "symbol")
+        .agg(F.expr(f"map_from_entries(sort_array({entries})) AS features"))
     )
-    features = "map_from_arrays(kept, transform(kept, name -> own[name])) AS features"
-    return materialize(attach(gathered, kept).selectExpr("cohort", "symbol", features))
 
 
 def headline_features(facts: DataFrame) -> DataFrame:
@@ -167,9 +174,11 @@ def _one_row_per_cohort(per_feature: DataFrame) -> DataFrame:
 def _map_features(
     table: DataFrame, statistics: DataFrame, change: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    features = F.col("features")
-    changed = F.transform_values("statistics", lambda name, found: change(features[name], found))
-    none = F.create_map().cast("map<string, double>")
-    return attach(table, statistics).withColumn("features", F.coalesce(changed, none)).drop(
-        "statistics"
+    """Change each value by its feature's statistics. A feature that has none is dropped."""
+    paired = F.map_filter(
+        F.expr("map_zip_with(features, statistics, (name, value, found) -> (value AS value, found AS found))"),
+        lambda _, pair: pair["found"].isNotNull(),
     )
+    changed = F.transform_values(paired, lambda _, pair: change(pair["value"], pair["found"]))
+    features = F.coalesce(changed, F.create_map())
+    return attach(table, statistics).withColumn("features", features).drop("statistics")

@@ -12,6 +12,7 @@ import sys
 from typing import TypeVar
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -156,6 +157,52 @@ def dmi_adx(length: int = WILDER_LENGTH, smoothing: int = WILDER_LENGTH) -> Step
     return Step(RANGE_INPUTS, "plus_di double, minus_di double, adx double", advance, history)
 
 
+def channel_crossings(breakout: int, breakdown: int, trailing: int) -> Step:
+    """The flags of `with_channels`, for strategies that also run on streams."""
+    lines = {
+        "breakout_up": ("high_price", 1, breakout),
+        "breakout_down": ("low_price", -1, breakdown),
+        "exit_up": ("high_price", 1, trailing),
+        "exit_down": ("low_price", -1, trailing),
+    }
+
+    def advance(bars: Arrays, memory: Memory) -> Arrays:
+        flags = {}
+        for name, (price, sign, length) in lines.items():
+            before = memory.extend(name, sign * bars[price], length)[:-1]
+            gap = sign * bars["close_price"] - sliding_window_view(before, length).max(axis=1)
+            flags[name] = crosses_over(gap, memory.previous(f"{name}.gap", gap))
+        return flags
+
+    return Step(RANGE_INPUTS, flag_columns(*lines), advance, max(breakout, breakdown, trailing) + 1)
+
+
+def vortex_crossings(length: int = WILDER_LENGTH) -> Step:
+    """The flags of `with_vortex`, for strategies that also run on streams."""
+
+    def advance(bars: Arrays, memory: Memory) -> Arrays:
+        def total(name: str, values: np.ndarray) -> np.ndarray:
+            return sliding_window_view(memory.extend(name, values, length - 1), length).sum(axis=1)
+
+        high, low, close = (memory.previous(f"vortex.{name}", bars[name]) for name in RANGE_INPUTS)
+        ranges = total("vortex.range", true_range(bars, close))
+        rise = total("vortex.rise", np.abs(bars["high_price"] - low))
+        fall = total("vortex.fall", np.abs(bars["low_price"] - high))
+        gap = np.where(ranges > 0, rise / ranges - fall / ranges, np.nan)
+        before = memory.previous("vortex.gap", gap)
+        return {
+            "cross_up": crosses_over(gap, before, TOLERANCE),
+            "cross_down": crosses_over(-gap, -before, TOLERANCE),
+        }
+
+    return Step(RANGE_INPUTS, flag_columns("cross_up", "cross_down"), advance, length + 1)
+
+
+def flag_columns(*names: str) -> str:
+    """The outputs of a step that adds Boolean columns."""
+    return ", ".join(f"{name} boolean" for name in names)
+
+
 def true_range(bars: Arrays, close_before: np.ndarray) -> np.ndarray:
     """The bar's range, stretched to include the close before it; NaN without that close."""
     high, low = bars["high_price"], bars["low_price"]

@@ -43,10 +43,11 @@ class OrderSettings:
 def fill_alert_price(accepted: DataFrame, ticks: DataFrame) -> DataFrame:
     """Add `price` and `price_source`: the alert's own price, else the last trade before it."""
     priced, unpriced = accepted.where("alert_price > 0"), accepted.where("alert_price <= 0")
-    wanted = broadcast_if_small(unpriced.select("symbol").distinct())
+    wanted = broadcast_if_small(unpriced.groupBy("symbol").agg(F.max("ts").alias("last_asked")))
     trades = (
         ticks.where(is_price("price"))
-        .join(wanted, "symbol", "left_semi")
+        .join(wanted, "symbol")
+        .where("ts <= last_asked")
         .select("symbol", "ts", F.struct("ts", "tick_id", "price").alias("event"))
     )
     from_ticks = asof_join(unpriced, trades, "symbol", "ts")

@@ -4,15 +4,25 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
-from contextlib import suppress
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from operator import attrgetter
 
-# HTML elements that have no end tag, and those whose content is not page text.
+# HTML elements that have no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-CODE_TAGS = ("script", "style")
+
+# Everything on a page that is not text. Each form may be cut short by the end of the page.
+MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (?P<code>script|style)(?=[\s/>]).*?(?:</(?P=code)\s*>|\Z)
+           | (?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)
+             (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
+           | [!?/][^>]*+>? )""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 
 # Words in a class attribute that mark each kind of element.
 FIGURE_BOX = "ratio|metric|value|data|info|stats"
@@ -28,13 +38,12 @@ Pairs = Iterator[tuple[str, str]]
 _number = attrgetter("number")
 
 
-@dataclass
+@dataclass(slots=True)
 class Element:
     """An element, numbered in start-tag order. Its descendants are the numbers up to `last`."""
 
     number: int
     tag: str
-    classes: str
     parent: Element | None
     text_start: int
     text_end: int = 0
@@ -46,66 +55,60 @@ class Element:
         return candidates[start : bisect_right(candidates, self.last, start, key=_number)]
 
 
-class Page(HTMLParser):
-    """A page as a flat list of elements and a flat list of trimmed text nodes."""
+class Page:
+    """A page as lists of elements and of trimmed text nodes, all in page order.
+
+    An element without an end tag ends with its parent, and an end tag without a start is ignored.
+    """
 
     def __init__(self, html: str):
-        super().__init__()
-        self._elements = [Element(0, "", "", None, 0)]
-        self._open = self._elements.copy()
+        self._by_tag: dict[str, list[Element]] = defaultdict(list)
+        self._classed: list[tuple[Element, str]] = []
+        self._open = [Element(0, "", None, 0)]
+        self._count = 0
         self._nodes: list[str] = []
-        self._pending: list[str] = []
-        # Markup that the tokenizer gives up on ends the page there.
-        with suppress(AssertionError, ValueError):
-            self.feed(html)
-            self.close()
-        self._close_down_to(0)
+        end = 0
+        for token in MARKUP.finditer(html):
+            if text := html[end : token.start()]:
+                self._nodes.append(_decode(text).strip())
+            end = token.end()
+            if token["closing"]:
+                self._end(token["tag"].lower())
+            elif token["tag"]:
+                self._start(token["tag"].lower(), token["attributes"])
+        self._nodes.append(_decode(html[end:]).strip())
+        self._end("")
 
     def find(self, *tags: str, classed: str = "") -> list[Element]:
         """The elements with one of the tags, if any are given, and a matching class attribute."""
-        found = [e for e in self._elements if e.tag in tags] if tags else self._elements
         if not classed:
-            return found
+            return sorted((element for tag in tags for element in self._by_tag[tag]), key=_number)
         matches = re.compile(classed, re.IGNORECASE).search
-        return [e for e in found if e.classes and matches(e.classes)]
+        return [e for e, names in self._classed if (not tags or e.tag in tags) and matches(names)]
 
     def text(self, element: Element) -> str:
         """The element's text nodes, joined without a separator."""
         return "".join(self._nodes[element.text_start : element.text_end])
 
-    def handle_starttag(self, tag, attrs):
-        self._end_text_node()
-        classes = dict(attrs).get("class") or ""
-        element = Element(len(self._elements), tag, classes, self._open[-1], len(self._nodes))
-        self._elements.append(element)
+    def _start(self, tag: str, attributes: str) -> None:
+        self._count += 1
+        element = Element(self._count, tag, self._open[-1], len(self._nodes))
+        self._by_tag[tag].append(element)
         self._open.append(element)
-        if tag in VOID_TAGS:
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag):
-        for depth in range(len(self._open) - 1, 0, -1):
+        pairs = ATTRIBUTE.findall(attributes) if attributes else ()
+        if classes := [value for name, value in pairs if name.lower() == "class"]:
+            self._classed.append((element, _decode(classes[-1])))
+        closes_itself = attributes.endswith("/") and not (pairs and pairs[-1][1].endswith("/"))
+        if closes_itself or tag in VOID_TAGS:
+            self._end(tag)
+
+    def _end(self, tag: str) -> None:
+        for depth in range(len(self._open) - 1, -1, -1):
             if self._open[depth].tag == tag:
-                self._close_down_to(depth)
+                for element in self._open[depth:]:
+                    element.text_end, element.last = len(self._nodes), self._count
+                del self._open[depth:]
                 return
-        self._end_text_node()
-
-    def handle_data(self, data):
-        if self._open[-1].tag not in CODE_TAGS:
-            self._pending.append(data)
-
-    def handle_comment(self, data):
-        self._end_text_node()
-
-    def _end_text_node(self) -> None:
-        if self._pending:
-            self._nodes.append("".join(self._pending).strip())
-            self._pending.clear()
-
-    def _close_down_to(self, depth: int) -> None:
-        self._end_text_node()
-        while len(self._open) > depth:
-            element = self._open.pop()
-            element.text_end, element.last = len(self._nodes), len(self._elements) - 1
 
 
 def table_pairs(page: Page, header_shift: int = 1) -> Pairs:
@@ -152,6 +155,14 @@ def section_pairs(page: Page) -> Pairs:
             yield pair
 
 
+def _decode(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # A character reference with thousands of digits.
+        return text
+
+
 def _next_after(element: Element, candidates: list[Element]) -> Element | None:
     index = bisect_left(candidates, element.number + 1, key=_number)
     return candidates[index] if index < len(candidates) else None

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scripflow.functions.amounts import PLACEHOLDERS, scraped_number
@@ -65,19 +66,12 @@ def extract_pairs(
     Stored snapshots key a table cell by the header to its left, which gives the first column the
     empty period that the metric rules read. `align_headers` uses the header above the cell.
     """
-    finders = {
-        "table": partial(page_pairs.table_pairs, header_shift=0 if align_headers else 1),
-        "list": page_pairs.list_pairs,
-        "div": page_pairs.div_pairs,
-        "span": page_pairs.span_pairs,
-        "section": page_pairs.section_pairs,
-    }
-    chosen = {method: finders[method] for method in methods}
+    finders = _finders(align_headers)
 
     def parse(html: str | None) -> Iterator[tuple]:
         page = page_pairs.Page(html or "")
-        for method, find in chosen.items():
-            for seq, (key, value) in enumerate(find(page), start=1):
+        for method in methods:
+            for seq, (key, value) in enumerate(finders[method](page), start=1):
                 yield method, seq, key, value
 
     fields = "method string, seq int, fact_key string, raw_value string"
@@ -85,16 +79,20 @@ def extract_pairs(
     return pairs.select("fetch_id", "method", "seq", "symbol", "fact_key", "raw_value")
 
 
-def merge_facts(pairs: DataFrame) -> DataFrame:
-    """One row per page and key: the last value, at the position `ord` of the key's first mention."""
-    place = _place_on_page()
-    merged = (
-        pairs.repartition("fetch_id")
-        .groupBy("fetch_id", "symbol", "fact_key")
-        .agg(F.min(place).alias("first_place"), F.max_by("raw_value", place).alias("raw_value"))
-    )
-    position = F.row_number().over(Window.partitionBy("fetch_id").orderBy("first_place"))
-    return merged.select("symbol", "fact_key", position.cast("bigint").alias("ord"), "raw_value")
+def merge_facts(pages: DataFrame, align_headers: bool = False) -> DataFrame:
+    """One row per page and key: the last value, at the position `ord` of the key's first mention.
+
+    A page's pairs are merged where it is parsed, which saves shuffling every one of them.
+    """
+    finders = _finders(align_headers)
+
+    def parse(html: str | None) -> Iterator[tuple]:
+        page = page_pairs.Page(html or "")
+        merged = dict(pair for method in METHODS for pair in finders[method](page))
+        return zip(merged, count(1), merged.values())
+
+    fields = "fact_key string, ord bigint, raw_value string"
+    return expand_documents(pages.select("symbol", "html"), "html", parse, fields)
 
 
 def clean_scraped_values(raw_facts: DataFrame) -> DataFrame:
@@ -110,9 +108,14 @@ def clean_scraped_values(raw_facts: DataFrame) -> DataFrame:
 
 def page_facts(pages: DataFrame, outcomes: DataFrame, align_headers: bool = False) -> DataFrame:
     """The merged and cleaned facts on each symbol's chosen page."""
-    pairs = extract_pairs(scan_pages(pages, outcomes), align_headers=align_headers)
-    return clean_scraped_values(merge_facts(pairs))
+    return clean_scraped_values(merge_facts(scan_pages(pages, outcomes), align_headers))
 
 
-def _place_on_page() -> Column:
-    return F.shiftleft(F.array_position(F.lit(list(METHODS)), F.col("method")), 32) + F.col("seq")
+def _finders(align_headers: bool) -> dict[str, Callable[[page_pairs.Page], page_pairs.Pairs]]:
+    return {
+        "table": partial(page_pairs.table_pairs, header_shift=0 if align_headers else 1),
+        "list": page_pairs.list_pairs,
+        "div": page_pairs.div_pairs,
+        "span": page_pairs.span_pairs,
+        "section": page_pairs.section_pairs,
+    }

@@ -49,10 +49,8 @@ def scan_prices(bars: DataFrame, start: date | None = None, end: date | None = N
         bars = bars.where(F.col("trade_date") >= start)
     if end:
         bars = bars.where(F.col("trade_date") < end)
-    whole = DAILY.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    usable = F.least(F.count("open_price").over(whole), F.count("close_price").over(whole)) > 0
     prices = DAILY.gather(opens_and_closes(bars))
-    return prices.withColumn("usable", usable).where("usable").drop("usable")
+    return prices.withColumn("usable", _has_open_and_close()).where("usable").drop("usable")
 
 
 def price_panel(bars: DataFrame) -> DataFrame:
@@ -64,9 +62,10 @@ def price_panel(bars: DataFrame) -> DataFrame:
     first = F.when(DAILY.previous("day").isNull(), 0).otherwise(F.col("day"))
     last = F.coalesce(F.lead("day").over(DAILY.window) - 1, "last_day")
     return (
-        scan_prices(bars)
+        DAILY.gather(opens_and_closes(bars))
         .join(calendar, "trade_date")
-        .withColumn("covered", F.sequence(first, last))
+        .withColumns({"covered": F.sequence(first, last), "usable": _has_open_and_close()})
+        .where("usable")
         .selectExpr("ticker", "open_price", "close_price", "day AS own", "explode(covered) AS day")
         .join(calendar, "day")
         .selectExpr(
@@ -78,33 +77,42 @@ def price_panel(bars: DataFrame) -> DataFrame:
     )
 
 
-def forward_fill(price: str) -> Column:
-    """The ticker's latest price on or before the date."""
-    so_far = DAILY.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def forward_fill(price: str, lag: int = 0) -> Column:
+    """The ticker's latest price on or before the date that lies `lag` dates back."""
+    so_far = DAILY.window.rowsBetween(Window.unboundedPreceding, -lag)
     return F.last(price, ignorenulls=True).over(so_far)
 
 
-def with_period_return(panel: DataFrame, price: str, name: str, pad: bool = True) -> DataFrame:
-    """Add the change of `price` since the date before. With `pad`, a gap repeats the last price."""
-    level = panel.withColumn(name, forward_fill(price) if pad else F.col(price))
-    return level.withColumn(name, F.col(name) / DAILY.previous(name) - 1)
+def period_return(price: str, pad: bool = True) -> Column:
+    """The change of `price` since the date before. With `pad`, a gap repeats the last price."""
+    if pad:
+        return forward_fill(price) / forward_fill(price, lag=1) - 1
+    return F.col(price) / DAILY.previous(price) - 1
+
+
+def forward_target() -> Column:
+    """What the model learns: the next date's `open_return`, clipped."""
+    return clip(F.lead("open_return").over(DAILY.window), -MAX_DAILY_MOVE, MAX_DAILY_MOVE)
+
+
+def rolling_stats(lag: int = 0) -> dict[str, Column]:
+    """The 5- and 20-day mean closes, the open's gap to each, and the volatility of `close_return`."""
+    averages = {f"ma_{days}": DAILY.rolling(F.sum, "close_price", days, lag) / days for days in (5, 20)}
+    opening = F.lag("open_price", lag).over(DAILY.window)
+    gaps = {f"{name}_rel": opening / average - 1 for name, average in averages.items()}
+    return averages | gaps | {"volatility": DAILY.rolling(F.stddev_samp, "close_return", 20, lag)}
 
 
 def with_forward_returns(panel: DataFrame, pad: bool = True) -> DataFrame:
-    """Add `open_return` and the model's `target`: the next date's open return, clipped."""
-    target = clip(F.lead("open_return").over(DAILY.window), -MAX_DAILY_MOVE, MAX_DAILY_MOVE)
-    return with_period_return(panel, "open_price", "open_return", pad).withColumn("target", target)
+    """Add `open_return` and the model's `target`."""
+    returns = panel.withColumn("open_return", period_return("open_price", pad))
+    return returns.withColumn("target", forward_target())
 
 
 def with_rolling_stats(panel: DataFrame, pad: bool = True) -> DataFrame:
-    """Add the 5- and 20-day mean closes, the open's gap to each, and 20-day volatility."""
-    averages = {f"ma_{days}": DAILY.rolling(F.avg, "close_price", days) for days in (5, 20)}
-    return (
-        with_period_return(panel, "close_price", "close_return", pad)
-        .withColumns(averages | {"volatility": DAILY.rolling(F.stddev_samp, "close_return", 20)})
-        .withColumns({f"{name}_rel": F.expr(f"open_price / {name} - 1") for name in averages})
-        .drop("close_return")
-    )
+    """Add `close_return` and the `rolling_stats`."""
+    returns = panel.withColumn("close_return", period_return("close_price", pad))
+    return returns.withColumns(rolling_stats())
 
 
 def technical_features(bars: DataFrame, pad: bool = True) -> DataFrame:
@@ -112,16 +120,18 @@ def technical_features(bars: DataFrame, pad: bool = True) -> DataFrame:
 
     A row is `scorable` with all of `TECHNICAL_FEATURES`, and `trainable` with a target as well.
     """
-    current = with_rolling_stats(with_forward_returns(price_panel(bars), pad), pad)
-    sources = {"return_1d": "open_return", "close_before": "close_price"} | {
-        name: name for name in ("ma_5", "ma_20", "ma_5_rel", "ma_20_rel", "volatility")
+    returns = {f"{side}_return": period_return(f"{side}_price", pad) for side in ("open", "close")}
+    shifted = rolling_stats(lag=1) | {
+        "target": forward_target(),
+        "return_1d": DAILY.previous("open_return"),
+        "close_before": DAILY.previous("close_price"),
     }
-    lagged = current.withColumns({name: DAILY.previous(of) for name, of in sources.items()})
+    lagged = price_panel(bars).withColumns(returns).withColumns(shifted).drop(*returns)
     limits = dict.fromkeys(("return_1d", "ma_5_rel", "ma_20_rel"), (-MAX_DAILY_MOVE, MAX_DAILY_MOVE))
     limits["volatility"] = (0.0, MAX_VOLATILITY)
     scorable = " AND ".join(f"{name} IS NOT NULL" for name in TECHNICAL_FEATURES)
     return (
-        scan(lagged.drop("open_return"), DAILY, [rsi(source="close_before")])
+        scan(lagged, DAILY, [rsi(source="close_before")])
         .withColumns({name: clip(name, *bounds) for name, bounds in limits.items()})
         .selectExpr(
             *("ticker", "trade_date", "open_price", "close_price", "target"),
@@ -153,3 +163,8 @@ def price_momentum(bars: DataFrame, as_of: date | None = None, months: int = 12)
         F.max("day").alias("last_date"),
         F.expr("nvl(max_by(close_price, day) / min_by(close_price, day) - 1, 0) AS momentum"),
     )
+
+
+def _has_open_and_close() -> Column:
+    whole = DAILY.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.least(F.count("open_price").over(whole), F.count("close_price").over(whole)) > 0

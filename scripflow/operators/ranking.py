@@ -41,9 +41,7 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame
     return rows.withColumn("position", position.cast("bigint"))
 
 
-def position_by_slices(
-    rows: DataFrame, by: Sequence[str], order: Order, name: str = "position"
-) -> DataFrame:
+def position_by_slices(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """`with_position` for large groups: sort in even slices, then add each slice's offset.
 
     Slice bounds come from sampling, so the slices are checkpointed before they are counted.
@@ -59,7 +57,7 @@ def position_by_slices(
         .agg(F.count("*").alias("size"), F.max("_row").alias("last_row"))
         .select(*by, "_slice", (F.sum("size").over(so_far) - F.col("last_row")).alias("_offset"))
     )
-    position = (F.col("_row") + F.col("_offset")).alias(name)
+    position = (F.col("_row") + F.col("_offset")).alias("position")
     return sliced.join(broadcast_if_small(offsets), [*by, "_slice"]).select(*rows.columns, position)
 
 

@@ -74,17 +74,10 @@ def screen_fields(
     facts: DataFrame, rule_book: RuleBook, fields: Sequence[str] = FIELDS
 ) -> DataFrame:
     """One row per symbol. Each field is its first candidate key present, even an unreadable one."""
-    by_key: dict[str, list[dict]] = {}
-    for rule in rule_book.rules("screen"):
-        by_key.setdefault(rule.fact_key, []).append(rule._asdict())
-    rules = constant(by_key, "map<string, array<struct<rule_name string, rule_id bigint>>>")
+    matches = rule_book.match(facts, "screen").withColumn("name", F.col("rule.rule_name"))
     value = suffixed_amount(F.col("num_value"), F.col("text_value")).alias("value")
-    candidates = F.transform(
-        rules[F.col("fact_key")],
-        lambda rule: F.struct(rule["rule_name"].alias("name"), rule["rule_id"], value),
-    )
-    columns = (f"found.{name}.value AS {name}" for name in fields)
-    return first_per_name(facts, candidates).selectExpr("symbol", *columns)
+    found = first_per_name(facts, matches, F.struct("rule.rule_id", value))
+    return found.selectExpr("symbol", *(f"found.{name}.value AS {name}" for name in fields))
 
 
 def overlay_quotes(fields: DataFrame, quotes: DataFrame, momentum: DataFrame) -> DataFrame:

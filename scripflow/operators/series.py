@@ -105,6 +105,9 @@ class Step:
     history: float = math.inf
 
 
+Scanner = Callable[[DataFrame, Axis, Sequence[Step], str], DataFrame]
+
+
 def step_inputs(steps: Sequence[Step], available: Sequence[str]) -> list[str]:
     """The columns of a table that the steps read."""
     return [name for name in available if any(name in step.inputs for step in steps)]
@@ -124,10 +127,11 @@ def run_steps(steps: Sequence[Step], bars: Arrays, memory: Memory) -> Arrays:
     return columns
 
 
-def scan(bars: DataFrame, axis: Axis, steps: Sequence[Step]) -> DataFrame:
+def scan(bars: DataFrame, axis: Axis, steps: Sequence[Step], only: str | None = None) -> DataFrame:
     """Add the columns of `steps`, in one pass over bars that Spark has sorted.
 
     Bars stream through in Arrow batches, so memory does not depend on the length of a series.
+    `only` names a Boolean column that the returned rows must have set.
     """
     inputs, outputs = step_inputs(steps, bars.columns), step_outputs(steps)
     added_fields, keys = to_arrow_schema(outputs), axis.keys
@@ -145,7 +149,7 @@ def scan(bars: DataFrame, axis: Axis, steps: Sequence[Step]) -> DataFrame:
             for added in added_fields:
                 values = np.concatenate([run[added.name] for run in runs])
                 batch = batch.append_column(added, pa.array(values, added.type, from_pandas=True))
-            yield batch
+            yield batch.filter(batch[only]) if only else batch
 
     ordered = axis.gather(bars).sortWithinPartitions(*keys, axis.time)
     return ordered.mapInArrow(advance, StructType(bars.schema.fields + outputs.fields))
@@ -158,15 +162,18 @@ def in_pieces(
 
     If any series is too long for one task, all are cut into pieces that run in parallel. Each
     piece is preceded by copies of the `history` bars before it, which are dropped afterwards.
+    `compute` gets the bars with their `position` in the whole series.
     """
     if large_groups(bars, axis.keys).isEmpty():
-        return compute(bars, axis)
+        position = F.row_number().over(axis.window).cast("bigint")
+        return compute(axis.gather(bars).withColumn("position", position), axis)
     size = max(rows_per_task(bars.sparkSession), int(history))
-    numbered = position_by_slices(bars, axis.keys, [axis.time], "_bar")
-    home, last_user = f"(_bar - 1) div {size}", f"(_bar - 1 + {int(history)}) div {size}"
-    pieces = numbered.selectExpr("*", f"explode(sequence({home}, {last_user})) AS _piece")
-    computed = compute(pieces, Axis((*axis.keys, "_piece"), axis.time))
-    return computed.where(f"_piece = {home}").drop("_bar", "_piece")
+    home, last_user = f"(position - 1) div {size}", f"(position - 1 + {int(history)}) div {size}"
+    pieces = position_by_slices(bars, axis.keys, [axis.time]).selectExpr(
+        "*", f"explode(sequence({home}, {last_user})) AS piece"
+    )
+    by_piece = Axis((*axis.keys, "piece"), axis.time)
+    return compute(by_piece.gather(pieces), by_piece).where(f"piece = {home}").drop("piece")
 
 
 def _runs_of_equal_keys(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[int, int]]:

@@ -1,7 +1,7 @@
 """Entry and exit signals of the pivot-breakout and trend-following strategies.
 
 The rules take a mapping from column name to values and use only comparisons and `&`. They thus
-apply unchanged to a DataFrame in a batch job and to NumPy arrays in a stream's state function.
+apply unchanged to a DataFrame and to the arrays of a scan, in a batch job or in a stream.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date, time
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 import numpy as np
@@ -28,7 +28,18 @@ from scripflow.operators.bars import (
     with_higher_timeframes,
 )
 from scripflow.operators.indicators import Values, crossing
-from scripflow.operators.series import DAILY, INTRADAY, Arrays, Axis, Memory, Step, in_pieces, scan
+from scripflow.operators.series import (
+    DAILY,
+    INTRADAY,
+    Arrays,
+    Axis,
+    Memory,
+    Scanner,
+    Step,
+    in_pieces,
+    scan,
+)
+from scripflow.session import broadcast_if_small, materialize
 
 NEUTRAL_RSI = 50
 # The columns that trigger a buy and a sell, for each kind of entry.
@@ -39,6 +50,7 @@ MODES = {
     "vortex": ("vortex",),
     "either": ("breakout", "vortex"),
 }
+ENTRY_FLAGS = ("buy", "sell", "signals")
 POSITION_INPUTS = (
     *("buy", "sell", "exit_up", "exit_down", "day_is_over"),
     *("high_price", "low_price", "close_price", "atr"),
@@ -99,10 +111,9 @@ def pivot_levels(high: Values, low: Values, close: Values) -> dict[str, Values]:
 def pivot_entry_rule(bars: Mapping[str, Values]) -> dict[str, Values]:
     """In session, buy a break of resistance above the EMA and sell a break of support below it."""
     trend = bars["close_price"] - bars["ema"]
-    return {
-        "buy": bars["in_session"] & bars["breaks_resistance"] & (trend > TOLERANCE),
-        "sell": bars["in_session"] & bars["breaks_support"] & (trend < -TOLERANCE),
-    }
+    buy = bars["in_session"] & bars["breaks_resistance"] & (trend > TOLERANCE)
+    sell = bars["in_session"] & bars["breaks_support"] & (trend < -TOLERANCE)
+    return {"buy": buy, "sell": sell, "signals": buy | sell}
 
 
 def with_session(bars: DataFrame, settings: PivotSettings) -> DataFrame:
@@ -111,23 +122,29 @@ def with_session(bars: DataFrame, settings: PivotSettings) -> DataFrame:
     return bars.withColumn("in_session", in_session)
 
 
-def with_pivot_levels(bars: DataFrame, settings: PivotSettings = PivotSettings()) -> DataFrame:
-    """Add to clean intraday bars the levels of the symbol's previous day, and `in_session`."""
+def daily_pivot_levels(bars: DataFrame) -> DataFrame:
+    """Per symbol and `trade_date` of intraday bars, the levels from the symbol's previous day."""
     levels = pivot_levels(*map(F.col, indicators.RANGE_INPUTS))
     by_day = Axis(("symbol",), "trade_date")
-    days = to_days(bars).select(
-        "symbol", "trade_date", *(by_day.previous(level).alias(n) for n, level in levels.items())
-    )
+    earlier = (by_day.previous(level).alias(name) for name, level in levels.items())
+    return broadcast_if_small(to_days(bars).select("symbol", "trade_date", *earlier))
+
+
+def with_pivot_levels(
+    bars: DataFrame, levels: DataFrame, settings: PivotSettings = PivotSettings()
+) -> DataFrame:
+    """Add to intraday bars their `daily_pivot_levels` and `in_session`."""
     dated = bars.withColumn("trade_date", F.col("ts").cast("date"))
-    return with_session(dated.join(days, ["symbol", "trade_date"]).drop("trade_date"), settings)
+    return with_session(dated.join(levels, ["symbol", "trade_date"]).drop("trade_date"), settings)
 
 
 def with_pivot_signals(bars: DataFrame, settings: PivotSettings = PivotSettings()) -> DataFrame:
-    """Add to clean intraday bars the `action` that each signals, if any, and `close_before`."""
-    average = indicators.ema(settings.ema_length, "ema")
+    """Add to clean intraday bars their `position`, `close_before` and the `action` they signal."""
+    bars = materialize(bars)
+    levels, average = daily_pivot_levels(bars), indicators.ema(settings.ema_length, "ema")
 
-    def compute(levelled: DataFrame, axis: Axis) -> DataFrame:
-        crossed = axis.gather(levelled).withColumns(
+    def compute(pieces: DataFrame, axis: Axis) -> DataFrame:
+        crossed = axis.gather(with_pivot_levels(pieces, levels, settings)).withColumns(
             {
                 "breaks_resistance": crossing(F.expr("close_price - resistance"), axis, TOLERANCE),
                 "breaks_support": crossing(F.expr("support - close_price"), axis, TOLERANCE),
@@ -136,16 +153,14 @@ def with_pivot_signals(bars: DataFrame, settings: PivotSettings = PivotSettings(
         )
         return scan(crossed.drop("pivot_price", "resistance", "support"), axis, [average])
 
-    flagged = in_pieces(with_pivot_levels(bars, settings), INTRADAY, average.history, compute)
-    entries = flagged.withColumns(pivot_entry_rule(flagged))
-    return entries.select(*bars.columns, "close_before", entry_action().alias("action"))
+    flagged = in_pieces(bars, INTRADAY, average.history, compute)
+    action = entry_action(pivot_entry_rule(flagged))
+    return flagged.select(*bars.columns, "position", "close_before", action.alias("action"))
 
 
-def entry_action(buy: Column | None = None, sell: Column | None = None) -> Column:
-    """'buy', 'sell' or NULL, by default from the columns of those names."""
-    buy = F.col("buy") if buy is None else buy
-    sell = F.col("sell") if sell is None else sell
-    return F.when(buy, "buy").when(sell, "sell")
+def entry_action(flags: Mapping[str, Column]) -> Column:
+    """'buy', 'sell' or NULL, from the flags of those names."""
+    return F.when(flags["buy"], "buy").when(flags["sell"], "sell")
 
 
 def trend_steps(settings: TrendSettings, daily: bool) -> list[Step]:
@@ -172,10 +187,23 @@ def trend_filter_rule(bars: Mapping[str, Values], settings: TrendSettings) -> di
 def trend_entry_rule(bars: Mapping[str, Values], mode: str) -> dict[str, Values]:
     """Whether one of the mode's triggers fires on a bar that the filters and the clock allow."""
     ups, downs = zip(*(TRIGGERS[kind] for kind in MODES[mode]))
-    return {
-        "buy": bars["may_enter"] & bars["long_ok"] & reduce(or_, (bars[n] for n in ups)),
-        "sell": bars["may_enter"] & bars["short_ok"] & reduce(or_, (bars[n] for n in downs)),
-    }
+    buy = bars["may_enter"] & bars["long_ok"] & reduce(or_, (bars[name] for name in ups))
+    sell = bars["may_enter"] & bars["short_ok"] & reduce(or_, (bars[name] for name in downs))
+    return {"buy": buy, "sell": sell, "signals": buy | sell}
+
+
+def entry_steps(settings: TrendSettings, daily: bool) -> list[Step]:
+    """Everything from bars to the entry flags, so that one pass over a series finds them."""
+
+    def decide(bars: Arrays, _: Memory) -> Arrays:
+        filters = trend_filter_rule(bars, settings)
+        return filters | trend_entry_rule({**bars, **filters}, settings.mode)
+
+    steps = [*trend_steps(settings, daily), indicators.channel_crossings(*settings.channel_lengths)]
+    if "vortex" in MODES[settings.mode]:
+        steps.append(indicators.vortex_crossings())
+    flags = indicators.flag_columns("long_ok", "short_ok", *ENTRY_FLAGS)
+    return [*steps, Step(("may_enter", "daily_ema", "weekly_ema"), flags, decide, history=0)]
 
 
 def with_time_gates(bars: DataFrame, axis: Axis, settings: TrendSettings) -> DataFrame:
@@ -189,38 +217,19 @@ def with_time_gates(bars: DataFrame, axis: Axis, settings: TrendSettings) -> Dat
     return bars.withColumns({"may_enter": may_enter, "day_is_over": day_is_over})
 
 
-def with_trend_filters(
-    bars: DataFrame, axis: Axis = DAILY, settings: TrendSettings = TrendSettings()
-) -> DataFrame:
-    """Add the recursive indicators to clean bars, and from them `long_ok` and `short_ok`."""
-    measured = scan(bars, axis, trend_steps(settings, daily=axis == DAILY))
+def with_trend_filters(bars: DataFrame, settings: TrendSettings = TrendSettings()) -> DataFrame:
+    """Add the recursive indicators to clean daily bars, and from them `long_ok` and `short_ok`."""
+    measured = scan(bars, DAILY, trend_steps(settings, daily=True))
     flags = trend_filter_rule(measured, settings)
     return measured.withColumns(flags).fillna(False, list(flags))
 
 
-def with_trend_signals(
-    bars: DataFrame, axis: Axis = DAILY, settings: TrendSettings = TrendSettings()
+def scan_for_entries(
+    bars: DataFrame, axis: Axis, settings: TrendSettings, scanner: Scanner = scan
 ) -> DataFrame:
-    """Add to clean bars all that `trend_entry_rule` and `follow_position` read."""
-    triggers = indicators.with_channels(axis.gather(bars), axis, *settings.channel_lengths)
-    if "vortex" in MODES[settings.mode]:
-        triggers = indicators.with_vortex(triggers, axis)
-    flags = triggers.drop("entry_high", "entry_low", "exit_high", "exit_low", "vi_plus", "vi_minus")
-    return with_time_gates(with_trend_filters(flags, axis, settings), axis, settings)
-
-
-def with_intraday_trend_signals(
-    bars: DataFrame, daily_bars: DataFrame, settings: TrendSettings = TrendSettings()
-) -> DataFrame:
-    """`with_trend_signals` on clean intraday bars, with the longer trends from daily bars."""
-    steps = trend_steps(settings, daily=False)
-    history = max(max(settings.channel_lengths) + 1, *(step.history for step in steps))
-    return in_pieces(
-        with_higher_timeframes(bars, daily_bars),
-        INTRADAY,
-        history,
-        lambda pieces, axis: with_trend_signals(pieces, axis, settings),
-    )
+    """The clean bars on which an entry signals, with their indicators and flags."""
+    gated = with_time_gates(bars, axis, settings)
+    return scanner(gated, axis, entry_steps(settings, daily=axis == DAILY), "signals")
 
 
 def position_size(settings: TrendSettings) -> Column:
@@ -230,12 +239,12 @@ def position_size(settings: TrendSettings) -> Column:
     return F.when(stop_distance > 0, F.floor(risked / stop_distance)).otherwise(1)
 
 
-def trend_entries(signals: DataFrame, axis: Axis, settings: TrendSettings) -> DataFrame:
+def sized_entries(signals: DataFrame, axis: Axis, settings: TrendSettings) -> DataFrame:
     """One sized row per bar and kind of trigger that signals, whatever side would be held."""
     actions = (
         F.struct(
             F.lit(kind).alias("mode"),
-            entry_action(**trend_entry_rule(signals, kind)).alias("action"),
+            entry_action(trend_entry_rule(signals, kind)).alias("action"),
         )
         for kind in MODES[settings.mode]
     )
@@ -251,6 +260,21 @@ def trend_entries(signals: DataFrame, axis: Axis, settings: TrendSettings) -> Da
     ).where("action IS NOT NULL")
 
 
+def trend_entries(bars: DataFrame, settings: TrendSettings = TrendSettings()) -> DataFrame:
+    """The sized entries on clean daily bars."""
+    return sized_entries(scan_for_entries(bars, DAILY, settings), DAILY, settings)
+
+
+def intraday_trend_entries(
+    bars: DataFrame, daily_bars: DataFrame, settings: TrendSettings = TrendSettings()
+) -> DataFrame:
+    """The sized entries on clean intraday bars, with the longer trends taken from daily bars."""
+    history = max(step.history for step in entry_steps(settings, daily=False))
+    with_trends = with_higher_timeframes(materialize(bars), daily_bars)
+    flagged = in_pieces(with_trends, INTRADAY, history, partial(scan_for_entries, settings=settings))
+    return sized_entries(flagged, INTRADAY, settings)
+
+
 def follow_position(settings: TrendSettings) -> Step:
     """Track the side that the signals hold, and name each entry and exit.
 
@@ -284,22 +308,17 @@ def follow_position(settings: TrendSettings) -> Step:
         action, reason, price = np.full(count, None), np.full(count, None), np.full(count, np.nan)
         for bar, *event in events(bars, memory):
             action[bar], reason[bar], price[bar] = event
-        return {"action": action, "reason": reason, "price": price}
+        return {"action": action, "reason": reason, "price": price, "acts": ~np.isnan(price)}
 
-    return Step(POSITION_INPUTS, "action string, reason string, price double", advance)
+    outputs = "action string, reason string, price double, acts boolean"
+    return Step(POSITION_INPUTS, outputs, advance)
 
 
-def position_events(followed: DataFrame, axis: Axis, settings: TrendSettings) -> DataFrame:
-    """The bars on which `follow_position` acts. An exit is sized from its own bar, like an entry."""
+def trend_following(
+    bars: DataFrame, axis: Axis, settings: TrendSettings, scanner: Scanner = scan
+) -> DataFrame:
+    """The strategy's entries and exits on clean bars. An exit is sized from its own bar."""
+    steps = [*entry_steps(settings, daily=axis == DAILY), follow_position(settings)]
+    events = scanner(with_time_gates(bars, axis, settings), axis, steps, "acts")
     quantity = F.when(F.col("action") == "close_all", 0).otherwise(position_size(settings))
-    return followed.where("action IS NOT NULL").select(
-        *axis.keys, axis.time, "action", "reason", "price", quantity.alias("quantity")
-    )
-
-
-def trend_following(bars: DataFrame, settings: TrendSettings = TrendSettings()) -> DataFrame:
-    """The entries, stops and trailing exits of the trend strategy on clean daily bars."""
-    signals = with_trend_signals(bars, DAILY, settings).where("may_enter")
-    flags = signals.withColumns(trend_entry_rule(signals, settings.mode))
-    inputs = flags.select(*DAILY.keys, DAILY.time, *POSITION_INPUTS)
-    return position_events(scan(inputs, DAILY, [follow_position(settings)]), DAILY, settings)
+    return events.select(*axis.keys, axis.time, "action", "reason", "price", quantity.alias("quantity"))

@@ -52,17 +52,9 @@ def resolve_metrics(
     The first candidate key that reads as a number wins. Keys in another case are tried only after
     all exact ones, and of several such spellings only the last.
     """
-    by_spelling: dict[str, list[dict]] = {}
-    for rule in rule_book.rules("metric"):
-        by_spelling.setdefault(rule.fact_key.lower(), []).append(rule._asdict())
-    rule_type = "struct<rule_id bigint, rule_name string, fact_key string, multiplier double>"
-    rules = constant(by_spelling, f"map<string, array<{rule_type}>>")
-
-    spelling = F.lower("fact_key")
     value = amount(F.col("num_value"), F.col("text_value"), F.col("rule.multiplier"))
     per_rule = (
-        facts.where(spelling.isin(list(by_spelling)))
-        .withColumn("rule", F.explode(rules[spelling]))
+        rule_book.match(facts, "metric", ignore_case=True)
         .withColumn("value", value)
         .groupBy(*company, "rule.rule_id", F.col("rule.rule_name").alias("metric"))
         .agg(

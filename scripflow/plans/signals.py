@@ -64,15 +64,14 @@ def trend_filters(spark: SparkSession, folder: str) -> DataFrame:
 
 def trend_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Filtered channel-breakout and vortex entries on daily bars, each sized by its risk."""
-    flagged = signals.with_trend_signals(_daily(spark, folder), DAILY, BOTH_TRIGGERS)
-    return signals.trend_entries(flagged, DAILY, BOTH_TRIGGERS).drop("adx", "rsi")
+    return signals.trend_entries(_daily(spark, folder), BOTH_TRIGGERS).drop("adx", "rsi")
 
 
 def intraday_trend_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The same entries on intraday bars, filtered by the daily and weekly trends known by then."""
     daily = Inputs(spark, folder).table("daily_bars")
-    flagged = signals.with_intraday_trend_signals(_intraday(spark, folder), daily, BOTH_TRIGGERS)
-    return signals.trend_entries(flagged, INTRADAY, BOTH_TRIGGERS).drop("adx", "rsi")
+    entries = signals.intraday_trend_entries(_intraday(spark, folder), daily, BOTH_TRIGGERS)
+    return entries.drop("adx", "rsi")
 
 
 def trend_following_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +96,8 @@ def asof_higher_timeframe(spark: SparkSession, folder: str) -> DataFrame:
 
 def pivot_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Each intraday bar with the previous day's pivot, resistance and support."""
-    return signals.with_pivot_levels(_intraday(spark, folder)).drop(*bars.PRICE_COLUMNS)
+    levels = signals.daily_pivot_levels(bars.complete_bars(Inputs(spark, folder).table("intraday_bars")))
+    return signals.with_pivot_levels(_intraday(spark, folder), levels).drop(*bars.PRICE_COLUMNS)
 
 
 def pivot_breakout_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,8 @@ from scripflow.errors import InputError
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.scripflow.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
+# A narrow table is broadcast if it has at most this many tasks' worth of rows.
+BROADCAST_TASKS = 5
 CONCURRENT_JOBS = 8
 
 Item = TypeVar("Item")
@@ -77,7 +79,8 @@ def large_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Mark a narrow table for broadcast after counting it; a larger one is joined by shuffle."""
     keys = materialize(keys)
-    return F.broadcast(keys) if keys.count() <= rows_per_task(keys.sparkSession) else keys
+    limit = BROADCAST_TASKS * rows_per_task(keys.sparkSession)
+    return F.broadcast(keys) if keys.count() <= limit else keys
 
 
 def task_count(spark: SparkSession) -> int:

@@ -6,8 +6,11 @@ from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scripflow.errors import InputError
+from scripflow.functions.expressions import constant
+from scripflow.sources.schemas import SCHEMAS
 
 # Rules are hand-kept configuration and become literals in the plans that use them.
 MAX_RULES = 20_000
@@ -51,3 +54,13 @@ class RuleBook:
         for rule in self.rules(rule_set):
             grouped.setdefault(rule.rule_name, {})[rule.fact_key] = None
         return {name: list(keys) for name, keys in grouped.items()}
+
+    def match(self, facts: DataFrame, rule_set: str, ignore_case: bool = False) -> DataFrame:
+        """One row per fact and `rule` of the set that names the fact's key."""
+        by_key: dict[str, list[dict]] = {}
+        for rule in self.rules(rule_set):
+            spelling = rule.fact_key.lower() if ignore_case else rule.fact_key
+            by_key.setdefault(spelling, []).append(rule._asdict())
+        rules = constant(by_key, f"map<string, array<struct<{SCHEMAS['key_rules']}>>>")
+        key = F.lower("fact_key") if ignore_case else F.col("fact_key")
+        return facts.where(key.isin(list(by_key))).withColumn("rule", F.explode(rules[key]))

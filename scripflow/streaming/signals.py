@@ -8,11 +8,10 @@ last one seen is passed over as a redelivery.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -22,7 +21,7 @@ from scripflow.functions.numbers import TOLERANCE
 from scripflow.functions.times import microseconds
 from scripflow.operators import indicators, signals
 from scripflow.operators.bars import complete_bars
-from scripflow.operators.indicators import RANGE_INPUTS, WILDER_LENGTH, crosses_over
+from scripflow.operators.indicators import RANGE_INPUTS, crosses_over, flag_columns
 from scripflow.operators.series import (
     DAILY,
     INTRADAY,
@@ -38,10 +37,8 @@ from scripflow.operators.signals import PivotSettings, TrendSettings
 STATE = "last_bar bigint, memory map<string, array<double>>"
 
 
-def scan_stream(
-    bars: DataFrame, axis: Axis, steps: Sequence[Step], emit: Callable[[Arrays], np.ndarray]
-) -> DataFrame:
-    """The streaming form of `scan`. Only the rows that `emit` marks leave the state function."""
+def scan_stream(bars: DataFrame, axis: Axis, steps: Sequence[Step], only: str) -> DataFrame:
+    """The streaming form of `scan`. It returns the rows on which the steps set the flag `only`."""
     output = StructType(bars.schema.fields + step_outputs(steps).fields).toNullable()
     names, time = output.names, axis.time
 
@@ -57,7 +54,7 @@ def scan_stream(
         memory = Memory(saved)
         columns = run_steps(steps, {name: rows[name].to_numpy()[order] for name in rows}, memory)
         state.update((int(times[-1]), dict(memory)))
-        if (wanted := emit(columns)).any():
+        if (wanted := columns[only]).any():
             yield pd.DataFrame({name: columns[name][wanted] for name in names})
 
     return (
@@ -68,81 +65,25 @@ def scan_stream(
 
 
 def trend_entries(bars: DataFrame, settings: TrendSettings) -> DataFrame:
-    """The entry signals of a stream of daily bars, equal to those of the batch operator."""
-    gated = signals.with_time_gates(complete_bars(bars), DAILY, settings)
-    steps = _trend_steps(settings, daily=True)
-    flagged = scan_stream(gated, DAILY, steps, lambda bar: bar["buy"] | bar["sell"])
-    return signals.trend_entries(flagged, DAILY, settings)
+    """The entry signals of a stream of daily bars."""
+    flagged = signals.scan_for_entries(complete_bars(bars), DAILY, settings, scan_stream)
+    return signals.sized_entries(flagged, DAILY, settings)
 
 
 def position_events(bars: DataFrame, axis: Axis, settings: TrendSettings) -> DataFrame:
     """The entries and exits of the trend strategy on a stream of bars."""
-    gated = signals.with_time_gates(complete_bars(bars), axis, settings)
-    steps = [*_trend_steps(settings, daily=axis == DAILY), signals.follow_position(settings)]
-    followed = scan_stream(gated, axis, steps, lambda bar: pd.notna(bar["action"]))
-    return signals.position_events(followed, axis, settings)
+    return signals.trend_following(complete_bars(bars), axis, settings, scan_stream)
 
 
 def pivot_entries(bars: DataFrame, settings: PivotSettings) -> DataFrame:
     """The pivot breakouts of a stream of intraday bars, equal to those of the batch operator."""
     steps = [indicators.ema(settings.ema_length, "ema"), _pivot_step()]
     gated = signals.with_session(complete_bars(bars), settings)
-    flagged = scan_stream(gated, INTRADAY, steps, lambda bar: bar["buy"] | bar["sell"])
-    action = signals.entry_action().alias("action")
+    flagged = scan_stream(gated, INTRADAY, steps, "signals")
+    action = signals.entry_action(flagged).alias("action")
     return flagged.select("symbol", "ts", action, F.col("close_price").alias("price"))
 
 
-def _trend_steps(settings: TrendSettings, daily: bool) -> list[Step]:
-    def decide(bars: Arrays, _: Memory) -> Arrays:
-        filters = signals.trend_filter_rule(bars, settings)
-        return filters | signals.trend_entry_rule({**bars, **filters}, settings.mode)
-
-    rules = Step(("may_enter",), _flags("long_ok", "short_ok", "buy", "sell"), decide)
-    windows = [_channel_step(*settings.channel_lengths), _vortex_step()]
-    return [*signals.trend_steps(settings, daily), *windows, rules]
-
-
-def _channel_step(breakout: int, breakdown: int, trailing: int) -> Step:
-    """`with_channels` over remembered bars, as streams have no row-based windows."""
-    lines = {
-        "breakout_up": ("high_price", 1, breakout),
-        "breakout_down": ("low_price", -1, breakdown),
-        "exit_up": ("high_price", 1, trailing),
-        "exit_down": ("low_price", -1, trailing),
-    }
-
-    def advance(bars: Arrays, memory: Memory) -> Arrays:
-        flags = {}
-        for name, (price, sign, length) in lines.items():
-            before = memory.extend(name, sign * bars[price], length)[:-1]
-            gap = sign * bars["close_price"] - sliding_window_view(before, length).max(axis=1)
-            flags[name] = crosses_over(gap, memory.previous(f"{name}.gap", gap))
-        return flags
-
-    return Step(RANGE_INPUTS, _flags(*lines), advance)
-
-
-def _vortex_step(length: int = WILDER_LENGTH) -> Step:
-    """`with_vortex` over remembered bars."""
-
-    def advance(bars: Arrays, memory: Memory) -> Arrays:
-        def total(name: str, values: np.ndarray) -> np.ndarray:
-            return sliding_window_view(memory.extend(name, values, length - 1), length).sum(axis=1)
-
-        high, low, close = (memory.previous(f"vortex.{name}", bars[name]) for name in RANGE_INPUTS)
-        ranges = total("vortex.range", indicators.true_range(bars, close))
-        rise = total("vortex.rise", np.abs(bars["high_price"] - low))
-        fall = total("vortex.fall", np.abs(bars["low_price"] - high))
-        gap = np.where(ranges > 0, rise / ranges - fall / ranges, np.nan)
-        before = memory.previous("vortex.gap", gap)
-        return {
-            "cross_up": crosses_over(gap, before, TOLERANCE),
-            "cross_down": crosses_over(-gap, -before, TOLERANCE),
-        }
-
-    return Step(RANGE_INPUTS, _flags("cross_up", "cross_down"), advance)
-
-
 def _pivot_step() -> Step:
     """Pivot entries. The last two days are remembered as one rolled-up bar each."""
 
@@ -168,8 +109,4 @@ def _pivot_step() -> Step:
         breaks = {n: crosses_over(gap, memory.previous(n, gap), TOLERANCE) for n, gap in gaps.items()}
         return signals.pivot_entry_rule({**bars, **breaks})
 
-    return Step(("ts", "in_session", *RANGE_INPUTS), _flags("buy", "sell"), advance)
-
-
-def _flags(*names: str) -> str:
-    return ", ".join(f"{name} boolean" for name in names)
+    return Step(("ts", "in_session", *RANGE_INPUTS), flag_columns(*signals.ENTRY_FLAGS), advance)

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scripflow.functions.times import microseconds, minutes, slot_start
+from scripflow.functions.times import EPOCH, microseconds, minutes, time_slot
 from scripflow.operators.bars import (
     BAR_MINUTES,
     MAX_TICK_DELAY_MINUTES,
@@ -56,7 +56,7 @@ class BarBuilder:
         self.quarantine.add(checked.where("reason IS NOT NULL"))
         days = self.accepted.add(usable)
         if days:
-            slot = slot_start("ts", self.bar_minutes).alias("slot")
+            slot = time_slot("ts", self.bar_minutes)["start"].alias("slot")
             # At most one row per bar interval of the batch's time span.
             touched = F.broadcast(usable.select(slot).distinct())
             known = self.accepted.read_days(*days).select("*", slot)
@@ -97,7 +97,7 @@ def watermarked_bars(
         .withColumn("event_time", F.timestamp_micros(microseconds("ts")))
         .withWatermark("event_time", f"{max_delay_minutes} minutes 1 second")
         .dropDuplicates(["tick_id", "event_time"])
-        .groupBy("symbol", F.window("event_time", f"{bar_minutes} minutes"))
-        .agg(slot_start(F.min("ts"), bar_minutes).alias("bar_start"), *tick_aggregates())
-        .drop("window")
+        .groupBy("symbol", time_slot("event_time", bar_minutes).alias("bar_start"))
+        .agg(*tick_aggregates())
+        .withColumn("bar_start", F.expr(f"timestampadd(SECOND, unix_seconds(bar_start.start), {EPOCH})"))
     )

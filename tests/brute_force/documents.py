@@ -5,21 +5,19 @@ from __future__ import annotations
 import json
 import math
 import re
-from html import unescape
+from html.parser import HTMLParser
 
 NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
-TOKEN = re.compile(r"<!--.*?-->|<(script|style)\b.*?</\1>|<![^>]*>|<(/?)([a-z][a-z0-9]*)([^>]*)>", re.S | re.I)
-CLASS = re.compile(r"""\bclass\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
 
 
 class Node:
     """An element of a document tree."""
 
     def __init__(self, tag: str = "", classes: str = "", parent: Node | None = None):
-        self.tag, self.classes, self.parent, self.children = tag, classes.lower(), parent, []
+        self.tag, self.classes, self.parent, self.children = tag, classes.lower(), parent, [""]
 
     def text(self) -> str:
-        return "".join(c if isinstance(c, str) else c.text() for c in self.children)
+        return "".join(c.strip() if isinstance(c, str) else c.text() for c in self.children)
 
     def below(self, *tags: str) -> list[Node]:
         nodes = [n for c in self.children if isinstance(c, Node) for n in (c, *c.below())]
@@ -32,27 +30,36 @@ class Node:
         return any(word in self.classes for word in words.split())
 
 
-def parse(html: str) -> Node:
-    root = node = Node()
-    position = 0
-    for token in TOKEN.finditer(html):
-        node.children.append(unescape(html[position : token.start()]).strip())
-        position = token.end()
-        tag = (token[3] or "").lower()
-        if tag and token[2]:
-            node = next((n.parent for n in (node, *node.above()) if n.tag == tag), node)
-        elif tag:
-            classes = CLASS.search(token[4])
-            node.children.append(Node(tag, classes[1] if classes else "", node))
-            if tag not in ("br", "img", "meta", "hr", "link", "input"):
-                node = node.children[-1]
-    node.children.append(unescape(html[position:]).strip())
-    return root
+class TreeBuilder(HTMLParser):
+    """Builds the tree with the standard library's tokenizer."""
+
+    def __init__(self, html: str):
+        super().__init__()
+        self.root = self.node = Node()
+        self.feed(html)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        child = Node(tag, dict(attrs).get("class") or "", self.node)
+        self.node.children += [child, ""]
+        if tag not in ("br", "img", "meta", "hr", "link", "input"):
+            self.node = child
+
+    def handle_endtag(self, tag):
+        self.node = next((n.parent for n in (self.node, *self.node.above()) if n.tag == tag), self.node)
+        self.node.children.append("")
+
+    def handle_comment(self, data):
+        self.node.children.append("")
+
+    def handle_data(self, data):
+        if self.node.tag not in ("script", "style"):
+            self.node.children[-1] += data
 
 
 def page_pairs(html: str) -> dict[str, list[tuple[str, str]]]:
     """The raw pairs of a page, by method."""
-    nodes = parse(html).below()
+    nodes = TreeBuilder(html).root.below()
     pairs = {method: [] for method in ("table", "list", "div", "span", "section")}
     for index, node in enumerate(nodes):
         if node.tag == "table":

@@ -6,13 +6,14 @@ import json
 from pathlib import Path
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scripflow.jobs import screening, snapshots
 from scripflow.operators import page_pairs
 from scripflow.operators.fact_ratios import RATIO_KEYS
 from scripflow.operators.page_pairs import Page
+from scripflow.operators.pages import METHODS
 from scripflow.plans import crawl
 from scripflow.sources.inputs import Inputs
 from scripflow.sources.snapshots import load_facts
@@ -31,7 +32,14 @@ from tests.support import (
 
 STATEMENT = """<table><thead><tr><th></th><th>Mar 2023</th><th>Mar 2024</th></tr></thead>
                <tbody><tr><td>Sales+</td><td>10</td><td>20</td></tr></tbody></table>"""
-FRAGMENTS = ["<table>", "<tr>", "<td>", "</td>", "<ul><li>", "</ul>", "<![", "<!--", "&#", ":", "<", "1"]
+WHOLE_TOKENS = [
+    *("<table>", "<thead><th>", "<TBODY>", "<tr><td>", "<td>", "</td>", "</tr>", "</table >"),
+    *("<ul><li>", "<li>", "</li>", "</ul>", "<br>", "<i/>", "<a href=/x/>", "</p>", "<!-- <li> -->"),
+    *("<div class=data-box>", "</div>", "<span CLASS = 'Value'>", "</span>", '<b class="name">', "</b>"),
+    *('<b title="a>b" data-class=label>', "<script>'<li>'</SCRIPT>", "k :", " 1 ", "&nbsp;", " < ", "&amp"),
+]
+# Made up: markup that is cut off or cannot be decoded.
+FRAGMENTS = [*WHOLE_TOKENS, "<![", "<!--", "<a x='", "<script>", "&#", "&#" + "9" * 5000, "<"]
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +106,13 @@ def test_no_markup_stops_the_parser(fragments):
     assert all(isinstance(text, str) for pair in pairs for text in pair)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(WHOLE_TOKENS), max_size=40).map("".join))
+def test_tangled_markup_is_read_as_the_standard_parser_reads_it(html):
+    found = {method: list(getattr(page_pairs, f"{method}_pairs")(Page(html))) for method in METHODS}
+    assert found == documents.page_pairs(html)
+
+
 def test_page_facts_keep_the_first_position_and_the_last_value(spark, market, scraped):
     assert_same_rows(crawl.page_facts(spark, market), scraped)
 
