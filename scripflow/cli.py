@@ -46,6 +46,8 @@ JOBS: dict[str, Job] = {
     "stream-snapshots": live.stream_snapshot_upsert,
     "stream-trend-signals": live.stream_trend_signals,
     "stream-stop-alerts": live.stream_stop_alerts,
+    "backfill-trend-signals": live.backfill_trend_signals,
+    "backfill-stop-alerts": live.backfill_stop_alerts,
     "stream-orders": live.stream_alert_orders,
     "stream-ticks-to-orders": live.stream_ticks_to_orders,
 }

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import time
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +16,19 @@ from scripflow.jobs.alerts import ALERT_FOLDER
 from scripflow.operators import alerts
 from scripflow.operators.bars import BAR_MINUTES, latest_price
 from scripflow.operators.orders import OrderSettings
-from scripflow.operators.series import INTRADAY
-from scripflow.operators.signals import PivotSettings, TrendSettings
+from scripflow.operators.series import DAILY, INTRADAY, Axis
+from scripflow.operators.signals import BOTH_TRIGGERS, PivotSettings, TrendSettings
 from scripflow.sources.inputs import Inputs
 from scripflow.streaming import signals
 from scripflow.streaming.orders import OrderDesk
-from scripflow.streaming.runner import StreamRun
+from scripflow.streaming.runner import StreamRun, replay
 from scripflow.streaming.snapshots import FactKeeper
 from scripflow.streaming.ticks import BarBuilder, price_table, watermarked_bars
 
-BOTH_TRIGGERS = TrendSettings(mode="either")
 INTRADAY_TREND = TrendSettings(use_weekly_trend=False, use_daily_trend=False, end_of_day=time(15, 15))
 
+StreamJob = Callable[[Inputs, str, StreamRun], DataFrame]
+
 
 @dataclass(frozen=True)
 class ChainSettings:
@@ -88,6 +91,25 @@ def stream_stop_alerts(
     return inputs.spark.read.schema(events.schema).json(path)
 
 
+def backfill_trend_signals(
+    inputs: Inputs, output: str, run: StreamRun, settings: TrendSettings = BOTH_TRIGGERS
+) -> DataFrame:
+    """Replay stored daily bars to the trend-signal stream, through the folder `landing`.
+
+    Live bars that land in that folder afterwards carry on from the warmed-up indicators.
+    """
+    job = partial(stream_trend_signals, settings=settings)
+    return _backfill(job, inputs, output, run, "daily_bars", DAILY)
+
+
+def backfill_stop_alerts(
+    inputs: Inputs, output: str, run: StreamRun, settings: TrendSettings = INTRADAY_TREND
+) -> DataFrame:
+    """Replay stored intraday bars to the stop-alert stream, through the folder `landing`."""
+    job = partial(stream_stop_alerts, settings=settings)
+    return _backfill(job, inputs, output, run, "intraday_bars", INTRADAY)
+
+
 def stream_alert_orders(
     inputs: Inputs, output: str, run: StreamRun, settings: OrderSettings
 ) -> DataFrame:
@@ -122,3 +144,12 @@ def stream_ticks_to_orders(
         run.stage("alerts").to_files(messages, chained.location("alerts"), "json").awaitTermination()
         run.stage("orders").for_each_batch(chained.stream("alerts"), desk.handle).awaitTermination()
     return desk.orders.read()
+
+
+def _backfill(
+    job: StreamJob, inputs: Inputs, output: str, run: StreamRun, table: str, axis: Axis
+) -> DataFrame:
+    landing = f"{output}/landing"
+    advance = partial(job, inputs.using(**{table: landing}), output, replace(run, every=None))
+    results = [advance() for _ in replay(inputs.table(table), axis, landing)]
+    return results[-1] if results else advance()

@@ -47,13 +47,14 @@ RATIO_KEYS = {
 
 def latest_periods(facts: DataFrame) -> DataFrame:
     """Each symbol's latest financial `year`, and the key that names its `trailing_period`."""
-    years = F.regexp_extract_all("fact_key", F.lit(r"\(Mar ([0-9]{4})\)"))
-    trailing = """min(struct(ord, fact_key))
-                  FILTER (WHERE contains(fact_key, 'TTM:') AND contains(fact_key, 'Column_'))"""
-    return facts.groupBy("symbol").agg(
-        F.max(F.array_max(years)).alias("year"),
-        F.expr(trailing)["fact_key"].alias("trailing_period"),
+    years = F.regexp_extract_all("fact_key", F.lit(r"\(Mar ([0-9]{4})\)")).cast("array<int>")
+    latest = facts.groupBy("symbol").agg(F.lpad(F.max(F.array_max(years)), 4, "0").alias("year"))
+    trailing = (
+        facts.where("contains(fact_key, 'TTM:') AND contains(fact_key, 'Column_')")
+        .groupBy("symbol")
+        .agg(F.expr("min(struct(ord, fact_key)).fact_key AS trailing_period"))
     )
+    return latest.join(trailing, "symbol", "left")
 
 
 def ratio_inputs(facts: DataFrame) -> DataFrame:

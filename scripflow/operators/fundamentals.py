@@ -38,6 +38,8 @@ QUALITY_FACTORS = {
     "earnings": {"op_margin_variation": -0.7, "asset_turnover": 0.3},
 }
 ALPHA_WEIGHTS = {"quality_score": 0.60, "value_score": 0.25, "momentum_score": 0.15}
+# Factors that cancel out leave rounding noise, which a z-score would blow up.
+COMPOSITE_PLACES = 13
 SCORES = ("alpha", *ALPHA_WEIGHTS)
 
 # Figures too extreme to take at face value.
@@ -174,7 +176,7 @@ def with_quality_factors(table: DataFrame, factors: Factors = QUALITY_FACTORS) -
 def with_alpha(table: DataFrame, quantiles: DataFrame, settings: AnalysisSettings) -> DataFrame:
     """Add the quality, value and momentum z-scores and their weighted sum, `alpha`."""
     pe = "IF(features.pe > 0, features.pe, NULL)" if settings.positive_pe_only else "features.pe"
-    inputs = f"""map('quality_score', composite,
+    inputs = f"""map('quality_score', round(composite, {COMPOSITE_PLACES}),
                      'value_score', -nvl({pe}, statistics.pe.median),
                      'momentum_score', nvl(features.growth_cagr, statistics.growth_cagr.median))"""
     filled = (

@@ -8,12 +8,11 @@ from scripflow.functions.numbers import is_price
 from scripflow.jobs import alerts
 from scripflow.operators import bars, exits, indicators, signals
 from scripflow.operators.series import DAILY, INTRADAY, scan
-from scripflow.operators.signals import TrendSettings
+from scripflow.operators.signals import BOTH_TRIGGERS
 from scripflow.plans.orders import DEMO_PASSPHRASE
 from scripflow.session import scratch_folder
 from scripflow.sources.inputs import Inputs
 
-BOTH_TRIGGERS = TrendSettings(mode="either")
 DAILY_KEY = ("ticker", "trade_date")
 
 

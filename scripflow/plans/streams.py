@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +12,7 @@ from scripflow.operators.bars import BAR_MINUTES
 from scripflow.plans.orders import DEMO_SETTINGS, ORDER_TERMS
 from scripflow.session import scratch_folder
 from scripflow.sources.inputs import Inputs
-from scripflow.streaming.runner import StreamRun, replay
-
-REPLAY_SLICES = 2
-
-StreamJob = Callable[[Inputs, str, StreamRun], DataFrame]
+from scripflow.streaming.runner import StreamRun
 
 
 def stream_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,12 +37,12 @@ def stream_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_trend_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Trend entries from indicators that are updated as daily bars arrive."""
-    return _replayed(spark, folder, live.stream_trend_signals, "daily_bars", "trade_date").drop("atr")
+    return live.backfill_trend_signals(*_fresh_run(spark, folder)).drop("atr")
 
 
 def stream_stop_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Entries, stops, channel exits and end-of-day closes on streaming intraday bars."""
-    return _replayed(spark, folder, live.stream_stop_alerts, "intraday_bars", "ts")
+    return live.backfill_stop_alerts(*_fresh_run(spark, folder))
 
 
 def stream_alert_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,11 +68,3 @@ def stream_ticks_to_orders(spark: SparkSession, folder: str) -> DataFrame:
 def _fresh_run(spark: SparkSession, folder: str) -> tuple[Inputs, str, StreamRun]:
     output = scratch_folder(spark, "stream")
     return Inputs(spark, folder), output, StreamRun(f"{output}/checkpoint")
-
-
-def _replayed(spark: SparkSession, folder: str, job: StreamJob, table: str, time: str) -> DataFrame:
-    """Feed a stored table to a stateful job in time order, restarting the job for each slice."""
-    stored, output, run = _fresh_run(spark, folder)
-    landed = stored.using(**{table: f"{output}/landing"})
-    slices = replay(stored.table(table), time, landed.location(table), REPLAY_SLICES)
-    return [job(landed, output, run) for _ in slices][-1]

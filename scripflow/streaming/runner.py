@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -9,8 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from scripflow.operators.series import Axis
+from scripflow.session import materialize, rows_per_task
+from scripflow.sources import files
 from scripflow.sources.tables import EXACT_TIMESTAMPS
 
+# A replayed slice aims at no more than this many tasks' worth of bars from one series.
+SLICE_TASKS = 2
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -42,15 +49,31 @@ class StreamRun:
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
-def replay(history: DataFrame, time: str, landing: str, slices: int) -> Iterator[int]:
-    """Land a stored table in `slices` spans of days, oldest first, pausing after each.
+def replay(history: DataFrame, axis: Axis, landing: str, min_slices: int = 2) -> Iterator[str]:
+    """Land stored bars in spans of days, oldest first, pausing after each new slice.
 
     Stateful stages need their batches in time order, which the files of a stored table are not.
-    Run the stage once per slice to warm up its indicators before it follows live data.
+    Run the stage once per slice to warm up its indicators before it follows live data. A state
+    function sees a series' whole batch, so a busy series is given more and shorter slices.
     """
-    day = F.unix_date(F.col(time).cast("date"))
-    first, last = history.agg(F.min(day), F.max(day)).fillna(0).first()
-    span = F.floor((day - first) * slices / (last - first + 1))
+    day = F.unix_date(F.col(axis.time).cast("date"))
+    first, last, longest = (
+        history.groupBy(*axis.keys)
+        .agg(F.min(day).alias("first"), F.max(day).alias("last"), F.count("*").alias("bars"))
+        .selectExpr("nvl(min(first), 0)", "nvl(max(last), 0)", "nvl(max(bars), 0)")
+        .first()
+    )
+    slice_size = SLICE_TASKS * rows_per_task(history.sparkSession)
+    if longest > slice_size:
+        history = materialize(history.distinct())
+        longest = history.groupBy(*axis.keys).count().agg(F.max("count")).first()[0]
+    days = last - first + 1
+    slices = min(max(min_slices, math.ceil(longest / slice_size)), days)
     for number in range(slices):
-        history.where(span == number).write.parquet(f"{landing}/slice-{number:05d}")
-        yield number
+        start, end = (first + days * edge // slices for edge in (number, number + 1))
+        folder = f"{landing}/days-{start}-{end}"
+        if not files.exists(history.sparkSession, f"{folder}/_SUCCESS"):
+            since, until = (F.date_from_unix_date(F.lit(edge)) for edge in (start, end))
+            in_slice = (F.col(axis.time) >= since) & (F.col(axis.time) < until)
+            history.where(in_slice).write.parquet(folder, mode="append")
+            yield folder

@@ -16,7 +16,7 @@ from scripflow.operators.signals import TrendSettings
 from scripflow.session import CHECKPOINT_DIR, scratch_folder, shared_folder
 from scripflow.sources.inputs import Inputs
 from scripflow.sources.settings import changed, parse_assignment, read_settings
-from scripflow.sources.snapshots import load_facts
+from scripflow.sources.snapshots import load_facts, write_snapshot
 from scripflow.sources.tables import KeyedTable, Ledger, Table
 from tests.support import frame, grouped, published, records
 
@@ -70,6 +70,13 @@ def test_a_snapshot_is_read_from_one_indented_document(spark, tmp_path):
     assert facts == [("A", "Note", 2, None, "?"), ("A", "ROE", 1, 21.0, None)]
 
 
+def test_a_huge_company_continues_over_several_lines_and_comes_back_whole(spark, small_tasks, tmp_path):
+    facts = [("HUGE", f"Key {n}", n, float(n), None) for n in range(1, 451)] + [("A", "", 1, None, "x")]
+    read_back = write_snapshot(frame(spark, facts * 2, "company_facts"), str(tmp_path))
+    assert sorted(read_back.collect()) == sorted(facts)
+    assert Table(spark, str(tmp_path)).read().count() == 4
+
+
 @pytest.mark.parametrize(
     ("name", "message"),
     [("absent.json", "does not exist"), ("cut.json", "malformed_json"), ("cut.parquet", "Parquet")],

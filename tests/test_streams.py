@@ -119,6 +119,13 @@ def test_trend_signals_carry_their_indicators_across_restarts(market, feed):
     assert_same_rows(entries.drop("atr"), by_definition("stream_trend_signals", market))
 
 
+def test_a_backfill_can_be_repeated(spark, market, tmp_path):
+    arguments = Inputs(spark, market), str(tmp_path), StreamRun(f"{tmp_path}/checkpoint")
+    live.backfill_trend_signals(*arguments)
+    entries = live.backfill_trend_signals(*arguments)
+    assert_same_rows(entries.drop("atr"), by_definition("stream_trend_signals", market))
+
+
 def test_sides_and_locked_stops_are_kept_across_restarts(feed):
     bars = feed("intraday_bars")
     readings = map(strategies.with_trend_readings, strategies.series(bars.rows))
