@@ -97,7 +97,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in JOBS.items():
         text = inspect.getdoc(job)
-        _add_job_options(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        _add_job_options(command, job)
     retention = commands.add_parser("superseded", help="List the folders a table no longer needs.")
     retention.add_argument("table", help="folder of an output table")
     return parser
@@ -105,22 +106,28 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     parameters = inspect.signature(job).parameters
-    command.add_argument("--data", metavar="FOLDER", help="folder that holds <table>.parquet inputs")
+    command.add_argument("--data", metavar="FOLDER", help="folder of <table>.parquet inputs")
     command.add_argument("--output", metavar="FOLDER", required=True, help="folder for the results")
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
     if "settings" in parameters:
         fields = ", ".join(field.name for field in dataclasses.fields(_default_settings(job)))
         required = parameters["settings"].default is inspect.Parameter.empty
-        command.add_argument("--settings", metavar="FILE", required=required, help=f"JSON: {fields}")
+        command.add_argument(
+            "--settings", metavar="FILE", required=required, help=f"JSON: {fields}"
+        )
         command.add_argument(
             "--set", metavar="FIELD=VALUE", action="append", default=[], help="change one setting"
         )
     if "passphrase" in parameters:
         command.add_argument("--passphrase", required=True, help="signs the alerts")
     if "run" in parameters:
-        command.add_argument("--checkpoint", metavar="FOLDER", required=True, help="stream progress")
+        command.add_argument(
+            "--checkpoint", metavar="FOLDER", required=True, help="stream progress"
+        )
         command.add_argument("--every", metavar="INTERVAL", help="keep running, as in '30 seconds'")
-        command.add_argument("--files-per-batch", metavar="COUNT", type=int, help="batch size limit")
+        command.add_argument(
+            "--files-per-batch", metavar="COUNT", type=int, help="batch size limit"
+        )
     if "end_of_input" in parameters:
         command.add_argument("--end-of-input", action="store_true", help="close the open bars too")
     elsewhere = command.add_argument_group("inputs that lie outside the data folder")

@@ -52,7 +52,7 @@ def trend_following_alerts(
     events = trend_following(clean_bars(inputs.table("daily_bars"), DAILY), DAILY, settings)
     body = alerts.trend_alert_body(passphrase, from_ticker("ticker"))
     signals = materialize(events.withColumn("body", body))
-    close = F.col("trade_date").cast("timestamp_ntz") + minutes(minutes_since_midnight(MARKET_CLOSE))
-    messages = alerts.envelope(signals, close)
+    midnight = F.col("trade_date").cast("timestamp_ntz")
+    messages = alerts.envelope(signals, midnight + minutes(minutes_since_midnight(MARKET_CLOSE)))
     Table(inputs.spark, f"{output}/{ALERT_FOLDER}", file_format="json").replace(messages)
     return signals

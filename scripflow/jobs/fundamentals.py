@@ -36,7 +36,8 @@ def company_fundamentals(
 ) -> DataFrame:
     """Build the table of metrics and series features, without the mostly missing ones.
 
-    Writes `fundamentals`, one column per feature, and `dropped_features`. Returns the feature table.
+    Writes `fundamentals`, with a column per feature, and `dropped_features`. Returns the former as
+    a feature table.
     """
     table = snapshot_fundamentals(inputs.facts, inputs.rule_book, settings)
     tables = {
@@ -63,7 +64,9 @@ def investable_universe(
     return publish(output, tables)["universe"]
 
 
-def cluster_profiles(inputs: Inputs, output: str, settings: AnalysisSettings = DEFAULTS) -> DataFrame:
+def cluster_profiles(
+    inputs: Inputs, output: str, settings: AnalysisSettings = DEFAULTS
+) -> DataFrame:
     """Cluster the investable stocks and describe each cluster.
 
     Writes `cluster_profiles`, which it returns, and each symbol's label in `clusters`.

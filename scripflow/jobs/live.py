@@ -25,7 +25,9 @@ from scripflow.streaming.runner import StreamRun, replay
 from scripflow.streaming.snapshots import FactKeeper
 from scripflow.streaming.ticks import BarBuilder, price_table, watermarked_bars
 
-INTRADAY_TREND = TrendSettings(use_weekly_trend=False, use_daily_trend=False, end_of_day=time(15, 15))
+INTRADAY_TREND = TrendSettings(
+    use_weekly_trend=False, use_daily_trend=False, end_of_day=time(15, 15)
+)
 
 StreamJob = Callable[[Inputs, str, StreamRun], DataFrame]
 
@@ -50,7 +52,8 @@ def stream_bars(inputs: Inputs, output: str, run: StreamRun) -> DataFrame:
 
 def stream_closed_bars(inputs: Inputs, output: str, run: StreamRun) -> DataFrame:
     """Append each 15-minute bar to `closed_bars` as soon as the watermark has passed it."""
-    bars, path = watermarked_bars(inputs.stream("ticks", run.files_per_batch)), f"{output}/closed_bars"
+    bars = watermarked_bars(inputs.stream("ticks", run.files_per_batch))
+    path = f"{output}/closed_bars"
     run.to_files(bars, path).awaitTermination()
     return inputs.spark.read.schema(bars.schema).parquet(path)
 
@@ -134,14 +137,15 @@ def stream_ticks_to_orders(
     run.stage("bars").for_each_batch(ticks, builder.add).awaitTermination()
     builder.close_bars(end_of_input)
 
-    chained = inputs.using(intraday_bars=builder.closed.path, alerts=f"{output}/{ALERT_FOLDER}")
+    alert_folder = f"{output}/{ALERT_FOLDER}"
+    chained = inputs.using(intraday_bars=builder.closed.path, alerts=alert_folder)
     desk = OrderDesk(chained.using(ticks=builder.accepted.path), output, settings.orders)
     if builder.closed.last_day():
         body = alerts.pivot_alert_body(settings.orders.passphrase, settings.pivot.quantity)
         entries = signals.pivot_entries(chained.stream("intraday_bars"), settings.pivot)
         bar_end = F.col("ts") + minutes(BAR_MINUTES)
         messages = alerts.envelope(entries.withColumn("body", body), bar_end)
-        run.stage("alerts").to_files(messages, chained.location("alerts"), "json").awaitTermination()
+        run.stage("alerts").to_files(messages, alert_folder, "json").awaitTermination()
         run.stage("orders").for_each_batch(chained.stream("alerts"), desk.handle).awaitTermination()
     return desk.orders.read()
 

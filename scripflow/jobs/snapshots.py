@@ -31,17 +31,19 @@ def build_fact_snapshot(
 ) -> DataFrame:
     """Turn the fetched pages of all watched companies into the JSON fact snapshot.
 
-    Writes `snapshot`, `missing_symbols`, `coverage` and `summary`, and returns the snapshot's facts.
+    Writes `snapshot`, `missing_symbols`, `coverage` and `summary`, and returns the facts.
     """
     fetches = inputs.table("company_pages")
     outcomes = materialize(pages.crawl_outcomes(fetches, inputs.table("watchlist")))
     scraped = materialize(pages.page_facts(fetches, outcomes, settings.align_headers))
-    copies = materialize(facts.alias_copies(scraped, inputs.rule_book, settings.exact_aliases))
-    aliased = facts.overwrite_facts(scraped, copies, inputs.rule_book.keys_by_name("alias"))
+    copies = facts.alias_copies(scraped, inputs.rule_book, settings.exact_aliases)
+    names = list(inputs.rule_book.keys_by_name("alias"))
+    aliased = materialize(facts.overwrite_facts(scraped, copies, names))
     added = calculated_ratio_facts(aliased, settings.zero_debt).unionByName(
         facts.page_metadata(outcomes), allowMissingColumns=True
     )
-    complete = facts.overwrite_facts(aliased, materialize(added), [*RATIO_KEYS, *facts.METADATA_KEYS])
+    added_keys = [*RATIO_KEYS, *facts.METADATA_KEYS]
+    complete = materialize(facts.overwrite_facts(aliased, added, added_keys))
     written = snapshots.write_snapshot(facts.finalize_facts(complete), f"{output}/snapshot")
     written = materialize(written)
     missing = outcomes.where("outcome != 'ok'")

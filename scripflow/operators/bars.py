@@ -66,30 +66,33 @@ def with_higher_timeframes(
 
     All bars between two market closes share an answer, so it is looked up once per symbol and day.
     """
-    closes = complete_bars(daily_bars).groupBy("ticker", "trade_date").agg(
-        F.max("close_price").alias("close_price")
-    )
-    weeks = closes.groupBy("ticker", week_end("trade_date").alias("friday")).agg(
-        F.max_by("close_price", "trade_date").alias("close_price")
+    closes = clean_bars(daily_bars, DAILY).select("ticker", "trade_date", "close_price")
+    weeks = (
+        closes.groupBy("ticker", week_end("trade_date"))
+        .agg(F.max_by("close_price", "trade_date"))
+        .toDF(*closes.columns)
     )
     since_close = minutes(minutes_since_midnight(MARKET_CLOSE) - bar_minutes)
     keyed = bars.withColumns(
         {"ticker": to_ticker("symbol"), "trade_date": (F.col("ts") - since_close).cast("date")}
     )
 
-    def look_up(asked: DataFrame, series: DataFrame, length: int, used: str, name: str) -> DataFrame:
+    def look_up(days: DataFrame, series: DataFrame, length: int, used: str, name: str) -> DataFrame:
         averages = scan(series, DAILY, [ema(length, name)])
         events = averages.withColumn("event", F.struct(F.col("trade_date").alias(used), name))
-        return carry_forward(asked, events, ["ticker"], "trade_date").select(*asked.columns, "event.*")
+        answered = carry_forward(days, events, ["ticker"], "trade_date")
+        return answered.select(*days.columns, "event.*")
 
-    days = keyed.select("ticker", "trade_date").distinct()
+    day_key = ["ticker", "trade_date"]
+    days = keyed.select(day_key).distinct()
     days = look_up(days, closes, DAILY_TREND_LENGTH, "day_used", "daily_ema")
-    weeks = weeks.withColumnRenamed("friday", "trade_date")
     days = look_up(days, weeks, WEEKLY_TREND_LENGTH, "week_used", "weekly_ema")
-    return keyed.join(broadcast_if_small(days), ["ticker", "trade_date"]).drop("ticker", "trade_date")
+    return keyed.join(broadcast_if_small(days), day_key).drop(*day_key)
 
 
-def with_tick_faults(ticks: DataFrame, max_delay_minutes: int = MAX_TICK_DELAY_MINUTES) -> DataFrame:
+def with_tick_faults(
+    ticks: DataFrame, max_delay_minutes: int = MAX_TICK_DELAY_MINUTES
+) -> DataFrame:
     """Add the `reason` why a tick cannot go into a bar, or NULL if it can."""
     too_late = F.col("received_at") > F.col("ts") + minutes(max_delay_minutes)
     reason = F.when(is_price("price"), F.when(too_late, "too_late")).otherwise("invalid_price")

@@ -43,7 +43,8 @@ def label_bracket_exits(
     filled = _look_in(trades, leaves, f"entry_bar div {fan_out}", "child.position = entry_bar")
     trades = filled.selectExpr(*trades.columns, "found.open_price AS entry_price")
 
-    stopped = "IF(action = 'buy', entry_price >= found.buy_ceiling, entry_price <= found.sell_floor)"
+    stopped = """IF(action = 'buy',
+                    entry_price >= found.buy_ceiling, entry_price <= found.sell_floor)"""
     share = f"IF({stopped}, -{settings.stop}D, {settings.target}D) * IF(action = 'buy', 1, -1)"
     return _first_touch(trades, leaves, "entry_bar", longest, fan_out).selectExpr(
         "symbol",
@@ -59,7 +60,7 @@ def label_bracket_exits(
 
 
 def _nodes(bands: DataFrame, fan_out: int, *details: str) -> DataFrame:
-    """One `node` per `fan_out` positions, with those `children` and the band that all leave free."""
+    """One `node` per `fan_out` positions, with those `children` and their common band."""
     child = F.struct("position", *FLOORS, *CEILINGS, *details)
     return materialize(
         bands.groupBy("symbol", F.expr(f"position div {fan_out} AS node")).agg(

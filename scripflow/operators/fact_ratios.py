@@ -67,10 +67,9 @@ def ratio_inputs(facts: DataFrame) -> DataFrame:
     for name, phrase in ANNUAL_PHRASES.items():
         tests[name] = f"contains(fact_key, 'Mar ' || year) AND fact_key RLIKE '(?i){phrase}'"
 
-    label = F.substring_index("fact_key", " (", 1)
-    relevant = label.isin(*UNDATED_KEYS.values(), *ANNUAL_LABELS.values()) | F.col(
-        "fact_key"
-    ).rlike("(?i)" + "|".join(ANNUAL_PHRASES.values()))
+    labels = [*UNDATED_KEYS.values(), *ANNUAL_LABELS.values()]
+    has_phrase = F.col("fact_key").rlike("(?i)" + "|".join(ANNUAL_PHRASES.values()))
+    relevant = F.substring_index("fact_key", " (", 1).isin(labels) | has_phrase
     value = """CASE WHEN number IS NOT NULL THEN struct(number, CAST(NULL AS string) AS text)
                     WHEN text_value != '' THEN struct(number, text_value AS text) END AS value"""
     values = (
@@ -124,7 +123,7 @@ def with_valuation_ratios(inputs: DataFrame) -> DataFrame:
             "profit": _unless_zero("trailing_profit", "annual_profit"),
         }
     )
-    noise = {"cap": (",", "Cr."), "price": (",",), "book": (",",), "sales": (",",), "profit": (",",)}
+    noise = {"cap": (",", "Cr.")} | dict.fromkeys(("price", "book", "sales", "profit"), (",",))
     read = chosen.withColumns({f"{name}_read": _read(name, *noise[name]) for name in noise})
     readable = F.expr(" AND ".join(f"({n} IS NULL OR {n}_read IS NOT NULL)" for n in noise))
 

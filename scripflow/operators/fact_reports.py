@@ -52,12 +52,13 @@ def snapshot_summary(facts: DataFrame, key_rules: DataFrame) -> DataFrame:
 
 
 def key_ratio_audit(facts: DataFrame, rule_book: RuleBook) -> DataFrame:
-    """Per company and key ratio, the first key that equals its name, else the first containing it."""
+    """Per company and key ratio, the first key equal to its name, else the first to contain it."""
     wanted = rule_book.keys("audit")
     matches = with_matching_names(facts, {name: [name] for name in wanted})
-    candidate = "struct(lower(name) != lower(fact_key) partial, ord, fact_key, num_value, text_value)"
+    partial = (F.lower("name") != F.lower("fact_key")).alias("partial")
+    candidate = F.struct(partial, "ord", "fact_key", "num_value", "text_value")
     return (
-        first_per_name(facts, matches, F.expr(candidate))
+        first_per_name(facts, matches, candidate)
         .withColumn("wanted", F.explode(constant(wanted, "array<string>")))
         .withColumn("fact", F.expr("found[wanted]"))
         .select(

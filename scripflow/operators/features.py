@@ -175,10 +175,12 @@ def _map_features(
     table: DataFrame, statistics: DataFrame, change: Callable[[Column, Column], Column]
 ) -> DataFrame:
     """Change each value by its feature's statistics. A feature that has none is dropped."""
-    paired = F.map_filter(
-        F.expr("map_zip_with(features, statistics, (name, value, found) -> (value AS value, found AS found))"),
-        lambda _, pair: pair["found"].isNotNull(),
+    zipped = F.map_zip_with(
+        "features",
+        "statistics",
+        lambda _, value, found: F.struct(value.alias("value"), found.alias("found")),
     )
+    paired = F.map_filter(zipped, lambda _, pair: pair["found"].isNotNull())
     changed = F.transform_values(paired, lambda _, pair: change(pair["value"], pair["found"]))
     features = F.coalesce(changed, F.create_map())
     return attach(table, statistics).withColumn("features", features).drop("statistics")

@@ -114,7 +114,9 @@ def health_score() -> Column:
     )
 
 
-def with_exclusions(table: DataFrame, watchlist: DataFrame, settings: AnalysisSettings) -> DataFrame:
+def with_exclusions(
+    table: DataFrame, watchlist: DataFrame, settings: AnalysisSettings
+) -> DataFrame:
     """Add `excluded_by`: the first of `FILTERS` that a company fails, or NULL if it is investable.
 
     Features that the cohort goes without are not tested. The size cut-off is taken over the

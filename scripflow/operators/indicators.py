@@ -99,7 +99,8 @@ def weekly_ema(length: int, name: str) -> Step:
         days = bars["trade_date"].astype("datetime64[D]").astype(np.int64)
         week, weekday = np.divmod(days - FIRST_SATURDAY, 7)
         on_friday = np.where(weekday == 6, bars["close_price"], np.nan)
-        waiting = memory.previous(f"{name}.close", np.where(weekday < 6, bars["close_price"], np.nan))
+        midweek = np.where(weekday < 6, bars["close_price"], np.nan)
+        waiting = memory.previous(f"{name}.close", midweek)
         ended_early = np.where(memory.previous(f"{name}.week", week) < week, waiting, np.nan)
         closes = np.column_stack([ended_early, on_friday]).ravel()
         return {name: memory.smooth(name, closes, length, 2 / (length + 1))[1::2]}

@@ -26,7 +26,7 @@ class OrderSettings:
     """How alerts become orders.
 
     Stop and target are distances from the entry: a number of points if that is not zero, and a
-    percentage of the price otherwise. The limit lies `price_buffer` beyond the price, to get filled.
+    percentage of the price otherwise. The limit lies `price_buffer` beyond the price.
     """
 
     passphrase: str | None = field(default=None, repr=False)
@@ -107,7 +107,7 @@ def bracket_distance(points: float, percent: float, tick: float) -> Column:
 
 
 def clamp_to_quote(price: Column, quote: Column, default_tick: float) -> Column:
-    """Round to the quote's tick and keep within its circuit limits. An unset limit does not bind."""
+    """Round to the quote's tick, and keep within those of its circuit limits that are set."""
     tick = F.coalesce(price_or_null(quote["tick_size"]), F.lit(default_tick))
     capped = F.least(round_to_tick(price, tick), price_or_null(quote["high_circuit"]))
     clamped = F.greatest(capped, price_or_null(quote["low_circuit"]))

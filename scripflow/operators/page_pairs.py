@@ -11,7 +11,7 @@ from html import unescape
 from operator import attrgetter
 
 # HTML elements that have no end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 
 # Everything on a page that is not text. Each form may be cut short by the end of the page.
 MARKUP = re.compile(
@@ -159,7 +159,7 @@ def _decode(text: str) -> str:
     try:
         return unescape(text)
     except ValueError:
-        # A character reference with thousands of digits.
+        # A numeric entity with thousands of digits.
         return text
 
 

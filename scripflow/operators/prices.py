@@ -53,12 +53,13 @@ def scan_prices(bars: DataFrame, start: date | None = None, end: date | None = N
     return prices.withColumn("usable", _has_open_and_close()).where("usable").drop("usable")
 
 
-def price_panel(bars: DataFrame) -> DataFrame:
+def price_panel(bars: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """Every priced ticker on every date of the calendar, with NULL where it has no price.
 
-    Each bar also stands in for the dates missing after it, so the panel needs no shuffle of its own.
+    The calendar is that of `bars` unless one is given. Each bar also stands in for the dates
+    missing after it, so the rows that the panel adds are never shuffled.
     """
-    calendar = trading_calendar(bars)
+    calendar = trading_calendar(bars) if calendar is None else calendar
     first = F.when(DAILY.previous("day").isNull(), 0).otherwise(F.col("day"))
     last = F.coalesce(F.lead("day").over(DAILY.window) - 1, "last_day")
     return (
@@ -96,8 +97,8 @@ def forward_target() -> Column:
 
 
 def rolling_stats(lag: int = 0) -> dict[str, Column]:
-    """The 5- and 20-day mean closes, the open's gap to each, and the volatility of `close_return`."""
-    averages = {f"ma_{days}": DAILY.rolling(F.sum, "close_price", days, lag) / days for days in (5, 20)}
+    """The 5- and 20-day mean closes, the open's gap to each, and `close_return`'s volatility."""
+    averages = {f"ma_{n}": DAILY.rolling(F.sum, "close_price", n, lag) / n for n in (5, 20)}
     opening = F.lag("open_price", lag).over(DAILY.window)
     gaps = {f"{name}_rel": opening / average - 1 for name, average in averages.items()}
     return averages | gaps | {"volatility": DAILY.rolling(F.stddev_samp, "close_return", 20, lag)}
@@ -115,7 +116,9 @@ def with_rolling_stats(panel: DataFrame, pad: bool = True) -> DataFrame:
     return returns.withColumns(rolling_stats())
 
 
-def technical_features(bars: DataFrame, pad: bool = True) -> DataFrame:
+def technical_features(
+    bars: DataFrame, calendar: DataFrame | None = None, pad: bool = True
+) -> DataFrame:
     """The panel with its target, and features from the date before, so that none looks ahead.
 
     A row is `scorable` with all of `TECHNICAL_FEATURES`, and `trainable` with a target as well.
@@ -126,13 +129,13 @@ def technical_features(bars: DataFrame, pad: bool = True) -> DataFrame:
         "return_1d": DAILY.previous("open_return"),
         "close_before": DAILY.previous("close_price"),
     }
-    lagged = price_panel(bars).withColumns(returns).withColumns(shifted).drop(*returns)
-    limits = dict.fromkeys(("return_1d", "ma_5_rel", "ma_20_rel"), (-MAX_DAILY_MOVE, MAX_DAILY_MOVE))
-    limits["volatility"] = (0.0, MAX_VOLATILITY)
+    lagged = price_panel(bars, calendar).withColumns(returns).withColumns(shifted).drop(*returns)
+    moves = ("return_1d", "ma_5_rel", "ma_20_rel")
+    clipped = {name: clip(name, -MAX_DAILY_MOVE, MAX_DAILY_MOVE) for name in moves}
     scorable = " AND ".join(f"{name} IS NOT NULL" for name in TECHNICAL_FEATURES)
     return (
         scan(lagged, DAILY, [rsi(source="close_before")])
-        .withColumns({name: clip(name, *bounds) for name, bounds in limits.items()})
+        .withColumns(clipped | {"volatility": clip("volatility", 0.0, MAX_VOLATILITY)})
         .selectExpr(
             *("ticker", "trade_date", "open_price", "close_price", "target"),
             *(*TECHNICAL_FEATURES, "ma_5", "ma_20"),
@@ -148,7 +151,7 @@ def last_date(rows: DataFrame) -> Column:
 
 
 def price_momentum(bars: DataFrame, as_of: date | None = None, months: int = 12) -> DataFrame:
-    """Each ticker's change in close over the months up to `as_of`, or up to the table's last date."""
+    """Each ticker's change in close over the months up to `as_of`, by default the last date."""
     end = F.lit(as_of) if as_of else last_date(bars)
     in_period = F.col("trade_date").between(F.date_add(F.add_months(end, -months), 1), end)
     # A ticker's other rows shrink to one without a date, which keeps the ticker in the result.

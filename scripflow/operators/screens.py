@@ -153,7 +153,9 @@ def approximate_screen_scores(
     names = inputs.columns[1:]
     grid = constant([(step + 0.5) / steps for step in range(steps)], "array<double>")
     sketches = (
-        F.struct(F.count(name).alias("size"), F.percentile_approx(name, grid, 20 * steps).alias("at"))
+        F.struct(
+            F.count(name).alias("size"), F.percentile_approx(name, grid, 20 * steps).alias("at")
+        )
         for name in names
     )
     summary = inputs.agg(F.array(*sketches)).scalar()

@@ -45,7 +45,7 @@ class Axis:
     def rolling(
         self, aggregate: Callable[[str], Column], name: str, length: int, lag: int = 0
     ) -> Column:
-        """An aggregate of the `length` bars that end `lag` bars ago; NULL unless all have a value."""
+        """An aggregate of the `length` bars up to `lag` bars ago; NULL unless all have a value."""
         frame = self.window.rowsBetween(1 - length - lag, -lag)
         return F.when(F.count(name).over(frame) == length, aggregate(name).over(frame))
 
@@ -158,7 +158,7 @@ def scan(bars: DataFrame, axis: Axis, steps: Sequence[Step], only: str | None =
 def in_pieces(
     bars: DataFrame, axis: Axis, history: float, compute: Callable[[DataFrame, Axis], DataFrame]
 ) -> DataFrame:
-    """Apply `compute`, which looks at most `history` bars back, without a task owning a long series.
+    """Apply `compute`, which looks at most `history` bars back, to series of any length.
 
     If any series is too long for one task, all are cut into pieces that run in parallel. Each
     piece is preceded by copies of the `history` bars before it, which are dropped afterwards.

@@ -274,8 +274,8 @@ def intraday_trend_entries(
     """The sized entries on clean intraday bars, with the longer trends taken from daily bars."""
     history = max(step.history for step in entry_steps(settings, daily=False))
     with_trends = with_higher_timeframes(materialize(bars), daily_bars)
-    flagged = in_pieces(with_trends, INTRADAY, history, partial(scan_for_entries, settings=settings))
-    return sized_entries(flagged, INTRADAY, settings)
+    find = partial(scan_for_entries, settings=settings)
+    return sized_entries(in_pieces(with_trends, INTRADAY, history, find), INTRADAY, settings)
 
 
 def follow_position(settings: TrendSettings) -> Step:
@@ -286,8 +286,8 @@ def follow_position(settings: TrendSettings) -> Step:
 
     def events(bars: Arrays, memory: Memory) -> Iterator[tuple[int, str, str, float]]:
         side, stop = memory.get("position", (0.0, math.nan))
-        rows = zip(*(bars[name].tolist() for name in POSITION_INPUTS))
-        for bar, (buy, sell, exit_up, exit_down, day_is_over, high, low, close, atr) in enumerate(rows):
+        rows = enumerate(zip(*(bars[name].tolist() for name in POSITION_INPUTS)))
+        for bar, (buy, sell, exit_up, exit_down, day_is_over, high, low, close, atr) in rows:
             if (buy and side <= 0) or (sell and side >= 0):
                 side, stop = (1.0 if buy else -1.0), math.nan
                 yield bar, "buy" if buy else "sell", "entry", close
@@ -324,4 +324,6 @@ def trend_following(
     steps = [*entry_steps(settings, daily=axis == DAILY), follow_position(settings)]
     events = scanner(with_time_gates(bars, axis, settings), axis, steps, "acts")
     quantity = F.when(F.col("action") == "close_all", 0).otherwise(position_size(settings))
-    return events.select(*axis.keys, axis.time, "action", "reason", "price", quantity.alias("quantity"))
+    return events.select(
+        *axis.keys, axis.time, "action", "reason", "price", quantity.alias("quantity")
+    )

@@ -55,11 +55,11 @@ def resolve_metrics(
     value = amount(F.col("num_value"), F.col("text_value"), F.col("rule.multiplier"))
     per_rule = (
         rule_book.match(facts, "metric", ignore_case=True)
-        .withColumn("value", value)
+        .withColumn("fact", F.struct("ord", "fact_key", value.alias("value")))
         .groupBy(*company, "rule.rule_id", F.col("rule.rule_name").alias("metric"))
         .agg(
-            F.expr("max(IF(fact_key = rule.fact_key, struct(ord, fact_key, value), NULL)) AS exact"),
-            F.expr("max(struct(ord, fact_key, value)) AS any_case"),
+            F.expr("max(fact) FILTER (WHERE fact_key = rule.fact_key) AS exact"),
+            F.expr("max(fact) AS any_case"),
         )
     )
     return (
@@ -130,6 +130,7 @@ def series_measures(
               100 * (value_0 / value_4 - 1), NULL) AS change""",
     )
     annual, quarterly = "freq = 'annual'", "freq = 'quarterly'"
+    steady = f"positives >= 4 AND spread < {MAX_VARIATION}"
     return rates.selectExpr(
         *one_series,
         "points",
@@ -138,7 +139,7 @@ def series_measures(
             for n in GROWTH_STEPS
         ),
         f"IF({annual} AND points >= 3 AND abs(trend) < {max_slope:e}, trend, NULL) AS slope",
-        f"IF({quarterly} AND positives >= 4 AND spread < {MAX_VARIATION}, spread, NULL) AS variation",
+        f"IF({quarterly} AND {steady}, spread, NULL) AS variation",
         f"IF({quarterly} AND abs(change) < {MAX_YOY_PERCENT}, change, NULL) AS yoy",
     )
 

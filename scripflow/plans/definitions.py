@@ -26,8 +26,9 @@ def sql(name: str) -> str:
 
 @cache
 def _texts() -> dict[str, str]:
-    found = (resources.files(__package__) / "sql").iterdir()
-    return {f.name.removesuffix(SUFFIX): f.read_text("utf-8") for f in found if f.name.endswith(SUFFIX)}
+    folder = resources.files(__package__) / "sql"
+    found = (file for file in folder.iterdir() if file.name.endswith(SUFFIX))
+    return {file.name.removesuffix(SUFFIX): file.read_text("utf-8") for file in found}
 
 
 def _steps(name: str) -> list[str]:

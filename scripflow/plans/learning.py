@@ -54,7 +54,8 @@ def pca_project(spark: SparkSession, folder: str) -> DataFrame:
     """The standardised headline figures on at most eight principal components."""
     projected = _projected(spark, folder)
     explained = constant(projected.explained, "array<double>")
-    return projected.points.select("symbol", F.posexplode("point").alias("axis", "coordinate")).select(
+    coordinates = F.posexplode("point").alias("axis", "coordinate")
+    return projected.points.select("symbol", coordinates).select(
         "symbol",
         (F.col("axis") + 1).alias("component"),
         "coordinate",
@@ -117,12 +118,11 @@ def hybrid_feature_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def point_in_time_feature_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """The test period's technical features, with the universe and scores known at each retraining."""
+    """The test period's technical features, with the stocks and scores known at the time."""
     inputs = Inputs(spark, folder)
     bars, rankings = inputs.table("daily_bars"), point_in_time_ranking(spark, folder)
-    panel = panels.attach_dated_fundamentals(
-        technical_features(bars), rankings, inputs.table("watchlist"), panels.walk_forward_folds(bars)
-    )
+    folds = panels.walk_forward_folds(bars)
+    panel = panels.point_in_time_panel(bars, rankings, inputs.table("watchlist"), folds)
     return panel.select(*PANEL_ROW, *TECHNICAL_FEATURES, "as_of", *SCORES)
 
 

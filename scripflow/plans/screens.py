@@ -18,9 +18,8 @@ def screen_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def screen_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The stocks above the price floor, with their quotes, growth and PEG."""
-    return _candidates(spark, folder).select(
-        "symbol", "price", "mcap", "beta", "momentum", "div_yield", "profit_cagr", "sales_cagr", "peg"
-    )
+    quoted = ("symbol", "price", "mcap", "beta", "momentum", "div_yield")
+    return _candidates(spark, folder).select(*quoted, "profit_cagr", "sales_cagr", "peg")
 
 
 def screen_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,7 +95,8 @@ def asof_higher_timeframe(spark: SparkSession, folder: str) -> DataFrame:
 
 def pivot_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Each intraday bar with the previous day's pivot, resistance and support."""
-    levels = signals.daily_pivot_levels(bars.complete_bars(Inputs(spark, folder).table("intraday_bars")))
+    complete = bars.complete_bars(Inputs(spark, folder).table("intraday_bars"))
+    levels = signals.daily_pivot_levels(complete)
     return signals.with_pivot_levels(_intraday(spark, folder), levels).drop(*bars.PRICE_COLUMNS)
 
 

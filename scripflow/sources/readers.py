@@ -19,10 +19,12 @@ def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
 
     The format is Parquet unless the name ends in .csv, .json, .jsonl or .orc.
     """
-    paths = Table(spark, location).current() or [location]
-    file_format, options = _format_of(paths[0])
+    published = Table(spark, location, SCHEMAS[table])
+    if published.current():
+        return published.read()
+    file_format, options = _format_of(location)
     try:
-        return spark.read.load(paths, file_format, SCHEMAS[table], **options)
+        return spark.read.load(location, file_format, SCHEMAS[table], **options)
     except AnalysisException as error:
         raise InputError(f"Cannot read {table} from {location}: {error.getMessage()}") from error
 

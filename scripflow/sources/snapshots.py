@@ -69,13 +69,14 @@ def snapshot_lines(facts: DataFrame) -> DataFrame:
         members = members.withColumn("before", F.lit(0))
     else:
         members = position_by_slices(members.distinct(), ["symbol"], ["ord", "fact_key"])
-        members = members.withColumn("before", F.expr(f"(position - 1) div {line_size}") * line_size)
+        before = F.expr(f"(position - 1) div {line_size} * {line_size}")
+        members = members.withColumn("before", before)
 
     as_object = F.when(
         finite("num_value").isNotNull(), F.to_json(F.create_map("fact_key", "num_value"))
     ).otherwise(F.to_json(F.create_map("fact_key", "text_value")))
-    member = F.struct("ord", "fact_key", as_object.alias("json"))
-    lines = members.groupBy("symbol", "before").agg(F.sort_array(F.collect_set(member)).alias("facts"))
+    in_order = F.sort_array(F.collect_set(F.struct("ord", "fact_key", as_object.alias("json"))))
+    lines = members.groupBy("symbol", "before").agg(in_order.alias("facts"))
     return lines.selectExpr(
         f"""concat(
                 regexp_replace(to_json(map(symbol, 0)), '0}}$', '{{'),
@@ -99,7 +100,8 @@ def load_facts(spark: SparkSession, location: str) -> DataFrame:
     """
     if not files.exists(spark, location):
         raise InputError(f"The fact snapshot {location} does not exist.")
-    path = (Table(spark, location).current() or [location.rstrip("/")])[0]
+    writes = Table(spark, location).current()
+    path = writes[0].folder if writes else location.rstrip("/")
     if path.endswith((".text", ".jsonl", ".json")):
         bodies = spark.read.text(path, wholetext=path.endswith(".json")).toDF("body")
         parsed = materialize(parse_snapshots(bodies, exported=True))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,22 +20,48 @@ from scripflow.errors import InputError
 from scripflow.session import concurrently
 from scripflow.sources import files
 
-NUMBER_WIDTH = 8
-WRITE_PATTERN = "[0-9]" * NUMBER_WIDTH + "_*"
-FULL = "full"
-CHANGES = "changes"
 # Text formats would otherwise cut timestamps to milliseconds.
 EXACT_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+NUMBER_WIDTH = 8
+WRITE_PATTERN = "[0-9]" * NUMBER_WIDTH + ".{full,key,days}*"
+
+Days = tuple[date, date]
+ALL_DAYS = (date.min, date.max)
+
+
+class Write(NamedTuple):
+    """One subfolder of a table. Its name, such as `00000007.key-symbol.parquet`, describes it.
+
+    The tag 'full' replaces all earlier writes. 'key' and 'newest' name the columns by which an
+    upsert replaces earlier rows, and 'days' gives the first and last day of the rows.
+    """
+
+    folder: str
+    number: int
+    tags: dict[str, list[str]]
+    file_format: str
+
+    @classmethod
+    def at(cls, folder: str) -> Write:
+        """The write that a subfolder's name describes."""
+        number, *parts, file_format = folder.rpartition("/")[2].split(".")
+        tags = {tag: values for tag, *values in (part.split("-") for part in parts)}
+        return cls(folder, int(number), tags, file_format)
+
+    @property
+    def days(self) -> Days:
+        """The days that the rows can be from."""
+        return tuple(map(date.fromisoformat, self.tags.get("days", ()))) or ALL_DAYS
 
 
 class Table:
-    """A table that each run replaces as a whole."""
+    """A table that each run replaces as a whole. It also reads what its subclasses write."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str | None = None,
+        schema: str | None = None,
         file_format: str = "parquet",
     ):
         self.spark = spark
@@ -44,56 +71,60 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's content, and return them as read back."""
-        return self._load([self._write(rows, FULL)], rows.schema)
-
-    def read(self) -> DataFrame:
-        """The table's current content."""
-        return self._load(self.current(), self.schema)
-
-    def current(self) -> list[str]:
-        """The subfolders that make up the table: the last full write and all writes since."""
+        return self.spark.read.load(self._write(rows, full=[]), self.file_format, rows.schema)
+
+    def read(self, days: Days = ALL_DAYS) -> DataFrame:
+        """The table's current content. Writes that lie outside `days` are not opened."""
+        writes = self.current(days)
+        if not writes:
+            if self.schema is None:
+                raise InputError(f"No complete table was found at {self.path}.")
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        folders, last = [write.folder for write in writes], writes[-1]
+        if len(writes) == 1 or "key" not in last.tags:
+            return self.spark.read.load(folders, last.file_format, self.schema)
+        rows = _winners(self.spark.read.parquet(*folders), last.tags["key"], last.tags["newest"])
+        return rows.to(StructType.fromDDL(self.schema)) if self.schema else rows
+
+    def current(self, days: Days = ALL_DAYS) -> list[Write]:
+        """The complete writes that make up the table: the last full one and all since."""
         live = []
-        for folder in reversed(self._folders()):
-            if self._is_complete(folder):
-                live.append(folder)
-                if _label(folder) == FULL:
+        for write in reversed(self._writes()):
+            if write.days[0] <= days[1] and days[0] <= write.days[1] and self._is_complete(write):
+                live.append(write)
+                if "full" in write.tags:
                     break
         return live[::-1]
 
     def superseded(self) -> list[str]:
         """Subfolders of replaced or abandoned writes, which no new reader will open."""
-        live = self.current()
-        return [f for f in self._folders() if live and f < live[-1] and f not in live]
+        live = {write.number for write in self.current()}
+        older = (write for write in self._writes() if write.number < max(live, default=0))
+        return [write.folder for write in older if write.number not in live]
 
-    def _folders(self) -> list[str]:
+    def _writes(self) -> list[Write]:
         names = files.child_names(self.spark, self.path, WRITE_PATTERN)
-        return [f"{self.path}/{name}" for name in names]
+        return [Write.at(f"{self.path}/{name}") for name in names]
 
-    def _is_complete(self, folder: str) -> bool:
-        return files.exists(self.spark, f"{folder}/_SUCCESS")
+    def _is_complete(self, write: Write) -> bool:
+        return files.exists(self.spark, f"{write.folder}/_SUCCESS")
 
-    def _write(self, rows: DataFrame, label: str) -> str:
-        earlier = self._folders()
-        number = _number(earlier[-1]) + 1 if earlier else 1
-        folder = f"{self.path}/{number:0{NUMBER_WIDTH}d}_{label}.{self.file_format}"
+    def _write(self, rows: DataFrame, days: Days | None = None, **tags: Sequence[str]) -> str:
+        if days:
+            tags["days"] = [day.isoformat().replace("-", "") for day in days]
+        number = max((write.number for write in self._writes()), default=0) + 1
+        label = ".".join("-".join([tag, *values]) for tag, values in tags.items())
+        folder = f"{self.path}/{number:0{NUMBER_WIDTH}d}.{label}.{self.file_format}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, self.file_format, **EXACT_TIMESTAMPS)
         return folder
 
-    def _load(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
-        if folders:
-            return self.spark.read.load(folders, folders[0].rpartition(".")[2], schema)
-        if schema is None:
-            raise InputError(f"No complete table was found at {self.path}.")
-        return self.spark.createDataFrame([], schema).limit(0)
-
 
 class KeyedTable(Table):
     """A table in which an upsert replaces all the rows of a key.
 
     An upsert writes only its own rows, and reading picks each key's winner: the rows with the
-    greatest `newest_by` values, and among equals those written last. After `max_changes` upserts
-    the winners are written out in full, so reads stay short.
+    greatest `newest_by` values, and among equals those written last.
     """
 
     def __init__(
@@ -103,36 +134,30 @@ class KeyedTable(Table):
         schema: str,
         key: Sequence[str],
         newest_by: Sequence[str] = (),
-        max_changes: int = 32,
+        max_writes: int = 32,
     ):
         super().__init__(spark, path, schema)
-        self.key = list(key)
-        self.newest_by = list(newest_by)
-        self.max_changes = max_changes
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace the keys of `rows`, all of them or none."""
-        self._write(rows, CHANGES)
-        if len(self.current()) > self.max_changes:
+        self.key = key
+        self.newest_by = newest_by
+        self.max_writes = max_writes
+
+    def upsert(self, rows: DataFrame, days: Days | None = None) -> None:
+        """Insert or replace the keys of `rows`, all of them or none.
+
+        A table that grows with time gives the `days` of its rows, which keeps reads of recent days
+        short. Any other table is rewritten in full once it has over `max_writes` writes.
+        """
+        self._write(rows, days, key=self.key, newest=self.newest_by)
+        if days is None and len(self.current()) > self.max_writes:
             self.replace(self.read())
 
-    def read(self) -> DataFrame:
-        """The winning rows of every key."""
-        folders = self.current()
-        rows = self._load(folders, self.schema)
-        if len(folders) <= 1:
-            return rows
-        write = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("write")
-        versions = rows.withColumn("_version", F.struct(*self.newest_by, write))
-        winners = versions.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-        return versions.join(winners, [*self.key, "_version"], "left_semi").select(*rows.columns)
-
 
 class Ledger(Table):
     """An append-only table that records each key once, however often it is delivered.
 
-    Copies of a row carry the same `time`. Each write is labelled with the days it covers, so the
-    search for earlier copies opens only those days and needs no ever-growing stream state.
+    Copies of a row carry the same `time`, so the search for earlier copies opens only the writes
+    of the same days. Unlike a stream's own deduplication, that needs neither a watermark, which
+    drops late rows, nor state that grows for ever.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], time: str):
@@ -140,32 +165,22 @@ class Ledger(Table):
         self.key = list(key)
         self.time = time
 
-    def add(self, rows: DataFrame) -> tuple[date, date] | None:
+    def add(self, rows: DataFrame) -> Days | None:
         """Record those of the distinct `rows` that are new. Returns the days that `rows` span."""
         first, last = rows.agg(F.min(self.time), F.max(self.time)).first()
         if first is None:
             return None
         days = first.date(), last.date()
-        known = self.read_days(*days).where(
+        known = self.read(days).where(
             f"{self.time} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
         )
-        unseen = rows.join(known, self.key, "left_anti").select(*known.columns)
-        self._write(unseen, "_".join(map(str, days)))
+        self._write(rows.join(known, self.key, "left_anti").select(known.columns), days)
         return days
 
-    def read_days(self, first: date, last: date = date.max) -> DataFrame:
-        """The writes that may hold rows from `first` through `last`."""
-        folders = [
-            folder
-            for folder in self._folders()
-            if _days(folder)[0] <= last and _days(folder)[1] >= first and self._is_complete(folder)
-        ]
-        return self._load(folders, self.schema)
-
     def last_day(self) -> date | None:
         """The day of the newest row."""
-        newest_first = sorted(self._folders(), key=lambda folder: _days(folder)[1], reverse=True)
-        return next((_days(f)[1] for f in newest_first if self._is_complete(f)), None)
+        newest_first = sorted(self._writes(), key=lambda write: write.days[1], reverse=True)
+        return next((write.days[1] for write in newest_first if self._is_complete(write)), None)
 
 
 def publish(output: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -178,13 +193,8 @@ def publish(output: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame
     return dict(zip(tables, concurrently(spark, replace, tables)))
 
 
-def _number(folder: str) -> int:
-    return int(folder.rpartition("/")[2][:NUMBER_WIDTH])
-
-
-def _label(folder: str) -> str:
-    return folder.rpartition("/")[2][NUMBER_WIDTH + 1 :].partition(".")[0]
-
-
-def _days(folder: str) -> list[date]:
-    return [date.fromisoformat(day) for day in _label(folder).split("_")]
+def _winners(rows: DataFrame, key: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
+    write = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("write")
+    versions = rows.withColumn("_version", F.struct(*newest_by, write))
+    newest = versions.groupBy(*key).agg(F.max("_version").alias("_version"))
+    return versions.join(newest, [*key, "_version"], "left_semi").select(rows.columns)

@@ -52,8 +52,9 @@ class OrderDesk:
 
     def _undecided(self, alerts: DataFrame) -> DataFrame:
         day = F.col("ts").cast("date")
-        days = alerts.agg(F.min(day), F.max(day)).first()
-        alerts = alerts.distinct()
-        for ledger in (self.orders, self.rejections) if days[0] else ():
-            alerts = alerts.join(ledger.read_days(*days), "alert_id", "left_anti")
-        return alerts
+        first, last = alerts.agg(F.min(day), F.max(day)).first()
+        if first is None:
+            return alerts
+        ordered, rejected = (table.read((first, last)) for table in (self.orders, self.rejections))
+        decided = ordered.select("alert_id", "ts").union(rejected.select("alert_id", "ts"))
+        return alerts.distinct().join(decided, ["alert_id", "ts"], "left_anti")

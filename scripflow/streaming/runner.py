@@ -40,7 +40,9 @@ class StreamRun:
         writer = rows.writeStream.format(file_format).options(path=path, **EXACT_TIMESTAMPS)
         return self._start(writer)
 
-    def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame], None]) -> StreamingQuery:
+    def for_each_batch(
+        self, rows: DataFrame, handle: Callable[[DataFrame], None]
+    ) -> StreamingQuery:
         """Hand each batch to `handle`, which must be idempotent: a restart can repeat a batch."""
         return self._start(rows.writeStream.foreachBatch(lambda batch, _: handle(batch)))
 

@@ -95,9 +95,8 @@ def _pivot_step() -> Step:
         opens_day = np.concatenate([[True], day[1:] != day[:-1]])
         first = np.flatnonzero(opens_day)
         last = np.append(first[1:], len(day)) - 1
-        days = np.column_stack(
-            [day[first], np.maximum.reduceat(high, first), np.minimum.reduceat(low, first), close[last]]
-        )
+        highs, lows = np.maximum.reduceat(high, first), np.minimum.reduceat(low, first)
+        days = np.column_stack([day[first], highs, lows, close[last]])
         memory["pivot.days"] = days[-2:].ravel().tolist()
 
         day_before = days[np.cumsum(opens_day)[2:] - 2]
@@ -106,7 +105,10 @@ def _pivot_step() -> Step:
             "breaks_resistance": bars["close_price"] - levels["resistance"],
             "breaks_support": levels["support"] - bars["close_price"],
         }
-        breaks = {n: crosses_over(gap, memory.previous(n, gap), TOLERANCE) for n, gap in gaps.items()}
+        breaks = {
+            name: crosses_over(gap, memory.previous(name, gap), TOLERANCE)
+            for name, gap in gaps.items()
+        }
         return signals.pivot_entry_rule({**bars, **breaks})
 
     return Step(("ts", "in_session", *RANGE_INPUTS), flag_columns(*signals.ENTRY_FLAGS), advance)

@@ -59,9 +59,9 @@ class BarBuilder:
             slot = time_slot("ts", self.bar_minutes)["start"].alias("slot")
             # At most one row per bar interval of the batch's time span.
             touched = F.broadcast(usable.select(slot).distinct())
-            known = self.accepted.read_days(*days).select("*", slot)
+            known = self.accepted.read(days).select("*", slot)
             in_touched = known.join(touched, "slot", "left_semi")
-            self.bars.upsert(ticks_to_bars(in_touched, self.bar_minutes))
+            self.bars.upsert(ticks_to_bars(in_touched, self.bar_minutes), days)
 
     def close_bars(self, end_of_input: bool = False) -> None:
         """Copy to `closed` the bars that no further tick can change.
@@ -69,10 +69,10 @@ class BarBuilder:
         A bar is finished once a tick has arrived so long after the bar's end that any later one for
         it would be too late. Call this when all landed files have been added.
         """
-        since = self.closed.last_day() or date.min
-        bars = self.bars.read().where(f"bar_start >= TIMESTAMP_NTZ '{since}'")
+        recent = (self.closed.last_day() or date.min, date.max)
+        bars = self.bars.read(recent).where(f"bar_start >= TIMESTAMP_NTZ '{recent[0]}'")
         if not end_of_input:
-            clock = self.accepted.read_days(since).agg(F.max("received_at")).scalar()
+            clock = self.accepted.read(recent).agg(F.max("received_at")).scalar()
             wait = minutes(self.bar_minutes + self.max_delay_minutes)
             bars = bars.where(F.col("bar_start") + wait <= clock)
         self.closed.add(materialize(bars.withColumnRenamed("bar_start", "ts")))
@@ -84,13 +84,16 @@ def price_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def watermarked_bars(
-    ticks: DataFrame, bar_minutes: int = BAR_MINUTES, max_delay_minutes: int = MAX_TICK_DELAY_MINUTES
+    ticks: DataFrame,
+    bar_minutes: int = BAR_MINUTES,
+    max_delay_minutes: int = MAX_TICK_DELAY_MINUTES,
 ) -> DataFrame:
     """An append stream of closed bars, for a feed that is read in order of arrival.
 
     It holds only the open bars in stream state and writes no tick, which suits short triggers. A
     bar is emitted once the watermark passes its end, so the last bars of the input stay open.
     """
+    wall_clock_start = F.expr(f"timestampadd(SECOND, unix_seconds(bar_start.start), {EPOCH})")
     return (
         with_tick_faults(ticks, max_delay_minutes)
         .where("reason IS NULL")
@@ -99,5 +102,5 @@ def watermarked_bars(
         .dropDuplicates(["tick_id", "event_time"])
         .groupBy("symbol", time_slot("event_time", bar_minutes).alias("bar_start"))
         .agg(*tick_aggregates())
-        .withColumn("bar_start", F.expr(f"timestampadd(SECOND, unix_seconds(bar_start.start), {EPOCH})"))
+        .withColumn("bar_start", wall_clock_start)
     )

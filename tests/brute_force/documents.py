@@ -46,7 +46,9 @@ class TreeBuilder(HTMLParser):
             self.node = child
 
     def handle_endtag(self, tag):
-        self.node = next((n.parent for n in (self.node, *self.node.above()) if n.tag == tag), self.node)
+        self.node = next(
+            (n.parent for n in (self.node, *self.node.above()) if n.tag == tag), self.node
+        )
         self.node.children.append("")
 
     def handle_comment(self, data):
@@ -73,7 +75,8 @@ def page_pairs(html: str) -> dict[str, list[tuple[str, str]]]:
             labels = [n for n in node.parent.below() if n.classed("name label title header")]
             pairs["span"] += [(label.text(), node.text()) for label in labels[:1]]
         panels = (n for n in node.above() if n.tag in ("section", "div"))
-        if node.classed("header title name") and any(n.classed("section panel box card") for n in panels):
+        in_panel = any(panel.classed("section panel box card") for panel in panels)
+        if in_panel and node.classed("header title name"):
             values = [n.text() for n in nodes[index + 1 :] if n.classed("value number data")]
             pairs["section"] += [(node.text(), v) for v in values[:1] if v and node.text()]
     return pairs

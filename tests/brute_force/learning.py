@@ -15,7 +15,7 @@ def matrix(rows: Rows, column: str, value: str) -> pd.DataFrame:
 
 
 def donors_by_distance(table: pd.DataFrame) -> dict[tuple[str, str], list[tuple[float, str]]]:
-    """For each (symbol, feature) gap, all its possible donors with their distances, nearest first."""
+    """For each (symbol, feature) gap, its possible donors and their distances, nearest first."""
     values, donors = table.to_numpy(), {}
     for row, gap in zip(*np.nonzero(np.isnan(values))):
         squares = (values - values[row]) ** 2
@@ -85,6 +85,8 @@ def assert_good_clusters(points: np.ndarray, labels: np.ndarray, slack: float) -
 
 def linear_errors(training: pd.DataFrame, testing: pd.DataFrame, features: list[str]) -> np.ndarray:
     """The squared errors of a least-squares fit with an intercept."""
-    known, unknown = (rows[features].assign(one=1.0).to_numpy(float) for rows in (training, testing))
+    known, unknown = (
+        rows[features].assign(one=1.0).to_numpy(float) for rows in (training, testing)
+    )
     weights = np.linalg.lstsq(known, training["target"].to_numpy(), rcond=None)[0]
     return (unknown @ weights - testing["target"].to_numpy()) ** 2

@@ -72,7 +72,9 @@ class Desk:
             if asked is None or asked >= 2**63:
                 return refused | {"outcome": "bad_quantity"}
             quantity = int(asked) if asked > 0 else 1
-        return row | {"outcome": "sized", "price": price, "price_source": source, "quantity": quantity}
+        return row | {
+            "outcome": "sized", "price": price, "price_source": source, "quantity": quantity
+        }
 
     def decide(self, alert: dict) -> dict:
         row = validate(alert)

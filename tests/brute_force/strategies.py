@@ -35,7 +35,8 @@ def pivot_signals(bars: list[dict]) -> list[tuple[int, str]]:
     days = grouped((bar | {"day": bar["ts"].date()} for bar in bars), "day")
     levels = {}
     for before, day in pairwise(days):
-        high, low = max(b["high_price"] for b in days[before]), min(b["low_price"] for b in days[before])
+        high = max(bar["high_price"] for bar in days[before])
+        low = min(bar["low_price"] for bar in days[before])
         pivot = (high + low + days[before][-1]["close_price"]) / 3
         levels[day] = {"buy": 2 * pivot - low, "sell": 2 * pivot - high}
     closes = [bar["close_price"] for bar in bars]
@@ -82,10 +83,14 @@ def with_trend_readings(bars: list[dict]) -> list[dict]:
         return [False, *(now > margin >= before for before, now in pairwise(gaps))]
 
     def breaks(prices: list[float], length: int, sign: int) -> list[bool]:
-        gaps = [min(sign * (close[n] - p) for p in prices[n - length : n]) for n in later[length - 1 :]]
+        gaps = [
+            min(sign * (close[n] - p) for p in prices[n - length : n]) for n in later[length - 1 :]
+        ]
         return crossings([math.nan] * length + gaps)
 
-    ranges = [max(high[n] - low[n], *(abs(p[n] - close[n - 1]) for p in (high, low))) for n in later]
+    ranges = [
+        max(high[n] - low[n], *(abs(p[n] - close[n - 1]) for p in (high, low))) for n in later
+    ]
     moves = [(high[n] - high[n - 1], low[n - 1] - low[n]) for n in later]
     plus = shares(wilder(up if up > max(down, 0) else 0 for up, down in moves), wilder(ranges))
     minus = shares(wilder(down if down > max(up, 0) else 0 for up, down in moves), wilder(ranges))
@@ -105,7 +110,9 @@ def with_trend_readings(bars: list[dict]) -> list[dict]:
         "cross_up": crossings(vortex, TINY),
         "cross_down": crossings([-gap for gap in vortex], TINY),
     }
-    return [bar | {name: values[n] for name, values in columns.items()} for n, bar in enumerate(bars)]
+    return [
+        bar | {name: values[n] for name, values in columns.items()} for n, bar in enumerate(bars)
+    ]
 
 
 def quantity(bar: dict) -> int:

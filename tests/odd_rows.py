@@ -95,21 +95,37 @@ def alert_body(**changes) -> str:
     return json.dumps(fields)
 
 
+SOUND = alert_body()
+ENDINGS = [
+    ",}",
+    ', "price": [1,]}',
+    ', "price": 1e999}',
+    ', "price": {"a": 1, "a": 2}}',
+    ', "action": "SELL", "Price": null}',
+    ', "note": "a \\" b\\\\", "pri\\u0063e": 7}',
+]
+PRICES = [None, True, [], "", " 1e2 ", "1,000", "~5", nan, -5, 0, 1e300, 1.7e308, 0.01]
+QUANTITIES = [None, "7.9", 0.4, 0, -3, "lots", 1e19, 2**63, -1e30, 2**53]
+TICKERS = ["", 504, "504", "BNSE:SE:oddnone", " ODDTIE", "ODDFIXED"]
+
 ALERT_BODIES = [
-    *(None, "", "null", "7", "{}", f"[{alert_body()}]", alert_body() + " x", alert_body() * 2),
-    *(f"{alert_body()},{alert_body()}", alert_body(price=nan), alert_body()[:-1] + ",}", alert_body().replace('"', "'")),
-    *(alert_body()[:-1] + ', "price": [1,]}', alert_body()[:-1] + ', "action": "SELL", "Price": null}'),
-    *(alert_body()[:-1] + ', "price": 1e999}', alert_body()[:-1] + ', "price": {"a": 1, "a": 2}}'),
-    *(alert_body(price=p) for p in (None, True, [], "", " 1e2 ", "1,000", -5, 0, 1e300, 1.7e308, 0.01)),
-    *(alert_body(quantity=q) for q in (None, "7.9", 0.4, 0, -3, "lots", 1e19, 2**63, -1e30, 2**53)),
-    *(alert_body(ticker=t) for t in ("", 504, "504", "BNSE:SE:oddnone", " ODDTIE", "ODDFIXED")),
-    *(alert_body(ticker="ODDFIXED", price=5, quantity=None), alert_body(action="close_all")),
-    *(alert_body(action=1), alert_body(passphrase=[PASSPHRASE]), alert_body(unread=1, items=2, _seal={})),
+    *(None, "", "null", "7", "{}", f"[{SOUND}]", f"{SOUND} x", SOUND * 2, f"{SOUND},{SOUND}"),
+    SOUND.replace('"', "'"),
+    *(SOUND[:-1] + ending for ending in ENDINGS),
+    *(alert_body(price=price) for price in PRICES),
+    *(alert_body(quantity=quantity) for quantity in QUANTITIES),
+    *(alert_body(ticker=ticker) for ticker in TICKERS),
+    alert_body(ticker="ODDFIXED", price=5, quantity=None),
+    alert_body(action="close_all"),
+    alert_body(action=1),
+    alert_body(passphrase=[PASSPHRASE]),
+    alert_body(items=2, seal={}),
 ]
 
 SNAPSHOT_BODIES = [
     *(None, "", "{}", "[]", '{"ODDBARE": {"ROE": NaN}}', '{"ODDBARE": {"ROE": 1}} x'),
-    '{"ODDBARE": {"ROE": 1, "Note": "12", "ROE": 2, "Gone": null, "On": true, "Big": 1e999}, "B": 7}',
+    '{"ODDBARE": {"ROE": 1, "Note": "12", "ROE": 2,'
+    ' "Gone": null, "On": true, "Big": 1e999}, "B": 7}',
     '{"ODDBARE": {"ROCE": "3", "caf\\u00e9": {"x": 1}, "": ""}, "ODDTEXT": "{\\"a\\": 1}"}',
     '{"ODDFLAT": {"ROE": 5}, "ODDFLAT": {"Market Cap": 123456789012345678901234567890}}',
     '{"ODDBARE": {}}',
@@ -123,7 +139,8 @@ PAGES = [
        <table><tr><td>Outer</td><td><table><tr><td>Inner</td><td>2</td></tr></table></td></tr>""",
     """<li>Loose: 1</li><ul><li>A: 1<ol><li>B : 2 < 3 <!-- C: 3 --> x</li></ol><li>:</ul></p>
        <div class=METADATA>Debt: ₹ 1,200 Cr.<script>x = "<li>D: 4</li>"</script><br>:</div>
-       <p><span class="value name">Self</span></p><p><span class=number>N/A</span><i class=label>A""",
+       <p><span class="value name">Self</span></p>
+       <p><span class=number>N/A</span><i class=label>A""",
     """<div class=sidebox><section class="card"><h3 class=title>Rooms<b class=data> 5 Lac</b></h3>
        <h3 class=title></h3><h3 class=name>Later</h3></section></div><h3 class=title>Outside</h3>
        <p class=value>1200Cr.</p>""",

@@ -28,8 +28,12 @@ def lopsided() -> pd.DataFrame:
     """A large group with a third of its values tied, and groups of one, two and no values."""
     random = np.random.default_rng(2)
     hot = np.concatenate([random.standard_cauchy(4000), np.zeros(2000), np.full(50, np.nan)])
-    groups = {"hot": hot, "mid": random.integers(0, 90, 300), "two": [1, 5], "one": [3], "none": [np.nan]}
-    rows = pd.DataFrame([(k, float(v)) for k in groups for v in groups[k]], columns=["key", "value"])
+    groups = {
+        "hot": hot, "mid": random.integers(0, 90, 300), "two": [1, 5], "one": [3], "none": [np.nan]
+    }
+    rows = pd.DataFrame(
+        [(k, float(v)) for k in groups for v in groups[k]], columns=["key", "value"]
+    )
     return rows.sample(frac=1, random_state=1).reset_index(drop=True).reset_index(names="id")
 
 
@@ -46,11 +50,15 @@ def test_percentile_ranks_average_their_ties(values, lopsided, either_plan):
 def test_positions_count_through_each_group(values, lopsided, either_plan):
     in_order = lopsided.sort_values(["value", "id"], ascending=[False, True])
     numbered = with_position(values, ["key"], [F.desc("value"), "id"])
-    assert column(numbered, "position", "id") == list(in_order.groupby("key").cumcount().sort_index() + 1)
+    assert column(numbered, "position", "id") == list(
+        in_order.groupby("key").cumcount().sort_index() + 1
+    )
 
 
 def test_quantiles_are_exact(values, lopsided, either_plan):
-    quantiles = {"least": 0.0, "low": 0.01, "third": 1 / 3, "median": 0.5, "high": 0.99, "most": 1.0}
+    quantiles = {
+        "least": 0.0, "low": 0.01, "third": 1 / 3, "median": 0.5, "high": 0.99, "most": 1.0
+    }
     found = exact_quantiles(values, ["key"], quantiles).toPandas().set_index("key").sort_index()
     expected = lopsided.dropna().groupby("key").value.quantile(list(quantiles.values())).unstack()
     np.testing.assert_allclose(found, expected, rtol=1e-12)
@@ -61,10 +69,15 @@ def test_asof_join_takes_the_latest_event_up_to_each_row(spark, either_plan):
 
     def draw(count: int, keys: list[str]) -> list[tuple]:
         seconds = random.choice([0, 59, 60, 61, 120, *range(300, 90_000, 1777)], count).tolist()
-        return [(n, str(random.choice(keys)), start + timedelta(seconds=s)) for n, s in enumerate(seconds)]
+        return [
+            (n, str(random.choice(keys)), start + timedelta(seconds=s))
+            for n, s in enumerate(seconds)
+        ]
 
     asked, known = draw(400, ["hot", "hot", "rare", "unknown"]), draw(90, ["hot"] * 20 + ["rare"])
-    rows, events = (frame(spark, r, "id int, key string, ts timestamp_ntz") for r in (asked, known * 2))
+    rows, events = (
+        frame(spark, r, "id int, key string, ts timestamp_ntz") for r in (asked, known * 2)
+    )
     joined = asof_join(rows, events.withColumn("event", F.struct("ts", "id")), "key", "ts")
     expected = [
         max(((t, n) for n, k, t in known if k == key and t <= ts), default=(None, None))[1]
@@ -74,12 +87,18 @@ def test_asof_join_takes_the_latest_event_up_to_each_row(spark, either_plan):
 
 
 def test_a_scan_carries_its_state_across_arrow_batches_but_not_across_series(spark):
-    closes = {name: np.random.default_rng(ord(name)).uniform(1, 9, 40).tolist() for name in "ABCDEFGHIJ"}
-    rows = [(t, date(2024, 1, 1) + timedelta(n), c) for t in closes for n, c in enumerate(closes[t])]
+    closes = {
+        name: np.random.default_rng(ord(name)).uniform(1, 9, 40).tolist() for name in "ABCDEFGHIJ"
+    }
+    rows = [
+        (t, date(2024, 1, 1) + timedelta(n), c) for t in closes for n, c in enumerate(closes[t])
+    ]
     bars = frame(spark, rows[::-1], "ticker string, trade_date date, close_price double")
     spark.conf.set(ARROW_BATCH, "7")
     try:
-        scanned = records(scan(bars, DAILY, [indicators.ema(10, "ema")]).sort("ticker", "trade_date"))
+        scanned = records(
+            scan(bars, DAILY, [indicators.ema(10, "ema")]).sort("ticker", "trade_date")
+        )
     finally:
         spark.conf.unset(ARROW_BATCH)
     expected = [level for series in closes.values() for level in smoothed(series, 10, 2 / 11)]
@@ -88,7 +107,9 @@ def test_a_scan_carries_its_state_across_arrow_batches_but_not_across_series(spa
 
 @settings(deadline=None)
 @given(
-    bars=st.lists(st.tuples(*[st.floats(0.05, 1e5)] * 3, st.integers(1, 9)), min_size=30, max_size=70),
+    bars=st.lists(
+        st.tuples(*[st.floats(0.05, 1e5)] * 3, st.integers(1, 9)), min_size=30, max_size=70
+    ),
     cut=st.integers(1, 29),
 )
 def test_indicators_ignore_later_bars_and_batch_boundaries(bars, cut):

@@ -32,12 +32,12 @@ from tests.support import (
 
 STATEMENT = """<table><thead><tr><th></th><th>Mar 2023</th><th>Mar 2024</th></tr></thead>
                <tbody><tr><td>Sales+</td><td>10</td><td>20</td></tr></tbody></table>"""
-WHOLE_TOKENS = [
-    *("<table>", "<thead><th>", "<TBODY>", "<tr><td>", "<td>", "</td>", "</tr>", "</table >"),
-    *("<ul><li>", "<li>", "</li>", "</ul>", "<br>", "<i/>", "<a href=/x/>", "</p>", "<!-- <li> -->"),
-    *("<div class=data-box>", "</div>", "<span CLASS = 'Value'>", "</span>", '<b class="name">', "</b>"),
-    *('<b title="a>b" data-class=label>', "<script>'<li>'</SCRIPT>", "k :", " 1 ", "&nbsp;", " < ", "&amp"),
-]
+WHOLE_TOKENS = (
+    "<table>|<thead><th>|<TBODY>|<tr><td>|<td>|</td>|</tr>|</table >|<ul><li>|<li>|</li>|</ul>|"
+    "<br>|<i/>|<a href=/x/>|</p>|<!-- <li> -->|<div class=data-box>|</div>|<span CLASS = 'Value'>|"
+    "</span>|<b class=\"name\">|</b>|<b title='a>b' data-class=label>|<script>'<li>'</SCRIPT>|"
+    "k :| 1 |&nbsp;| < |&amp"
+).split("|")
 # Made up: markup that is cut off or cannot be decoded.
 FRAGMENTS = [*WHOLE_TOKENS, "<![", "<!--", "<a x='", "<script>", "&#", "&#" + "9" * 5000, "<"]
 
@@ -61,7 +61,8 @@ def expected_snapshot(market, scraped) -> list[dict]:
     aliased = records(by_definition("map_aliases", market, company_facts=as_table(companies)))
     for symbol, facts in grouped(aliased, "symbol").items():
         companies[symbol] |= values(facts)
-    for row in records(by_definition("calculated_ratios", market, company_facts=as_table(companies))):
+    ratios = by_definition("calculated_ratios", market, company_facts=as_table(companies))
+    for row in records(ratios):
         companies[row["symbol"]] |= {k: row[n] for k, n in RATIO_KEYS.items() if row[n] is not None}
     for symbol, page in pages.items():
         stamp = page["fetched_at"].isoformat(timespec="seconds")
@@ -118,7 +119,7 @@ def test_page_facts_keep_the_first_position_and_the_last_value(spark, market, sc
 
 
 def test_crawl_is_screened_through_its_written_snapshot(spark, market, expected_snapshot, tmp_path):
-    abandoned = tmp_path / "snapshot" / "00000001_full.text"
+    abandoned = tmp_path / "snapshot" / "00000001.full.text"
     abandoned.mkdir(parents=True)
     # Made up: what a run that was stopped in mid-write leaves behind.
     (abandoned / "part-0.txt").write_text('{"HALF": {"Current Price": 9')
@@ -136,25 +137,33 @@ def test_crawl_is_screened_through_its_written_snapshot(spark, market, expected_
     missing = {row["symbol"]: row for row in published(spark, tmp_path, "missing_symbols")}
     crawled = set(grouped(expected_snapshot, "symbol"))
     assert set(missing) == set(grouped(stored(market, "watchlist"), "symbol")) - crawled
-    assert {row["last_status"] for row in missing.values() if row["outcome"] == "not_found"} == {404}
+    not_found = grouped(missing.values(), "outcome")["not_found"]
+    assert {row["last_status"] for row in not_found} == {404}
     assert sum(published(spark, tmp_path, "price_filter")[0].values()) == len(crawled)
 
 
 def test_refresh_replaces_recrawled_companies_and_can_be_repeated(spark, market, scraped, tmp_path):
     fresh = [f for f in scraped if f["num_value"] is not None or f["text_value"] is not None]
     recrawled = set(grouped(fresh, "symbol"))
-    old = [f for f in records(by_definition("distinct_facts", market)) if f["symbol"] not in recrawled]
+    old = [
+        f for f in records(by_definition("distinct_facts", market)) if f["symbol"] not in recrawled
+    ]
     expected = [f | {"origin": "crawl"} for f in fresh] + [f | {"origin": "stored"} for f in old]
     for _ in range(2):
         table = snapshots.refresh_fact_snapshot(Inputs(spark, market), str(tmp_path))
         assert_same_rows(table, expected)
+    assert_same_rows(load_facts(spark, f"{tmp_path}/facts"), without(expected, "origin"))
 
 
 def test_import_keeps_key_order_and_quarantines_the_rest(spark, market, tmp_path):
     imported = snapshots.import_snapshots(Inputs(spark, market), str(tmp_path))
     entries = documents.entries(stored(market, "snapshot_docs"))
     assert_same_rows(imported, [fact for entry in entries for fact in entry])
-    odd = {r["snapshot_id"]: r for r in published(spark, tmp_path, "quarantine") if r["snapshot_id"] < 0}
+    odd = {
+        r["snapshot_id"]: r
+        for r in published(spark, tmp_path, "quarantine")
+        if r["snapshot_id"] < 0
+    }
     assert {number: (row["symbol"], row["reason"]) for number, row in odd.items()} == {
         -1: (None, "null_body"),
         -2: (None, "malformed_json"),
@@ -170,8 +179,8 @@ def test_import_keeps_key_order_and_quarantines_the_rest(spark, market, tmp_path
 def test_export_is_one_unescaped_json_line_per_company(spark, market, tmp_path):
     for _ in range(2):
         exported = snapshots.export_snapshot(Inputs(spark, market), str(tmp_path))
-    (folder,) = Table(spark, f"{tmp_path}/snapshot").current()
-    text = "".join(part.read_text("utf-8") for part in Path(folder).glob("part-*"))
+    (write,) = Table(spark, f"{tmp_path}/snapshot").current()
+    text = "".join(part.read_text("utf-8") for part in Path(write.folder).glob("part-*"))
     symbols = [symbol for line in text.split("\n")[:-1] for symbol in json.loads(line)]
     assert sorted(symbols) == sorted(grouped(records(exported), "symbol"))
     assert '"café":"12"' in text

@@ -51,22 +51,32 @@ def dated_rankings(market) -> list[dict]:
         known = [d for d in stored(market, "snapshot_docs") if d["written_at"] < midnight]
         facts = documents.newest_facts(known)
         source = {fact["symbol"]: fact["snapshot_id"] for fact in facts}
-        ranking = by_definition("alpha_ranking", market, company_facts=arrow_table(facts, "company_facts"))
+        ranking = by_definition(
+            "alpha_ranking", market, company_facts=arrow_table(facts, "company_facts")
+        )
         for row in without(ranking, "warnings"):
             rows.append(row | {"as_of": as_of, "snapshot_id": source[row["symbol"]]})
     return rows
 
 
 def small_market(spark, market, folder, companies: dict[str, dict]) -> Inputs:
-    facts = [fact for name, values in companies.items() for fact in documents.as_facts(name, values)]
-    return Inputs(spark, write_tables(folder, company_facts=facts, key_rules=stored(market, "key_rules")))
+    facts = [
+        fact for name, values in companies.items() for fact in documents.as_facts(name, values)
+    ]
+    return Inputs(
+        spark, write_tables(folder, company_facts=facts, key_rules=stored(market, "key_rules"))
+    )
 
 
 def test_the_job_writes_the_ranking_and_its_reports(spark, market, output):
     expected = by_definition("alpha_ranking", market)
     ranking = published(spark, output, "ranking")
-    assert_same_rows([{name: row[name] for name in expected.column_names} for row in ranking], expected)
-    reports = {"missing_values": "missingness_report", "factors": "factor_report", "risks": "risk_counts"}
+    assert_same_rows(
+        [{name: row[name] for name in expected.column_names} for row in ranking], expected
+    )
+    reports = {
+        "missing_values": "missingness_report", "factors": "factor_report", "risks": "risk_counts"
+    }
     for table, name in reports.items():
         assert_same_rows(published(spark, output, table), by_definition(name, market))
 
@@ -82,7 +92,9 @@ def test_every_company_and_feature_is_accounted_for(spark, market, output):
     assert sorted([*dropped, *grouped(kept, "feature")]) == sorted(known)
 
 
-def test_stocks_are_clustered_on_filled_scaled_and_projected_features(spark, market, output, clipped):
+def test_stocks_are_clustered_on_filled_scaled_and_projected_features(
+    spark, market, output, clipped
+):
     factors = by_definition("quality_factors", market).to_pandas().set_index("symbol")
     filled = brute.knn_filled(clipped.drop(columns="equity").join(factors))
     scaled = ((filled - filled.mean()) / filled.std(ddof=0)).fillna(0)
@@ -116,7 +128,9 @@ def test_options_filter_on_leverage_and_stop_losses_ranking_as_cheap(spark, mark
         for name, (pe, debt) in figures.items()
     }
     settings = AnalysisSettings(derive_debt_to_equity=True, positive_pe_only=True)
-    ranking = records(jobs.analyse(small_market(spark, market, tmp_path, companies), settings).ranking)
+    ranking = records(
+        jobs.analyse(small_market(spark, market, tmp_path, companies), settings).ranking
+    )
     assert column(ranking, "symbol", "value_score") == ["D", "C", "A", "B"]
     assert column(ranking, "symbol", "safety") == ["D", "C", "B", "A"]
 
@@ -150,7 +164,9 @@ def test_each_date_is_ranked_as_if_its_entries_were_the_snapshot(spark, market,
 
 def test_dated_scores_apply_only_to_their_own_fold(spark, market, dated_rankings):
     panel = learning.point_in_time_feature_panel(spark, market)
-    ends = {f["test_start"]: f["test_end"] for f in records(by_definition("walk_forward_folds", market))}
+    ends = {
+        f["test_start"]: f["test_end"] for f in records(by_definition("walk_forward_folds", market))
+    }
     renames = {row["symbol"]: row["renamed_to"] for row in stored(market, "watchlist")}
     technical = grouped(records(by_definition("technical_features", market)), "ticker")
     expected = [

@@ -98,7 +98,9 @@ def test_components_match_a_singular_value_decomposition(spark, market, componen
     expected, shares = components
     rows = records(learning.pca_project(spark, market))
     actual = brute.matrix(rows, "component", "coordinate").to_numpy()
-    np.testing.assert_allclose(actual * np.sign((actual * expected).sum(axis=0)), expected, atol=1e-8)
+    np.testing.assert_allclose(
+        actual * np.sign((actual * expected).sum(axis=0)), expected, atol=1e-8
+    )
     np.testing.assert_allclose(brute.matrix(rows, "component", "explained_ratio").iloc[0], shares)
 
 
@@ -113,16 +115,20 @@ def test_five_clusters_are_nearly_the_best(spark, market, components):
     assert labels.max() == 4
     brute.assert_good_clusters(points, labels, slack=0.15)
     offsets = points - brute.cluster_means(points, labels)[labels]
-    np.testing.assert_allclose(column(labelled, "distance", "symbol"), np.linalg.norm(offsets, axis=1), atol=1e-8)
+    np.testing.assert_allclose(
+        column(labelled, "distance", "symbol"), np.linalg.norm(offsets, axis=1), atol=1e-8
+    )
 
 
 def test_the_chosen_count_has_the_best_eligible_silhouette(spark, market, components):
-    trials = pd.DataFrame(records(learning.choose_cluster_count(spark, market))).sort_values("symbol")
+    trials = learning.choose_cluster_count(spark, market).toPandas().sort_values("symbol")
     assert sorted(set(trials.k)) == list(range(2, 11))
     for _, trial in trials.groupby("k"):
         labels = trial.cluster.to_numpy()
         brute.assert_good_clusters(components[0], labels, slack=0.2)
-        np.testing.assert_allclose(trial.silhouette, brute.silhouette(components[0], labels), atol=1e-6)
+        np.testing.assert_allclose(
+            trial.silhouette, brute.silhouette(components[0], labels), atol=1e-6
+        )
         assert set(trial.eligible) == {np.bincount(labels).min() >= 3}
     best = trials[trials.eligible].sort_values("silhouette").k.iloc[-1]
     assert set(trials[trials.chosen].k) == {best}
@@ -130,7 +136,7 @@ def test_the_chosen_count_has_the_best_eligible_silhouette(spark, market, compon
 
 def test_planted_clusters_are_found_and_sampled_silhouettes_are_close(spark):
     random = np.random.default_rng(5)
-    planted = np.repeat([0, 1, 2, 3], [2400, 900, 600, 4])
+    planted = np.repeat([0, 1, 2, 3], [3400, 900, 600, 4])
     values = random.normal(size=(len(planted), 4)) + np.diag([9, 9, 9, 60])[planted]
     points = as_points(spark, values)
     trials = clustering.try_cluster_counts(pca_project(points), max_clusters=5)

@@ -21,7 +21,9 @@ def desk(market) -> Desk:
 
 def place(spark, bodies: list[str], settings: OrderSettings) -> list[dict]:
     alerts = frame(spark, [(number, NOON, body) for number, body in enumerate(bodies)], "alerts")
-    ticks, watchlist, quotes = (frame(spark, [], n) for n in ("ticks", "watchlist", "broker_quotes"))
+    ticks, watchlist, quotes = (
+        frame(spark, [], n) for n in ("ticks", "watchlist", "broker_quotes")
+    )
     sized = size_alerts(validate_alerts(alerts, settings.passphrase), ticks, watchlist, settings)
     return records(bracket_orders(sized, quotes, settings).orderBy("alert_id"))
 
@@ -47,7 +49,9 @@ def test_limits_and_distances_are_whole_ticks(spark):
         f"{row['limit_price']} {row['stop_distance']} {row['target_distance']}"
         for row in place(spark, bodies, OrderSettings())
     ]
-    assert terms == ["1002.00 5.00 10.00", "998.00 5.00 10.00", "123.70 0.60 1.25", "2.00 0.05 0.05"]
+    assert terms == [
+        "1002.00 5.00 10.00", "998.00 5.00 10.00", "123.70 0.60 1.25", "2.00 0.05 0.05"
+    ]
 
 
 def test_configured_points_quantity_and_trailing_stop_apply(spark):

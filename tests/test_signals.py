@@ -96,7 +96,9 @@ def test_trend_alerts_match_a_bar_by_bar_run(spark, market):
 
 
 def test_intraday_entries_obey_the_longer_trends(spark, market, intraday, either_plan):
-    trends = {(r["symbol"], r["ts"]): r for r in records(by_definition("asof_higher_timeframe", market))}
+    trends = {
+        (r["symbol"], r["ts"]): r for r in records(by_definition("asof_higher_timeframe", market))
+    }
     expected = []
     for bar in (bar for bars in intraday for bar in strategies.with_trend_readings(bars)):
         known, close = trends[bar["symbol"], bar["ts"]], bar["close_price"]

@@ -28,7 +28,9 @@ def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(3))
     with pytest.raises(Exception, match="made-up failure"):
-        table.replace(spark.range(9).selectExpr("IF(id < 8, id, raise_error('made-up failure')) id"))
+        table.replace(
+            spark.range(9).selectExpr("IF(id < 8, id, raise_error('made-up failure')) id")
+        )
     assert table.read().count() == 3
     assert table.superseded() == []
     assert table.replace(spark.range(5)).count() == table.read().count() == 5
@@ -36,7 +38,7 @@ def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
 
 
 def test_upserts_replace_whole_keys_and_compaction_changes_nothing(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), VERSIONED, ["name"], ["version"], max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), VERSIONED, ["name"], ["version"], max_writes=2)
     table.upsert(frame(spark, [("A", 1, "x"), ("A", 1, "y"), ("B", 5, "x")], VERSIONED))
     newer = frame(spark, [("A", 2, "z"), ("B", 4, "stale"), ("C", None, "x")], VERSIONED)
     for _ in range(3):
@@ -51,13 +53,15 @@ def test_a_ledger_records_a_key_once_and_opens_only_the_days_asked_for(spark, tm
     for batch in (rows[:2], [], rows[1:2], rows[2:]):
         ledger.add(frame(spark, batch, STAMPED))
     assert sorted(ledger.read().collect()) == rows
-    assert ledger.read_days(date(2024, 3, 11)).collect() == rows[2:]
+    assert ledger.read((date(2024, 3, 11), date.max)).collect() == rows[2:]
     assert ledger.last_day() == date(2024, 3, 20)
 
 
 def test_bars_are_read_from_csv_with_the_declared_types(spark, tmp_path):
     path = tmp_path / "bars.csv"
-    path.write_text("ticker,trade_date,open_price,high_price,low_price,close_price\nA,2024-01-02,1,2,,3")
+    path.write_text(
+        "ticker,trade_date,open_price,high_price,low_price,close_price\nA,2024-01-02,1,2,,3"
+    )
     bars = Inputs(spark, daily_bars=str(path)).table("daily_bars")
     assert bars.collect() == [("A", date(2024, 1, 2), 1.0, 2.0, None, 3.0)]
 
@@ -70,8 +74,11 @@ def test_a_snapshot_is_read_from_one_indented_document(spark, tmp_path):
     assert facts == [("A", "Note", 2, None, "?"), ("A", "ROE", 1, 21.0, None)]
 
 
-def test_a_huge_company_continues_over_several_lines_and_comes_back_whole(spark, small_tasks, tmp_path):
-    facts = [("HUGE", f"Key {n}", n, float(n), None) for n in range(1, 451)] + [("A", "", 1, None, "x")]
+def test_a_huge_company_continues_over_several_lines_and_comes_back_whole(
+    spark, small_tasks, tmp_path
+):
+    facts = [("HUGE", f"Key {n}", n, float(n), None) for n in range(1, 451)]
+    facts.append(("SMALL", "", 1, None, "x"))
     read_back = write_snapshot(frame(spark, facts * 2, "company_facts"), str(tmp_path))
     assert sorted(read_back.collect()) == sorted(facts)
     assert Table(spark, str(tmp_path)).read().count() == 4
@@ -95,7 +102,8 @@ def test_another_table_is_not_taken_for_a_snapshot(spark, market):
 
 
 def test_reloading_prices_adds_no_second_copy(spark, market, tmp_path):
-    inputs, settings = Inputs(spark, market), prices.HistorySettings(date(2024, 9, 2), date(2024, 9, 4))
+    inputs = Inputs(spark, market)
+    settings = prices.HistorySettings(date(2024, 9, 2), date(2024, 9, 4))
     prices.load_price_history(inputs, str(tmp_path), settings)
     loaded = records(prices.load_price_history(inputs, str(tmp_path), settings))
     assert len(published(spark, tmp_path, "prices")) == len(loaded)

@@ -64,13 +64,13 @@ def feed(spark, market, tmp_path) -> Callable[[str], Feed]:
 
 
 def crash_before_writing(table: str, source: Feed, job: Callable, part: list[dict]) -> None:
-    """Run a job on a part, and kill it in mid-batch, when its earlier tables are already written."""
+    """Run a job on a part, and kill it in mid-batch, with its earlier tables written."""
     write = Table._write
 
-    def fail(self, *arguments):
+    def fail(self, *arguments, **tags):
         if self.path.endswith(f"/{table}"):
             raise OSError("made-up loss of storage")
-        return write(self, *arguments)
+        return write(self, *arguments, **tags)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Table, "_write", fail)
@@ -129,7 +129,9 @@ def test_a_backfill_can_be_repeated(spark, market, tmp_path):
 def test_sides_and_locked_stops_are_kept_across_restarts(feed):
     bars = feed("intraday_bars")
     readings = map(strategies.with_trend_readings, strategies.series(bars.rows))
-    expected = [a for own in readings for a in strategies.position_alerts(own, ("symbol", "ts"), True)]
+    expected = [
+        a for own in readings for a in strategies.position_alerts(own, ("symbol", "ts"), True)
+    ]
     assert {row["reason"] for row in expected} == {"entry", "stop", "channel", "end_of_day"}
     assert_same_rows(bars.run(live.stream_stop_alerts, bars.parts("ts", (0.42, 0.73))), expected)
 
@@ -153,11 +155,15 @@ def test_the_chain_from_ticks_orders_each_breakout_once(market, feed):
     orders = ticks.run(partial(job, end_of_input=True), [second]).select("ts", "price", *TERMS)
 
     expected = []
-    closed = [bar | {"ts": bar["bar_start"]} for bar in records(by_definition("stream_bars", market))]
+    closed = [
+        bar | {"ts": bar["bar_start"]} for bar in records(by_definition("stream_bars", market))
+    ]
     for bars in strategies.series(closed):
         for n, action in strategies.pivot_signals(bars):
             signal = {"ts": bars[n]["ts"] + timedelta(minutes=15), "price": bars[n]["close_price"]}
-            body = alert_body(action=action, ticker=bars[n]["symbol"], price=signal["price"], quantity=50)
+            body = alert_body(
+                action=action, ticker=bars[n]["symbol"], price=signal["price"], quantity=50
+            )
             decided = desk.decide({"alert_id": 0, "ts": signal["ts"], "body": body})
             expected.append(signal | {name: decided[name] for name in TERMS})
     assert 0 < len(early) < len(expected)

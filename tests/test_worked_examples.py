@@ -57,14 +57,20 @@ def test_a_short_alias_matches_inside_words_unless_it_must_be_exact(spark, exact
 
 @pytest.mark.parametrize(("zero_debt", "expected"), [(False, None), (True, 0.0)])
 def test_zero_debt_is_missing_unless_believed(spark, zero_debt, expected):
-    inputs = fact_ratios.ratio_inputs(company(spark, {"Debt": 0, "Equity Capital": 1, "Reserves": 9}))
-    assert fact_ratios.with_balance_sheet_ratios(inputs, zero_debt).first().debt_to_equity == expected
+    inputs = fact_ratios.ratio_inputs(
+        company(spark, {"Debt": 0, "Equity Capital": 1, "Reserves": 9})
+    )
+    ratios = fact_ratios.with_balance_sheet_ratios(inputs, zero_debt)
+    assert ratios.first().debt_to_equity == expected
 
 
 def test_growth_steps_back_by_observations(spark):
-    series = statements.statement_series(company(spark, {"ROE % (Mar 2021)": 100, "ROE % (Mar 2024)": 200}))
+    series = statements.statement_series(
+        company(spark, {"ROE % (Mar 2021)": 100, "ROE % (Mar 2024)": 200})
+    )
     measured = statements.series_measures(series).first()
-    assert (measured.cagr_1, measured.cagr_3, measured.slope) == (pytest.approx(25.992105), None, None)
+    assert measured.cagr_1 == pytest.approx(25.992105)
+    assert (measured.cagr_3, measured.slope) == (None, None)
 
 
 @pytest.mark.parametrize(("march_in_both", "yoy"), [(False, None), (True, 400.0)])
@@ -82,7 +88,9 @@ def test_health_score(spark):
 
 @pytest.mark.parametrize(("positive_only", "peg"), [(False, -0.1), (True, None)])
 def test_a_growing_loss_counts_as_growth(spark, positive_only, peg):
-    stock = spark.sql("SELECT -1D profit_2021, -8D profit_2024, -1D sales_2021, 2D sales_2024, -10D pe")
+    stock = spark.sql(
+        "SELECT -1D profit_2021, -8D profit_2024, -1D sales_2021, 2D sales_2024, -10D pe"
+    )
     row = screens.with_growth_and_peg(stock, positive_only=positive_only).first()
     assert (row.profit_cagr, row.sales_cagr, row.peg) == (100, None, peg)
 
