@@ -93,6 +93,8 @@ def fundamental_ranking(
         "missing_values": reports.missingness_report(analysis.universe),
         "cluster_profiles": reports.cluster_profiles(analysis.winsorized, ranking),
         "factors": reports.factor_report(analysis),
+        "top_alpha": reports.top_alpha(analysis),
+        "quality_at_fair_price": reports.quality_at_fair_price(analysis),
         "risks": reports.risk_counts(analysis.winsorized),
     }
     return publish(output, tables)["ranking"]

@@ -21,6 +21,7 @@ from scripflow.sources.rules import RuleBook
 EMPTY_TEXTS = ("", "None", "N/A")
 
 METADATA_KEYS = ("Ticker", "Data URL", "Last Updated")
+FACT_COUNT_KEY = "Total Ratios Found"
 
 # Facts that a step adds sort after a page's own, in the order of the steps.
 FIRST_ALIAS_ORD = 1 << 60
@@ -158,6 +159,7 @@ def page_metadata(outcomes: DataFrame) -> DataFrame:
 def finalize_facts(facts: DataFrame) -> DataFrame:
     """Drop the empty facts and add each company's count of the others."""
     kept = facts_with_values(facts)
-    count = {"Total Ratios Found": F.col("count").cast("double")}
+    count = {FACT_COUNT_KEY: F.col("count").cast("double")}
     counts = as_facts(kept.groupBy("symbol").count(), count, "num_value", FACT_COUNT_ORD)
-    return kept.unionByName(counts, allowMissingColumns=True)
+    others = kept.where(F.col("fact_key") != FACT_COUNT_KEY)
+    return others.unionByName(counts, allowMissingColumns=True)

@@ -61,7 +61,8 @@ class AnalysisSettings:
 
     `derive_debt_to_equity` adds borrowings over equity as a feature, which brings it into the
     solvency filter and the safety factor. `positive_pe_only` reads a loss-maker's P/E as a gap
-    instead of as the cheapest of all. For `march_in_both`, see `statement_series`.
+    instead of as the cheapest of all. For `march_in_both`, see `statement_series`. Without a
+    number of `clusters`, the best one is searched for.
     """
 
     max_missing_share: float = ft.MAX_MISSING_SHARE
@@ -74,6 +75,7 @@ class AnalysisSettings:
     derive_debt_to_equity: bool = False
     positive_pe_only: bool = False
     march_in_both: bool = False
+    clusters: int | None = None
 
 
 def with_derived_ratios(table: DataFrame) -> DataFrame:

@@ -34,6 +34,16 @@ def trading_calendar(bars: DataFrame) -> DataFrame:
     return F.broadcast(materialize(calendar))
 
 
+def from_price_matrices(opens: DataFrame, closes: DataFrame) -> DataFrame:
+    """Bars from a vendor's two wide tables, each a `trade_date` and one column per ticker."""
+
+    def long(matrix: DataFrame, price: str) -> DataFrame:
+        return matrix.unpivot("trade_date", None, "ticker", price)
+
+    key = ["ticker", "trade_date"]
+    return long(opens, "open_price").join(long(closes, "close_price"), key, "full")
+
+
 def opens_and_closes(bars: DataFrame) -> DataFrame:
     """Each ticker and date with a usable open or close, once. An unusable price is NULL."""
     return (

@@ -8,7 +8,8 @@ WITH filled AS (
 ), scores AS (
     SELECT
         symbol,
-        coalesce((composite - avg(composite) OVER ()) / nullif(stddev_samp(composite) OVER (), 0), 0)
+        coalesce((composite - avg(composite) OVER ()) / nullif(stddev_samp(composite) OVER (), 0),
+            0)
             AS quality_score,
         coalesce((avg(pe) OVER () - pe) / nullif(stddev_samp(pe) OVER (), 0), 0) AS value_score,
         coalesce((cagr - avg(cagr) OVER ()) / nullif(stddev_samp(cagr) OVER (), 0), 0)

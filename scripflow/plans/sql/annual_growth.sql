@@ -9,7 +9,8 @@ WITH histories AS (
 ), growth AS (
     SELECT
         *,
-        [if(v[1] >= 1e-10 AND v[1 + k] >= 1e-10, pow(v[1] / v[1 + k], 1 / (y[1] - y[1 + k])) - 1, NULL)
+        [if(v[1] >= 1e-10 AND v[1 + k] >= 1e-10, pow(v[1] / v[1 + k], 1 / (y[1] - y[1 + k])) - 1,
+            NULL)
          FOR k IN [1, 3, 5]] AS rates,
         [if(rate <= 1000, 100 * rate, NULL) FOR rate IN rates] AS cagr
     FROM histories

@@ -18,7 +18,8 @@ WITH chosen AS (
         if(pick[1] IS NULL OR figure['Equity Capital'] IS NULL OR figure['Reserves'] IS NULL,
            [pick[2], figure['Equity Capital' || march], figure['Reserves' || march]],
            [pick[1], figure['Equity Capital'], figure['Reserves']]) AS funding,
-        [figure['Market Cap'], figure['Current Price'], figure['Book Value'], pick[3], pick[4]] AS raw,
+        [figure['Market Cap'], figure['Current Price'], figure['Book Value'], pick[3], pick[4]]
+            AS raw,
         list_transform(raw, lambda x, i: coalesce(x.number, TRY_CAST(regexp_extract(
             replace(replace(x.text, ',', ''), if(i = 1, 'Cr.', ','), ''),
             '^[\s\p{Z}]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\s\p{Z}]*$', 1) AS DOUBLE))) AS n,
@@ -27,7 +28,8 @@ WITH chosen AS (
 ), quotients AS (
     SELECT
         *,
-        [TRY_CAST(if(q[2] > 0, q[1] / q[2] * q[3], NULL)::VARCHAR AS DECIMAL(35, 19)) * 100 FOR q IN [
+        [TRY_CAST(if(q[2] > 0, q[1] / q[2] * q[3], NULL)::VARCHAR AS DECIMAL(35, 19)) * 100
+            FOR q IN [
             [funding[1].number, funding[2].number + funding[3].number, 1],
             [short_term[1].number, short_term[2].number, 1],
             [nullif(v[1], 0), v[5], 1],

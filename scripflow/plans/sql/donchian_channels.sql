@@ -2,8 +2,10 @@
 WITH lines AS (
     SELECT
         *,
-        if(n > 55, max(high_price) OVER (w ROWS BETWEEN 55 PRECEDING AND 1 PRECEDING), NULL) high_55,
-        if(n > 20, max(high_price) OVER (w ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING), NULL) high_20,
+        if(n > 55, max(high_price) OVER (w ROWS BETWEEN 55 PRECEDING AND 1 PRECEDING), NULL)
+            AS high_55,
+        if(n > 20, max(high_price) OVER (w ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING), NULL)
+            AS high_20,
         if(n > 20, min(low_price) OVER (w ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING), NULL) low_20
     FROM numbered_daily_bars
     WINDOW w AS (PARTITION BY ticker ORDER BY n)

@@ -13,12 +13,14 @@ WITH spans AS (
 ), compounded AS (
     SELECT
         desk_id, side, trade_date,
-        5e6 * product(1 + coalesce(mean, 0)) OVER (PARTITION BY desk_id, side ORDER BY trade_date) AS x
+        5e6 * product(1 + coalesce(mean, 0)) OVER (PARTITION BY desk_id, side ORDER BY trade_date)
+            AS x
     FROM grid LEFT JOIN means USING (desk_id, side, previous_date)
 ), funded AS (
     SELECT
         *,
-        min(if(x < 100, trade_date, DATE '9999-12-31')) OVER (PARTITION BY desk_id, side) AS ruined_on,
+        min(if(x < 100, trade_date, DATE '9999-12-31')) OVER (PARTITION BY desk_id, side)
+            AS ruined_on,
         if(trade_date > ruined_on, 0, x) AS equity
     FROM compounded
 )

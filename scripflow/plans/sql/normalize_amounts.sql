@@ -9,10 +9,12 @@ WITH stripped AS (
         *,
         CASE WHEN regexp_matches(replace(bare, 'Cr.', ''), 'Lac|Lakh') THEN 1e5
              WHEN contains(bare, 'Cr.') THEN 1e7 END AS unit,
-        string_split(replace(replace(replace(bare, 'Cr.', ''), 'Lac', ''), 'Lakh', ''), '/') AS side,
+        string_split(replace(replace(replace(bare, 'Cr.', ''), 'Lac', ''), 'Lakh', ''), '/')
+            AS side,
         if(contains(side[1], '(') AND contains(side[1], ')'),
            '-' || translate(side[1], '()', ''), side[1]) AS signed,
-        [if(regexp_full_match(t, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), TRY_CAST(t AS DOUBLE), NULL)
+        [if(regexp_full_match(t, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), TRY_CAST(t AS DOUBLE),
+            NULL)
          FOR t IN [side[1], side[2], signed]] AS number
     FROM stripped
 ), scaled AS (

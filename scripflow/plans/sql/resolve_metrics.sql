@@ -2,7 +2,8 @@
 WITH spellings AS (
     SELECT
         *,
-        row_number() OVER (PARTITION BY symbol, lower(fact_key) ORDER BY ord DESC, fact_key DESC) = 1
+        row_number() OVER (PARTITION BY symbol, lower(fact_key) ORDER BY ord DESC,
+            fact_key DESC) = 1
             AS is_last
     FROM normalize_amounts JOIN distinct_facts USING (symbol, fact_key)
 ), found AS (

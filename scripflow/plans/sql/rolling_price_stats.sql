@@ -1,6 +1,7 @@
 -- Moving averages, the open's gap to them, and volatility.
 WITH filled AS (
-    SELECT *, last_value(close_price IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY trade_date) AS c
+    SELECT *, last_value(close_price IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY trade_date)
+        AS c
     FROM price_panel
 ), changes AS (
     SELECT *, c / lag(c) OVER (PARTITION BY ticker ORDER BY trade_date) - 1 AS change FROM filled

@@ -8,7 +8,8 @@ WITH candidates AS (
             replace(bare, coalesce(suffix, ''), ''),
             '^[\s\p{Z}]*([+-]?(\d+\.?\d*|\.\d+)(E[+-]?\d+)?)[\s\p{Z}]*$', 1) AS digits,
         coalesce(num_value, TRY_CAST(digits AS DOUBLE)
-            * CASE suffix WHEN 'CR' THEN 1e7 WHEN 'L' THEN 1e5 WHEN 'K' THEN 1e3 ELSE 1 END) AS value
+            * CASE suffix WHEN 'CR' THEN 1e7 WHEN 'L' THEN 1e5 WHEN 'K' THEN 1e3 ELSE 1 END)
+                AS value
     FROM company_facts JOIN key_rules USING (fact_key)
     WHERE rule_set = 'screen'
     QUALIFY row_number() OVER (PARTITION BY symbol, rule_name ORDER BY rule_id) = 1

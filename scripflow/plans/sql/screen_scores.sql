@@ -8,7 +8,8 @@ WITH inputs AS (
 ), ranks AS (
     SELECT
         symbol, name,
-        (rank() OVER (PARTITION BY name ORDER BY x) + (count(*) OVER (PARTITION BY name, x) - 1) / 2)
+        (rank() OVER (PARTITION BY name ORDER BY x)
+            + (count(*) OVER (PARTITION BY name, x) - 1) / 2)
             / count(*) OVER (PARTITION BY name) AS share
     FROM inputs UNPIVOT (x FOR name IN (COLUMNS(* EXCLUDE (symbol))))
 )

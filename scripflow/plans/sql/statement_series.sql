@@ -10,7 +10,8 @@ WITH lines(label, metric, in_crore, annual, quarterly) AS (
 ), stamped AS (
     SELECT
         *,
-        regexp_extract(fact_key, '^(.*) \((Mar|Jun|Sep|Dec) (\d{4})\)$', ['label', 'mon', 'yyyy']) AS k
+        regexp_extract(fact_key, '^(.*) \((Mar|Jun|Sep|Dec) (\d{4})\)$', ['label', 'mon', 'yyyy'])
+            AS k
     FROM normalize_amounts
 )
 SELECT

@@ -2,7 +2,8 @@
 WITH spellings AS (
     SELECT DISTINCT
         symbol,
-        coalesce(renamed_to, symbol) || if(ends_with(coalesce(renamed_to, symbol), '.NS'), '', '.NS')
+        coalesce(renamed_to, symbol) || if(ends_with(coalesce(renamed_to, symbol), '.NS'), '',
+            '.NS')
             AS ticker,
         replace(replace(upper(symbol), 'NSE:', ''), 'BSE:', '') || '-EQ' AS trading_symbol
     FROM watchlist

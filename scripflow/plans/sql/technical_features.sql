@@ -3,7 +3,8 @@ WITH lagged AS (
     SELECT
         ticker, trade_date, open_price, close_price, target,
         lag(rsi) OVER w AS rsi, lag(ma_5) OVER w AS ma_5, lag(ma_20) OVER w AS ma_20,
-        lag([sign(x) * least(abs(x), 0.1) FOR x IN [open_return, ma_5_rel, ma_20_rel]]) OVER w AS move,
+        lag([sign(x) * least(abs(x), 0.1) FOR x IN [open_return, ma_5_rel, ma_20_rel]]) OVER w
+            AS move,
         lag(if(volatility > 0.5, 0.5, volatility)) OVER w AS volatility
     FROM price_panel
     JOIN forward_returns USING (ticker, trade_date)

@@ -7,7 +7,8 @@ WITH scores AS (
 )
 SELECT
     strategy,
-    (row_number() OVER (PARTITION BY strategy ORDER BY round(score, 9) DESC, symbol))::INT AS position,
+    (row_number() OVER (PARTITION BY strategy ORDER BY round(score, 9) DESC, symbol))::INT
+        AS position,
     symbol, c.price, pe, roce, score
 FROM scores JOIN screen_candidates c USING (symbol) JOIN screen_fields USING (symbol)
 QUALIFY position <= 5

@@ -13,6 +13,7 @@ WITH RECURSIVE smoothed AS (
 SELECT
     ticker, trade_date, adx,
     if(n >= 15, 100 * gain / nullif(movement, 0), NULL) AS rsi,
-    (adx > 20 + 1e-9 AND rsi > 50 + 1e-9 AND close_price > weekly_ema_200 + 1e-9) IS TRUE AS long_ok,
+    (adx > 20 + 1e-9 AND rsi > 50 + 1e-9 AND close_price > weekly_ema_200 + 1e-9) IS TRUE
+        AS long_ok,
     (adx > 20 + 1e-9 AND rsi < 50 - 1e-9 AND close_price < ema_50 - 1e-9) IS TRUE AS short_ok
 FROM smoothed JOIN dmi_adx USING (ticker, trade_date) JOIN ema_trend USING (ticker, trade_date)

@@ -4,7 +4,8 @@ WITH RECURSIVE smoothed AS (
     FROM numbered_daily_bars
     WHERE n = 1
     UNION ALL
-    SELECT b.ticker, b.trade_date, b.n, b.true_range, level + (b.true_range - level) / least(b.n, 14)
+    SELECT b.ticker, b.trade_date, b.n, b.true_range,
+    level + (b.true_range - level) / least(b.n, 14)
     FROM smoothed s JOIN numbered_daily_bars b ON b.ticker = s.ticker AND b.n = s.n + 1
 )
 SELECT ticker, trade_date, true_range, if(n >= 14, level, NULL) AS atr

@@ -29,7 +29,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def market(tmp_path_factory) -> str:
+def market(spark, tmp_path_factory) -> str:
     """A data folder of about 120 companies, with the odd rows added."""
     source = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     tables = {name: [*stored(source, name), *ODD_ROWS.get(name, [])] for name in SCHEMAS}

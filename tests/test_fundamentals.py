@@ -115,10 +115,13 @@ def test_profiles_hold_the_medians_of_the_clipped_values(spark, output, clipped)
             assert profile[name] == pytest.approx(clipped.loc[symbols, name].median(), abs=0.00501)
 
 
-def test_a_tiny_universe_is_filled_with_medians_and_clustered(spark, market, tmp_path):
+@pytest.mark.parametrize(("clusters", "expected"), [(None, [0, 0, 1]), (3, [0, 1, 2])])
+def test_a_tiny_universe_is_filled_with_medians(spark, market, tmp_path, clusters, expected):
     companies = {"A": {"ROCE": 1, "ROE": 1}, "B": {"ROCE": 2}, "C": {"ROCE": 90, "ROE": 1}}
-    labels = cluster_stocks(jobs.analyse(small_market(spark, market, tmp_path, companies)))
-    assert [row[1:3] for row in sorted(labels.collect())] == [(0, 2), (0, 2), (1, 2)]
+    inputs = small_market(spark, market, tmp_path, companies)
+    labels = records(cluster_stocks(jobs.analyse(inputs, AnalysisSettings(clusters=clusters))))
+    assert column(labels, "cluster", "symbol") == expected
+    assert {(row["k"], row["explained_ratio"]) for row in labels} == {(max(expected) + 1, 1.0)}
 
 
 def test_options_filter_on_leverage_and_stop_losses_ranking_as_cheap(spark, market, tmp_path):

@@ -102,6 +102,15 @@ def test_a_custom_screen_is_a_list_of_terms(spark):
     assert column(scores, "calm_score", "symbol") == [0.75, 0.375, 0.375, 0, 0.5]
 
 
+def test_wide_price_matrices_become_a_panel(spark):
+    first, second = date(2024, 1, 1), date(2024, 1, 2)
+    schema = "trade_date date, `A.NS` double, `B.NS` double"
+    wide_opens = frame(spark, [(first, 1, None), (second, 2, None)], schema)
+    wide_closes = frame(spark, [(second, 3, 9)], schema)
+    panel = prices.price_panel(prices.from_price_matrices(wide_opens, wide_closes))
+    assert sorted(panel.collect()) == [("A.NS", first, 1, None), ("A.NS", second, 2, 3)]
+
+
 def test_the_target_is_the_next_return_clipped(spark):
     returns = prices.with_forward_returns(opens(spark, [100, 120, 114]))
     assert column(returns, "target", "trade_date") == [0.1, pytest.approx(-0.05), None]
