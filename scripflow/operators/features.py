@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scripflow.functions.numbers import clip, finite, ratio
@@ -48,37 +48,40 @@ def feature_table(
 ) -> DataFrame:
     """Gather (cohort, symbol, feature, value) rows, dropping the features too many companies lack.
 
-    `companies` lists each cohort's symbols once, those without any value included.
+    `companies` lists each cohort's symbols once, those without any value included. The features
+    must come from a bounded set of names.
     """
-    rows = materialize(values.unionByName(companies, allowMissingColumns=True))
-    counts = rows.groupBy("cohort", "feature").count()
-    sizes = counts.where("feature IS NULL").selectExpr("cohort", "count AS size")
-    # Most companies have a kept feature, so there are about as few as one company has values.
-    kept = F.broadcast(
-        materialize(
-            attach(counts.where("feature IS NOT NULL"), sizes)
-            .where(F.col("size") - F.col("count") <= F.col("size") * max_missing)
-            .select("cohort", "feature")
-        )
-    )
-    gaps = rows.where("feature IS NULL").drop("feature").join(kept, "cohort", "left")
     entries = "collect_list(struct(feature, value)) FILTER (WHERE feature IS NOT NULL)"
-    return materialize(
-        rows.join(kept, ["cohort", "feature"], "left_semi")
-        .unionByName(gaps)
-        .repartition(task_count(rows.sparkSession), "cohort", "symbol")
-        .groupBy("cohort", "symbol", "feature")
-        .agg(F.max("value").alias("value"))
+    gathered = materialize(
+        values.unionByName(companies, allowMissingColumns=True)
+        .repartition(task_count(values.sparkSession), "cohort", "symbol")
         .groupBy("cohort", "symbol")
-        .agg(F.expr(f"map_from_entries(sort_array({entries})) AS features"))
+        .agg(F.expr(f"map_from_entries({entries}) AS features"))
+    )
+    # Every company also counts under a NULL name, which makes that count the cohort's size.
+    counts = (
+        gathered.selectExpr("cohort", "explode(map_keys(features) || array(NULL)) AS feature")
+        .groupBy("cohort", "feature")
+        .count()
+        .withColumn("size", F.max("count").over(Window.partitionBy("cohort")))
     )
+    kept = counts.where(f"feature IS NOT NULL AND size - count <= size * {max_missing}D")
+    return materialize(_map_features(gathered, _one_row_per_cohort(kept), lambda value, _: value))
 
 
 def headline_features(facts: DataFrame) -> DataFrame:
-    """A feature table of the undated numeric facts that at least half of all companies state."""
+    """A feature table of the undated numeric facts that at least half of all companies state.
+
+    Keys are an open set, so the rare ones are removed before a company's values are gathered.
+    """
+    companies = facts.select("symbol").distinct()
     undated = facts.where(~F.col("fact_key").contains("(") & finite("num_value").isNotNull())
-    values = numeric_facts(undated).withColumnRenamed("fact_key", "feature")
-    return feature_table(single_cohort(facts.select("symbol").distinct()), single_cohort(values))
+    enough = companies.agg(F.count("*")).scalar() * (1 - MAX_MISSING_SHARE)
+    # At most twice as many keys as the average company has facts.
+    common = F.broadcast(undated.groupBy("fact_key").count().where(F.col("count") >= enough))
+    values = numeric_facts(undated.join(common, "fact_key", "left_semi"))
+    named = values.withColumnRenamed("fact_key", "feature")
+    return feature_table(single_cohort(companies), single_cohort(named))
 
 
 def feature_rows(table: DataFrame, *carried: str) -> DataFrame:
@@ -174,11 +177,11 @@ def _one_row_per_cohort(per_feature: DataFrame) -> DataFrame:
 def _map_features(
     table: DataFrame, statistics: DataFrame, change: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    """Change each value by its feature's statistics. A feature that has none is dropped."""
+    """Change each value by its feature's statistics. They also decide the keys and their order."""
     zipped = F.map_zip_with(
-        "features",
         "statistics",
-        lambda _, value, found: F.struct(value.alias("value"), found.alias("found")),
+        "features",
+        lambda _, found, value: F.struct(value.alias("value"), found.alias("found")),
     )
     paired = F.map_filter(zipped, lambda _, pair: pair["found"].isNotNull())
     changed = F.transform_values(paired, lambda _, pair: change(pair["value"], pair["found"]))

@@ -62,7 +62,8 @@ class AnalysisSettings:
     `derive_debt_to_equity` adds borrowings over equity as a feature, which brings it into the
     solvency filter and the safety factor. `positive_pe_only` reads a loss-maker's P/E as a gap
     instead of as the cheapest of all. For `march_in_both`, see `statement_series`. Without a
-    number of `clusters`, the best one is searched for.
+    number of `clusters`, the best one is searched for. A `neighbour_reach` under 1 makes the
+    imputation before clustering approximate and much cheaper; see `knn_impute`.
     """
 
     max_missing_share: float = ft.MAX_MISSING_SHARE
@@ -76,6 +77,7 @@ class AnalysisSettings:
     positive_pe_only: bool = False
     march_in_both: bool = False
     clusters: int | None = None
+    neighbour_reach: float = 1.0
 
 
 def with_derived_ratios(table: DataFrame) -> DataFrame:

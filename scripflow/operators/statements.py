@@ -36,6 +36,9 @@ GROWTH_STEPS = (1, 3, 5)
 ANNUAL_MEASURES = (*(f"cagr_{steps}" for steps in GROWTH_STEPS), "slope")
 QUARTERLY_MEASURES = ("variation", "yoy")
 
+# A slope under this share of a series' largest value is rounding noise around zero.
+FLAT_SLOPE = 1e-13
+
 # Results beyond these limits are taken for data errors.
 MIN_GROWTH_BASE = 1e-10
 MAX_GROWTH_RATE = 1000
@@ -111,7 +114,8 @@ def series_measures(
     looked_at = sorted({0, len(QUARTER_ENDS), *GROWTH_STEPS})
     aggregates = [
         "CAST(count(*) AS int) AS points",
-        "regr_slope(value, year(period)) AS trend",
+        "regr_slope(value, year(period)) AS fitted",
+        "max(abs(value)) AS magnitude",
         "count_if(value > 0) AS positives",
         "stddev_pop(IF(value > 0, value, NULL)) / avg(IF(value > 0, value, NULL)) AS spread",
         *(f"max(IF(age = {n}, value, NULL)) AS value_{n}" for n in looked_at),
@@ -120,6 +124,7 @@ def series_measures(
     summary = series.withColumn("age", age).groupBy(*one_series).agg(*map(F.expr, aggregates))
     rates = summary.selectExpr(
         "*",
+        f"IF(abs(fitted) < {FLAT_SLOPE} * magnitude, 0, fitted) AS trend",
         *(
             f"""IF(value_0 >= {MIN_GROWTH_BASE} AND value_{n} >= {MIN_GROWTH_BASE},
                    pow(value_0 / value_{n}, try_divide(1, year(period_0) - year(period_{n}))) - 1,

@@ -1,7 +1,8 @@
 -- Compound growth over 1, 3 and 5 observations, and the linear trend, of each annual series.
 WITH histories AS (
     SELECT
-        symbol, metric, count(*)::INT AS points, regr_slope(value, year(period)) AS trend,
+        symbol, metric, count(*)::INT AS points, regr_slope(value, year(period)) AS fitted,
+        if(abs(fitted) < 1e-13 * max(abs(value)), 0, fitted) AS trend,
         list(value ORDER BY period DESC) AS v, list(year(period) ORDER BY period DESC) AS y
     FROM statement_series
     WHERE freq = 'annual'

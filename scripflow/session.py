@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from scripflow.errors import InputError
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 ROWS_PER_TASK = "spark.scripflow.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
 # A narrow table is broadcast if it has at most this many tasks' worth of rows.
@@ -38,7 +39,10 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
         "spark.sql.codegen.cache.maxEntries": "4000",
     }
     builder = SparkSession.builder.appName("scripflow").config(map=defaults | (conf or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise InputError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="scripflow-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -85,8 +89,9 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose cost is CPU time, which shuffle sizes do not reveal."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
+    return min(partitions, 2 * cores) if _is_local(spark) else partitions
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -102,3 +107,7 @@ def concurrently(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -12,7 +12,7 @@ from scripflow.errors import InputError
 from scripflow.functions.expressions import constant
 from scripflow.sources.schemas import SCHEMAS
 
-# Rules are hand-kept configuration and become literals in the plans that use them.
+# Rules are hand-kept configuration and travel to every task. This bounds their size.
 MAX_RULES = 20_000
 
 
@@ -57,10 +57,12 @@ class RuleBook:
 
     def match(self, facts: DataFrame, rule_set: str, ignore_case: bool = False) -> DataFrame:
         """One row per fact and `rule` of the set that names the fact's key."""
-        by_key: dict[str, list[dict]] = {}
-        for rule in self.rules(rule_set):
-            spelling = rule.fact_key.lower() if ignore_case else rule.fact_key
-            by_key.setdefault(spelling, []).append(rule._asdict())
-        rules = constant(by_key, f"map<string, array<struct<{SCHEMAS['key_rules']}>>>")
-        key = F.lower("fact_key") if ignore_case else F.col("fact_key")
-        return facts.where(key.isin(list(by_key))).withColumn("rule", F.explode(rules[key]))
+        spell = str.lower if ignore_case else str
+        keyed = [{"key": spell(r.fact_key), "rule": r._asdict()} for r in self.rules(rule_set)]
+        listed = constant(keyed, f"array<struct<key string, rule struct<{SCHEMAS['key_rules']}>>>")
+        rules = F.broadcast(facts.sparkSession.tvf.inline(listed))
+        return (
+            facts.withColumn("key", F.lower("fact_key") if ignore_case else F.col("fact_key"))
+            .join(rules, "key")
+            .drop("key")
+        )

@@ -73,6 +73,12 @@ def test_growth_steps_back_by_observations(spark):
     assert (measured.cagr_3, measured.slope) == (None, None)
 
 
+def test_a_series_that_returns_to_its_start_has_a_slope_of_exactly_zero(spark):
+    values = enumerate([11.37, 93.11, 57.03, 93.11, 11.37], start=2020)
+    sales = company(spark, {f"Sales+ (Mar {year})": value for year, value in values})
+    assert statements.series_measures(statements.statement_series(sales)).first().slope == 0
+
+
 @pytest.mark.parametrize(("march_in_both", "yoy"), [(False, None), (True, 400.0)])
 def test_quarterly_sales_growth_needs_the_march_quarter(spark, march_in_both, yoy):
     periods = ["Jun 2023", "Sep 2023", "Dec 2023", "Mar 2024", "Jun 2024"]
