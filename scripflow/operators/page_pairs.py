@@ -65,6 +65,7 @@ class Page:
         self._by_tag: dict[str, list[Element]] = defaultdict(list)
         self._classed: list[tuple[Element, str]] = []
         self._open = [Element(0, "", None, 0)]
+        self._open_counts = defaultdict(int, {"": 1})
         self._count = 0
         self._nodes: list[str] = []
         end = 0
@@ -95,6 +96,7 @@ class Page:
         element = Element(self._count, tag, self._open[-1], len(self._nodes))
         self._by_tag[tag].append(element)
         self._open.append(element)
+        self._open_counts[tag] += 1
         pairs = ATTRIBUTE.findall(attributes) if attributes else ()
         if classes := [value for name, value in pairs if name.lower() == "class"]:
             self._classed.append((element, _decode(classes[-1])))
@@ -103,12 +105,11 @@ class Page:
             self._end(tag)
 
     def _end(self, tag: str) -> None:
-        for depth in range(len(self._open) - 1, -1, -1):
-            if self._open[depth].tag == tag:
-                for element in self._open[depth:]:
-                    element.text_end, element.last = len(self._nodes), self._count
-                del self._open[depth:]
-                return
+        left_open = self._open_counts[tag] - 1
+        while self._open_counts[tag] > left_open >= 0:
+            element = self._open.pop()
+            element.text_end, element.last = len(self._nodes), self._count
+            self._open_counts[element.tag] -= 1
 
 
 def table_pairs(page: Page, header_shift: int = 1) -> Pairs:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scripflow.functions.amounts import PLACEHOLDERS, scraped_number
 from scripflow.operators import page_pairs
 from scripflow.operators.documents import expand_documents
-from scripflow.session import spread, task_count
+from scripflow.session import broadcast_if_small, spread
 
 # The ways a page presents facts. Where two give the same key, the later one wins.
 METHODS = ("table", "list", "div", "span", "section")
@@ -54,8 +54,8 @@ def good_pages(pages: DataFrame) -> DataFrame:
 
 def scan_pages(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The page that `crawl_outcomes` chose for each symbol, spread over the cluster for parsing."""
-    by_fetch = pages.where(GOOD_FETCH).repartition(task_count(pages.sparkSession), "fetch_id")
-    return by_fetch.join(outcomes.select("fetch_id"), "fetch_id", "left_semi")
+    chosen = broadcast_if_small(outcomes.select("fetch_id"))
+    return spread(pages.where(GOOD_FETCH)).join(chosen, "fetch_id", "left_semi")
 
 
 def extract_pairs(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -11,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scripflow.errors import InputError
@@ -20,8 +21,11 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 ROWS_PER_TASK = "spark.scripflow.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
-# A narrow table is broadcast if it has at most this many tasks' worth of rows.
+# A narrow table is broadcast if it has at most this many tasks' worth of rows, and if its values
+# of varying size take at most this many bytes.
 BROADCAST_TASKS = 5
+BROADCAST_BYTES = 32 << 20
+VARYING_TYPES = "string|binary|array|map"
 CONCURRENT_JOBS = 8
 
 Item = TypeVar("Item")
@@ -81,10 +85,21 @@ def large_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Mark a narrow table for broadcast after counting it; a larger one is joined by shuffle."""
+    """Mark a narrow table for broadcast after measuring it; a larger one is joined by shuffle."""
     keys = materialize(keys)
-    limit = BROADCAST_TASKS * rows_per_task(keys.sparkSession)
-    return F.broadcast(keys) if keys.count() <= limit else keys
+    return F.broadcast(keys) if keys.agg(fits_broadcast(keys)).first()[0] else keys
+
+
+def fits_broadcast(rows: DataFrame) -> Column:
+    """An aggregate: whether `rows` are few enough, and their texts and lists short enough."""
+    varying = (
+        F.coalesce(F.octet_length(rows[place].cast("string")), F.lit(0))
+        for place, (_, kind) in enumerate(rows.dtypes)
+        if re.search(VARYING_TYPES, kind)
+    )
+    size = F.coalesce(F.sum(sum(varying, F.lit(0).cast("long"))), F.lit(0))
+    few = F.count("*") <= BROADCAST_TASKS * rows_per_task(rows.sparkSession)
+    return few & (size <= BROADCAST_BYTES)
 
 
 def task_count(spark: SparkSession) -> int:

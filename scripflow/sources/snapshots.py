@@ -5,40 +5,34 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterator
-from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scripflow.errors import InputError
 from scripflow.functions.numbers import finite
 from scripflow.operators.documents import expand_documents
 from scripflow.operators.facts import facts_with_values
-from scripflow.operators.ranking import position_by_slices
-from scripflow.session import large_groups, materialize, rows_per_task, spread
+from scripflow.session import materialize, spread
 from scripflow.sources import files
 from scripflow.sources.readers import read_table
 from scripflow.sources.schemas import FACT
 from scripflow.sources.tables import Table
 
 FACT_COLUMNS = ["symbol", "fact_key", "ord", "num_value", "text_value"]
-# A line holds at most this many tasks' worth of facts, which keeps it far below Spark's row limit.
-LINE_TASKS = 10
-# On a line that continues a company, this member counts the facts on its earlier lines.
-FACTS_BEFORE = "#facts_before"
+# Spark's rows end at 2 GB, and building a line takes more room than the line.
+MAX_LINE_BYTES = 1 << 29
 
 
-def parse_snapshots(documents: DataFrame, exported: bool = False) -> DataFrame:
+def parse_snapshots(documents: DataFrame) -> DataFrame:
     """Unpack each `body` into fact rows, and into rows with a `reason` for what cannot be read.
 
     The other columns of a document are repeated on its rows. Spark's own JSON functions lose
     either the order of keys or the difference between 12 and "12", so Python decodes the text.
-    `exported` says that the bodies come from `snapshot_lines`, and may continue one another.
     """
-    parse = partial(_snapshot_rows, exported=exported)
-    return expand_documents(spread(documents), "body", parse, f"{FACT}, reason string")
+    return expand_documents(spread(documents), "body", _snapshot_rows, f"{FACT}, reason string")
 
 
 def readable_facts(parsed: DataFrame) -> DataFrame:
@@ -58,38 +52,40 @@ def quarantined(parsed: DataFrame, documents: DataFrame) -> DataFrame:
     return whole.unionByName(skipped.where("symbol IS NOT NULL"), allowMissingColumns=True)
 
 
-def snapshot_lines(facts: DataFrame) -> DataFrame:
+def snapshot_lines(facts: DataFrame, max_line_bytes: int = MAX_LINE_BYTES) -> DataFrame:
     """One JSON line per company, with its keys in order and its empty facts left out.
 
-    A company too large for one line, over a million facts by default, continues on further lines.
+    A company whose line would not fit into a row stops the export before anything is written.
     """
-    members = facts_with_values(facts).select(FACT_COLUMNS)
-    line_size = LINE_TASKS * rows_per_task(facts.sparkSession)
-    if large_groups(facts, ["symbol"]).where(F.col("count") > line_size).isEmpty():
-        members = members.withColumn("before", F.lit(0))
-    else:
-        members = position_by_slices(members.distinct(), ["symbol"], ["ord", "fact_key"])
-        before = F.expr(f"(position - 1) div {line_size} * {line_size}")
-        members = members.withColumn("before", before)
-
     as_object = F.when(
         finite("num_value").isNotNull(), F.to_json(F.create_map("fact_key", "num_value"))
     ).otherwise(F.to_json(F.create_map("fact_key", "text_value")))
-    in_order = F.sort_array(F.collect_set(F.struct("ord", "fact_key", as_object.alias("json"))))
-    lines = members.groupBy("symbol", "before").agg(in_order.alias("facts"))
+    members = facts_with_values(facts).select("symbol", "ord", "fact_key", as_object.alias("json"))
+
+    def too_large(rows: DataFrame) -> Row | None:
+        sizes = rows.groupBy("symbol").agg(F.sum(F.octet_length("json")).alias("size"))
+        return sizes.where(F.col("size") > max_line_bytes).first()
+
+    if too_large(members) and (found := too_large(members.distinct())):
+        raise InputError(
+            f"The facts of {found.symbol} take {found.size:,} bytes, and a snapshot line holds at "
+            f"most {max_line_bytes:,}. Keep them in a Parquet fact table instead."
+        )
+    in_order = F.sort_array(F.collect_set(F.struct("ord", "fact_key", "json")))
+    lines = members.groupBy("symbol").agg(in_order.alias("facts"))
     return lines.selectExpr(
-        f"""concat(
-                regexp_replace(to_json(map(symbol, 0)), '0}}$', '{{'),
-                array_join(transform(facts.json, json -> substr(json, 2, length(json) - 2)), ','),
-                IF(before = 0, '}}}}', '}},"{FACTS_BEFORE}":' || before || '}}')
-            ) AS value"""
+        """concat(
+               regexp_replace(to_json(map(symbol, 0)), '0}$', '{'),
+               array_join(transform(facts.json, json -> substr(json, 2, length(json) - 2)), ','),
+               '}}'
+           ) AS value"""
     )
 
 
 def write_snapshot(facts: DataFrame, location: str) -> DataFrame:
     """Replace the snapshot at `location` with UTF-8 JSON lines, and return the facts read back."""
     lines = Table(facts.sparkSession, location, file_format="text").replace(snapshot_lines(facts))
-    return readable_facts(parse_snapshots(lines.toDF("body"), exported=True))
+    return readable_facts(parse_snapshots(lines.toDF("body")))
 
 
 def load_facts(spark: SparkSession, location: str) -> DataFrame:
@@ -104,7 +100,7 @@ def load_facts(spark: SparkSession, location: str) -> DataFrame:
     path = writes[0].folder if writes else location.rstrip("/")
     if path.endswith((".text", ".jsonl", ".json")):
         bodies = spark.read.text(path, wholetext=path.endswith(".json")).toDF("body")
-        parsed = materialize(parse_snapshots(bodies, exported=True))
+        parsed = materialize(parse_snapshots(bodies))
         damage = unreadable_parts(parsed).where("symbol IS NULL").first()
         if damage:
             raise InputError(f"The fact snapshot {location} is unreadable: {damage.reason}.")
@@ -118,7 +114,7 @@ def load_facts(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, "company_facts")
 
 
-def _snapshot_rows(body: str | None, exported: bool) -> Iterator[tuple]:
+def _snapshot_rows(body: str | None) -> Iterator[tuple]:
     if body is None:
         yield _skipped(None, "null_body")
         return
@@ -130,13 +126,11 @@ def _snapshot_rows(body: str | None, exported: bool) -> Iterator[tuple]:
     if not isinstance(companies, dict):
         yield _skipped(None, "body_not_object")
         return
-    continues = exported and isinstance(companies.get(FACTS_BEFORE), float)
-    before = int(companies.pop(FACTS_BEFORE)) if continues else 0
     for symbol, entry in companies.items():
         if not isinstance(entry, dict):
             yield _skipped(symbol, "entry_not_object")
             continue
-        for position, (key, value) in enumerate(entry.items(), start=before + 1):
+        for position, (key, value) in enumerate(entry.items(), start=1):
             number = value if isinstance(value, float) and math.isfinite(value) else None
             yield symbol, key, position, number, value if isinstance(value, str) else None, None
 
