@@ -5,27 +5,30 @@ cohort is a set of companies that are compared with one another: all those of on
 those known on one date. Within a cohort every map has the same keys in the same order. A NULL
 value is a gap; an absent key is a feature that the whole cohort goes without.
 
-Statistics are reduced to one row per cohort and broadcast, so the table itself is not shuffled.
+Statistics are reduced to a few figures per cohort and feature, so the table is not shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scripflow.functions.expressions import constant
 from scripflow.functions.numbers import clip, finite, ratio
 from scripflow.operators.facts import numeric_facts
 from scripflow.operators.ranking import exact_quantiles
 from scripflow.session import materialize, task_count
 
 MAX_MISSING_SHARE = 0.5
+ONLY_COHORT = 0
 
 
 def single_cohort(rows: DataFrame) -> DataFrame:
     """Compare all of `rows` with one another."""
-    return rows.withColumn("cohort", F.lit(0))
+    return rows.withColumn("cohort", F.lit(ONLY_COHORT))
 
 
 def feature(name: str) -> Column:
@@ -38,9 +41,17 @@ def has_feature(name: str) -> Column:
     return F.map_contains_key("features", name)
 
 
-def attach(table: DataFrame, per_cohort: DataFrame) -> DataFrame:
-    """Join a table of one row per cohort. Cohorts are snapshots or dates, so there are few."""
-    return table.join(F.broadcast(per_cohort), "cohort", "left")
+def cohort_statistics(per_feature: DataFrame) -> Column:
+    """Rows of `cohort`, `feature` and figures, as each company's map from feature to figures.
+
+    Cohorts are snapshots or dates and features come from a bounded set, so the rows are few. They
+    are computed now, once, and travel with the plan.
+    """
+    figures, found = per_feature.drop("cohort", "feature"), defaultdict(dict)
+    rows = per_feature.select(F.col("cohort").cast("string"), "feature", F.struct(figures.columns))
+    for cohort, name, values in sorted(rows.collect()):
+        found[cohort][name] = values.asDict()
+    return _of_own_cohort(found, figures.schema.simpleString())
 
 
 def feature_table(
@@ -59,14 +70,14 @@ def feature_table(
         .agg(F.expr(f"map_from_entries({entries}) AS features"))
     )
     # Every company also counts under a NULL name, which makes that count the cohort's size.
-    counts = (
-        gathered.selectExpr("cohort", "explode(map_keys(features) || array(NULL)) AS feature")
-        .groupBy("cohort", "feature")
-        .count()
-        .withColumn("size", F.max("count").over(Window.partitionBy("cohort")))
-    )
-    kept = counts.where(f"feature IS NOT NULL AND size - count <= size * {max_missing}D")
-    return materialize(_map_features(gathered, _one_row_per_cohort(kept), lambda value, _: value))
+    names = "explode(map_keys(features) || array(NULL)) AS feature"
+    counted = gathered.selectExpr("string(cohort) AS cohort", names).groupBy("cohort", "feature")
+    counts = {(cohort, name): count for cohort, name, count in counted.count().collect()}
+    kept = defaultdict(dict)
+    for cohort, name in sorted(key for key in counts if key[1] is not None):
+        if counts[cohort, None] - counts[cohort, name] <= counts[cohort, None] * max_missing:
+            kept[cohort][name] = True
+    return _map_features(gathered, _of_own_cohort(kept, "boolean"), lambda value, _: value)
 
 
 def headline_features(facts: DataFrame) -> DataFrame:
@@ -81,7 +92,7 @@ def headline_features(facts: DataFrame) -> DataFrame:
     common = F.broadcast(undated.groupBy("fact_key").count().where(F.col("count") >= enough))
     values = numeric_facts(undated.join(common, "fact_key", "left_semi"))
     named = values.withColumnRenamed("fact_key", "feature")
-    return feature_table(single_cohort(companies), single_cohort(named))
+    return materialize(feature_table(single_cohort(companies), single_cohort(named)))
 
 
 def feature_rows(table: DataFrame, *carried: str) -> DataFrame:
@@ -101,7 +112,7 @@ def feature_columns(table: DataFrame, names: Sequence[str]) -> DataFrame:
     return table.select("symbol", *(feature(name).alias(name) for name in names))
 
 
-def feature_quantiles(table: DataFrame, low: float = 0.01, high: float = 0.99) -> DataFrame:
+def feature_quantiles(table: DataFrame, low: float = 0.01, high: float = 0.99) -> Column:
     """Each feature's exact `low` and `high` percentile and `median`.
 
     Clipping at symmetric percentiles leaves the median where it is, so one pass serves both
@@ -109,10 +120,17 @@ def feature_quantiles(table: DataFrame, low: float = 0.01, high: float = 0.99) -
     """
     quantiles = {"low": low, "median": 0.5, "high": high}
     found = exact_quantiles(feature_rows(table), ["cohort", "feature"], quantiles)
-    return materialize(_one_row_per_cohort(found))
+    return cohort_statistics(found)
 
 
-def winsorize(table: DataFrame, quantiles: DataFrame) -> DataFrame:
+def cohort_quantile(table: DataFrame, value: Column, quantile: float) -> Column:
+    """The exact quantile of `value` over the rows of `table` that are in a company's cohort."""
+    values = table.select("cohort", F.lit("value").alias("feature"), value.alias("value"))
+    found = exact_quantiles(values, ["cohort", "feature"], {"quantile": quantile})
+    return cohort_statistics(found)["value"]["quantile"]
+
+
+def winsorize(table: DataFrame, quantiles: Column) -> DataFrame:
     """Clip each feature to its percentiles, unless they are equal. Empty features are dropped."""
 
     def clipped(value: Column, bounds: Column) -> Column:
@@ -122,7 +140,7 @@ def winsorize(table: DataFrame, quantiles: DataFrame) -> DataFrame:
     return _map_features(table, quantiles, clipped)
 
 
-def median_impute(table: DataFrame, quantiles: DataFrame) -> DataFrame:
+def median_impute(table: DataFrame, quantiles: Column) -> DataFrame:
     """Fill each gap with its feature's median."""
     return _map_features(table, quantiles, lambda value, found: F.coalesce(value, found["median"]))
 
@@ -160,30 +178,29 @@ def add_features(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return drop_features(table, columns).withColumn("features", F.map_concat("features", added))
 
 
-def _moments(table: DataFrame, sample: bool = False) -> DataFrame:
+def _moments(table: DataFrame, sample: bool = False) -> Column:
     deviation = F.stddev_samp("value") if sample else F.stddev_pop("value")
+    # Rounding can put an average outside its values. A constant's mean must be that constant, or
+    # its z-scores would be one rounding error divided by another.
+    mean = clip(F.avg("value"), F.min("value"), F.max("value"))
     per_feature = feature_rows(table).groupBy("cohort", "feature")
-    return _one_row_per_cohort(
-        per_feature.agg(F.avg("value").alias("mean"), deviation.alias("deviation"))
-    )
+    return cohort_statistics(per_feature.agg(mean.alias("mean"), deviation.alias("deviation")))
 
 
-def _one_row_per_cohort(per_feature: DataFrame) -> DataFrame:
-    entry = F.struct("feature", F.struct(*per_feature.drop("cohort", "feature").columns))
-    statistics = F.map_from_entries(F.sort_array(F.collect_list(entry)))
-    return per_feature.groupBy("cohort").agg(statistics.alias("statistics"))
+def _of_own_cohort(by_cohort: Mapping[str, Mapping[str, object]], value_type: str) -> Column:
+    maps = constant(by_cohort, f"map<string, map<string, {value_type}>>")
+    return maps[F.col("cohort").cast("string")]
 
 
 def _map_features(
-    table: DataFrame, statistics: DataFrame, change: Callable[[Column, Column], Column]
+    table: DataFrame, statistics: Column, change: Callable[[Column, Column], Column]
 ) -> DataFrame:
     """Change each value by its feature's statistics. They also decide the keys and their order."""
     zipped = F.map_zip_with(
-        "statistics",
+        statistics,
         "features",
         lambda _, found, value: F.struct(value.alias("value"), found.alias("found")),
     )
     paired = F.map_filter(zipped, lambda _, pair: pair["found"].isNotNull())
     changed = F.transform_values(paired, lambda _, pair: change(pair["value"], pair["found"]))
-    features = F.coalesce(changed, F.create_map())
-    return attach(table, statistics).withColumn("features", features).drop("statistics")
+    return table.withColumn("features", F.coalesce(changed, F.create_map()))

@@ -92,11 +92,12 @@ def risk_counts(winsorized: DataFrame) -> DataFrame:
 
 def quality_at_fair_price(analysis: FundamentalAnalysis, quantile: float = 0.8) -> DataFrame:
     """Stocks from the given alpha quantile up that trade at a positive P/E up to the median."""
-    alphas = analysis.scored.selectExpr("cohort", "alpha AS value")
-    alpha_thresholds = exact_quantiles(alphas, ["cohort"], {"alpha_threshold": quantile})
-    pe_thresholds = analysis.quantiles.selectExpr("cohort", "statistics.pe.median AS pe_threshold")
+    thresholds = {
+        "alpha_threshold": ft.cohort_quantile(analysis.scored, F.col("alpha"), quantile),
+        "pe_threshold": analysis.quantiles["pe"]["median"],
+    }
     return (
-        ft.attach(ft.attach(analysis.scored, alpha_thresholds), pe_thresholds)
+        analysis.scored.withColumns(thresholds)
         .selectExpr("symbol", "alpha", "features.pe AS pe", "alpha_threshold", "pe_threshold")
         .where(f"alpha >= alpha_threshold - {TOLERANCE}")
         .where(f"pe > 0 AND pe <= pe_threshold + {TOLERANCE}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scripflow.functions.numbers import clip, finite, for_ranking, ratio
 from scripflow.operators import features as ft
 from scripflow.operators.features import feature, has_feature
-from scripflow.operators.ranking import exact_quantiles, with_position
+from scripflow.operators.ranking import with_position
 from scripflow.operators.statements import company_features
 from scripflow.session import materialize
 from scripflow.sources.rules import RuleBook
@@ -51,6 +51,11 @@ WARNINGS = {
 }
 
 FILTERS = ("core_data", "blocked", "size", "solvency")
+# What the filters, the warnings, the risk counts and alpha read, besides the quality factors.
+TESTED_FEATURES = (
+    *("market_cap", "price", "pe", "roce", "roe", "sales", "growth_cagr"),
+    *("interest_coverage", "debt_to_equity", "borrowings", "equity"),
+)
 
 Factors = Mapping[str, Mapping[str, float]]
 
@@ -138,16 +143,15 @@ def with_exclusions(
     tested = materialize(
         table.join(blocklist, "symbol", "left").withColumn("excluded_by", early).drop("blocked")
     )
-    sizes = tested.where("excluded_by IS NULL").withColumn("value", feature("market_cap"))
-    cutoffs = exact_quantiles(sizes, ["cohort"], {"cutoff": settings.size_quantile})
+    size = feature("market_cap")
+    cutoff = ft.cohort_quantile(tested.where("excluded_by IS NULL"), size, settings.size_quantile)
     insolvent = (
         (feature("interest_coverage") <= settings.min_interest_coverage)
         | (feature("debt_to_equity") > settings.max_debt_to_equity)
         | (feature("roce") <= settings.min_roce)
     )
-    late = F.when(F.expr("features.market_cap < cutoff"), "size").when(insolvent, "solvency")
-    labelled = ft.attach(tested, cutoffs).withColumn("excluded_by", F.coalesce("excluded_by", late))
-    return labelled.drop("cutoff")
+    late = F.when(size < cutoff, "size").when(insolvent, "solvency")
+    return tested.withColumn("excluded_by", F.coalesce("excluded_by", late))
 
 
 def raised_warnings() -> Column:
@@ -179,14 +183,14 @@ def with_quality_factors(table: DataFrame, factors: Factors = QUALITY_FACTORS) -
     )
 
 
-def with_alpha(table: DataFrame, quantiles: DataFrame, settings: AnalysisSettings) -> DataFrame:
+def with_alpha(table: DataFrame, quantiles: Column, settings: AnalysisSettings) -> DataFrame:
     """Add the quality, value and momentum z-scores and their weighted sum, `alpha`."""
     pe = "IF(features.pe > 0, features.pe, NULL)" if settings.positive_pe_only else "features.pe"
     inputs = f"""map('quality_score', round(composite, {COMPOSITE_PLACES}),
                      'value_score', -nvl({pe}, statistics.pe.median),
                      'momentum_score', nvl(features.growth_cagr, statistics.growth_cagr.median))"""
     filled = (
-        ft.attach(table, quantiles)
+        table.withColumn("statistics", quantiles)
         .withColumns({"unscaled": F.col("features"), "features": F.expr(inputs)})
         .drop("statistics")
     )
@@ -210,10 +214,18 @@ class FundamentalAnalysis:
         fundamentals: DataFrame,
         watchlist: DataFrame,
         settings: AnalysisSettings = AnalysisSettings(),
+        carried: Sequence[str] | None = None,
     ):
         self.fundamentals = fundamentals
         self.watchlist = watchlist
         self.settings = settings
+        self.carried = carried
+
+    def for_scoring(self) -> FundamentalAnalysis:
+        """The same analysis, carrying only the features that filters, scores and warnings read."""
+        weighted = (name for weights in self.settings.factors.values() for name in weights)
+        carried = (*TESTED_FEATURES, *weighted)
+        return FundamentalAnalysis(self.fundamentals, self.watchlist, self.settings, carried)
 
     @cached_property
     def screened(self) -> DataFrame:
@@ -221,22 +233,24 @@ class FundamentalAnalysis:
         extra = ["debt_to_equity"] if self.settings.derive_debt_to_equity else []
         table = ft.add_features(with_derived_ratios(self.fundamentals), [*DERIVED_RATIOS, *extra])
         table = table.select(*self.fundamentals.columns)
+        if self.carried:
+            table = ft.select_features(table, self.carried)
         return with_exclusions(table, self.watchlist, self.settings)
 
     @cached_property
     def universe(self) -> DataFrame:
         """The investable companies."""
-        return materialize(self.screened.where("excluded_by IS NULL").drop("excluded_by"))
+        return self.screened.where("excluded_by IS NULL").drop("excluded_by")
 
     @cached_property
-    def quantiles(self) -> DataFrame:
+    def quantiles(self) -> Column:
         """Clipping bounds and medians of the universe's features."""
         return ft.feature_quantiles(self.universe)
 
     @cached_property
     def winsorized(self) -> DataFrame:
         """The universe with its outliers clipped."""
-        return materialize(ft.winsorize(self.universe, self.quantiles))
+        return ft.winsorize(self.universe, self.quantiles)
 
     @cached_property
     def factors(self) -> DataFrame:
@@ -247,7 +261,7 @@ class FundamentalAnalysis:
     def scored(self) -> DataFrame:
         """The clipped universe with factors, scores and `warnings`."""
         scored = with_alpha(self.factors, self.quantiles, self.settings)
-        return materialize(scored.withColumn("warnings", raised_warnings()))
+        return scored.withColumn("warnings", raised_warnings())
 
     @cached_property
     def ranking(self) -> DataFrame:

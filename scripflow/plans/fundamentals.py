@@ -64,33 +64,33 @@ def winsorized_fundamentals(spark: SparkSession, folder: str) -> DataFrame:
 
 def warning_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Flags on companies whose clipped figures are still too extreme to believe."""
-    return _analysis(spark, folder).winsorized.select("symbol", raised_warnings().alias("warnings"))
+    return _scoring(spark, folder).winsorized.select("symbol", raised_warnings().alias("warnings"))
 
 
 def quality_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Each stock's profitability, safety, growth and earnings quality against the universe."""
-    analysis = _analysis(spark, folder)
+    analysis = _scoring(spark, folder)
     return analysis.factors.select("symbol", *analysis.factor_names)
 
 
 def top_alpha(spark: SparkSession, folder: str) -> DataFrame:
     """The fifteen best stocks by alpha, with component scores, quality breakdown and warnings."""
-    return reports.top_alpha(_analysis(spark, folder))
+    return reports.top_alpha(_scoring(spark, folder))
 
 
 def factor_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each quality factor's mean, spread and share of stocks above its median."""
-    return reports.factor_report(_analysis(spark, folder))
+    return reports.factor_report(_scoring(spark, folder))
 
 
 def risk_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of investable stocks with high leverage or thin interest coverage."""
-    return reports.risk_counts(_analysis(spark, folder).winsorized)
+    return reports.risk_counts(_scoring(spark, folder).winsorized)
 
 
 def quality_at_fair_price(spark: SparkSession, folder: str) -> DataFrame:
     """Stocks in the top fifth by alpha that trade at or below the median P/E."""
-    return reports.quality_at_fair_price(_analysis(spark, folder))
+    return reports.quality_at_fair_price(_scoring(spark, folder))
 
 
 def fundamental_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,3 +116,7 @@ def point_in_time_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def _analysis(spark: SparkSession, folder: str) -> FundamentalAnalysis:
     return jobs.analyse(Inputs(spark, folder))
+
+
+def _scoring(spark: SparkSession, folder: str) -> FundamentalAnalysis:
+    return _analysis(spark, folder).for_scoring()

@@ -133,6 +133,13 @@ def hybrid_walk_forward_evaluation(spark: SparkSession, folder: str) -> DataFram
     return equity.select("side", "trade_date", "holdings", "equity")
 
 
+def point_in_time_walk_forward_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """The model's holdings and equity on the scores known at the time, and with hindsight."""
+    output = scratch_folder(spark, "look-ahead")
+    equity = hybrid.point_in_time_evaluation(Inputs(spark, folder), output)
+    return equity.select("basis", "side", "trade_date", "as_of", "candidates", "holdings", "equity")
+
+
 def hybrid_trade_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The hybrid model's long and short trades for the next day, with targets and stops."""
     return hybrid.trade_plan(Inputs(spark, folder), scratch_folder(spark, "trade-plan"))

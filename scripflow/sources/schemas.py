@@ -2,6 +2,7 @@
 
 PRICES = "open_price double, high_price double, low_price double, close_price double"
 FACT = "symbol string, fact_key string, ord bigint, num_value double, text_value string"
+SNAPSHOT_FILE = "snapshot_id bigint, written_at timestamp_ntz, body string"
 
 SCHEMAS = {
     "alerts": "alert_id bigint, ts timestamp_ntz, body string",
@@ -24,7 +25,8 @@ SCHEMAS = {
         "quote_id bigint, ticker string, quoted_at timestamp_ntz, current_price double,"
         " previous_close double, mcap double, beta double"
     ),
-    "snapshot_docs": "snapshot_id bigint, written_at timestamp_ntz, body string",
+    "snapshot_archive": SNAPSHOT_FILE,
+    "snapshot_docs": SNAPSHOT_FILE,
     "ticks": (
         "tick_id bigint, symbol string, ts timestamp_ntz, received_at timestamp_ntz, price double"
     ),

@@ -29,9 +29,17 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def market(spark, tmp_path_factory) -> str:
+def test_data() -> str:
+    """The folder that holds the generated tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def market(spark, test_data, tmp_path_factory) -> str:
     """A data folder of about 120 companies, with the odd rows added."""
-    source = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    source = f"{test_data}/sf0.01"
     tables = {name: [*stored(source, name), *ODD_ROWS.get(name, [])] for name in SCHEMAS}
     return write_tables(tmp_path_factory.mktemp("market"), **tables)
 

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from scripflow.errors import JobError
 from scripflow.ml import cells, clustering, imputation, kmeans
 from scripflow.ml.projection import pca_project
 from scripflow.operators.features import feature_rows, feature_table, single_cohort
@@ -86,7 +87,7 @@ def test_approximate_donors_are_mostly_the_nearest(spark, market, headline, awkw
 
 def test_a_point_visits_few_of_the_occupied_cells():
     points = np.random.default_rng(3).lognormal([6, 5, 1], 1, (20_000, 3))
-    tree = cells.grow_tree(points, 50)
+    (tree,) = cells.grow_forest(points, 50).trees
     sizes = {cell: len(rows) for cell, rows in cells.place(tree, points, np.zeros(len(points)))}
     routes = cells.within_reach(tree, points, np.full(len(points), 99))
     assert sum(sizes.values()) == len(points)
@@ -94,6 +95,19 @@ def test_a_point_visits_few_of_the_occupied_cells():
     assert sum(len(rows) for cell, rows in routes if cell in sizes) < 4 * len(points)
 
 
+def test_a_point_without_the_leading_feature_visits_few_occupied_cells_too():
+    points = np.random.default_rng(3).lognormal([9, 5, 1], 1, (20_000, 3))
+    points[::10, 0] = np.nan
+    forest, seekers = cells.grow_forest(points, 50), points[::10]
+    routes = forest.route(
+        seekers, lambda tree, own: cells.within_reach(tree, seekers[own], np.ones(len(own)))
+    )
+    lots = np.zeros(len(points))
+    occupied = {cell for tree in forest.trees for cell, _ in cells.place(tree, points, lots)}
+    visits = sum(len(rows) for cell, rows in routes if cell in occupied)
+    assert len(seekers) <= visits < 6 * len(seekers)
+
+
 def test_components_match_a_singular_value_decomposition(spark, market, components):
     expected, shares = components
     rows = records(learning.pca_project(spark, market))
@@ -134,7 +148,7 @@ def test_the_chosen_count_has_the_best_eligible_silhouette(spark, market, compon
     assert set(trials[trials.chosen].k) == {best}
 
 
-def test_planted_clusters_are_found_and_sampled_silhouettes_are_close(spark):
+def test_planted_clusters_are_found_and_their_silhouettes_are_close(spark):
     random = np.random.default_rng(5)
     planted = np.repeat([0, 1, 2, 3], [3400, 900, 600, 4])
     values = random.normal(size=(len(planted), 4)) + np.diag([9, 9, 9, 60])[planted]
@@ -144,12 +158,31 @@ def test_planted_clusters_are_found_and_sampled_silhouettes_are_close(spark):
     for trial in trials[2:]:
         labelled = kmeans.assign_clusters(projected, {trial.k: trial.model})
         labels = np.array(column(labelled, "cluster", "symbol"))
-        assert trial.silhouette == pytest.approx(brute.silhouette(values, labels), abs=0.01)
+        error = abs(trial.silhouette - brute.silhouette(values, labels))
+        assert error <= min(trial.silhouette_bound, 0.001)
         assert trial.k != 4 or (labels == planted).all()
     again = kmeans.fit_kmeans(projected, [5])[5]
     np.testing.assert_array_equal(again.sizes, trials[-1].model.sizes)
 
 
+def test_the_restart_that_is_cheapest_on_all_points_wins(spark):
+    values = np.random.default_rng(6).normal(size=(6_000, 6))
+    points = as_points(spark, values)
+
+    def cost(restarts: int) -> float:
+        labelled = kmeans.assign_clusters(points, kmeans.fit_kmeans(points, [7], restarts))
+        return sum(distance**2 for distance in column(labelled, "distance", "symbol"))
+
+    one, five, fifteen = map(cost, (1, 5, 15))
+    assert fifteen <= five <= one and fifteen < one
+
+
+def test_a_clustering_that_does_not_settle_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 2)
+    with pytest.raises(JobError, match="did not settle"):
+        kmeans.fit_kmeans(as_points(spark, np.random.default_rng(6).normal(size=(3_000, 6))), [7])
+
+
 def test_there_are_no_more_clusters_than_distinct_points(spark):
     points = as_points(spark, [[0.1]] * 600 + [[0.7]] * 600 + [[5.0]])
     labelled = kmeans.assign_clusters(points, kmeans.fit_kmeans(points, [5]))

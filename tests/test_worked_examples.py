@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import date
+import time
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from scripflow.functions.amounts import amount, scraped_number, suffixed_amount
-from scripflow.operators import fact_ratios, facts, portfolio, prices, screens, statements
-from scripflow.operators.fundamentals import health_score
+from scripflow.ml.imputation import knn_impute
+from scripflow.operators import (
+    fact_ratios,
+    facts,
+    features,
+    portfolio,
+    prices,
+    screens,
+    signals,
+    statements,
+)
+from scripflow.operators.fundamentals import FundamentalAnalysis, health_score, with_quality_factors
+from scripflow.operators.page_pairs import Page
 from scripflow.sources.rules import Rule, RuleBook
 from tests.brute_force.documents import as_facts
 from tests.support import column, frame, records
@@ -144,3 +156,108 @@ def test_performance_of_a_four_year_curve(spark):
     (row,) = records(portfolio.performance_summary(curve, portfolio.PortfolioSettings(capital=200)))
     figures = [row[name] for name in ("after_tax", "cagr", "volatility", "sharpe", "max_drawdown")]
     assert figures == pytest.approx([117.85, 0.041915, 2.188861, 0.019149, -0.1], abs=1e-6)
+
+
+def cohort(spark, **values: list[float | None]):
+    """A feature table with the given values of each feature, company by company."""
+    rows = [(0, f"S{n:04d}", dict(zip(values, own))) for n, own in enumerate(zip(*values.values()))]
+    return frame(spark, rows, "cohort int, symbol string, features map<string, double>")
+
+
+def test_outliers_are_capped_at_interpolated_percentiles(spark):
+    table = cohort(spark, x=[1, 2, 4, 100, None])
+    clipped = features.feature_rows(features.winsorize(table, features.feature_quantiles(table)))
+    assert column(clipped, "value", "symbol") == pytest.approx([1.03, 2, 4, 97.12, None])
+
+
+def test_factor_weights_are_rescaled_over_the_features_that_exist(spark):
+    # The z-scores are -1, 0, 1 for a rising feature, and 0 for a constant one or a lone value.
+    table = cohort(
+        spark, roce=[10, 20, 30], roe=[5, 5, 5], debt_to_assets=[1, 2, 3], sales_yoy=[None, 8, None]
+    )
+    best = records(with_quality_factors(table).where("symbol = 'S0002'"))[0]
+    expected = {"profitability": 4 / 7, "safety": -1, "growth": 0, "composite": -3 / 28}
+    assert {name: best[name] for name in expected} == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("partitions", [3, 4, 7])
+def test_a_constant_has_a_z_score_of_exactly_zero(spark, partitions):
+    constants = {"roce": 3.3, "pe": 14.9, "roe": 25.17, "op_margin": 0.1, "sales_yoy": 1e9 / 7}
+    table = cohort(spark, **{name: [value] * 1_193 for name, value in constants.items()})
+    table = table.repartition(partitions, "symbol").checkpoint()
+    assert set(column(features.feature_rows(features.standardize(table)), "value", "symbol")) == {0}
+    analysis = FundamentalAnalysis(table, frame(spark, [], "watchlist"))
+    scores = analysis.ranking.select("alpha", "value_score", *analysis.factor_names)
+    assert set(scores.collect()) == {(0,) * 7}
+
+
+def test_filling_the_gaps_of_a_constant_keeps_it_constant(spark):
+    table = cohort(spark, size=list(range(40)), x=[0.1, 0.1, 0.1, None] * 10, y=[25.17, None] * 20)
+    filled = features.feature_columns(knn_impute(table, neighbours=3), ["x", "y"])
+    assert set(filled.drop("symbol").collect()) == {(0.1, 25.17)}
+
+
+def test_pivot_levels_come_from_the_last_day_with_bars(spark):
+    rows = [
+        ("A", datetime(2024, 1, 2, 9), 100, 110, 95, 101),
+        ("A", datetime(2024, 1, 2, 14, 45), 101, 108, 90, 106),
+        ("A", datetime(2024, 3, 9, 15), 100, 100, 100, 100),
+    ]
+    bars = frame(spark, rows, "intraday_bars")
+    levelled = signals.with_pivot_levels(bars, signals.daily_pivot_levels(bars)).orderBy("ts")
+    found = levelled.select("pivot_price", "resistance", "support", "in_session").collect()
+    assert found == [(None, None, None, False), (None, None, None, True), (102, 114, 94, False)]
+
+
+@pytest.mark.parametrize(
+    ("changes", "expected"),
+    [
+        ({}, (13.33, 2.4, 3.75, 7.5)),
+        ({"Stock P/E": 13.33, "Book Value": -1}, (None, 2.4, None, 7.5)),
+        ({"Net Profit+ (Mar 2024)": -90}, (None, 2.4, 3.75, -7.5)),
+        ({"Book Value": "n.a."}, (None,) * 4),
+    ],
+)
+def test_valuation_ratios(spark, changes, expected):
+    stated = {"Market Cap": "1,200 Cr.", "Current Price": 150, "Book Value": 40}
+    stated |= {"Sales+ (Mar 2023)": 1, "Sales+ (Mar 2024)": 500, "Net Profit+ (Mar 2024)": 90}
+    inputs = fact_ratios.ratio_inputs(company(spark, stated | changes))
+    names = ("calculated_pe", "price_to_sales", "calculated_pb", "earnings_yield")
+    assert fact_ratios.with_valuation_ratios(inputs).select(*names).first() == expected
+
+
+@pytest.mark.parametrize(
+    ("stated", "expected"),
+    [
+        ({"Revenue": 3, "Sales": 2}, [(2e7, "Sales")]),
+        ({"Sales": "n.a.", "SALES": 4, "Revenue": "5 Lakh"}, [(5e5, "Revenue")]),
+        ({"sales": 1, "SALES": 4}, [(4e7, "SALES")]),
+        ({"sales": 1, "SALES": "n.a.", " Revenue": 3}, []),
+    ],
+)
+def test_a_metric_takes_the_first_readable_exact_key(spark, stated, expected):
+    keys = enumerate(["Sales", "Revenue"])
+    rules = RuleBook([Rule(number, "metric", "sales", key, 1e7) for number, key in keys])
+    resolved = statements.resolve_metrics(company(spark, stated), rules)
+    assert resolved.select("value", "source_key").collect() == expected
+
+
+def test_ruin_is_shown_once_and_the_curve_ends_with_the_second_side(spark):
+    days = [date(2024, 1, day) for day in range(1, 7)]
+    moves = [("long", 0, 0.2), ("long", 0, 0.0), ("long", 1, -0.1), ("long", 3, -0.99999)]
+    picks = [(1, side, days[day], move) for side, day, move in [*moves, ("short", 0, -1.1)]]
+    curve = portfolio.equity_curve(
+        frame(spark, picks, "desk_id int, side string, trade_date date, net_return double"),
+        frame(spark, [(1, day) for day in days], "desk_id int, trade_date date"),
+    )
+    long, short = (curve.where(F.col("side") == side) for side in ("long", "short"))
+    assert column(long, "equity", "trade_date") == pytest.approx([5e6, 5.5e6, 4.95e6, 4.95e6, 49.5])
+    assert column(long, "drawdown", "trade_date")[:3] == pytest.approx([0, 0, -0.1])
+    assert column(short, "equity", "trade_date") == pytest.approx([5e6, -5e5, 0, 0, 0])
+
+
+def test_stray_end_tags_take_linear_time():
+    began = time.process_time()
+    page = Page("<div>" * 50_000 + "</b>" * 50_000 + "x")
+    assert page.text(page.find("div")[-1]) == "x"
+    assert time.process_time() - began < 5
