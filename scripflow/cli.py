@@ -8,6 +8,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +36,14 @@ JOBS: dict[str, Job] = {
     "clusters": fundamentals.cluster_profiles,
     "rank": fundamentals.fundamental_ranking,
     "load-prices": prices.load_price_history,
+    "load-price-matrices": prices.load_price_matrices,
     "desk-pnl": prices.daily_pnl_report,
     "evaluate": hybrid.walk_forward_evaluation,
+    "evaluate-look-ahead": hybrid.point_in_time_evaluation,
     "trade-plan": hybrid.trade_plan,
     "pivot-alerts": alerts.pivot_breakout_alerts,
     "trend-alerts": alerts.trend_following_alerts,
+    "backtest-trend": alerts.trend_strategy_backtest,
     "stream-bars": live.stream_bars,
     "stream-closed-bars": live.stream_closed_bars,
     "stream-prices": live.stream_latest_price,
@@ -50,6 +54,19 @@ JOBS: dict[str, Job] = {
     "backfill-stop-alerts": live.backfill_stop_alerts,
     "stream-orders": live.stream_alert_orders,
     "stream-ticks-to-orders": live.stream_ticks_to_orders,
+    "stream-trend-orders": live.stream_trend_orders,
+    "backfill-trend-orders": live.backfill_trend_orders,
+}
+# The options of the jobs that have a parameter of the same name.
+JOB_OPTIONS = {
+    "passphrase": {"required": True, "help": "signs the alerts"},
+    "downloads": {"required": True, "metavar": "FOLDER", "help": "folder of wide CSV files"},
+    "end_of_input": {"action": "store_true", "help": "all ticks have landed; close every bar"},
+    "complete_until": {
+        "metavar": "TIME",
+        "type": datetime.fromisoformat,
+        "help": "all ticks traded before this exchange time have landed",
+    },
 }
 
 
@@ -72,7 +89,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, job: Job, options: argparse.Namespace) -> DataFrame:
     given, parameters = vars(options), inspect.signature(job).parameters
     inputs = Inputs(spark, options.data, **{name: given[name] for name in SCHEMAS if given[name]})
-    arguments = {name: given[name] for name in ("passphrase", "end_of_input") if name in parameters}
+    arguments = {name: given[name] for name in JOB_OPTIONS if name in parameters}
     if "run" in parameters:
         arguments["run"] = StreamRun(options.checkpoint, options.every, options.files_per_batch)
     if "settings" in parameters:
@@ -118,8 +135,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument(
             "--set", metavar="FIELD=VALUE", action="append", default=[], help="change one setting"
         )
-    if "passphrase" in parameters:
-        command.add_argument("--passphrase", required=True, help="signs the alerts")
+    for name in filter(parameters.__contains__, JOB_OPTIONS):
+        command.add_argument(f"--{name.replace('_', '-')}", **JOB_OPTIONS[name])
     if "run" in parameters:
         command.add_argument(
             "--checkpoint", metavar="FOLDER", required=True, help="stream progress"
@@ -128,8 +145,6 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument(
             "--files-per-batch", metavar="COUNT", type=int, help="batch size limit"
         )
-    if "end_of_input" in parameters:
-        command.add_argument("--end-of-input", action="store_true", help="close the open bars too")
     elsewhere = command.add_argument_group("inputs that lie outside the data folder")
     for table in SCHEMAS:
         elsewhere.add_argument(f"--{table.replace('_', '-')}", metavar="PATH")

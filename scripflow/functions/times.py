@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import time
+from datetime import date, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def minutes(count: int) -> Column:
     return F.expr(f"INTERVAL {count:d} MINUTES")
 
 
+def wall_clock(instant: date) -> Column:
+    """A datetime, or the start of a date, as a literal without a time zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{instant}'")
+
+
 def minutes_since_midnight(clock: time) -> int:
     """09:15 is 555."""
     return clock.hour * 60 + clock.minute

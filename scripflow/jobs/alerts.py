@@ -1,4 +1,4 @@
-"""Jobs that scan stored bars and write alerts for the order job."""
+"""Jobs that run the strategies over stored bars, for alerts or for a backtest."""
 
 from __future__ import annotations
 
@@ -9,16 +9,17 @@ from scripflow.functions.symbols import from_ticker
 from scripflow.functions.times import minutes, minutes_since_midnight
 from scripflow.operators import alerts
 from scripflow.operators.bars import BAR_MINUTES, MARKET_CLOSE, clean_bars
+from scripflow.operators.positions import account_summary, backtest, trend_following
 from scripflow.operators.series import DAILY, INTRADAY
 from scripflow.operators.signals import (
+    BOTH_TRIGGERS,
     PivotSettings,
     TrendSettings,
-    trend_following,
     with_pivot_signals,
 )
 from scripflow.session import materialize
 from scripflow.sources.inputs import Inputs
-from scripflow.sources.tables import Table
+from scripflow.sources.tables import Table, publish
 
 ALERT_FOLDER = "alerts.json"
 
@@ -49,10 +50,23 @@ def trend_following_alerts(
 
     Writes `alerts.json`, each alert timed at its day's close, and returns the entries and exits.
     """
-    events = trend_following(clean_bars(inputs.table("daily_bars"), DAILY), DAILY, settings)
+    events = trend_following(clean_bars(inputs.table("daily_bars"), DAILY), settings)
     body = alerts.trend_alert_body(passphrase, from_ticker("ticker"))
     signals = materialize(events.withColumn("body", body))
     midnight = F.col("trade_date").cast("timestamp_ntz")
     messages = alerts.envelope(signals, midnight + minutes(minutes_since_midnight(MARKET_CLOSE)))
     Table(inputs.spark, f"{output}/{ALERT_FOLDER}", file_format="json").replace(messages)
     return signals
+
+
+def trend_strategy_backtest(
+    inputs: Inputs, output: str, settings: TrendSettings = BOTH_TRIGGERS
+) -> DataFrame:
+    """Backtest the trend strategy, with an account for each ticker and kind of entry.
+
+    Writes `trades`, which it returns, and each account's totals in `accounts`.
+    """
+    trades = backtest(clean_bars(inputs.table("daily_bars"), DAILY), settings)
+    trades = publish(output, {"trades": trades})["trades"]
+    publish(output, {"accounts": account_summary(trades, inputs.table("daily_bars"), settings)})
+    return trades

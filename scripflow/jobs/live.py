@@ -4,30 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import time
+from datetime import datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scripflow.errors import InputError
-from scripflow.functions.times import minutes
 from scripflow.jobs.alerts import ALERT_FOLDER
-from scripflow.operators import alerts
-from scripflow.operators.bars import BAR_MINUTES, latest_price
+from scripflow.operators.bars import (
+    BAR_MINUTES,
+    MAX_TICK_DELAY_MINUTES,
+    latest_price,
+    stream_with_higher_timeframes,
+)
 from scripflow.operators.orders import OrderSettings
 from scripflow.operators.series import DAILY, INTRADAY, Axis
 from scripflow.operators.signals import BOTH_TRIGGERS, PivotSettings, TrendSettings
 from scripflow.sources.inputs import Inputs
+from scripflow.sources.tables import Ledger
 from scripflow.streaming import signals
 from scripflow.streaming.orders import OrderDesk
 from scripflow.streaming.runner import StreamRun, replay
 from scripflow.streaming.snapshots import FactKeeper
-from scripflow.streaming.ticks import BarBuilder, price_table, watermarked_bars
+from scripflow.streaming.ticks import BarBuilder, price_table
 
 INTRADAY_TREND = TrendSettings(
     use_weekly_trend=False, use_daily_trend=False, end_of_day=time(15, 15)
 )
+# How far the watermark trails the latest trade: just more than a tick may be delayed.
+WATERMARK_DELAY = timedelta(minutes=MAX_TICK_DELAY_MINUTES, seconds=1)
 
 StreamJob = Callable[[Inputs, str, StreamRun], DataFrame]
 
@@ -40,6 +45,14 @@ class ChainSettings:
     orders: OrderSettings = OrderSettings()
 
 
+@dataclass(frozen=True)
+class TrendChainSettings:
+    """The strategy and the order rules of the chain from intraday bars to orders."""
+
+    trend: TrendSettings = TrendSettings()
+    orders: OrderSettings = OrderSettings()
+
+
 def stream_bars(inputs: Inputs, output: str, run: StreamRun) -> DataFrame:
     """Build 15-minute bars from the tick stream, in whatever order it is read.
 
@@ -51,11 +64,21 @@ def stream_bars(inputs: Inputs, output: str, run: StreamRun) -> DataFrame:
 
 
 def stream_closed_bars(inputs: Inputs, output: str, run: StreamRun) -> DataFrame:
-    """Append each 15-minute bar to `closed_bars` as soon as the watermark has passed it."""
-    bars = watermarked_bars(inputs.stream("ticks", run.files_per_batch))
-    path = f"{output}/closed_bars"
-    run.to_files(bars, path).awaitTermination()
-    return inputs.spark.read.schema(bars.schema).parquet(path)
+    """Append each 15-minute bar to `closed_bars` as soon as a watermark has passed it.
+
+    This suits a feed that lands in order of arrival. A tick that is read after its bar has closed
+    joins the invalid ones in `rejected_ticks`. The bars that are still open are in `bars`.
+    """
+    builder = BarBuilder(inputs.spark, output)
+
+    def add_and_close(ticks: DataFrame) -> None:
+        builder.add(ticks)
+        if newest := builder.newest_tick():
+            builder.close_bars(newest - WATERMARK_DELAY)
+
+    ticks = inputs.stream("ticks", run.files_per_batch)
+    run.for_each_batch(ticks, add_and_close).awaitTermination()
+    return builder.closed.read().withColumnRenamed("ts", "bar_start")
 
 
 def stream_latest_price(inputs: Inputs, output: str, run: StreamRun) -> DataFrame:
@@ -77,21 +100,23 @@ def stream_trend_signals(
     inputs: Inputs, output: str, run: StreamRun, settings: TrendSettings = BOTH_TRIGGERS
 ) -> DataFrame:
     """Update the trend indicators as daily bars arrive, and append the entries to `signals`."""
-    entries = signals.trend_entries(inputs.stream("daily_bars", run.files_per_batch), settings)
-    run.to_files(entries, f"{output}/signals").awaitTermination()
-    return inputs.spark.read.schema(entries.schema).parquet(f"{output}/signals")
+    bars = inputs.stream("daily_bars", run.files_per_batch)
+    return signals.trend_entries(bars, settings).follow(run, output, "signals").read()
 
 
 def stream_stop_alerts(
-    inputs: Inputs, output: str, run: StreamRun, settings: TrendSettings = INTRADAY_TREND
+    inputs: Inputs,
+    output: str,
+    run: StreamRun,
+    passphrase: str,
+    settings: TrendSettings = INTRADAY_TREND,
 ) -> DataFrame:
-    """Track each symbol's side on intraday bars, and append entries and exits to `alerts.json`."""
-    if settings.use_weekly_trend or settings.use_daily_trend:
-        raise InputError("An intraday stream has no daily or weekly trend; switch both tests off.")
-    bars = inputs.stream("intraday_bars", run.files_per_batch)
-    events, path = signals.position_events(bars, INTRADAY, settings), f"{output}/{ALERT_FOLDER}"
-    run.to_files(events, path, "json").awaitTermination()
-    return inputs.spark.read.schema(events.schema).json(path)
+    """Track each symbol's side on intraday bars, and append entries and exits to `alerts.json`.
+
+    The order job can read that folder. The daily and weekly trend tests, if on, use `daily_bars` as
+    they are when the job starts.
+    """
+    return _trend_alerts(inputs, output, run, passphrase, settings).read()
 
 
 def backfill_trend_signals(
@@ -106,10 +131,14 @@ def backfill_trend_signals(
 
 
 def backfill_stop_alerts(
-    inputs: Inputs, output: str, run: StreamRun, settings: TrendSettings = INTRADAY_TREND
+    inputs: Inputs,
+    output: str,
+    run: StreamRun,
+    passphrase: str,
+    settings: TrendSettings = INTRADAY_TREND,
 ) -> DataFrame:
     """Replay stored intraday bars to the stop-alert stream, through the folder `landing`."""
-    job = partial(stream_stop_alerts, settings=settings)
+    job = partial(stream_stop_alerts, passphrase=passphrase, settings=settings)
     return _backfill(job, inputs, output, run, "intraday_bars", INTRADAY)
 
 
@@ -123,33 +152,89 @@ def stream_alert_orders(
 
 
 def stream_ticks_to_orders(
-    inputs: Inputs, output: str, run: StreamRun, settings: ChainSettings, end_of_input: bool = False
+    inputs: Inputs,
+    output: str,
+    run: StreamRun,
+    settings: ChainSettings,
+    end_of_input: bool = False,
+    complete_until: datetime | None = None,
 ) -> DataFrame:
     """Advance the live chain: ticks to `closed_bars`, to pivot `alerts.json`, to `orders`.
 
     Each stage is a checkpointed stream that works off what the stage before it wrote, so schedule
-    this job as often as orders are wanted. `end_of_input` also closes the bars still open.
+    this job as often as orders are wanted. Ticks may land in any order, so only the caller knows
+    when a bar is finished: `complete_until` says that all ticks traded before that instant have
+    landed, and `end_of_input` that all have. With neither, no further bar is closed.
     """
-    if run.every:
-        raise InputError("This job works off the landed ticks and stops; schedule it instead.")
+    _refuse_interval(run)
     builder = BarBuilder(inputs.spark, output)
     ticks = inputs.stream("ticks", run.files_per_batch)
     run.stage("bars").for_each_batch(ticks, builder.add).awaitTermination()
-    builder.close_bars(end_of_input)
+    if end_of_input and (newest := builder.newest_tick()):
+        complete_until = newest + timedelta(minutes=BAR_MINUTES)
+    builder.close_bars(complete_until)
 
-    alert_folder = f"{output}/{ALERT_FOLDER}"
-    chained = inputs.using(intraday_bars=builder.closed.path, alerts=alert_folder)
-    desk = OrderDesk(chained.using(ticks=builder.accepted.path), output, settings.orders)
+    desk = OrderDesk(inputs.using(ticks=builder.accepted.path), output, settings.orders)
     if builder.closed.last_day():
-        body = alerts.pivot_alert_body(settings.orders.passphrase, settings.pivot.quantity)
-        entries = signals.pivot_entries(chained.stream("intraday_bars"), settings.pivot)
-        bar_end = F.col("ts") + minutes(BAR_MINUTES)
-        messages = alerts.envelope(entries.withColumn("body", body), bar_end)
-        run.stage("alerts").to_files(messages, alert_folder, "json").awaitTermination()
-        run.stage("orders").for_each_batch(chained.stream("alerts"), desk.handle).awaitTermination()
+        bars = inputs.using(intraday_bars=builder.closed.path).stream("intraday_bars")
+        strategy = signals.pivot_alerts(bars, settings.pivot, settings.orders.passphrase)
+        _place_orders(desk, strategy.follow(run.stage("alerts"), output, ALERT_FOLDER), run)
     return desk.orders.read()
 
 
+def stream_trend_orders(
+    inputs: Inputs,
+    output: str,
+    run: StreamRun,
+    passphrase: str,
+    settings: TrendChainSettings = TrendChainSettings(),
+) -> DataFrame:
+    """Advance the live trend chain: intraday bars to signed `alerts.json`, and those to `orders`.
+
+    Entries obey the daily and weekly trends. Exits go to `rejected_alerts` as 'ignored', because a
+    bracket order carries its own. Returns every alert with what became of it. Schedule this job as
+    often as orders are wanted.
+    """
+    _refuse_interval(run)
+    written = _trend_alerts(inputs, output, run.stage("alerts"), passphrase, settings.trend)
+    desk = OrderDesk(inputs, output, replace(settings.orders, passphrase=passphrase))
+    _place_orders(desk, written, run)
+    signalled = written.read().withColumnRenamed("quantity", "alert_quantity")
+    return signalled.join(desk.outcomes().drop("ticker", "price", "body"), ["alert_id", "ts"])
+
+
+def backfill_trend_orders(
+    inputs: Inputs,
+    output: str,
+    run: StreamRun,
+    passphrase: str,
+    settings: TrendChainSettings = TrendChainSettings(),
+) -> DataFrame:
+    """Replay stored intraday bars to the live trend chain, through the folder `landing`."""
+    job = partial(stream_trend_orders, passphrase=passphrase, settings=settings)
+    return _backfill(job, inputs, output, run, "intraday_bars", INTRADAY)
+
+
+def _trend_alerts(
+    inputs: Inputs, output: str, run: StreamRun, passphrase: str, settings: TrendSettings
+) -> Ledger:
+    bars = inputs.stream("intraday_bars", run.files_per_batch)
+    if settings.use_weekly_trend or settings.use_daily_trend:
+        bars = stream_with_higher_timeframes(bars, inputs.table("daily_bars"), settings.start)
+    return signals.trend_alerts(bars, settings, passphrase).follow(run, output, ALERT_FOLDER)
+
+
+def _place_orders(desk: OrderDesk, written: Ledger, run: StreamRun) -> None:
+    if written.last_day():
+        alerts = desk.inputs.using(alerts=written.path).stream("alerts")
+        run.stage("orders").for_each_batch(alerts, desk.handle).awaitTermination()
+
+
+def _refuse_interval(run: StreamRun) -> None:
+    if run.every:
+        raise InputError("This job works off the files that have landed and stops; schedule it.")
+
+
 def _backfill(
     job: StreamJob, inputs: Inputs, output: str, run: StreamRun, table: str, axis: Axis
 ) -> DataFrame:

@@ -32,13 +32,14 @@ def trend_alert_body(passphrase: str, symbol: Column) -> Column:
     return F.to_json(F.struct(secret, symbol.alias("ticker"), "action", "quantity", "price"))
 
 
-def envelope(signals: DataFrame, sent_at: Column) -> DataFrame:
+def envelope(signals: DataFrame, sent_at: Column, *carried: Column | str) -> DataFrame:
     """Stamp each row's `body` with the `alert_id` and `ts` that the order job reads.
 
-    The id is a hash of time and message, so an alert that is written again is known as a copy.
+    The id is a hash of time and message, so an alert that is written again is known as a copy. The
+    order job ignores the `carried` columns.
     """
     alert_id = F.xxhash64(sent_at, "body").alias("alert_id")
-    return signals.select(alert_id, sent_at.alias("ts"), "body")
+    return signals.select(alert_id, sent_at.alias("ts"), "body", *carried)
 
 
 def validate_alerts(alerts: DataFrame, passphrase: str | None) -> DataFrame:

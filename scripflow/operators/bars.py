@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import time
+from datetime import date, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from scripflow.operators.series import DAILY, Axis, scan
 from scripflow.session import broadcast_if_small
 
 PRICE_COLUMNS = ("open_price", "high_price", "low_price", "close_price")
+DAY_KEY = ["ticker", "trade_date"]
 BAR_MINUTES = 15
 MAX_TICK_DELAY_MINUTES = 10
 MARKET_CLOSE = time(15, 30)
@@ -24,10 +25,15 @@ DAILY_TREND_LENGTH = 50
 WEEKLY_TREND_LENGTH = 200
 
 
+def is_complete() -> Column:
+    """Whether a bar's four prices are finite and positive."""
+    opening, high, low, closing = map(is_price, PRICE_COLUMNS)
+    return opening & high & low & closing
+
+
 def complete_bars(bars: DataFrame) -> DataFrame:
     """The bars whose four prices are finite and positive."""
-    opening, high, low, closing = map(is_price, PRICE_COLUMNS)
-    return bars.where(opening & high & low & closing)
+    return bars.where(is_complete())
 
 
 def clean_bars(bars: DataFrame, axis: Axis) -> DataFrame:
@@ -66,16 +72,48 @@ def with_higher_timeframes(
 
     All bars between two market closes share an answer, so it is looked up once per symbol and day.
     """
-    closes = clean_bars(daily_bars, DAILY).select("ticker", "trade_date", "close_price")
+    keyed = _with_last_close(bars, bar_minutes)
+    days = _with_longer_trends(keyed.select(DAY_KEY).distinct(), daily_bars)
+    return keyed.join(broadcast_if_small(days), DAY_KEY).drop(*DAY_KEY)
+
+
+def stream_with_higher_timeframes(
+    bars: DataFrame, daily_bars: DataFrame, since: date | None, bar_minutes: int = BAR_MINUTES
+) -> DataFrame:
+    """`with_higher_timeframes` for a stream, whose bars before `since` get no averages.
+
+    The days that will be asked for are not known, so the answers for all are prepared once. Days
+    after the last week of `daily_bars` share that week's.
+    """
+    (last,) = daily_bars.agg(week_end(F.max("trade_date"))).first()
+    last = F.lit(last).cast("date")
+    first = F.greatest(F.min("trade_date"), F.date_sub(F.lit(since).cast("date"), 1))
+    spans = daily_bars.groupBy("ticker").agg(F.sequence(F.least(first, last), last).alias("days"))
+    days = spans.select("ticker", F.explode("days").alias("trade_date"))
+    answers = _with_longer_trends(days, daily_bars).drop("day_used", "week_used")
+    return (
+        _with_last_close(bars, bar_minutes)
+        .withColumn("trade_date", F.least("trade_date", last))
+        .join(broadcast_if_small(answers), DAY_KEY, "left")
+        .drop(*DAY_KEY)
+    )
+
+
+def _with_last_close(bars: DataFrame, bar_minutes: int) -> DataFrame:
+    """Add the `ticker`, and the `trade_date` of the last market close by each bar's own."""
+    since_close = minutes(minutes_since_midnight(MARKET_CLOSE) - bar_minutes)
+    return bars.withColumns(
+        {"ticker": to_ticker("symbol"), "trade_date": (F.col("ts") - since_close).cast("date")}
+    )
+
+
+def _with_longer_trends(days: DataFrame, daily_bars: DataFrame) -> DataFrame:
+    closes = clean_bars(daily_bars, DAILY).select(*DAY_KEY, "close_price")
     weeks = (
         closes.groupBy("ticker", week_end("trade_date"))
         .agg(F.max_by("close_price", "trade_date"))
         .toDF(*closes.columns)
     )
-    since_close = minutes(minutes_since_midnight(MARKET_CLOSE) - bar_minutes)
-    keyed = bars.withColumns(
-        {"ticker": to_ticker("symbol"), "trade_date": (F.col("ts") - since_close).cast("date")}
-    )
 
     def look_up(days: DataFrame, series: DataFrame, length: int, used: str, name: str) -> DataFrame:
         averages = scan(series, DAILY, [ema(length, name)])
@@ -83,11 +121,8 @@ def with_higher_timeframes(
         answered = carry_forward(days, events, ["ticker"], "trade_date")
         return answered.select(*days.columns, "event.*")
 
-    day_key = ["ticker", "trade_date"]
-    days = keyed.select(day_key).distinct()
     days = look_up(days, closes, DAILY_TREND_LENGTH, "day_used", "daily_ema")
-    days = look_up(days, weeks, WEEKLY_TREND_LENGTH, "week_used", "weekly_ema")
-    return keyed.join(broadcast_if_small(days), day_key).drop(*day_key)
+    return look_up(days, weeks, WEEKLY_TREND_LENGTH, "week_used", "weekly_ema")
 
 
 def with_tick_faults(
@@ -100,21 +135,19 @@ def with_tick_faults(
 
 
 def ticks_to_bars(ticks: DataFrame, bar_minutes: int = BAR_MINUTES) -> DataFrame:
-    """Distinct, faultless ticks as one bar per symbol and `bar_start`."""
-    start = time_slot("ts", bar_minutes)["start"].alias("bar_start")
-    return ticks.groupBy("symbol", start).agg(*tick_aggregates())
-
+    """Distinct, faultless ticks as one bar per symbol and `bar_start`.
 
-def tick_aggregates() -> list[Column]:
-    """A bar's prices and `tick_count`. Ticks at one instant are ordered by their id."""
+    Ticks at one instant are ordered by their id.
+    """
+    start = time_slot("ts", bar_minutes)["start"].alias("bar_start")
     order = F.struct("ts", "tick_id")
-    return [
+    return ticks.groupBy("symbol", start).agg(
         F.min_by("price", order).alias("open_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
         F.max_by("price", order).alias("close_price"),
         F.count("*").alias("tick_count"),
-    ]
+    )
 
 
 def latest_price(ticks: DataFrame) -> DataFrame:

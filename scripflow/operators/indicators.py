@@ -7,8 +7,6 @@ Systems (1978); the vortex lines follow Botes and Siepman, The Vortex Indicator
 
 from __future__ import annotations
 
-import math
-import sys
 from typing import TypeVar
 
 import numpy as np
@@ -86,7 +84,7 @@ def ema(length: int, name: str) -> Step:
     def advance(bars: Arrays, memory: Memory) -> Arrays:
         return {name: memory.smooth(name, bars["close_price"], length, weight)}
 
-    return Step(("close_price",), f"{name} double", advance, _history(length, weight))
+    return Step(("close_price",), f"{name} double", advance)
 
 
 def weekly_ema(length: int, name: str) -> Step:
@@ -120,7 +118,7 @@ def rsi(length: int = WILDER_LENGTH, source: str = "close_price") -> Step:
         index[known] = 100 * (gain / (gain + loss))
         return {"rsi": index}
 
-    return Step((source,), "rsi double", advance, 1 + _history(length, 1 / length))
+    return Step((source,), "rsi double", advance)
 
 
 def true_range_atr(length: int = WILDER_LENGTH) -> Step:
@@ -131,8 +129,7 @@ def true_range_atr(length: int = WILDER_LENGTH) -> Step:
         ranges = np.where(np.isnan(ranges), bars["high_price"] - bars["low_price"], ranges)
         return {"true_range": ranges, "atr": memory.smooth("atr", ranges, length, 1 / length)}
 
-    history = 1 + _history(length, 1 / length)
-    return Step(RANGE_INPUTS, "true_range double, atr double", advance, history)
+    return Step(RANGE_INPUTS, "true_range double, atr double", advance)
 
 
 def dmi_adx(length: int = WILDER_LENGTH, smoothing: int = WILDER_LENGTH) -> Step:
@@ -154,8 +151,7 @@ def dmi_adx(length: int = WILDER_LENGTH, smoothing: int = WILDER_LENGTH) -> Step
         adx = memory.smooth("adx", index, smoothing, 1 / smoothing)
         return {"plus_di": plus, "minus_di": minus, "adx": adx}
 
-    history = 1 + _history(length, 1 / length) + _history(smoothing, 1 / smoothing)
-    return Step(RANGE_INPUTS, "plus_di double, minus_di double, adx double", advance, history)
+    return Step(RANGE_INPUTS, "plus_di double, minus_di double, adx double", advance)
 
 
 def channel_crossings(breakout: int, breakdown: int, trailing: int) -> Step:
@@ -175,7 +171,7 @@ def channel_crossings(breakout: int, breakdown: int, trailing: int) -> Step:
             flags[name] = crosses_over(gap, memory.previous(f"{name}.gap", gap))
         return flags
 
-    return Step(RANGE_INPUTS, flag_columns(*lines), advance, max(breakout, breakdown, trailing) + 1)
+    return Step(RANGE_INPUTS, flag_columns(*lines), advance)
 
 
 def vortex_crossings(length: int = WILDER_LENGTH) -> Step:
@@ -196,7 +192,7 @@ def vortex_crossings(length: int = WILDER_LENGTH) -> Step:
             "cross_down": crosses_over(-gap, -before, TOLERANCE),
         }
 
-    return Step(RANGE_INPUTS, flag_columns("cross_up", "cross_down"), advance, length + 1)
+    return Step(RANGE_INPUTS, flag_columns("cross_up", "cross_down"), advance)
 
 
 def flag_columns(*names: str) -> str:
@@ -208,10 +204,3 @@ def true_range(bars: Arrays, close_before: np.ndarray) -> np.ndarray:
     """The bar's range, stretched to include the close before it; NaN without that close."""
     high, low = bars["high_price"], bars["low_price"]
     return np.maximum.reduce([high - low, np.abs(high - close_before), np.abs(low - close_before)])
-
-
-def _history(length: int, weight: float) -> int:
-    """The bars after which the weight of an average's start is too small for a double."""
-    if weight == 1:
-        return length
-    return length + math.ceil(math.log(sys.float_info.min) / math.log(1 - weight))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -17,7 +18,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from scripflow.operators.ranking import position_by_slices
-from scripflow.session import large_groups, rows_per_task, task_count
+from scripflow.session import broadcast_if_small, large_groups, rows_per_task, task_count
+
+SAVED_MEMORY = "_memory"
+# Shorter pieces would end before an indicator has forgotten how they began.
+MIN_PIECE_BARS = 5_000
 
 Arrays = Mapping[str, np.ndarray]
 
@@ -52,13 +57,18 @@ class Axis:
 
 # A daily series has one bar per date, so the calendar bounds it however large the table grows.
 DAILY = Axis(("ticker",), "trade_date")
-# An intraday series has no such bound. Work on it goes through `in_pieces`.
+# An intraday series has no such bound. Work on it goes through `scan_in_pieces`.
 INTRADAY = Axis(("symbol",), "ts")
 
 
 class Memory(dict):
     """What a scan remembers of one series between batches: short lists of numbers, by name."""
 
+    @classmethod
+    def from_json(cls, saved: str | None) -> Memory:
+        """The memory that was saved, or that of a series which is yet to start."""
+        return cls(json.loads(saved or "{}"))
+
     def extend(self, name: str, values: np.ndarray, count: int) -> np.ndarray:
         """`values` behind the `count` values that came before them, NaN where there were none."""
         joined = np.concatenate([self.get(name, [math.nan] * count), values])
@@ -87,7 +97,7 @@ class Memory(dict):
             from_level = pd.Series(np.concatenate([[level], fresh[seeding:]]))
             levels[seeding:] = from_level.ewm(alpha=weight, adjust=False).mean().to_numpy()
             level = levels[-1]
-        self[name] = [seen + len(fresh), float(level)]
+        self[name] = [float(min(seen + len(fresh), length)), float(level)]
         return levels[np.cumsum(known)]
 
 
@@ -96,16 +106,12 @@ class Step:
     """A computation whose every value depends on the one before, which no window can express.
 
     `advance` maps consecutive bars of one series to new columns, and may read those of earlier
-    steps. `history` is the number of bars after which the start of a series has no effect.
+    steps.
     """
 
     inputs: tuple[str, ...]
     outputs: str
     advance: Callable[[Arrays, Memory], Arrays]
-    history: float = math.inf
-
-
-Scanner = Callable[[DataFrame, Axis, Sequence[Step], str], DataFrame]
 
 
 def step_inputs(steps: Sequence[Step], available: Sequence[str]) -> list[str]:
@@ -131,10 +137,11 @@ def scan(bars: DataFrame, axis: Axis, steps: Sequence[Step], only: str | None =
     """Add the columns of `steps`, in one pass over bars that Spark has sorted.
 
     Bars stream through in Arrow batches, so memory does not depend on the length of a series.
-    `only` names a Boolean column that the returned rows must have set.
+    `only` names a Boolean column that the returned rows must have set. A series whose first bar
+    has a `SAVED_MEMORY` carries on from it.
     """
     inputs, outputs = step_inputs(steps, bars.columns), step_outputs(steps)
-    added_fields, keys = to_arrow_schema(outputs), axis.keys
+    added_fields, keys, resumes = to_arrow_schema(outputs), axis.keys, SAVED_MEMORY in bars.columns
 
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         series, memory = None, Memory()
@@ -144,7 +151,8 @@ def scan(bars: DataFrame, axis: Axis, steps: Sequence[Step], only: str | None =
             for start, end in _runs_of_equal_keys(batch, keys):
                 key = [batch[name][start].as_py() for name in keys]
                 if key != series:
-                    series, memory = key, Memory()
+                    saved = batch[SAVED_MEMORY][start].as_py() if resumes else None
+                    series, memory = key, Memory.from_json(saved)
                 runs.append(run_steps(steps, {n: a[start:end] for n, a in arrays.items()}, memory))
             for added in added_fields:
                 values = np.concatenate([run[added.name] for run in runs])
@@ -155,25 +163,63 @@ def scan(bars: DataFrame, axis: Axis, steps: Sequence[Step], only: str | None =
     return ordered.mapInArrow(advance, StructType(bars.schema.fields + outputs.fields))
 
 
-def in_pieces(
-    bars: DataFrame, axis: Axis, history: float, compute: Callable[[DataFrame, Axis], DataFrame]
+def scan_in_pieces(
+    bars: DataFrame, axis: Axis, steps: Sequence[Step], only: str | None = None
 ) -> DataFrame:
-    """Apply `compute`, which looks at most `history` bars back, to series of any length.
+    """`scan` for series of any length, which also adds each bar's `position` from 1.
 
-    If any series is too long for one task, all are cut into pieces that run in parallel. Each
-    piece is preceded by copies of the `history` bars before it, which are dropped afterwards.
-    `compute` gets the bars with their `position` in the whole series.
+    A series too long for one task is cut into pieces. Each starts from exactly the memory that the
+    piece before it ends with, so the result is that of an uncut scan to the last bit.
     """
     if large_groups(bars, axis.keys).isEmpty():
         position = F.row_number().over(axis.window).cast("bigint")
-        return compute(axis.gather(bars).withColumn("position", position), axis)
-    size = max(rows_per_task(bars.sparkSession), int(history))
-    home, last_user = f"(position - 1) div {size}", f"(position - 1 + {int(history)}) div {size}"
-    pieces = position_by_slices(bars, axis.keys, [axis.time]).selectExpr(
-        "*", f"explode(sequence({home}, {last_user})) AS piece"
-    )
-    by_piece = Axis((*axis.keys, "piece"), axis.time)
-    return compute(by_piece.gather(pieces), by_piece).where(f"piece = {home}").drop("piece")
+        return scan(axis.gather(bars).withColumn("position", position), axis, steps, only)
+    pieces, by_piece = cut_into_pieces(bars, axis)
+    resumed = pieces.join(_starting_memories(pieces, axis, steps), [*axis.keys, "position"], "left")
+    return scan(resumed, by_piece, steps, only).drop("piece", SAVED_MEMORY)
+
+
+def cut_into_pieces(bars: DataFrame, axis: Axis) -> tuple[DataFrame, Axis]:
+    """The bars with their `position` and their `piece` of bounded size, and the pieces' axis."""
+    size = max(rows_per_task(bars.sparkSession), MIN_PIECE_BARS)
+    numbered = position_by_slices(bars, axis.keys, [axis.time])
+    pieces = numbered.withColumn("piece", F.expr(f"(position - 1) div {size}"))
+    return pieces, Axis((*axis.keys, "piece"), axis.time)
+
+
+def _starting_memories(pieces: DataFrame, axis: Axis, steps: Sequence[Step]) -> DataFrame:
+    """The memory that each piece ends with, under the `position` of the bar after it.
+
+    All pieces run at once, at first from nothing. A piece runs again whenever the one before it has
+    ended differently, until none has. Indicators forget their start long before a piece is over, so
+    this takes two passes, and one more for each piece of a stretch in which prices stand still.
+    """
+    keys, inputs = list(axis.keys), step_inputs(steps, pieces.columns)
+    at_bar, in_piece = [*keys, "position"], [*keys, "piece"]
+
+    def end_of(piece: pa.Table) -> pa.Table:
+        piece = piece.sort_by("position")
+        memory = Memory.from_json(piece[SAVED_MEMORY][0].as_py())
+        run_steps(steps, {name: piece[name].to_numpy() for name in inputs}, memory)
+        following = {name: pc.add(piece[name][-1:], 1) for name in ("position", "piece")}
+        series = {name: piece[name][:1] for name in keys}
+        return pa.table(series | following | {SAVED_MEMORY: [json.dumps(memory)]})
+
+    long_series = broadcast_if_small(pieces.where("piece = 1").select(keys).distinct())
+    pending = pieces = pieces.join(long_series, keys).select(*at_bar, "piece", *inputs)
+    starts = pieces.select(*at_bar, "piece", F.lit("").alias(SAVED_MEMORY)).limit(0)
+    while True:
+        ends = (
+            pending.join(starts.drop("piece"), at_bar, "left")
+            .repartition(task_count(pieces.sparkSession), *in_piece)
+            .groupBy(in_piece)
+            .applyInArrow(end_of, starts.schema.toNullable())
+        )
+        changed = broadcast_if_small(ends.subtract(starts))
+        if changed.isEmpty():
+            return starts.drop("piece")
+        starts = broadcast_if_small(starts.join(changed, at_bar, "left_anti").unionByName(changed))
+        pending = pieces.join(changed, in_piece, "left_semi")
 
 
 def _runs_of_equal_keys(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[int, int]]:

@@ -6,14 +6,12 @@ apply unchanged to a DataFrame and to the arrays of a scan, in a batch job or in
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, time
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,17 +25,16 @@ from scripflow.operators.bars import (
     to_days,
     with_higher_timeframes,
 )
-from scripflow.operators.indicators import Values, crossing
+from scripflow.operators.indicators import Values, crosses_over
 from scripflow.operators.series import (
     DAILY,
     INTRADAY,
     Arrays,
     Axis,
     Memory,
-    Scanner,
     Step,
-    in_pieces,
     scan,
+    scan_in_pieces,
 )
 from scripflow.session import broadcast_if_small, materialize
 
@@ -51,10 +48,6 @@ MODES = {
     "either": ("breakout", "vortex"),
 }
 ENTRY_FLAGS = ("buy", "sell", "signals")
-POSITION_INPUTS = (
-    *("buy", "sell", "exit_up", "exit_down", "day_is_over"),
-    *("high_price", "low_price", "close_price", "atr"),
-)
 
 
 @dataclass(frozen=True)
@@ -141,24 +134,33 @@ def with_pivot_levels(
     return with_session(dated.join(levels, ["symbol", "trade_date"]).drop("trade_date"), settings)
 
 
+def pivot_entry_steps(settings: PivotSettings) -> list[Step]:
+    """From bars with `resistance`, `support` and `in_session` to the entry flags."""
+
+    def advance(bars: Arrays, memory: Memory) -> Arrays:
+        gaps = {
+            "breaks_resistance": bars["close_price"] - bars["resistance"],
+            "breaks_support": bars["support"] - bars["close_price"],
+        }
+        breaks = {
+            name: crosses_over(gap, memory.previous(name, gap), TOLERANCE)
+            for name, gap in gaps.items()
+        }
+        close_before = memory.previous("pivot.close", bars["close_price"])
+        return pivot_entry_rule({**bars, **breaks}) | {"close_before": close_before}
+
+    outputs = f"{indicators.flag_columns(*ENTRY_FLAGS)}, close_before double"
+    entries = Step(("close_price", "resistance", "support", "in_session"), outputs, advance)
+    return [indicators.ema(settings.ema_length, "ema"), entries]
+
+
 def with_pivot_signals(bars: DataFrame, settings: PivotSettings = PivotSettings()) -> DataFrame:
     """Add to clean intraday bars their `position`, `close_before` and the `action` they signal."""
     bars = materialize(bars)
-    levels, average = daily_pivot_levels(bars), indicators.ema(settings.ema_length, "ema")
-
-    def compute(pieces: DataFrame, axis: Axis) -> DataFrame:
-        crossed = axis.gather(with_pivot_levels(pieces, levels, settings)).withColumns(
-            {
-                "breaks_resistance": crossing(F.expr("close_price - resistance"), axis, TOLERANCE),
-                "breaks_support": crossing(F.expr("support - close_price"), axis, TOLERANCE),
-                "close_before": axis.previous("close_price"),
-            }
-        )
-        return scan(crossed.drop("pivot_price", "resistance", "support"), axis, [average])
-
-    flagged = in_pieces(bars, INTRADAY, average.history, compute)
-    action = entry_action(pivot_entry_rule(flagged))
-    return flagged.select(*bars.columns, "position", "close_before", action.alias("action"))
+    levelled = with_pivot_levels(bars, daily_pivot_levels(bars), settings)
+    flagged = scan_in_pieces(levelled, INTRADAY, pivot_entry_steps(settings))
+    action = entry_action(flagged).alias("action")
+    return flagged.select(*bars.columns, "position", "close_before", action)
 
 
 def entry_action(flags: Mapping[str, Column]) -> Column:
@@ -206,7 +208,7 @@ def entry_steps(settings: TrendSettings, daily: bool) -> list[Step]:
     if "vortex" in MODES[settings.mode]:
         steps.append(indicators.vortex_crossings())
     flags = indicators.flag_columns("long_ok", "short_ok", *ENTRY_FLAGS)
-    return [*steps, Step(("may_enter", "daily_ema", "weekly_ema"), flags, decide, history=0)]
+    return [*steps, Step(("may_enter", "daily_ema", "weekly_ema"), flags, decide)]
 
 
 def with_time_gates(bars: DataFrame, axis: Axis, settings: TrendSettings) -> DataFrame:
@@ -227,14 +229,6 @@ def with_trend_filters(bars: DataFrame, settings: TrendSettings = TrendSettings(
     return measured.withColumns(flags).fillna(False, list(flags))
 
 
-def scan_for_entries(
-    bars: DataFrame, axis: Axis, settings: TrendSettings, scanner: Scanner = scan
-) -> DataFrame:
-    """The clean bars on which an entry signals, with their indicators and flags."""
-    gated = with_time_gates(bars, axis, settings)
-    return scanner(gated, axis, entry_steps(settings, daily=axis == DAILY), "signals")
-
-
 def position_size(settings: TrendSettings) -> Column:
     """The quantity whose loss at the stop is the risked share of equity; 1 without an `atr`."""
     stop_distance = F.col("atr") * settings.stop_atrs
@@ -265,65 +259,15 @@ def sized_entries(signals: DataFrame, axis: Axis, settings: TrendSettings) -> Da
 
 def trend_entries(bars: DataFrame, settings: TrendSettings = TrendSettings()) -> DataFrame:
     """The sized entries on clean daily bars."""
-    return sized_entries(scan_for_entries(bars, DAILY, settings), DAILY, settings)
+    gated, steps = with_time_gates(bars, DAILY, settings), entry_steps(settings, daily=True)
+    return sized_entries(scan(gated, DAILY, steps, "signals"), DAILY, settings)
 
 
 def intraday_trend_entries(
     bars: DataFrame, daily_bars: DataFrame, settings: TrendSettings = TrendSettings()
 ) -> DataFrame:
     """The sized entries on clean intraday bars, with the longer trends taken from daily bars."""
-    history = max(step.history for step in entry_steps(settings, daily=False))
     with_trends = with_higher_timeframes(materialize(bars), daily_bars)
-    find = partial(scan_for_entries, settings=settings)
-    return sized_entries(in_pieces(with_trends, INTRADAY, history, find), INTRADAY, settings)
-
-
-def follow_position(settings: TrendSettings) -> Step:
-    """Track the side that the signals hold, and name each entry and exit.
-
-    The stop is locked on the bar after the entry. No cash and no fills are modelled.
-    """
-
-    def events(bars: Arrays, memory: Memory) -> Iterator[tuple[int, str, str, float]]:
-        side, stop = memory.get("position", (0.0, math.nan))
-        rows = enumerate(zip(*(bars[name].tolist() for name in POSITION_INPUTS)))
-        for bar, (buy, sell, exit_up, exit_down, day_is_over, high, low, close, atr) in rows:
-            if (buy and side <= 0) or (sell and side >= 0):
-                side, stop = (1.0 if buy else -1.0), math.nan
-                yield bar, "buy" if buy else "sell", "entry", close
-            elif side:
-                if math.isnan(stop):
-                    stop = close - side * settings.stop_atrs * atr
-                closing = "close_long" if side > 0 else "close_short"
-                if low <= stop if side > 0 else high >= stop:
-                    yield bar, closing, "stop", stop
-                elif exit_down if side > 0 else exit_up:
-                    yield bar, closing, "channel", close
-                elif day_is_over:
-                    yield bar, "close_all", "end_of_day", close
-                else:
-                    continue
-                side = 0.0
-        memory["position"] = [side, stop]
-
-    def advance(bars: Arrays, memory: Memory) -> Arrays:
-        count = len(bars["close_price"])
-        action, reason, price = np.full(count, None), np.full(count, None), np.full(count, np.nan)
-        for bar, *event in events(bars, memory):
-            action[bar], reason[bar], price[bar] = event
-        return {"action": action, "reason": reason, "price": price, "acts": ~np.isnan(price)}
-
-    outputs = "action string, reason string, price double, acts boolean"
-    return Step(POSITION_INPUTS, outputs, advance)
-
-
-def trend_following(
-    bars: DataFrame, axis: Axis, settings: TrendSettings, scanner: Scanner = scan
-) -> DataFrame:
-    """The strategy's entries and exits on clean bars. An exit is sized from its own bar."""
-    steps = [*entry_steps(settings, daily=axis == DAILY), follow_position(settings)]
-    events = scanner(with_time_gates(bars, axis, settings), axis, steps, "acts")
-    quantity = F.when(F.col("action") == "close_all", 0).otherwise(position_size(settings))
-    return events.select(
-        *axis.keys, axis.time, "action", "reason", "price", quantity.alias("quantity")
-    )
+    gated = with_time_gates(with_trends, INTRADAY, settings)
+    flagged = scan_in_pieces(gated, INTRADAY, entry_steps(settings, daily=False), "signals")
+    return sized_entries(flagged, INTRADAY, settings)

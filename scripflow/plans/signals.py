@@ -79,6 +79,11 @@ def trend_following_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.trend_following_alerts(Inputs(spark, folder), output, DEMO_PASSPHRASE)
 
 
+def trend_strategy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The trend strategy's trades on every ticker, each sized from its running account."""
+    return alerts.trend_strategy_backtest(Inputs(spark, folder), scratch_folder(spark, "backtest"))
+
+
 def resample_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Intraday bars rolled up into daily and weekly bars."""
     return bars.resample_bars(_intraday(spark, folder))

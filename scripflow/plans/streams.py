@@ -9,11 +9,13 @@ from scripflow.functions.times import minutes
 from scripflow.jobs import live
 from scripflow.operators.alerts import EXCHANGE
 from scripflow.operators.bars import BAR_MINUTES
-from scripflow.plans.orders import DEMO_SETTINGS, ORDER_TERMS
+from scripflow.plans.orders import DEMO_PASSPHRASE, DEMO_SETTINGS, ORDER_TERMS
 from scripflow.session import scratch_folder
 from scripflow.sources.inputs import Inputs
 from scripflow.streaming.runner import StreamRun
 
+BAR_EVENT = ("symbol", "bar_start AS ts", "action", "reason", "price")
+
 
 def stream_bars(spark: SparkSession, folder: str) -> DataFrame:
     """15-minute bars from the tick stream, despite repeats and late arrivals."""
@@ -42,7 +44,8 @@ def stream_trend_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_stop_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Entries, stops, channel exits and end-of-day closes on streaming intraday bars."""
-    return live.backfill_stop_alerts(*_fresh_run(spark, folder))
+    alerts = live.backfill_stop_alerts(*_fresh_run(spark, folder), DEMO_PASSPHRASE)
+    return alerts.selectExpr(*BAR_EVENT, "quantity")
 
 
 def stream_alert_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +68,13 @@ def stream_ticks_to_orders(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_trend_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The live trend chain's entries, stops and exits, each with its order or its rejection."""
+    decided = live.backfill_trend_orders(*_fresh_run(spark, folder), DEMO_PASSPHRASE)
+    outcome = ("alert_quantity", "outcome", "trading_symbol", "side")
+    return decided.selectExpr(*BAR_EVENT, *outcome, *ORDER_TERMS)
+
+
 def _fresh_run(spark: SparkSession, folder: str) -> tuple[Inputs, str, StreamRun]:
     output = scratch_folder(spark, "stream")
     return Inputs(spark, folder), output, StreamRun(f"{output}/checkpoint")

@@ -9,7 +9,7 @@ retention policy may remove. A table has one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,8 @@ from scripflow.sources import files
 # Text formats would otherwise cut timestamps to milliseconds.
 EXACT_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 NUMBER_WIDTH = 8
-WRITE_PATTERN = "[0-9]" * NUMBER_WIDTH + ".{full,key,days}*"
+MIN_WRITES_MERGED = 4
+WRITE_PATTERN = "[0-9]" * NUMBER_WIDTH + ".{full,key,days,merged}*"
 
 Days = tuple[date, date]
 ALL_DAYS = (date.min, date.max)
@@ -33,7 +34,8 @@ class Write(NamedTuple):
     """One subfolder of a table. Its name, such as `00000007.key-symbol.parquet`, describes it.
 
     The tag 'full' replaces all earlier writes. 'key' and 'newest' name the columns by which an
-    upsert replaces earlier rows, and 'days' gives the first and last day of the rows.
+    upsert replaces earlier rows, and 'days' gives the first and last day of the rows. 'merged'
+    replaces the earlier writes inside its days that are not merged themselves.
     """
 
     folder: str
@@ -53,6 +55,11 @@ class Write(NamedTuple):
         """The days that the rows can be from."""
         return tuple(map(date.fromisoformat, self.tags.get("days", ()))) or ALL_DAYS
 
+    def is_merged_into(self, later: Write) -> bool:
+        """Whether the later, merged write holds this one's rows."""
+        inside = later.days[0] <= self.days[0] and self.days[1] <= later.days[1]
+        return inside and "merged" not in self.tags
+
 
 class Table:
     """A table that each run replaces as a whole. It also reads what its subclasses write."""
@@ -79,7 +86,7 @@ class Table:
         if not writes:
             if self.schema is None:
                 raise InputError(f"No complete table was found at {self.path}.")
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return self._empty()
         folders, last = [write.folder for write in writes], writes[-1]
         if len(writes) == 1 or "key" not in last.tags:
             return self.spark.read.load(folders, last.file_format, self.schema)
@@ -88,10 +95,13 @@ class Table:
 
     def current(self, days: Days = ALL_DAYS) -> list[Write]:
         """The complete writes that make up the table: the last full one and all since."""
-        live = []
+        live, merged = [], []
         for write in reversed(self._writes()):
-            if write.days[0] <= days[1] and days[0] <= write.days[1] and self._is_complete(write):
+            wanted = write.days[0] <= days[1] and days[0] <= write.days[1]
+            if wanted and not any(map(write.is_merged_into, merged)) and self._is_complete(write):
                 live.append(write)
+                if "merged" in write.tags:
+                    merged.append(write)
                 if "full" in write.tags:
                     break
         return live[::-1]
@@ -102,10 +112,26 @@ class Table:
         older = (write for write in self._writes() if write.number < max(live, default=0))
         return [write.folder for write in older if write.number not in live]
 
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
     def _writes(self) -> list[Write]:
         names = files.child_names(self.spark, self.path, WRITE_PATTERN)
         return [Write.at(f"{self.path}/{name}") for name in names]
 
+    def _due_for_merging(self, newest_day: date) -> tuple[DataFrame, Days] | None:
+        """The rows and the days of the unmerged writes before `newest_day`, if there are many."""
+        finished = (date.min, newest_day - timedelta(days=1))
+        due = [
+            write
+            for write in self.current(finished)
+            if write.days[1] < newest_day and "merged" not in write.tags
+        ]
+        if len(due) < MIN_WRITES_MERGED:
+            return None
+        rows = self.spark.read.load([write.folder for write in due], self.file_format, self.schema)
+        return rows, (min(write.days[0] for write in due), max(write.days[1] for write in due))
+
     def _is_complete(self, write: Write) -> bool:
         return files.exists(self.spark, f"{write.folder}/_SUCCESS")
 
@@ -145,11 +171,17 @@ class KeyedTable(Table):
         """Insert or replace the keys of `rows`, all of them or none.
 
         A table that grows with time gives the `days` of its rows, which keeps reads of recent days
-        short. Any other table is rewritten in full once it has over `max_writes` writes.
+        short, and the writes of its finished days are merged. Any other table is rewritten in full
+        once it has over `max_writes` writes.
         """
         self._write(rows, days, key=self.key, newest=self.newest_by)
-        if days is None and len(self.current()) > self.max_writes:
-            self.replace(self.read())
+        if days is None:
+            if len(self.current()) > self.max_writes:
+                self.replace(self.read())
+        elif due := self._due_for_merging(days[1]):
+            finished, span = due
+            winners = self.read(span).join(finished, list(self.key), "left_semi")
+            self._write(winners, span, key=self.key, newest=self.newest_by, merged=[])
 
 
 class Ledger(Table):
@@ -157,25 +189,43 @@ class Ledger(Table):
 
     Copies of a row carry the same `time`, so the search for earlier copies opens only the writes
     of the same days. Unlike a stream's own deduplication, that needs neither a watermark, which
-    drops late rows, nor state that grows for ever.
+    drops late rows, nor state that grows for ever. The writes of finished days are merged, unless
+    the ledger `feeds_stream`, which would take the merged files for new rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], time: str):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        time: str,
+        file_format: str = "parquet",
+        feeds_stream: bool = False,
+    ):
+        super().__init__(spark, path, schema, file_format)
         self.key = list(key)
         self.time = time
+        self.feeds_stream = feeds_stream
 
     def add(self, rows: DataFrame) -> Days | None:
         """Record those of the distinct `rows` that are new. Returns the days that `rows` span."""
-        first, last = rows.agg(F.min(self.time), F.max(self.time)).first()
+        known, days = self.around(rows)
+        if days:
+            self._write(rows.join(known, self.key, "left_anti").select(known.columns), days)
+            if not self.feeds_stream and (due := self._due_for_merging(days[1])):
+                self._write(*due, merged=[])
+        return days
+
+    def around(self, rows: DataFrame) -> tuple[DataFrame, Days | None]:
+        """The recorded rows from the span of time that `rows` cover, and the days of that span."""
+        instant = F.col(self.time).cast("timestamp_ntz")
+        first, last = rows.agg(F.min(instant), F.max(instant)).first()
         if first is None:
-            return None
+            return self._empty(), None
         days = first.date(), last.date()
-        known = self.read(days).where(
-            f"{self.time} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
-        )
-        self._write(rows.join(known, self.key, "left_anti").select(known.columns), days)
-        return days
+        inside = f"{self.time} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
+        return self.read(days).where(inside), days
 
     def last_day(self) -> date | None:
         """The day of the newest row."""

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scripflow.functions.numbers import is_price
 from scripflow.operators.alerts import validate_alerts
 from scripflow.operators.orders import ORDER_SCHEMA, OrderSettings, bracket_orders, size_alerts
 from scripflow.session import materialize
 from scripflow.sources.inputs import Inputs
 from scripflow.sources.schemas import SCHEMAS
 from scripflow.sources.tables import Ledger
+from scripflow.streaming.history import EventHistory
 
 MASK = "***"
 
@@ -30,19 +32,28 @@ class OrderDesk:
         self.rejections = Ledger(
             inputs.spark, f"{output}/rejected_alerts", rejection, ["alert_id"], "ts"
         )
+        self.ticks = EventHistory(
+            inputs, output, "ticks", "symbol", ("ts", "tick_id"), is_price("price")
+        )
+        self.quotes = EventHistory(
+            inputs, output, "broker_quotes", "trading_symbol", ("quoted_at", "quote_id")
+        )
 
     def handle(self, alerts: DataFrame) -> None:
         """Decide the alerts of a batch that neither table knows yet."""
-        table, settings = self.inputs.table, self.settings
+        settings, watchlist = self.settings, self.inputs.table("watchlist")
         validated = materialize(validate_alerts(self._undecided(alerts), settings.passphrase))
-        sized = materialize(size_alerts(validated, table("ticks"), table("watchlist"), settings))
+        accepted = validated.where("outcome = 'accepted'")
+        ticks = self.ticks.answering(accepted.where("alert_price <= 0"))
+        sized = materialize(size_alerts(validated, ticks, watchlist, settings))
         rejected = validated.where("outcome != 'accepted'").unionByName(
             sized.where("outcome != 'sized'"), allowMissingColumns=True
         )
         if settings.passphrase:
             masked = F.replace("body", F.lit(settings.passphrase), F.lit(MASK))
             rejected = rejected.withColumn("body", masked)
-        self.orders.add(materialize(bracket_orders(sized, table("broker_quotes"), settings)))
+        orders = bracket_orders(sized, self.quotes.answering(accepted), settings)
+        self.orders.add(materialize(orders))
         self.rejections.add(rejected)
 
     def outcomes(self) -> DataFrame:

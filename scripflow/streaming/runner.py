@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from scripflow.functions.times import EPOCH, microseconds
+from scripflow.operators.ranking import position_by_slices
 from scripflow.operators.series import Axis
 from scripflow.session import materialize, rows_per_task
 from scripflow.sources import files
-from scripflow.sources.tables import EXACT_TIMESTAMPS
 
-# A replayed slice aims at no more than this many tasks' worth of bars from one series.
+# A replayed slice holds no more than this many tasks' worth of bars from one series.
 SLICE_TASKS = 2
 
 
@@ -35,47 +36,57 @@ class StreamRun:
         """The run of one stage in a chain: it has its own checkpoint and stops when it is done."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}", every=None)
 
-    def to_files(self, rows: DataFrame, path: str, file_format: str = "parquet") -> StreamingQuery:
-        """Append a stream to a folder through Spark's exactly-once file sink."""
-        writer = rows.writeStream.format(file_format).options(path=path, **EXACT_TIMESTAMPS)
-        return self._start(writer)
-
     def for_each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame], None]
     ) -> StreamingQuery:
         """Hand each batch to `handle`, which must be idempotent: a restart can repeat a batch."""
-        return self._start(rows.writeStream.foreachBatch(lambda batch, _: handle(batch)))
-
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = rows.writeStream.foreachBatch(lambda batch, _: handle(batch))
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
-def replay(history: DataFrame, axis: Axis, landing: str, min_slices: int = 2) -> Iterator[str]:
-    """Land stored bars in spans of days, oldest first, pausing after each new slice.
+def replay(history: DataFrame, axis: Axis, landing: str) -> Iterator[str]:
+    """Land stored bars in spans of time, oldest first, pausing after each new slice.
 
     Stateful stages need their batches in time order, which the files of a stored table are not.
-    Run the stage once per slice to warm up its indicators before it follows live data. A state
-    function sees a series' whole batch, so a busy series is given more and shorter slices.
+    Run the stage once per slice to warm up its indicators before it follows live data.
     """
-    day = F.unix_date(F.col(axis.time).cast("date"))
+    spark, instant = history.sparkSession, microseconds(axis.time)
     first, last, longest = (
         history.groupBy(*axis.keys)
-        .agg(F.min(day).alias("first"), F.max(day).alias("last"), F.count("*").alias("bars"))
-        .selectExpr("nvl(min(first), 0)", "nvl(max(last), 0)", "nvl(max(bars), 0)")
+        .agg(F.min(instant).alias("low"), F.max(instant).alias("high"), F.count("*").alias("bars"))
+        .selectExpr("nvl(min(low), 0)", "nvl(max(high), 0)", "nvl(max(bars), 0)")
         .first()
     )
-    slice_size = SLICE_TASKS * rows_per_task(history.sparkSession)
+    cuts, slice_size = [(first + last) // 2], SLICE_TASKS * rows_per_task(spark)
     if longest > slice_size:
         history = materialize(history.distinct())
-        longest = history.groupBy(*axis.keys).count().agg(F.max("count")).first()[0]
-    days = last - first + 1
-    slices = min(max(min_slices, math.ceil(longest / slice_size)), days)
-    for number in range(slices):
-        start, end = (first + days * edge // slices for edge in (number, number + 1))
-        folder = f"{landing}/days-{start}-{end}"
-        if not files.exists(history.sparkSession, f"{folder}/_SUCCESS"):
-            since, until = (F.date_from_unix_date(F.lit(edge)) for edge in (start, end))
-            in_slice = (F.col(axis.time) >= since) & (F.col(axis.time) < until)
-            history.where(in_slice).write.parquet(folder, mode="append")
+        cuts = _cuts_for_busy_series(history, axis, slice_size) or cuts
+    for start, end in pairwise(sorted({first, *cuts, last + 1})):
+        folder = f"{landing}/from-{start}-to-{end}"
+        if not files.exists(spark, f"{folder}/_SUCCESS"):
+            since, until = (f"timestampadd(MICROSECOND, {edge}L, {EPOCH})" for edge in (start, end))
+            in_slice = history.where(f"{axis.time} >= {since} AND {axis.time} < {until}")
+            in_slice.write.parquet(folder, mode="append")
             yield folder
+
+
+def _cuts_for_busy_series(history: DataFrame, axis: Axis, slice_size: int) -> list[int]:
+    """Instants between which no series has over `slice_size` bars, however close together they are.
+
+    A state function sees a series' whole batch. Every half slice of a series sets a mark, and a
+    slice ends where a series would get its second mark.
+    """
+    step = max(slice_size // 2, 1)
+    marks = (
+        position_by_slices(history.select(*axis.keys, axis.time), axis.keys, [axis.time])
+        .where(F.col("position") % step == 0)
+        .select(axis.previous(microseconds(axis.time)), microseconds(axis.time))
+        .toDF("before", "mark")
+        .dropna()
+    )
+    cuts = []
+    for before, mark in marks.orderBy("mark").toLocalIterator():
+        if not cuts or before >= cuts[-1]:
+            cuts.append(mark)
+    return cuts

@@ -1,14 +1,16 @@
 """The strategies on streams of bars, with each series' indicator history in Spark's state store.
 
 A series' state has a fixed size: its smoothed values and the bars of its longest window. Batches
-must follow time. Rows within a batch may come in any order, and a bar that is not newer than the
-last one seen is passed over as a redelivery.
+must follow time, while rows within a batch may come in any order and repeat. A bar that cannot be
+used is written to `skipped_bars`: as 'invalid_price', or as 'not_newer' if it is late or
+redelivered and its series has already moved past it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -17,11 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from scripflow.functions.numbers import TOLERANCE
-from scripflow.functions.times import microseconds
-from scripflow.operators import indicators, signals
-from scripflow.operators.bars import complete_bars
-from scripflow.operators.indicators import RANGE_INPUTS, crosses_over, flag_columns
+from scripflow.functions.times import microseconds, minutes
+from scripflow.operators import alerts, positions, signals
+from scripflow.operators.bars import BAR_MINUTES, PRICE_COLUMNS, complete_bars, is_complete
+from scripflow.operators.indicators import RANGE_INPUTS
 from scripflow.operators.series import (
     DAILY,
     INTRADAY,
@@ -33,59 +34,141 @@ from scripflow.operators.series import (
     step_outputs,
 )
 from scripflow.operators.signals import PivotSettings, TrendSettings
+from scripflow.session import materialize
+from scripflow.sources.tables import Ledger
+from scripflow.streaming.runner import StreamRun
 
 STATE = "last_bar bigint, memory map<string, array<double>>"
 
 
+@dataclass(frozen=True)
+class Strategy:
+    """A `scanned` stream, and how its flagged bars become rows that `key` tells apart."""
+
+    scanned: DataFrame
+    axis: Axis
+    finish: Callable[[DataFrame], DataFrame]
+    key: tuple[str, ...]
+
+    def follow(self, run: StreamRun, output: str, table: str) -> Ledger:
+        """Run the stream into a table of `output`, which is JSON lines if its name says so."""
+        spark, time, identity = self.scanned.sparkSession, self.axis.time, [*self.axis.keys]
+
+        def skipped_of(batch: DataFrame) -> DataFrame:
+            bars = batch.where("skipped IS NOT NULL").dropDuplicates([*identity, time])
+            return bars.select(*identity, time, *PRICE_COLUMNS, F.col("skipped").alias("reason"))
+
+        def ledger(name: str, rows: DataFrame, key: Sequence[str]) -> Ledger:
+            as_json, schema = name.endswith(".json"), rows.schema.toNullable().toDDL()
+            file_format = "json" if as_json else "parquet"
+            return Ledger(spark, f"{output}/{name}", schema, key, time, file_format, as_json)
+
+        results = ledger(table, self.finish(self.scanned), self.key)
+        skipped = ledger("skipped_bars", skipped_of(self.scanned), [*identity, time])
+
+        def record(batch: DataFrame) -> None:
+            batch = materialize(batch)
+            skipped.add(skipped_of(batch))
+            results.add(self.finish(batch.where("skipped IS NULL")))
+
+        run.for_each_batch(self.scanned, record).awaitTermination()
+        return results
+
+
 def scan_stream(bars: DataFrame, axis: Axis, steps: Sequence[Step], only: str) -> DataFrame:
-    """The streaming form of `scan`. It returns the rows on which the steps set the flag `only`."""
-    output = StructType(bars.schema.fields + step_outputs(steps).fields).toNullable()
-    names, time = output.names, axis.time
+    """The streaming form of `scan`.
+
+    It returns the bars on which the steps set the flag `only`, and those that it has `skipped`.
+    """
+    fields = [*bars.schema, *step_outputs(steps)]
+    output = StructType(fields).add("skipped", "string").toNullable()
+    names = output.names
 
     def advance(_, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = next(chunks)
-        for chunk in chunks:
-            rows = pd.concat([rows, chunk]).drop_duplicates(time)
+        rows = _in_time_order(chunks)
         last_bar, saved = state.get if state.exists else (np.iinfo(np.int64).min, {})
-        times, order = np.unique(rows["_time"].to_numpy(np.int64), return_index=True)
-        order = order[times > last_bar]
-        if not len(order):
-            return
-        memory = Memory(saved)
-        columns = run_steps(steps, {name: rows[name].to_numpy()[order] for name in rows}, memory)
-        state.update((int(times[-1]), dict(memory)))
-        if (wanted := columns[only]).any():
-            yield pd.DataFrame({name: columns[name][wanted] for name in names})
-
+        passed = np.searchsorted(rows["_time"], last_bar, "right")
+        if passed:
+            late = {name: own[:passed] for name, own in rows.items()} | {"skipped": "not_newer"}
+            yield pd.DataFrame({name: late.get(name) for name in names})
+        if passed < len(rows["_time"]):
+            memory = Memory(saved)
+            columns = run_steps(steps, {name: own[passed:] for name, own in rows.items()}, memory)
+            state.update((int(rows["_time"][-1]), dict(memory)))
+            if (wanted := columns[only]).any():
+                flagged = {name: values[wanted] for name, values in columns.items()}
+                yield pd.DataFrame({name: flagged.get(name) for name in names})
+
+    invalid = bars.where(~is_complete().eqNullSafe(True))
+    invalid = invalid.withColumn("skipped", F.lit("invalid_price"))
     return (
-        bars.withColumn("_time", microseconds(time))
+        complete_bars(bars)
+        .withColumn("_time", microseconds(axis.time))
         .groupBy(*axis.keys)
         .applyInPandasWithState(advance, output, STATE, "append", GroupStateTimeout.NoTimeout)
+        .unionByName(invalid, allowMissingColumns=True)
     )
 
 
-def trend_entries(bars: DataFrame, settings: TrendSettings) -> DataFrame:
+def trend_entries(bars: DataFrame, settings: TrendSettings) -> Strategy:
     """The entry signals of a stream of daily bars."""
-    flagged = signals.scan_for_entries(complete_bars(bars), DAILY, settings, scan_stream)
-    return signals.sized_entries(flagged, DAILY, settings)
+    gated = signals.with_time_gates(bars, DAILY, settings)
+    scanned = scan_stream(gated, DAILY, signals.entry_steps(settings, daily=True), "signals")
+    key = ("ticker", "trade_date", "mode")
+    return Strategy(scanned, DAILY, lambda rows: signals.sized_entries(rows, DAILY, settings), key)
+
+
+def trend_alerts(bars: DataFrame, settings: TrendSettings, passphrase: str) -> Strategy:
+    """The trend strategy's entries and exits on intraday bars, as alerts for the order job.
+
+    Each is timed at its bar's end, and also spells out its `symbol`, `bar_start` and terms.
+    """
+
+    def sign(flagged: DataFrame) -> DataFrame:
+        events = positions.sized_events(flagged, INTRADAY, settings)
+        events = events.withColumnRenamed("ts", "bar_start")
+        signed = events.withColumn("body", alerts.trend_alert_body(passphrase, F.col("symbol")))
+        return alerts.envelope(signed, F.col("bar_start") + minutes(BAR_MINUTES), *events.columns)
+
+    gated = signals.with_time_gates(bars, INTRADAY, settings)
+    scanned = scan_stream(gated, INTRADAY, positions.position_steps(settings, daily=False), "acts")
+    return Strategy(scanned, INTRADAY, sign, ("alert_id",))
+
+
+def pivot_alerts(bars: DataFrame, settings: PivotSettings, passphrase: str) -> Strategy:
+    """The pivot breakouts of intraday bars, as alerts that are timed at each bar's end."""
+
+    def sign(flagged: DataFrame) -> DataFrame:
+        terms = {"action": signals.entry_action(flagged), "price": F.col("close_price")}
+        body = alerts.pivot_alert_body(passphrase, settings.quantity)
+        signed = flagged.withColumns(terms).withColumn("body", body)
+        return alerts.envelope(signed, F.col("ts") + minutes(BAR_MINUTES))
+
+    steps = [_pivot_levels(), *signals.pivot_entry_steps(settings)]
+    scanned = scan_stream(signals.with_session(bars, settings), INTRADAY, steps, "signals")
+    return Strategy(scanned, INTRADAY, sign, ("alert_id",))
 
 
-def position_events(bars: DataFrame, axis: Axis, settings: TrendSettings) -> DataFrame:
-    """The entries and exits of the trend strategy on a stream of bars."""
-    return signals.trend_following(complete_bars(bars), axis, settings, scan_stream)
+def _in_time_order(chunks: Iterable[pd.DataFrame]) -> Arrays:
+    """A series' distinct bars. Copies go whenever the rows held have doubled."""
 
+    def merged(parts: list[Arrays]) -> Arrays:
+        joined = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+        order = np.unique(joined["_time"], return_index=True)[1]
+        return {name: values[order] for name, values in joined.items()}
 
-def pivot_entries(bars: DataFrame, settings: PivotSettings) -> DataFrame:
-    """The pivot breakouts of a stream of intraday bars, equal to those of the batch operator."""
-    steps = [indicators.ema(settings.ema_length, "ema"), _pivot_step()]
-    gated = signals.with_session(complete_bars(bars), settings)
-    flagged = scan_stream(gated, INTRADAY, steps, "signals")
-    action = signals.entry_action(flagged).alias("action")
-    return flagged.select("symbol", "ts", action, F.col("close_price").alias("price"))
+    parts, held = [], 0
+    for chunk in chunks:
+        parts.append({name: chunk[name].to_numpy() for name in chunk})
+        held += len(chunk)
+        if held > 2 * len(parts[0]["_time"]):
+            parts = [merged(parts)]
+            held = len(parts[0]["_time"])
+    return merged(parts)
 
 
-def _pivot_step() -> Step:
-    """Pivot entries. The last two days are remembered as one rolled-up bar each."""
+def _pivot_levels() -> Step:
+    """The levels from the day before. The last two days are remembered as one bar each."""
 
     def advance(bars: Arrays, memory: Memory) -> Arrays:
         dates = bars["ts"].astype("datetime64[D]").astype(float)
@@ -98,17 +181,6 @@ def _pivot_step() -> Step:
         highs, lows = np.maximum.reduceat(high, first), np.minimum.reduceat(low, first)
         days = np.column_stack([day[first], highs, lows, close[last]])
         memory["pivot.days"] = days[-2:].ravel().tolist()
+        return signals.pivot_levels(*days[np.cumsum(opens_day)[2:] - 2].T[1:])
 
-        day_before = days[np.cumsum(opens_day)[2:] - 2]
-        levels = signals.pivot_levels(*day_before.T[1:])
-        gaps = {
-            "breaks_resistance": bars["close_price"] - levels["resistance"],
-            "breaks_support": levels["support"] - bars["close_price"],
-        }
-        breaks = {
-            name: crosses_over(gap, memory.previous(name, gap), TOLERANCE)
-            for name, gap in gaps.items()
-        }
-        return signals.pivot_entry_rule({**bars, **breaks})
-
-    return Step(("ts", "in_session", *RANGE_INPUTS), flag_columns(*signals.ENTRY_FLAGS), advance)
+    return Step(("ts", *RANGE_INPUTS), "resistance double, support double", advance)

@@ -1,27 +1,27 @@
 """Bars and last prices from the tick stream.
 
-A watermark drops a tick for being read late, so results would depend on the order of the files.
-Here lateness is a property of the tick itself, and tables take the place of stream state.
+Spark's watermark drops a tick for being read late, and does not say which. Here lateness is a
+property of the tick itself, tables take the place of stream state, and every tick that is left out
+is written down with its reason.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scripflow.functions.times import EPOCH, microseconds, minutes, time_slot
+from scripflow.functions.times import time_slot, wall_clock
 from scripflow.operators.bars import (
     BAR_MINUTES,
     MAX_TICK_DELAY_MINUTES,
-    tick_aggregates,
     ticks_to_bars,
     with_tick_faults,
 )
 from scripflow.session import materialize
 from scripflow.sources.schemas import PRICES, SCHEMAS
-from scripflow.sources.tables import KeyedTable, Ledger
+from scripflow.sources.tables import KeyedTable, Ledger, Table
 
 BAR_SCHEMA = f"symbol string, bar_start timestamp_ntz, {PRICES}, tick_count bigint"
 PRICE_SCHEMA = "symbol string, price double, ts timestamp_ntz, tick_id bigint"
@@ -46,14 +46,27 @@ class BarBuilder:
         )
         self.bars = KeyedTable(spark, f"{output}/bars", BAR_SCHEMA, ["symbol", "bar_start"])
         self.closed = Ledger(
-            spark, f"{output}/closed_bars", SCHEMAS["intraday_bars"], ["symbol", "ts"], "ts"
+            spark,
+            f"{output}/closed_bars",
+            f"{SCHEMAS['intraday_bars']}, tick_count bigint",
+            ["symbol", "ts"],
+            "ts",
+            feeds_stream=True,
         )
+        self._horizon = Table(spark, f"{output}/closed_until", "closed_until timestamp_ntz")
+        # The bars that start before this instant are final.
+        self.closed_until = self._horizon.read().first()[0] if self._horizon.current() else None
 
     def add(self, ticks: DataFrame) -> None:
         """Record a batch of ticks, and rebuild the bars of the time slots that it touches."""
         checked = materialize(with_tick_faults(ticks, self.max_delay_minutes).distinct())
-        usable = checked.where("reason IS NULL")
-        self.quarantine.add(checked.where("reason IS NOT NULL"))
+        usable, rejected = checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
+        if self.closed_until:
+            behind = F.col("ts") < wall_clock(self.closed_until)
+            usable, stragglers = usable.where(~behind), usable.where(behind)
+            uncounted = stragglers.join(self.accepted.around(stragglers)[0], "tick_id", "left_anti")
+            rejected = rejected.unionByName(uncounted.withColumn("reason", F.lit("bar_closed")))
+        self.quarantine.add(rejected)
         days = self.accepted.add(usable)
         if days:
             slot = time_slot("ts", self.bar_minutes)["start"].alias("slot")
@@ -63,44 +76,30 @@ class BarBuilder:
             in_touched = known.join(touched, "slot", "left_semi")
             self.bars.upsert(ticks_to_bars(in_touched, self.bar_minutes), days)
 
-    def close_bars(self, end_of_input: bool = False) -> None:
-        """Copy to `closed` the bars that no further tick can change.
+    def newest_tick(self) -> datetime | None:
+        """The time of the latest accepted trade."""
+        day = self.accepted.last_day()
+        return day and self.accepted.read((day, day)).agg(F.max("ts")).first()[0]
 
-        A bar is finished once a tick has arrived so long after the bar's end that any later one for
-        it would be too late. Call this when all landed files have been added.
+    def close_bars(self, complete_until: datetime | None) -> None:
+        """Copy to `closed` the bars that end by `complete_until`, or by an earlier call's instant.
+
+        They never change again: a new tick for one of them is quarantined as 'bar_closed'.
         """
-        recent = (self.closed.last_day() or date.min, date.max)
-        bars = self.bars.read(recent).where(f"bar_start >= TIMESTAMP_NTZ '{recent[0]}'")
-        if not end_of_input:
-            clock = self.accepted.read(recent).agg(F.max("received_at")).scalar()
-            wait = minutes(self.bar_minutes + self.max_delay_minutes)
-            bars = bars.where(F.col("bar_start") + wait <= clock)
-        self.closed.add(materialize(bars.withColumnRenamed("bar_start", "ts")))
+        if complete_until:
+            bar = timedelta(minutes=self.bar_minutes)
+            until = complete_until - (complete_until - datetime(1970, 1, 1)) % bar
+            if until > (self.closed_until or datetime.min):
+                one_row = self._horizon.spark.range(1, numPartitions=1)
+                self._horizon.replace(one_row.select(wall_clock(until).alias("closed_until")))
+                self.closed_until = until
+        if self.closed_until:
+            since = self.closed.last_day() or date.min
+            bars = self.bars.read((since, date.max)).withColumnRenamed("bar_start", "ts")
+            due = (F.col("ts") >= wall_clock(since)) & (F.col("ts") < wall_clock(self.closed_until))
+            self.closed.add(materialize(bars.where(due)))
 
 
 def price_table(spark: SparkSession, output: str) -> KeyedTable:
     """The last price of each symbol. An older trade never replaces a newer one."""
     return KeyedTable(spark, f"{output}/prices", PRICE_SCHEMA, ["symbol"], ["ts", "tick_id"])
-
-
-def watermarked_bars(
-    ticks: DataFrame,
-    bar_minutes: int = BAR_MINUTES,
-    max_delay_minutes: int = MAX_TICK_DELAY_MINUTES,
-) -> DataFrame:
-    """An append stream of closed bars, for a feed that is read in order of arrival.
-
-    It holds only the open bars in stream state and writes no tick, which suits short triggers. A
-    bar is emitted once the watermark passes its end, so the last bars of the input stay open.
-    """
-    wall_clock_start = F.expr(f"timestampadd(SECOND, unix_seconds(bar_start.start), {EPOCH})")
-    return (
-        with_tick_faults(ticks, max_delay_minutes)
-        .where("reason IS NULL")
-        .withColumn("event_time", F.timestamp_micros(microseconds("ts")))
-        .withWatermark("event_time", f"{max_delay_minutes} minutes 1 second")
-        .dropDuplicates(["tick_id", "event_time"])
-        .groupBy("symbol", time_slot("event_time", bar_minutes).alias("bar_start"))
-        .agg(*tick_aggregates())
-        .withColumn("bar_start", wall_clock_start)
-    )

@@ -119,7 +119,9 @@ def quantity(bar: dict) -> int:
     return math.floor(1000 / (2 * bar["atr"])) if bar["atr"] > 0 else 1
 
 
-def position_alerts(bars: list[dict], identity: tuple[str, str], intraday: bool) -> list[dict]:
+def position_alerts(
+    bars: list[dict], identity: tuple[str, str], intraday: bool, trigger: str = "breakout"
+) -> list[dict]:
     """Entries and exits over bars that have their trend readings."""
     alerts, held, stop = [], None, None
     for bar in bars:
@@ -127,9 +129,9 @@ def position_alerts(bars: list[dict], identity: tuple[str, str], intraday: bool)
         if held and stop is None:
             stop = close - 2 * bar["atr"] if held == "long" else close + 2 * bar["atr"]
         early = clock < time(15, 15)
-        if early and bar["long_ok"] and bar["breakout_up"] and held != "long":
+        if early and bar["long_ok"] and bar[f"{trigger}_up"] and held != "long":
             event, held, stop = ("buy", "entry", close), "long", None
-        elif early and bar["short_ok"] and bar["breakout_down"] and held != "short":
+        elif early and bar["short_ok"] and bar[f"{trigger}_down"] and held != "short":
             event, held, stop = ("sell", "entry", close), "short", None
         elif not held:
             continue
@@ -145,3 +147,33 @@ def position_alerts(bars: list[dict], identity: tuple[str, str], intraday: bool)
         values = (*(bar[name] for name in identity), *event, size)
         alerts.append(dict(zip((*identity, "action", "reason", "price", "quantity"), values)))
     return alerts
+
+
+def under_trends(bar: dict, known: dict) -> dict:
+    """An intraday bar's readings with the weekly and daily trend tests applied."""
+    close = bar["close_price"]
+    return bar | {
+        "long_ok": bar["long_ok"] and close - (known["weekly_ema_200"] or math.nan) > TINY,
+        "short_ok": bar["short_ok"] and (known["daily_ema_50"] or math.nan) - close > TINY,
+    }
+
+
+def trades(bars: list[dict], mode: str) -> list[dict]:
+    """One account's trades over daily bars that have their trend readings."""
+    by_date, equity, found = {bar["trade_date"]: bar for bar in bars}, 100_000, []
+    trigger = {"breakout": "breakout", "vortex": "cross"}[mode]
+    alerts = position_alerts(bars, ("ticker", "trade_date"), False, trigger)
+    for entry, ending in pairwise([*alerts, {"trade_date": None, "reason": "open"}]):
+        if entry["reason"] == "entry":
+            shares = max(math.floor(equity * 0.01 / (2 * by_date[entry["trade_date"]]["atr"])), 0)
+            price = by_date.get(ending["trade_date"], bars[-1])["close_price"]
+            profit = shares * (price - entry["price"]) * (1 if entry["action"] == "buy" else -1)
+            equity += profit
+            found.append(
+                {"ticker": entry["ticker"], "mode": mode, "entry_date": entry["trade_date"]}
+                | {"side": "long" if entry["action"] == "buy" else "short", "quantity": shares}
+                | {"entry_price": entry["price"], "exit_price": price, "profit": profit}
+                | {"exit_date": ending["trade_date"], "equity": equity}
+                | {"exit_reason": ending["reason"].replace("entry", "reversal")}
+            )
+    return found

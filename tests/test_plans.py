@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from scripflow.operators.orders import OrderSettings
 from scripflow.operators.portfolio import long_short_picks
-from scripflow.operators.series import INTRADAY, in_pieces
+from scripflow.operators.series import INTRADAY, cut_into_pieces
 from scripflow.plans import crawl, facts, orders, prices, signals
 from scripflow.session import broadcast_if_small
 from scripflow.sources.inputs import Inputs
+from scripflow.streaming.orders import OrderDesk
+from tests.support import column, frame
 
 
 @pytest.fixture
@@ -58,10 +61,17 @@ def test_only_a_table_that_was_counted_small_is_broadcast(spark, small_tasks, pl
     assert "broadcast" not in plan_of(broadcast_if_small(spark.range(5000)), "extended")
 
 
-def test_no_piece_of_a_long_series_exceeds_a_task_and_its_history(spark, small_tasks):
-    def with_size(pieces, axis):
-        return pieces.withColumn("size", F.count("*").over(axis.window))
+def test_no_piece_of_a_long_series_exceeds_a_task(spark, small_tasks):
+    bars = spark.range(12_000).selectExpr("'HOT' AS symbol", "id AS ts")
+    pieces, axis = cut_into_pieces(bars, INTRADAY)
+    assert column(pieces.groupBy(*axis.keys).count(), "count", "piece") == [5_000, 5_000, 2_000]
 
-    bars = spark.range(1000).selectExpr("'HOT' AS symbol", "id AS ts")
-    sized = in_pieces(bars, INTRADAY, 5, with_size)
-    assert sized.agg(F.count("*"), F.max("size")).first() == (1000, 25)
+
+@pytest.mark.parametrize(("events", "time"), [("ticks", "ts"), ("quotes", "quoted_at")])
+def test_a_batch_of_alerts_scans_only_its_own_days(spark, market, tmp_path, plan_of, events, time):
+    desk = OrderDesk(Inputs(spark, market), str(tmp_path), OrderSettings())
+    schema = "symbol string, trading_symbol string, ts timestamp_ntz"
+    asked = frame(spark, [("A", "A-EQ", datetime(2024, 10, 4, 12))], schema)
+    plan = plan_of(getattr(desk, events).answering(asked), "formatted")
+    assert f"GreaterThanOrEqual({time},2024-10-03T00:00)" in plan
+    assert f"LessThanOrEqual({time},2024-10-04T12:00)" in plan

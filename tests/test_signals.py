@@ -10,9 +10,11 @@ import pytest
 
 from scripflow.errors import InputError
 from scripflow.jobs import alerts, live
+from scripflow.operators import indicators
 from scripflow.operators.exits import label_bracket_exits
 from scripflow.operators.orders import OrderSettings
-from scripflow.operators.signals import TrendSettings, with_pivot_signals
+from scripflow.operators.series import INTRADAY, scan, scan_in_pieces
+from scripflow.operators.signals import TRIGGERS, TrendSettings, with_pivot_signals
 from scripflow.plans import signals
 from scripflow.sources.inputs import Inputs
 from scripflow.streaming.runner import StreamRun
@@ -23,6 +25,7 @@ from tests.support import (
     assert_same_rows,
     by_definition,
     frame,
+    published,
     records,
     stored,
     without,
@@ -82,6 +85,29 @@ def test_a_long_quiet_series_is_split_without_changing_signals_or_exits(spark, s
     assert_same_rows(label_bracket_exits(flagged, fan_out=32), expected)
 
 
+def test_pieces_equal_the_whole_series_across_a_very_long_flat_stretch(spark, small_tasks):
+    moving = 100 + np.random.default_rng(2).normal(0, 0.1, (2, 3_000)).cumsum(axis=1)
+    closes = np.concatenate([moving[0], np.full(25_000, 100.0), moving[1]])
+    rows = [("FLAT", n, close, close, close) for n, close in enumerate(closes.tolist())]
+    schema = "symbol string, ts bigint, high_price double, low_price double, close_price double"
+    bars = frame(spark, [*rows, ("SHORT", 0, 1.0, 1.0, 1.0)], schema)
+    steps = [indicators.dmi_adx(), indicators.rsi(), indicators.ema(50, "ema")]
+    in_pieces = scan_in_pieces(bars, INTRADAY, steps).drop("position")
+    assert_same_rows(in_pieces, scan(bars, INTRADAY, steps), tolerance=0)
+
+
+def test_each_trade_is_sized_from_the_running_account(spark, market, tmp_path):
+    identity = ("ticker", "trade_date")
+    expected = []
+    for bars in strategies.series(records(by_definition("sized_trend_bars", market)), *identity):
+        expected += [trade for mode in TRIGGERS for trade in strategies.trades(bars, mode)]
+    assert {row["exit_reason"] for row in expected} == {"stop", "channel", "reversal", "open"}
+    assert_same_rows(alerts.trend_strategy_backtest(Inputs(spark, market), str(tmp_path)), expected)
+    accounts = published(spark, tmp_path, "accounts")
+    assert sum(row["trades"] for row in accounts) == len(expected)
+    assert all(r["final_equity"] == pytest.approx(100_000 + r["net_profit"]) for r in accounts)
+
+
 def test_trend_alerts_match_a_bar_by_bar_run(spark, market):
     identity = ("ticker", "trade_date")
     readings = strategies.series(records(by_definition("sized_trend_bars", market)), *identity)

@@ -16,7 +16,7 @@ from scripflow.operators.signals import TrendSettings
 from scripflow.session import CHECKPOINT_DIR, scratch_folder, shared_folder
 from scripflow.sources.inputs import Inputs
 from scripflow.sources.settings import changed, parse_assignment, read_settings
-from scripflow.sources.snapshots import load_facts, write_snapshot
+from scripflow.sources.snapshots import load_facts, snapshot_lines, write_snapshot
 from scripflow.sources.tables import KeyedTable, Ledger, Table
 from tests.support import frame, grouped, published, records
 
@@ -74,14 +74,57 @@ def test_a_snapshot_is_read_from_one_indented_document(spark, tmp_path):
     assert facts == [("A", "Note", 2, None, "?"), ("A", "ROE", 1, 21.0, None)]
 
 
-def test_a_huge_company_continues_over_several_lines_and_comes_back_whole(
-    spark, small_tasks, tmp_path
-):
+def test_a_huge_company_takes_one_line_and_comes_back_whole(spark, small_tasks, tmp_path):
     facts = [("HUGE", f"Key {n}", n, float(n), None) for n in range(1, 451)]
     facts.append(("SMALL", "", 1, None, "x"))
     read_back = write_snapshot(frame(spark, facts * 2, "company_facts"), str(tmp_path))
     assert sorted(read_back.collect()) == sorted(facts)
-    assert Table(spark, str(tmp_path)).read().count() == 4
+    lines = Table(spark, str(tmp_path)).read().collect()
+    assert sorted(list(json.loads(line)) for (line,) in lines) == [["HUGE"], ["SMALL"]]
+
+
+def test_a_company_too_large_for_a_line_is_refused_but_copies_do_not_count(spark):
+    facts = [("HUGE", f"Key {n}", n, float(n), None) for n in range(50)]
+    assert snapshot_lines(frame(spark, facts[:2] * 50, "company_facts"), 100).count() == 1
+    with pytest.raises(InputError, match="facts of HUGE"):
+        snapshot_lines(frame(spark, facts, "company_facts"), 100)
+
+
+def test_finished_days_are_merged_without_changing_a_row(spark, tmp_path):
+    schema = "id int, day date, version int"
+    ledger = Ledger(spark, f"{tmp_path}/ledger", schema, ["id"], "day")
+    keyed = KeyedTable(spark, f"{tmp_path}/keyed", schema, ["id"])
+    monday, tuesday = date(2024, 1, 1), date(2024, 1, 2)
+    batches = [[(n, monday, n), (n + 1, monday, n)] for n in range(4)]
+    batches += [[(0, monday, 7), (9, tuesday, 7)], [(1, monday, 8)]]
+    for batch in batches:
+        keyed.upsert(frame(spark, batch, schema), ledger.add(frame(spark, batch, schema)))
+    rows = [row for batch in batches for row in batch]
+    for table, order in ((ledger, rows[::-1]), (keyed, rows)):
+        assert (len(table.current()), len(table.superseded())) == (3, 4)
+        assert sorted(table.read().collect()) == sorted({row[0]: row for row in order}.values())
+
+
+def test_wide_downloads_become_a_price_table_that_jobs_accept(spark, tmp_path):
+    downloads = tmp_path / "downloads"
+    downloads.mkdir()
+    (downloads / "highs.csv").write_text("Price,High\nTicker,H\n2024-01-04,9\n")
+    assert not prices.load_price_matrices(Inputs(spark), str(tmp_path), str(downloads)).count()
+    assert published(spark, tmp_path, "status")[0]["status"] == "No file has opens or closes."
+
+    (downloads / "one.csv").write_text(
+        'Price,Open,Close,Low,Open,Close\nTicker,"a, b.NS","a, b.NS",X,X,NO OPEN\nDate,,,,,\n'
+        "2024-01-02,1.5,-2,3,0.1,4\n2024-01-03 00:00:00,NaN,2.5\n"
+    )
+    (downloads / "two.csv").write_text("Price,Close,Close\nTicker,X,x\n2024-01-03,7,8\n")
+    prices.load_price_matrices(Inputs(spark), str(tmp_path), str(downloads))
+    bars = Inputs(spark, daily_bars=f"{tmp_path}/prices").table("daily_bars")
+    found = bars.selectExpr("ticker", "day(trade_date)", "open_price", "close_price").collect()
+    assert sorted(found) == [
+        *(("X", 2, 0.1, None), ("X", 3, None, 7), ("X", 4, None, None)),
+        *(("a, b.NS", 2, 1.5, None), ("a, b.NS", 3, None, 2.5), ("a, b.NS", 4, None, None)),
+    ]
+    assert published(spark, tmp_path, "status")[0]["tickers_kept"] == 2
 
 
 @pytest.mark.parametrize(

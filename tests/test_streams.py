@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -15,15 +15,27 @@ from pyspark.errors import StreamingQueryException
 
 from scripflow.jobs import live
 from scripflow.operators.orders import OrderSettings
+from scripflow.operators.series import INTRADAY
+from scripflow.plans.streams import BAR_EVENT
 from scripflow.sources.inputs import Inputs
 from scripflow.sources.tables import Table
-from scripflow.streaming.runner import StreamRun
+from scripflow.streaming.runner import StreamRun, replay
 from tests.brute_force import documents, strategies
 from tests.brute_force.orders import TERMS, Desk, is_price
 from tests.odd_rows import PASSPHRASE, alert_body
-from tests.support import arrow_table, assert_same_rows, by_definition, published, records, stored
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    by_definition,
+    frame,
+    published,
+    records,
+    stored,
+    write_tables,
+)
 
 ORDERS = OrderSettings(PASSPHRASE)
+CHAIN = partial(live.stream_ticks_to_orders, settings=live.ChainSettings(orders=ORDERS))
 
 
 class Feed:
@@ -98,6 +110,15 @@ def test_watermarked_bars_lose_no_tick_that_arrives_in_time(market, feed):
     assert_same_rows(closed, by_definition("stream_closed_bars", market))
 
 
+def test_a_tick_read_after_its_bar_has_closed_is_quarantined(spark, feed, tmp_path):
+    ticks = feed("ticks")
+    ticks.run(live.stream_closed_bars, ticks.parts("received_at")[::-1])
+    rejected = published(spark, tmp_path, "rejected_ticks")
+    counted = sum(bar["tick_count"] for bar in published(spark, tmp_path, "bars"))
+    assert {tick["reason"] for tick in rejected} == {"bar_closed", "too_late", "invalid_price"}
+    assert counted + len(rejected) == len({tick["tick_id"] for tick in ticks.rows})
+
+
 def test_an_older_tick_never_replaces_a_newer_price(market, feed):
     ticks = feed("ticks")
     prices = ticks.run(live.stream_latest_price, ticks.parts(None, (0.3, 0.9)))
@@ -133,7 +154,65 @@ def test_sides_and_locked_stops_are_kept_across_restarts(feed):
         a for own in readings for a in strategies.position_alerts(own, ("symbol", "ts"), True)
     ]
     assert {row["reason"] for row in expected} == {"entry", "stop", "channel", "end_of_day"}
-    assert_same_rows(bars.run(live.stream_stop_alerts, bars.parts("ts", (0.42, 0.73))), expected)
+    job = partial(live.stream_stop_alerts, passphrase=PASSPHRASE)
+    alerts = bars.run(job, bars.parts("ts", (0.42, 0.73)))
+    assert_same_rows(alerts.selectExpr(*BAR_EVENT, "quantity"), expected)
+
+
+def test_no_bar_is_passed_over_without_a_written_reason(spark, feed, tmp_path):
+    def bar(minute: int, close: float | None = 1.0) -> tuple:
+        return "A", datetime(2024, 1, 2, 10, minute), 1.0, 1.0, 1.0, close
+
+    job = partial(live.stream_stop_alerts, passphrase=PASSPHRASE)
+    feed("intraday_bars").run(job, [[bar(0), bar(30)] * 15_000, [bar(15), bar(45, None)] * 2])
+    skipped = [(r["ts"].minute, r["reason"]) for r in published(spark, tmp_path, "skipped_bars")]
+    assert sorted(skipped) == [(15, "not_newer"), (45, "invalid_price")]
+
+
+def test_a_busy_day_is_replayed_in_bounded_slices(spark, small_tasks, tmp_path):
+    start = datetime(2024, 1, 2, 10)
+    rows = [(name, start + timedelta(seconds=n)) for name in "AB" for n in range(100)]
+    history = frame(spark, [*rows, *rows, ("C", datetime(2020, 1, 1))], "intraday_bars")
+    slices = [spark.read.parquet(folder) for folder in replay(history, INTRADAY, str(tmp_path))]
+    sizes = [count for part in slices for _, count in part.groupBy("symbol").count().collect()]
+    assert sum(sizes) == 201 and max(sizes) <= 40
+
+
+def test_the_trend_chain_equals_a_bar_by_bar_run_across_a_crash_and_restarts(market, feed):
+    bars, desk = feed("intraday_bars"), Desk(market)
+    trends = {
+        (r["symbol"], r["ts"]): r for r in records(by_definition("asof_higher_timeframe", market))
+    }
+    expected = []
+    for own in map(strategies.with_trend_readings, strategies.series(bars.rows)):
+        filtered = [strategies.under_trends(bar, trends[bar["symbol"], bar["ts"]]) for bar in own]
+        for alert in strategies.position_alerts(filtered, ("symbol", "ts"), False):
+            terms = {name: alert[name] for name in ("action", "price", "quantity")}
+            sent = {"alert_id": 0, "ts": alert["ts"] + timedelta(minutes=15)}
+            decided = desk.decide(sent | {"body": alert_body(ticker=alert["symbol"], **terms)})
+            outcome = {name: decided[name] for name in ("outcome", *TERMS)}
+            expected.append(alert | {"alert_quantity": alert["quantity"]} | outcome)
+    assert {row["outcome"] for row in expected} == {"ordered", "ignored"}
+
+    job = partial(live.stream_trend_orders, passphrase=PASSPHRASE)
+    first, *rest = bars.parts("ts", (0.5, 0.8))
+    crash_before_writing("rejected_alerts", bars, job, first)
+    found = bars.run(job, rest).selectExpr(*BAR_EVENT, "alert_quantity", "outcome", *TERMS)
+    assert_same_rows(found, expected)
+
+
+def test_a_very_old_quote_and_trade_still_apply(spark, tmp_path):
+    long_ago = datetime(2019, 5, 6, 11)
+    folder = write_tables(
+        tmp_path / "data",
+        ticks=[(1, "A", long_ago, long_ago, 200.0), (2, "A", long_ago, long_ago, 0.0)],
+        broker_quotes=[(1, "A-EQ", long_ago, 150.0, 150.0, 100.0, 0.05)],
+    )
+    body = alert_body(action="buy", ticker="A")
+    alerts = [[(day, datetime(2024, 3, day), body)] for day in (10, 20, 5)]
+    job = partial(live.stream_alert_orders, settings=ORDERS)
+    orders = Feed(spark, folder, tmp_path, "alerts").run(job, alerts)
+    assert orders.select("price", "limit_price").collect() == [(200, 150)] * 3
 
 
 def test_each_alert_is_decided_once_despite_redelivery_and_a_crash(spark, market, feed, tmp_path):
@@ -147,14 +226,9 @@ def test_each_alert_is_decided_once_despite_redelivery_and_a_crash(spark, market
     assert not any(PASSPHRASE in (row["body"] or "") for row in quarantined)
 
 
-def test_the_chain_from_ticks_orders_each_breakout_once(market, feed):
-    ticks, desk = feed("ticks"), Desk(market)
-    job = partial(live.stream_ticks_to_orders, settings=live.ChainSettings(orders=ORDERS))
-    first, second = ticks.parts("received_at", (0.87,))
-    early = records(ticks.run(job, [first]))
-    orders = ticks.run(partial(job, end_of_input=True), [second]).select("ts", "price", *TERMS)
-
-    expected = []
+@pytest.fixture(scope="module")
+def breakout_orders(market) -> list[dict]:
+    desk, expected = Desk(market), []
     closed = [
         bar | {"ts": bar["bar_start"]} for bar in records(by_definition("stream_bars", market))
     ]
@@ -166,5 +240,23 @@ def test_the_chain_from_ticks_orders_each_breakout_once(market, feed):
             )
             decided = desk.decide({"alert_id": 0, "ts": signal["ts"], "body": body})
             expected.append(signal | {name: decided[name] for name in TERMS})
-    assert 0 < len(early) < len(expected)
-    assert_same_rows(orders, expected)
+    return expected
+
+
+def test_the_chain_from_ticks_orders_up_to_the_stated_time(feed, breakout_orders):
+    ticks = feed("ticks")
+    first, second = ticks.parts("received_at", (0.87,))
+    landed = max(tick["received_at"] for tick in first) - timedelta(minutes=11)
+    early = ticks.run(partial(CHAIN, complete_until=landed), [first])
+    assert 0 < early.count() == sum(order["ts"] <= landed for order in breakout_orders)
+    orders = ticks.run(partial(CHAIN, end_of_input=True), [second])
+    assert_same_rows(orders.select("ts", "price", *TERMS), breakout_orders)
+
+
+@pytest.mark.parametrize("split_by", ["symbol", None, "ts"])
+def test_the_chain_gives_the_same_orders_however_the_ticks_land(feed, breakout_orders, split_by):
+    ticks = feed("ticks")
+    earlier, later = ticks.parts(split_by)
+    ticks.run(CHAIN, [later])
+    orders = ticks.run(partial(CHAIN, end_of_input=True), [earlier])
+    assert_same_rows(orders.select("ts", "price", *TERMS), breakout_orders)
