@@ -123,11 +123,14 @@ def fit_toxicity(
     shared.unpersist()
     if len(set(label)) < len(CLASSES):
         return ToxicityModel(models, 0.0, 1.0, 0.0, -np.inf)
-    # Very short texts have extreme ratios; arcsinh keeps them from flattening the curve.
-    centre = np.median(ratio[label == 0])
+    # Ratios are measured from that of a text without any telling expression. Very short texts have
+    # extreme ones, which arcsinh keeps from flattening the curve.
+    centre = np.diff(np.log(models.unigram[-1])).item()
     scale = max(np.abs(ratio[label == 1] - centre).mean() / 4, 1e-6)
-    line = fit_sigmoid(np.arcsinh((ratio - centre) / scale), label, weight)
-    return ToxicityModel(models, centre, scale, *line)
+    slope, intercept = fit_sigmoid(np.arcsinh((ratio - centre) / scale), label, weight)
+    # A lack of evidence must not make a text more suspect than the average one.
+    prior_odds = weight[label == 1].sum() / weight[label == 0].sum()
+    return ToxicityModel(models, centre, scale, slope, min(intercept, np.log(prior_odds)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
