@@ -57,9 +57,9 @@ def main_blocks(html: str) -> list[str]:
     _pass_points(elements, blocks)
     best = _widen(max(filter(_is_container, elements), key=_score))
 
-    kept = {best}
+    kept, link_lists = {best}, _link_lists(elements)
     for element in elements[1:]:
-        inside = element.parent in kept and not _is_link_list(element)
+        inside = element.parent in kept and element not in link_lists
         if inside or element.parent is best.parent and _continues(element, best):
             kept.add(element)
     return [block.text for block in blocks if block.element in kept or _is_loose_prose(block, best)]
@@ -106,6 +106,7 @@ def _pass_points(elements: list[Element], blocks: list[TextBlock]) -> None:
     for block in blocks:
         length, container = len(block.text), nearest[block.element]
         points = min(length / 25, 1) + length / 100 + sum(map(block.text.count, COMMAS))
+        points *= max(1 - block.linked / length, 0)
         for share in INHERITED:
             if container:
                 container.points += share * points
@@ -154,8 +155,18 @@ def _is_loose_prose(block: TextBlock, best: Element) -> bool:
     return block.element.tag in HEADINGS or block.element.tag == "p" and sentence
 
 
-def _is_link_list(element: Element) -> bool:
-    return element.tag in LINK_GROUPS and element.link_density > MAX_LINK_DENSITY
+def _link_lists(elements: list[Element]) -> set[Element]:
+    """The groups that are mostly links even once the link lists inside them are taken out."""
+    found, taken_out = set(), {element: [0, 0] for element in elements}
+    for element in reversed(elements[1:]):
+        characters, linked = taken_out[element]
+        allowed = MAX_LINK_DENSITY * (element.characters - characters)
+        if element.tag in LINK_GROUPS and element.linked - linked > allowed:
+            found.add(element)
+            characters, linked = element.characters, element.linked
+        taken_out[element.parent][0] += characters
+        taken_out[element.parent][1] += linked
+    return found
 
 
 def _ancestors(element: Element) -> Iterator[Element]:
