@@ -7,7 +7,9 @@ best container is kept, with the siblings that continue it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +24,15 @@ SENTENCE_ENDS = tuple(".!?。")
 # What a paragraph's nearest containers get of its points.
 INHERITED = (1, 1 / 2, 1 / 6, 1 / 9)
 LANDMARK_BONUS = 2.0
+# What a sibling must score of the best container's score; more if it is styled differently.
 SIBLING_SHARE = 0.2
+UNLIKE_SIBLING_SHARE = 0.6
+# Headings that give away a box which its markup does not name.
+BOX_TITLE = re.compile(
+    r"[\W\d]*+(?:(?:reader )?comments?|comentarios|commentaires|kommentare|leave a \w+"
+    r"|related(?: articles| posts| stories)?|advertisement|sponsored|newsletter)[\W\d]*+",
+    re.IGNORECASE,
+)
 # A group of blocks with more of its text in links is a list of links.
 MAX_LINK_DENSITY = 0.5
 LINK_GROUPS = CONTAINERS - {"td"} | {"dl", "ol", "table", "ul"}
@@ -66,18 +76,29 @@ def main_blocks(html: str) -> list[str]:
 
 
 def _without_furniture(elements: list[Element], blocks: list[TextBlock]) -> list[TextBlock]:
-    """Leave out menus, adverts and the like, except one that only wraps the page's article."""
+    """Leave out menus, adverts and the like, except what only wraps the page's article."""
+    titles = {b.element for b in blocks if b.element.tag != "h1" and BOX_TITLE.fullmatch(b.text)}
+    for box, title in pairwise(elements):
+        if title in titles and title.parent is box and box.tag in ("div", "section"):
+            box.furniture |= title.tag in HEADINGS and not box.landmark
     covered = _under_furniture(elements)
     landmarks = [element for element in elements if element.landmark and not element.furniture]
-    if landmarks and covered.issuperset(landmarks):
-        _measure(elements, [block for block in blocks if block.element.tag == "p"])
-        for wrapper in _ancestors(max(landmarks, key=lambda element: element.characters)):
-            if wrapper.blocks > 1 and 2 * wrapper.characters > elements[0].characters:
-                wrapper.furniture = False
+    if all(element in covered or element.tag == "h1" for element in landmarks):
+        _unwrap(elements, blocks, [element for element in landmarks if element in covered])
         covered = _under_furniture(elements)
     return [block for block in blocks if block.element not in covered]
 
 
+def _unwrap(elements: list[Element], blocks: list[TextBlock], landmarks: list[Element]) -> None:
+    """Acquit the wrappers of the largest landmark, if they hold most of the page's prose."""
+    _measure(elements, [block for block in blocks if block.linked < len(block.text) / 2])
+    if landmark := max(landmarks, key=lambda element: element.characters, default=None):
+        for wrapper in _ancestors(landmark):
+            most = wrapper.blocks > 1 and 2 * wrapper.characters > elements[0].characters
+            if most and (wrapper.tag in CONTAINERS or landmark.tag == "main"):
+                wrapper.furniture = False
+
+
 def _under_furniture(elements: list[Element]) -> set[Element]:
     covered = set()
     for element in elements:
@@ -143,7 +164,8 @@ def _continues(sibling: Element, best: Element) -> bool:
     alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
     if alike and (best.classes or best.tag == "section"):
         return True
-    return sibling.landmark >= best.landmark and _score(sibling) >= SIBLING_SHARE * _score(best) > 0
+    share = SIBLING_SHARE if alike or sibling.landmark else UNLIKE_SIBLING_SHARE
+    return sibling.landmark >= best.landmark and _score(sibling) >= share * _score(best) > 0
 
 
 def _is_loose_prose(block: TextBlock, best: Element) -> bool:

@@ -116,7 +116,9 @@ class _PageParser(HTMLParser):
 
         values = {name: value or "" for name, value in attrs}
         words = _name_words(values) if values and tag not in ("html", "body") else frozenset()
-        furniture = tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS)
+        marks = words & FURNITURE_WORDS | {tag} & FURNITURE_TAGS
+        # An article's own header holds its title.
+        furniture = bool(marks - {"header"} if self._open_counts["article"] else marks)
         outer = self._open[-1]
         unseen = outer.unseen or tag in UNSEEN or bool(words & DISCUSSION_WORDS) or _hidden(values)
         element = outer.element

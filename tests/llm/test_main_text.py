@@ -32,6 +32,9 @@ LAYOUTS = {
     "long comments": f'<main><article>{BODY}<section id="comments"><article><p>{OTHER}<p>{OTHER}',
     "split by an advert": f'<div class="part"><p>{ONE}<p>Yes.</div><div class="promo">{OTHER}</div>'
     f'<div class="part"><p>{TWO}</div>',
+    "unnamed comments": f"<div>{BODY}</div><div><h3>2 Comments</h3><p>{OTHER}<p>{OTHER}</div>",
+    "unnamed sidebar": f'<div class="c1">{BODY}</div><div class="c2"><p>About us<p>{ONE}</div>',
+    "scoring sibling": f"<div><div><p>{ONE}<p>Yes.</div><p>{TWO}</div><div><ul>{LINKS}</ul></div>",
     "inside a form": f'<form><div class="menu">{LINKS}</div><div id="content">{BODY}</div></form>',
     "paragraphs as divs": f"<div><div>{ONE}</div><div>Yes.</div><div>{TWO}</div></div><ul>{LINKS}",
     "sections": f"<article><section><p>{ONE}<p>Yes.</section><section><p>{TWO}</section>"
@@ -48,7 +51,8 @@ def test_the_article_and_nothing_else_is_kept(layout):
 
 def test_references_white_space_lists_and_inline_links():
     page = (
-        "<article><h1>Fish &amp; chips</h1><p> caf&eacute;\n\t&#x1F642; <a href=x>with</a> salt"
+        "<article><header><h1>Fish &amp; chips</h1></header>"
+        "<p> caf&eacute;\n\t&#x1F642; <a href=x>with</a> salt"
         "<ul><li>one<li>two</ul><table><tr><td>a<td>b</table><blockquote>&lt;p&gt;</blockquote>"
     )
     assert main_blocks(page) == ["Fish & chips", "café 🙂 with salt", "one", "two", "a", "b", "<p>"]
