@@ -105,12 +105,11 @@ def _revealing_terms(
     texts: DataFrame, found: DataFrame, settings: SanitisationSettings
 ) -> DataFrame:
     """Each `term` that discloses too much of some entity, and the `documents` that hold it."""
-    mentions = (
+    mentions = materialize(
         found.select(F.inline("mentions"))
         .groupBy("entity", "setting")
         .agg(F.count("*").alias("copies"), F.min("terms").alias("terms"))
     )
-    mentions = materialize(mentions)
     entities = materialize(
         mentions.groupBy("entity")
         .agg(F.count("*").alias("settings"))
@@ -128,7 +127,7 @@ def _revealing_terms(
     prior = F.col("settings") / (found.count() + 1.0)
     discloses = F.log(given_term / prior) >= -settings.max_disclosure * F.log(prior)
     return (
-        pairs.join(_document_counts(texts, pairs.select("term")), "term")
+        look_up(pairs, _document_counts(texts, pairs.select("term")), "term", "documents")
         .where((prior < 1) & discloses)
         .select("term", "documents")
         .distinct()
@@ -148,7 +147,7 @@ def _document_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
         return {"term": distinct, "documents": np.bincount(once)}
 
     counts = map_slices(texts, count, "term long, documents long")
-    return counts.groupBy("term").agg(F.sum("documents").alias("documents"))
+    return materialize(counts.groupBy("term").agg(F.sum("documents").alias("documents")))
 
 
 def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
