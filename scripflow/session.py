@@ -87,7 +87,13 @@ def large_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Mark a narrow table for broadcast after measuring it; a larger one is joined by shuffle."""
     keys = materialize(keys)
-    return F.broadcast(keys) if keys.agg(fits_broadcast(keys)).first()[0] else keys
+    (small,) = in_one_wave(keys).agg(fits_broadcast(keys)).first()
+    return F.broadcast(in_one_wave(keys)) if small else keys
+
+
+def in_one_wave(stored: DataFrame) -> DataFrame:
+    """Read a materialized table with one task per core, for work as light as counting it."""
+    return stored.coalesce(stored.sparkSession.sparkContext.defaultParallelism)
 
 
 def fits_broadcast(rows: DataFrame) -> Column:
