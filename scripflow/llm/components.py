@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scripflow.llm.frames import look_up
+from scripflow.llm.frames import count_stored, look_up
 from scripflow.session import materialize
 
 
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .agg(F.min("parent").alias("least"), F.count("*").alias("degree"))
         )
         # Only in a forest of stars does every node with a smaller neighbour have no other link.
-        if not nodes.where("least IS NOT NULL AND degree > 1").count():
+        if not count_stored(nodes.where("least IS NOT NULL AND degree > 1")):
             return edges.toDF("node", "root")
         edges = look_up(edges, nodes, "node", "degree").drop("degree")
         edges = look_up(edges, nodes.toDF("parent", "above", "degree"), "parent", "degree")

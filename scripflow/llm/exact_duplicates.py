@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scripflow.errors import InputError
-from scripflow.llm.frames import among, look_up, row_key, whole_text, without
+from scripflow.llm.frames import among, count_stored, look_up, row_key, whole_text, without
 from scripflow.llm.words import run_starts
 from scripflow.session import materialize, spread, task_count
 
@@ -54,7 +54,7 @@ def drop_exact_duplicates(documents: DataFrame, fan_in: int = 8) -> DataFrame:
     """
     copies = materialize(_groups(documents, fan_in).where("group_size > 1"))
     ties = materialize(copies.where("kept").groupBy("identity").count().where("count > 1"))
-    if not ties.count():
+    if not count_stored(ties):
         return without(documents, row_key(), copies.where("NOT kept").select("row_key"))
     tied = copies.where("kept").join(ties, "identity").select("row_key")
     untied = without(documents, row_key(), copies.where("NOT kept").select("row_key").union(tied))

@@ -16,8 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from scripflow.session import (
-    BROADCAST_TASKS,
     broadcast_if_small,
+    fits_broadcast,
+    in_one_wave,
     materialize,
     rows_per_task,
     spread,
@@ -140,6 +141,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) ->
     )
 
 
+def count_stored(stored: DataFrame) -> int:
+    """The rows of a materialized table, or of a filter on one."""
+    return in_one_wave(stored).count()
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, load: str, how: str = "inner"
 ) -> DataFrame:
@@ -149,9 +155,9 @@ def look_up(
     the keys with more rows than a task should get are, so that those rows never meet in a shuffle.
     """
     limit = rows_per_task(rows.sparkSession)
-    keys, heaviest = table.agg(F.count("*"), F.max(load)).first()
-    if keys <= BROADCAST_TASKS * limit:
-        return rows.join(F.broadcast(table), key, how)
+    small, heaviest = in_one_wave(table).agg(fits_broadcast(table), F.max(load)).first()
+    if small:
+        return rows.join(F.broadcast(in_one_wave(table)), key, how)
     if heaviest <= limit:
         return rows.join(table, key, how)
     hot = broadcast_if_small(table.where(F.col(load) > limit))

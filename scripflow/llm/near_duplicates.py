@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from scripflow.llm.components import connected_components
 from scripflow.llm.frames import (
-    among,
     broadcast_model,
+    count_stored,
     document_id,
     ids_and_texts,
     look_up,
@@ -34,7 +34,7 @@ from scripflow.llm.frames import (
 )
 from scripflow.llm.minhash import CirculantMinHash, band_keys, shingle_sets, similar_groups
 from scripflow.llm.words import lists, mix, offsets_of
-from scripflow.session import materialize, task_count
+from scripflow.session import broadcast_if_small, materialize, task_count
 
 # A bucket above this size is not merged with smaller ones, whose pools then stay small.
 CROWDED_BUCKET = 64
@@ -67,7 +67,7 @@ def near_duplicate_groups(
 
     Words are split at ASCII white space, with A to Z in lower case. A text shorter than a shingle
     is one shingle. A null, empty or blank text is linked with nothing, and so is a row with a null
-    id, whose component is null. Rows with the same id are one document, linked through any of them.
+    id, whose component is null. An id that is the smallest of several texts joins their groups.
     """
     sketches = materialize(_sketches(documents, settings))
     sets = materialize(
@@ -81,11 +81,12 @@ def near_duplicate_groups(
         )
     )
     roots = _components(documents, _pool_members(sets), settings)
-
-    repeated = materialize(sets.where("copies > 1").select("fingerprint", "node", "copies"))
-    copies = look_up(sketches.select("doc_id", "fingerprint"), repeated, "fingerprint", "copies")
-    roots = connected_components(roots.union(copies.select("doc_id", "node")))
-    return sketches.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
+    linked = materialize(
+        sets.join(roots, "node", "left")
+        .where("copies > 1 OR root IS NOT NULL")
+        .select("fingerprint", "copies", F.coalesce("root", "node").alias("root"))
+    )
+    return look_up(sketches, linked, "fingerprint", "copies", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
     )
 
@@ -169,17 +170,19 @@ def _components(
             _block_count(F.sum(_weight()), settings).alias("blocks"), F.count("*").alias("members")
         )
     )
-    candidates = among(documents, document_id(), members.select("node").distinct())
+    nodes = broadcast_if_small(members.select(F.col("node").alias("doc_id")).distinct())
+    candidates = documents.select(document_id(), whole_text()).join(nodes, "doc_id", "left_semi")
     schema = "node long, size long, fingerprint binary, shingles array<long>"
-    sets = map_slices(candidates.select(document_id(), whole_text()), full_sets, schema)
-    sets = materialize(sets.dropDuplicates(["node", "fingerprint"]).drop("fingerprint"))
+    sets = materialize(map_slices(candidates, full_sets, schema))
+    if count_stored(sets) > count_stored(nodes):
+        sets = materialize(sets.dropDuplicates(["node", "fingerprint"]))
     members = look_up(members, pools, "pool", "members")
 
     blocks = F.col("blocks")
     anchor = F.pmod(F.xxhash64("node"), blocks * ANCHOR_SHARE) == 0
     tiles = F.when(anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
     roots = connected_components(_links(members.withColumn("tiles", tiles), sets, settings))
-    if not pools.where("blocks > 1").count():
+    if not count_stored(pools.where("blocks > 1")):
         return roots
     unsettled = _unsettled(members.where("blocks > 1"), sets, roots, settings)
     further = _links(_cross_tiles(unsettled, settings), sets, settings)
@@ -194,12 +197,11 @@ def _unsettled(
     A set's overlap with any of those is at most its number of shingles that other components hold
     too. That bound must reach the threshold even against the smallest set of the pool.
     """
-    shingles = (
-        sets.join(members, "node", "left_semi")
-        .join(roots, "node", "left")
-        .select("node", "size", F.coalesce("root", "node").alias("root"), "shingles")
+    rooted = members.select("node").distinct().join(roots, "node", "left")
+    rooted = broadcast_if_small(rooted.withColumn("root", F.coalesce("root", "node")))
+    shingles = materialize(sets.join(rooted, "node")).select(
+        "node", "size", "root", F.explode("shingles").alias("shingle")
     )
-    shingles = materialize(shingles).withColumn("shingle", F.explode("shingles")).drop("shingles")
     bridges = materialize(
         shingles.groupBy("shingle")
         .agg(F.count("*").alias("holders"), (F.min("root") != F.max("root")).alias("bridge"))
@@ -255,10 +257,10 @@ def _links(members: DataFrame, sets: DataFrame, settings: NearDuplicateSettings)
         firsts = nodes[similar_groups(hashes.to_numpy(), tile["size"].to_numpy(), settings.percent)]
         return pa.table({"node": nodes[nodes != firsts], "root": firsts[nodes != firsts]})
 
+    routes = members.select("pool", F.explode("tiles").alias("tile"), "node", "size")
     return (
-        members.select("pool", "node", "size", "tiles")
-        .join(sets, ["node", "size"])
-        .select("pool", F.explode("tiles").alias("tile"), "node", "size", "shingles")
+        sets.select("node", "size", "shingles")
+        .join(broadcast_if_small(routes), ["node", "size"])
         .repartition(task_count(members.sparkSession), "pool", "tile")
         .groupBy("pool", "tile")
         .applyInArrow(span, "node long, root long")
