@@ -191,8 +191,8 @@ def _forms(words: Words) -> np.ndarray:
 
 
 def _identifiers(texts: pa.Array) -> list[list[Identifier]]:
-    hinted = pc.if_else(pc.match_substring_regex(texts, HINT), texts, None)
-    return [find_identifiers(text) if text else [] for text in hinted.to_pylist()]
+    hinted = pc.match_substring_regex(texts, HINT).to_pylist()
+    return [find_identifiers(text.as_py()) if hint else [] for text, hint in zip(texts, hinted)]
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, identifier: Identifier) -> tuple[int, int]:
