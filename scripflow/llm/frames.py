@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -107,9 +107,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) ->
     """At most `per_label` documents of each label, drawn by a hash of their id.
 
     `labels` has `doc_id` and `label`, of which there must be few distinct values. The result adds
-    `text`, the `draw` that numbers a label's documents from 1, and the `weight` of labelled
-    documents that each stands for. Nulls label nothing. An id is drawn once, with the greatest of
-    its labels and texts.
+    `text`, the `weight` of labelled documents that each stands for, and a `draw`: about the share
+    x of `per_label` documents have one under x. Nulls label nothing. An id is drawn once, with the
+    greatest of its labels and texts.
     """
     known = materialize(
         labels.select(document_id(), "label")
@@ -118,19 +118,24 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) ->
         .agg(F.max("label").alias("label"))
         .join(documents.select(document_id()), "doc_id", "left_semi")
     )
-    # Thinning by hash first leaves about twice the wanted rows to be ranked, however many exist.
+    # Thinning first leaves about twice the wanted hashes to find the cut-off in, of however many.
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / float(1 << 52)
-    by_chance = Window.partitionBy("label").orderBy(chance, "doc_id")
-    drawn = (
+    first_left_out = F.get(F.sort_array(F.collect_list(chance)), per_label)
+    cutoffs = (
         known.join(broadcast_if_small(known.groupBy("label").count()), "label")
         .where(chance * F.col("count") < 2 * per_label + 100)
+        .groupBy("label", (F.col("count") / per_label).alias("fill"))
+        .agg(F.coalesce(first_left_out, F.lit(1.0)).alias("cutoff"))
+    )
+    drawn = (
+        known.join(broadcast_if_small(cutoffs), "label")
+        .where(chance < F.col("cutoff"))
         .select(
             "doc_id",
             "label",
-            F.row_number().over(by_chance).alias("draw"),
-            F.greatest(F.col("count") / per_label, F.lit(1.0)).alias("weight"),
+            (chance / F.col("cutoff") * F.least("fill", F.lit(1.0))).alias("draw"),
+            F.greatest("fill", F.lit(1.0)).alias("weight"),
         )
-        .where(F.col("draw") <= per_label)
     )
     return (
         documents.select(document_id(), whole_text())

@@ -116,15 +116,15 @@ def fit_languages(
 
     duels = [duel for sides in rounds for duel in combinations(sides, 2)]
     entrants = [
-        (number, language, sign, math.ceil(per_language / len(side)))
+        (number, language, sign, 1 / len(side))
         for number, duel in enumerate(duels)
         for side, sign in zip(duel, (1, -1))
         for language in side
     ]
-    entrants = spark.createDataFrame(entrants, "duel int, label string, sign int, quota int")
+    entrants = spark.createDataFrame(entrants, "duel int, label string, sign int, share double")
     fitted = (
         sample.join(F.broadcast(entrants), "label")
-        .where("draw <= quota")
+        .where("draw < share")
         .repartition(task_count(spark), "duel")
         .groupBy("duel")
         .applyInArrow(_fit_duel, "duel int, weights binary")
@@ -169,7 +169,7 @@ def _members(family: Side) -> tuple[Side, ...]:
 def _fit_duel(examples: pa.Table) -> pa.Table:
     examples = examples.sort_by("doc_id")
     texts = examples["text"].combine_chunks()
-    excerpts = [_excerpt(text.as_py(), draw.as_py()) for text, draw in zip(texts, examples["draw"])]
+    excerpts = [_excerpt(text.as_py(), number) for number, text in enumerate(texts)]
     texts = pa.concat_arrays([texts, pa.array(excerpts, texts.type)])
     features = np.empty((len(texts), (1 << FEATURE_BITS) + 1), np.float32)
     for offset, length in slice_bounds(texts, SLICE_BYTES, ROW_BYTES):
@@ -178,6 +178,6 @@ def _fit_duel(examples: pa.Table) -> pa.Table:
     return pa.table({"duel": examples["duel"][:1], "weights": [weights.tobytes()]})
 
 
-def _excerpt(text: str, draw: int) -> str:
+def _excerpt(text: str, number: int) -> str:
     words = text.split()
-    return " ".join(words[len(words) // 2 :][: 1 + draw % EXCERPT_WORDS])
+    return " ".join(words[len(words) // 2 :][: 1 + number % EXCERPT_WORDS])
