@@ -44,9 +44,9 @@ def document_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
-def whole_text() -> Column:
-    """`text`, with null read as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+def whole_text(column: str = "text") -> Column:
+    """A column as `text`, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias("text")
 
 
 def row_key() -> Column:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scripflow.llm.frames import map_slices
+from scripflow.llm.frames import map_slices, whole_text
 from scripflow.llm.page_tree import CONTAINERS, HEADINGS, Element, TextBlock, parse_page
 from scripflow.session import spread
 
@@ -49,11 +49,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(part: pa.RecordBatch) -> dict:
         return {"text": ["\n".join(main_blocks(html)) for html in part["text"].to_pylist()]}
 
-    rows = pages.select(
-        F.col("page_id").cast("long"),
-        F.col("url").cast("string"),
-        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("text"),
-    )
+    keys = F.col("page_id").cast("long"), F.col("url").cast("string")
+    rows = pages.select(*keys, whole_text("html"))
     return map_slices(spread(rows), extract, "page_id long, url string, text string")
 
 
