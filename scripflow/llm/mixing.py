@@ -15,10 +15,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scripflow.llm.frames import document_id, look_up, whole_text
+from scripflow.llm.frames import count_stored, document_id, look_up, whole_text
 from scripflow.llm.words import WORD
 from scripflow.operators.ranking import with_position
-from scripflow.session import materialize, spread
+from scripflow.session import in_one_wave, materialize
 
 HASH_BITS = 60
 BUCKET_BITS = 10
@@ -90,8 +90,7 @@ def _epochs() -> Column:
 
 def _sized(documents: DataFrame, settings: MixSettings) -> DataFrame:
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
-    rows = spread(documents.select("doc_id", "source", "text"))
-    return materialize(rows.select(document_id(), _source_key(), _draw(settings), size))
+    return materialize(documents.select(document_id(), _source_key(), _draw(settings), size))
 
 
 def _source_plans(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
@@ -121,7 +120,7 @@ def _words_per_weight(sources: DataFrame, share: float) -> float:
         exhausted = F.col("weight") * level > F.col("most")
         left = F.sum(F.col("source_size") * share - F.when(exhausted, F.col("most")).otherwise(0))
         open_weight = F.sum(F.when(~exhausted, F.col("weight")))
-        (raised,) = sources.agg(F.try_divide(left, open_weight)).first()
+        (raised,) = in_one_wave(sources).agg(F.try_divide(left, open_weight)).first()
         if raised is None or raised <= level * (1 + 1e-12):
             return level
         level = raised
@@ -150,7 +149,7 @@ def _thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
         single = boundaries.where("lowest = highest")
         settled.append(single.select("key", (F.col("lowest") + rounded_up).alias("threshold")))
         crowded = boundaries.where("lowest < highest")
-        if not crowded.count():
+        if not count_stored(crowded):
             break
         budgets = crowded.select("key", "budget")
         cells = materialize(crowded.select(F.struct("key", "bucket").alias("cell"), "documents"))
