@@ -20,15 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scripflow.errors import InputError
-from scripflow.llm.frames import (
-    ROW_BYTES,
-    SLICE_BYTES,
-    broadcast_model,
-    ids_and_texts,
-    labelled_sample,
-    map_slices,
-    slice_bounds,
-)
+from scripflow.llm.frames import broadcast_model, ids_and_texts, labelled_sample, map_slices
 from scripflow.llm.linear import fit_svm, sigmoid
 from scripflow.llm.words import Words
 from scripflow.session import materialize, task_count
@@ -102,8 +94,9 @@ def fit_languages(
     """
     spark = documents.sparkSession
     labels = documents.select("doc_id", F.col("lang").cast("string").alias("label"))
-    sample = labelled_sample(documents, labels, per_language)
-    sample = materialize(sample.where(F.col("text").rlike(LETTER)))
+    sample = labelled_sample(documents, labels, per_language).where(F.col("text").rlike(LETTER))
+    schema = "doc_id long, label string, draw double, features binary"
+    sample = materialize(map_slices(sample, _example_features, schema))
     found = sample.select("label").distinct().orderBy("label").limit(MAX_DUELS + 2).collect()
     family_of = {code: name for name, codes in families.items() for code in codes.split()}
     grouped = defaultdict(list)
@@ -166,18 +159,21 @@ def _members(family: Side) -> tuple[Side, ...]:
     return tuple((language,) for language in family)
 
 
-def _fit_duel(examples: pa.Table) -> pa.Table:
-    examples = examples.sort_by("doc_id")
-    texts = examples["text"].combine_chunks()
-    excerpts = [_excerpt(text.as_py(), number) for number, text in enumerate(texts)]
-    texts = pa.concat_arrays([texts, pa.array(excerpts, texts.type)])
-    features = np.empty((len(texts), (1 << FEATURE_BITS) + 1), np.float32)
-    for offset, length in slice_bounds(texts, SLICE_BYTES, ROW_BYTES):
-        features[offset : offset + length] = text_features(texts.slice(offset, length))
-    weights = fit_svm(features, np.tile(examples["sign"].to_numpy(), 2).astype(np.float32), COST)
-    return pa.table({"duel": examples["duel"][:1], "weights": [weights.tobytes()]})
+def _example_features(part: pa.RecordBatch) -> dict:
+    """The features of each text and of its excerpt, whose size is fixed however long the text."""
+    excerpts = map(_excerpt, part["text"].to_pylist(), part["doc_id"].to_pylist())
+    both = np.hstack([text_features(part["text"]), text_features(pa.array(excerpts, pa.string()))])
+    return {"features": [row.tobytes() for row in both]}
 
 
-def _excerpt(text: str, number: int) -> str:
+def _excerpt(text: str, doc_id: int) -> str:
     words = text.split()
-    return " ".join(words[len(words) // 2 :][: 1 + number % EXCERPT_WORDS])
+    return " ".join(words[len(words) // 2 :][: 1 + doc_id % EXCERPT_WORDS])
+
+
+def _fit_duel(examples: pa.Table) -> pa.Table:
+    order = np.argsort(examples["doc_id"].to_numpy())
+    rows = [np.frombuffer(examples["features"][at].as_buffer(), np.float32) for at in order]
+    signs = np.repeat(examples["sign"].to_numpy()[order], 2).astype(np.float32)
+    weights = fit_svm(np.array(rows).reshape(len(signs), -1), signs, COST)
+    return pa.table({"duel": examples["duel"][:1], "weights": [weights.tobytes()]})
