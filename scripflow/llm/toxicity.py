@@ -22,14 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scripflow.llm.frames import (
-    ROW_KEY,
+    ROW_BYTES,
+    SLICE_BYTES,
     binary_labels,
     broadcast_model,
     ids_and_texts,
     labelled_sample,
     map_slices,
-    row_key,
-    without,
+    slice_bounds,
+    whole_text,
 )
 from scripflow.llm.linear import fit_sigmoid, sigmoid
 from scripflow.llm.words import GOLDEN, Words, lists, mix, offsets_of
@@ -138,20 +139,21 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text is scored by its end mark alone. A null id is handed on.
     """
-    columns = "score double, toxic_log_likelihood double, ordinary_log_likelihood double"
-    return _scored(documents, model, f"doc_id long, {columns}")
+    shared = broadcast_model(documents, model)
+    likelihoods = "toxic_log_likelihood double, ordinary_log_likelihood double"
+    schema = f"doc_id long, score double, {likelihoods}"
+    return map_slices(ids_and_texts(documents), lambda p: shared.value.score(p["text"]), schema)
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """The documents that score under `threshold`, with all their columns."""
-    scores = _scored(documents, model, f"{ROW_KEY}, score double")
-    return without(documents, row_key(), scores.where(F.col("score") >= threshold).drop("score"))
+    """The documents that score under `threshold`, with all their columns and without a shuffle."""
+    shared = broadcast_model(documents, model)
 
+    def score(texts: pa.Array) -> pa.Array:
+        parts = (texts.slice(*bounds) for bounds in slice_bounds(texts, SLICE_BYTES, ROW_BYTES))
+        return pa.array(np.concatenate([[], *(shared.value.score(p)["score"] for p in parts)]))
 
-def _scored(documents: DataFrame, model: ToxicityModel, schema: str) -> DataFrame:
-    shared = broadcast_model(documents, model)
-    rows = ids_and_texts(documents, row_key())
-    return map_slices(rows, lambda part: shared.value.score(part["text"]), schema)
+    return documents.where(F.arrow_udf(score, "double")(whole_text()) < threshold)
 
 
 def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
