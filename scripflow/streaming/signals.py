@@ -39,6 +39,7 @@ from scripflow.sources.tables import Ledger
 from scripflow.streaming.runner import StreamRun
 
 STATE = "last_bar bigint, memory map<string, array<double>>"
+BLANKS = {"boolean": False, "double": math.nan, "string": ""}
 
 
 @dataclass(frozen=True)
@@ -80,24 +81,24 @@ def scan_stream(bars: DataFrame, axis: Axis, steps: Sequence[Step], only: str) -
 
     It returns the bars on which the steps set the flag `only`, and those that it has `skipped`.
     """
-    fields = [*bars.schema, *step_outputs(steps)]
-    output = StructType(fields).add("skipped", "string").toNullable()
+    output = StructType([*bars.schema, *step_outputs(steps)]).toNullable()
     names = output.names
+    # A bar that is passed over comes back with these, and is the only kind without the flag.
+    blanks = {field.name: BLANKS[field.dataType.typeName()] for field in step_outputs(steps)}
 
     def advance(_, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = _in_time_order(chunks)
         last_bar, saved = state.get if state.exists else (np.iinfo(np.int64).min, {})
         passed = np.searchsorted(rows["_time"], last_bar, "right")
         if passed:
-            late = {name: own[:passed] for name, own in rows.items()} | {"skipped": "not_newer"}
-            yield pd.DataFrame({name: late.get(name) for name in names})
+            late = {name: own[:passed] for name, own in rows.items()} | blanks
+            yield pd.DataFrame({name: late[name] for name in names})
         if passed < len(rows["_time"]):
             memory = Memory(saved)
             columns = run_steps(steps, {name: own[passed:] for name, own in rows.items()}, memory)
             state.update((int(rows["_time"][-1]), dict(memory)))
             if (wanted := columns[only]).any():
-                flagged = {name: values[wanted] for name, values in columns.items()}
-                yield pd.DataFrame({name: flagged.get(name) for name in names})
+                yield pd.DataFrame({name: columns[name][wanted] for name in names})
 
     invalid = bars.where(~is_complete().eqNullSafe(True))
     invalid = invalid.withColumn("skipped", F.lit("invalid_price"))
@@ -106,6 +107,7 @@ def scan_stream(bars: DataFrame, axis: Axis, steps: Sequence[Step], only: str) -
         .withColumn("_time", microseconds(axis.time))
         .groupBy(*axis.keys)
         .applyInPandasWithState(advance, output, STATE, "append", GroupStateTimeout.NoTimeout)
+        .withColumn("skipped", F.when(~F.col(only), "not_newer"))
         .unionByName(invalid, allowMissingColumns=True)
     )
 
