@@ -74,6 +74,15 @@ def slice_bounds(texts: pa.Array, limit: int, row_bytes: int = 0) -> Iterator[tu
     return zip(starts.tolist(), np.diff(starts, append=len(texts)).tolist())
 
 
+def text_slices(
+    batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """A task's rows in slices that hold a bounded amount of `text`."""
+    for batch in batches:
+        for offset, length in slice_bounds(batch["text"], slice_bytes, ROW_BYTES):
+            yield batch.slice(offset, length)
+
+
 def map_slices(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Mapping[str, object]],
@@ -87,12 +96,10 @@ def map_slices(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for offset, length in slice_bounds(batch["text"], slice_bytes, ROW_BYTES):
-                part = batch.slice(offset, length)
-                made = compute(part)
-                handed_on = {name: part[name] for name in fields.names if name not in made}
-                yield pa.RecordBatch.from_pydict({**handed_on, **made}, fields)
+        for part in text_slices(batches, slice_bytes):
+            made = compute(part)
+            handed_on = {name: part[name] for name in fields.names if name not in made}
+            yield pa.RecordBatch.from_pydict({**handed_on, **made}, fields)
 
     return rows.mapInArrow(run, schema)
 

@@ -17,6 +17,7 @@ counted in all documents, and only their hashes are shuffled.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scripflow.llm.frames import ROW_KEY, ids_and_texts, look_up, map_slices, row_key
+from scripflow.llm.frames import ROW_KEY, ids_and_texts, look_up, map_slices, row_key, text_slices
 from scripflow.llm.identifiers import HINT, KINDS, Identifier, find_identifiers
 from scripflow.llm.key_filter import KeyFilter
 from scripflow.llm.words import GOLDEN, Words, lists, mix
@@ -138,15 +139,20 @@ def _document_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """The number of `documents` that hold each `term`."""
     wanted = KeyFilter.broadcast(terms)
 
-    def count(part: pa.RecordBatch) -> dict:
+    def count(part: pa.RecordBatch) -> pa.Table:
         words = Words.alphanumeric(part["text"])
         forms = _forms(words).ravel()
         passed = wanted.value.candidates(forms)
         codes, distinct = pd.factorize(forms[passed].view(np.int64))
         once = pd.unique(codes * len(part) + words.owners[passed // 2]) // len(part)
-        return {"term": distinct, "documents": np.bincount(once)}
+        return pa.table({"term": distinct, "documents": np.bincount(once)})
 
-    counts = map_slices(texts, count, "term long, documents long")
+    def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [count(part) for part in text_slices(batches)]:
+            totals = pa.concat_tables(parts).group_by("term").aggregate([("documents", "sum")])
+            yield from totals.rename_columns({"documents_sum": "documents"}).to_batches()
+
+    counts = texts.select("text").mapInArrow(count_task, "term long, documents long")
     return materialize(counts.groupBy("term").agg(F.sum("documents").alias("documents")))
 
 
