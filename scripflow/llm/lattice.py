@@ -1,17 +1,23 @@
-"""The probability of words under a unigram model of subword pieces, over all segmentations."""
+"""The probability of words under a unigram model of subword pieces, over all segmentations.
+
+Every segmentation breaks between two bytes that no piece holds side by side. A word's probability
+is therefore the product over its stretches between such places, and a text without spaces, such as
+Chinese or Base64, costs no more time or memory than as many bytes of short words.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from scripflow.llm.frames import slice_bounds
-from scripflow.llm.words import SPACE, expand, joined_bytes, offsets_of
+from scripflow.errors import InputError
+from scripflow.llm.words import SPACE, expand, joined_bytes, offsets_of, run_starts
 
 WORD_START = "▁"
 LATTICE_BYTES = 1 << 17
@@ -45,11 +51,12 @@ class PieceModel:
     """A trie of the pieces read backwards, and their natural log-probabilities.
 
     The child of node n by byte b is 1 + the position of 256 n + b in `edges`. The last of the
-    `log_probs` belongs to the end of a text.
+    `log_probs` belongs to the end of a text. `adjacent` marks the byte pairs inside any piece.
     """
 
     edges: pd.Index
     piece_at: np.ndarray
+    adjacent: np.ndarray
     log_probs: np.ndarray
 
     @classmethod
@@ -57,50 +64,64 @@ class PieceModel:
         """Normalise `scores`. Every byte is added as a piece, so that any text can be spelled."""
         floor = min(scores.values(), default=0.0)
         scores = {bytes([byte]): floor for byte in range(256)} | dict(scores)
-        children, ends = {}, []
+        children, ends, adjacent = {}, [], np.zeros((256, 256), bool)
         for piece in scores:
             node = 0
             for byte in reversed(piece):
                 node = children.setdefault(256 * node + byte, len(children) + 1)
             ends.append(node)
+            for pair in pairwise(piece):
+                adjacent[pair] = True
+        if adjacent[:, SPACE].any():
+            raise InputError("A piece may hold a space only at its start.")
         piece_at = np.full(len(children) + 1, -1)
         piece_at[ends] = np.arange(len(ends))
         weights = np.array(list(scores.values()))
         weights += np.log1p(-END_PRIOR) - np.logaddexp.reduce(weights)
-        return cls(pd.Index(list(children)), piece_at, np.append(weights, np.log(END_PRIOR)))
+        log_probs = np.append(weights, np.log(END_PRIOR))
+        return cls(pd.Index(list(children)), piece_at, adjacent, log_probs)
 
     def word_log_probs(self, words: pa.Array) -> np.ndarray:
         """The natural log of each word's probability, summed over all ways to spell it."""
-        found = [lattice.forward[lattice.word_ends] for _, lattice in self._lattices(words)]
-        return np.concatenate([[], *found])
+        total = np.zeros(len(words))
+        for owners, lattice in self._lattices(words):
+            np.add.at(total, owners, lattice.forward[lattice.ends])
+        return total
 
     def expected_counts(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used when `words` occur `counts` times."""
         total = np.zeros(len(self.log_probs))
-        for chosen, lattice in self._lattices(words):
-            total += np.bincount(lattice.pieces, lattice.arc_flows(counts[chosen]), len(total))
+        for owners, lattice in self._lattices(words):
+            total += np.bincount(lattice.pieces, lattice.arc_flows(counts[owners]), len(total))
         return total
 
-    def _lattices(self, words: pa.Array) -> Iterator[tuple[slice, _Lattice]]:
-        for offset, length in slice_bounds(words, LATTICE_BYTES):
-            yield slice(offset, offset + length), _Lattice(self, words.slice(offset, length))
+    def _lattices(self, words: pa.Array) -> Iterator[tuple[np.ndarray, _Lattice]]:
+        """Lattices of about `LATTICE_BYTES`, after the word that each of their stretches is from."""
+        if not len(words):
+            return
+        data, offsets = joined_bytes(words)
+        starts = np.flatnonzero(~self.adjacent[np.roll(data, 1), data])
+        bounds = np.append(starts, len(data))
+        for low, high in pairwise([*run_starts(starts // LATTICE_BYTES), len(starts)]):
+            owners = np.searchsorted(offsets, starts[low:high], "right") - 1
+            lengths = np.diff(bounds[low : high + 1])
+            yield owners, _Lattice(self, data[bounds[low] : bounds[high]], lengths)
 
 
 class _Lattice:
-    """The pieces that occur in some words, as arcs from the byte before them to their last byte.
+    """The pieces in some stretches of bytes, as arcs from the byte before them to their last byte.
 
-    Arcs are ordered by how far into its word each one ends, so one step serves all words at once.
-    `forward` is the log-probability of a word up to each byte; its last entry is the empty start.
+    Arcs are ordered by how far into its stretch each one ends, so one step serves all stretches.
+    `forward` is a stretch's log-probability up to each byte; its last entry is the empty start.
     """
 
-    def __init__(self, model: PieceModel, words: pa.Array):
-        data, offsets = joined_bytes(words)
-        depths = expand(np.diff(offsets))[1]
+    def __init__(self, model: PieceModel, data: np.ndarray, lengths: np.ndarray):
+        depths = expand(lengths)[1]
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
         ranks, firsts, self.pieces = self._arcs(model, data, order)
-        self.sources = np.where(data[firsts] == SPACE, -1, firsts - 1)
+        self.sources = np.where(depths[firsts] == 0, -1, firsts - 1)
         self.targets, self.weights = order[ranks], model.log_probs[self.pieces]
-        self.word_ends = offsets[1:] - 1
+        self.ends = np.cumsum(lengths) - 1
 
         arcs_before, levels = offsets_of(np.bincount(ranks)), offsets_of(np.bincount(depths))
         self.steps = arcs_before[levels]
@@ -116,7 +137,7 @@ class _Lattice:
         ranks, at, nodes, found = np.arange(len(order)), order, np.zeros(len(order), np.int64), []
         while len(ranks):
             nodes = model.edges.get_indexer(256 * nodes + data[at]) + 1
-            alive = np.flatnonzero(nodes)
+            alive = np.flatnonzero((nodes > 0) & (at >= 0))
             ranks, at, nodes = ranks[alive], at[alive], nodes[alive]
             pieces = model.piece_at[nodes]
             whole = np.flatnonzero(pieces >= 0)
@@ -127,10 +148,10 @@ class _Lattice:
         return [column[by_rank] for column in arcs]
 
     def arc_flows(self, counts: np.ndarray) -> np.ndarray:
-        """Send each word's count back from its end, splitting it by the arcs' posterior shares."""
+        """Send each stretch's count back from its end, split by the arcs' posterior shares."""
         flows = np.exp(self.forward[self.sources] + self.weights - self.forward[self.targets])
         reaching = np.zeros(len(self.forward))
-        reaching[self.word_ends] = counts
+        reaching[self.ends] = counts
         for first, last in zip(self.steps[-2::-1], self.steps[:0:-1]):
             flows[first:last] *= reaching[self.targets[first:last]]
             reaching[self.sources[first:last]] += flows[first:last]

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from scripflow.llm import queries
+from scripflow.errors import InputError
+from scripflow.llm import lattice, queries
 from scripflow.llm.lattice import END_PRIOR, PieceModel
 from scripflow.llm.likelihood import LikelihoodSettings, fit_corpus_model, score_likelihood
 from tests.llm.support import (
@@ -28,7 +29,7 @@ from tests.support import assert_same_rows, records, stored, without
 SCORES = {b" ": -2.0, b"a": -1.5, b"b": -2.5, b" a": -1.0, b"ab": -2.0, b"bab": -3.0, b" aba": -4.0}
 SCORES["é".encode()] = -3.5
 PIECES = list({bytes([byte]): 0 for byte in range(256)} | SCORES)
-WORDS = ["a", "abab", "bababa", "aébz", "梦"]
+WORDS = ["a", "abab", "bababa", "aébz", "梦", "abbabaabzbaabéé"]
 
 
 def spellings(rest: bytes) -> Iterator[list[int]]:
@@ -51,7 +52,9 @@ def plain_baseline(texts: list[tuple], training: list[str | None]) -> list[dict]
     return rows
 
 
-def test_forward_and_backward_passes_equal_the_sums_over_all_spellings():
+@pytest.mark.parametrize("lattice_bytes", [1, 5, 1000])
+def test_forward_and_backward_passes_equal_the_sums_over_all_spellings(monkeypatch, lattice_bytes):
+    monkeypatch.setattr(lattice, "LATTICE_BYTES", lattice_bytes)
     model, counts = PieceModel.from_scores(SCORES), np.arange(1, len(WORDS) + 1)
     chances = np.exp(model.log_probs)
     assert chances.sum() == pytest.approx(1)
@@ -65,6 +68,17 @@ def test_forward_and_backward_passes_equal_the_sums_over_all_spellings():
     np.testing.assert_allclose(model.expected_counts(pa.array(WORDS), counts), uses)
 
 
+def test_a_word_of_many_lattices_is_the_product_of_its_stretches():
+    words = pa.array(["a", "a" + "zbabé", "a" + "zbabé" * 200_000])
+    start, once, repeated = PieceModel.from_scores(SCORES).word_log_probs(words)
+    assert repeated == pytest.approx(start + 200_000 * (once - start), rel=1e-9)
+
+
+def test_a_piece_across_two_words_is_refused():
+    with pytest.raises(InputError, match="space"):
+        PieceModel.from_scores({b"a b": -1.0})
+
+
 def test_a_document_is_its_words_and_an_end_and_each_pass_fits_it_better(spark):
     rows = documents(spark, ["Abab  a\nabab"] * 50)
     fits = [
