@@ -112,21 +112,25 @@ def feature_columns(table: DataFrame, names: Sequence[str]) -> DataFrame:
     return table.select("symbol", *(feature(name).alias(name) for name in names))
 
 
-def feature_quantiles(table: DataFrame, low: float = 0.01, high: float = 0.99) -> Column:
+def feature_quantiles(
+    table: DataFrame, low: float = 0.01, high: float = 0.99, at_most: int | None = None
+) -> Column:
     """Each feature's exact `low` and `high` percentile and `median`.
 
     Clipping at symmetric percentiles leaves the median where it is, so one pass serves both
-    `winsorize` and a later `median_impute`.
+    `winsorize` and a later `median_impute`. For `at_most`, see `exact_quantiles`.
     """
     quantiles = {"low": low, "median": 0.5, "high": high}
-    found = exact_quantiles(feature_rows(table), ["cohort", "feature"], quantiles)
+    found = exact_quantiles(feature_rows(table), ["cohort", "feature"], quantiles, at_most)
     return cohort_statistics(found)
 
 
-def cohort_quantile(table: DataFrame, value: Column, quantile: float) -> Column:
+def cohort_quantile(
+    table: DataFrame, value: Column, quantile: float, at_most: int | None = None
+) -> Column:
     """The exact quantile of `value` over the rows of `table` that are in a company's cohort."""
     values = table.select("cohort", F.lit("value").alias("feature"), value.alias("value"))
-    found = exact_quantiles(values, ["cohort", "feature"], {"quantile": quantile})
+    found = exact_quantiles(values, ["cohort", "feature"], {"quantile": quantile}, at_most)
     return cohort_statistics(found)["value"]["quantile"]
 
 

@@ -53,7 +53,8 @@ def missingness_report(universe: DataFrame, count: int = 5) -> DataFrame:
 def top_alpha(analysis: FundamentalAnalysis, count: int = 15, detailed: int = 5) -> DataFrame:
     """The best stocks, with the quality breakdown of the first `detailed` of them."""
     in_detail = F.col("position") <= detailed
-    return top_rows(analysis.scored, ["cohort"], by_alpha(), count).select(
+    best = analysis.scored.drop("features").orderBy(*by_alpha()).limit(count)
+    return top_rows(best, ["cohort"], by_alpha(), count).select(
         "symbol",
         "position",
         *(F.bround(name, 3).alias(name) for name in SCORES),

@@ -13,8 +13,8 @@ from scripflow.functions.numbers import clip, finite, for_ranking, ratio
 from scripflow.operators import features as ft
 from scripflow.operators.features import feature, has_feature
 from scripflow.operators.ranking import with_position
-from scripflow.operators.statements import company_features
-from scripflow.session import materialize
+from scripflow.operators.statements import company_features, feature_facts
+from scripflow.session import materialize, materialize_counted
 from scripflow.sources.rules import RuleBook
 
 DERIVED_RATIOS = (
@@ -123,13 +123,10 @@ def health_score() -> Column:
     )
 
 
-def with_exclusions(
-    table: DataFrame, watchlist: DataFrame, settings: AnalysisSettings
-) -> DataFrame:
-    """Add `excluded_by`: the first of `FILTERS` that a company fails, or NULL if it is investable.
+def with_early_exclusions(table: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Add `excluded_by`: 'core_data' or 'blocked' for a company that fails that filter, or NULL.
 
-    Features that the cohort goes without are not tested. The size cut-off is taken over the
-    companies that pass the two filters before it.
+    Features that the cohort goes without are not tested.
     """
     key_metrics = "array('market_cap', 'price', 'pe', 'roce')"
     lacks_core_data = F.expr(
@@ -140,11 +137,16 @@ def with_exclusions(
     )
     blocklist = watchlist.where("blocked").select("symbol", "blocked").distinct()
     early = F.when(lacks_core_data, "core_data").when(F.col("blocked"), "blocked")
-    tested = materialize(
-        table.join(blocklist, "symbol", "left").withColumn("excluded_by", early).drop("blocked")
-    )
-    size = feature("market_cap")
-    cutoff = ft.cohort_quantile(tested.where("excluded_by IS NULL"), size, settings.size_quantile)
+    return table.join(blocklist, "symbol", "left").withColumn("excluded_by", early).drop("blocked")
+
+
+def with_late_exclusions(tested: DataFrame, rows: int, settings: AnalysisSettings) -> DataFrame:
+    """Set `excluded_by` to 'size' or 'solvency' where a company fails only from that filter on.
+
+    The size cut-off is taken over those of the table's `rows` that pass the early filters.
+    """
+    size, left = feature("market_cap"), tested.where("excluded_by IS NULL")
+    cutoff = ft.cohort_quantile(left, size, settings.size_quantile, at_most=rows)
     insolvent = (
         (feature("interest_coverage") <= settings.min_interest_coverage)
         | (feature("debt_to_equity") > settings.max_debt_to_equity)
@@ -228,14 +230,18 @@ class FundamentalAnalysis:
         return FundamentalAnalysis(self.fundamentals, self.watchlist, self.settings, carried)
 
     @cached_property
-    def screened(self) -> DataFrame:
-        """Every company, with the derived ratios among its features, and `excluded_by`."""
+    def _tested(self) -> tuple[DataFrame, int]:
         extra = ["debt_to_equity"] if self.settings.derive_debt_to_equity else []
         table = ft.add_features(with_derived_ratios(self.fundamentals), [*DERIVED_RATIOS, *extra])
         table = table.select(*self.fundamentals.columns)
         if self.carried:
             table = ft.select_features(table, self.carried)
-        return with_exclusions(table, self.watchlist, self.settings)
+        return materialize_counted(with_early_exclusions(table, self.watchlist))
+
+    @cached_property
+    def screened(self) -> DataFrame:
+        """Every company with its derived ratios, and the first of `FILTERS` it is `excluded_by`."""
+        return with_late_exclusions(*self._tested, self.settings)
 
     @cached_property
     def universe(self) -> DataFrame:
@@ -245,7 +251,8 @@ class FundamentalAnalysis:
     @cached_property
     def quantiles(self) -> Column:
         """Clipping bounds and medians of the universe's features."""
-        return ft.feature_quantiles(self.universe)
+        _, companies = self._tested
+        return ft.feature_quantiles(self.universe, at_most=companies)
 
     @cached_property
     def winsorized(self) -> DataFrame:
@@ -254,8 +261,9 @@ class FundamentalAnalysis:
 
     @cached_property
     def factors(self) -> DataFrame:
-        """The clipped universe with its quality factors."""
-        return materialize(with_quality_factors(self.winsorized, self.settings.factors))
+        """The clipped universe with its quality factors, stored if it carries every feature."""
+        factors = with_quality_factors(self.winsorized, self.settings.factors)
+        return factors if self.carried else materialize(factors)
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -283,6 +291,7 @@ def snapshot_fundamentals(
     facts: DataFrame, rule_book: RuleBook, settings: AnalysisSettings = AnalysisSettings()
 ) -> DataFrame:
     """The feature table of one fact snapshot."""
+    facts = feature_facts(facts, rule_book)
     values = company_features(facts, rule_book, march_in_both=settings.march_in_both)
     companies = facts.select("symbol").distinct()
     return ft.feature_table(

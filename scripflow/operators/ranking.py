@@ -87,16 +87,17 @@ def percentile_rank(rows: DataFrame, by: Sequence[str], identity: str) -> DataFr
 
 
 def exact_quantiles(
-    rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]
+    rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, float], at_most: int | None = None
 ) -> DataFrame:
     """Linearly interpolated quantiles of `value`: one row per group and one column per name.
 
     Spark's exact `percentile` holds every distinct value of a group in memory. For a large input,
     a sketch first brackets each quantile, and values outside the bracket are moved onto its ends.
     That keeps every rank, and so the exact answer, but leaves only O(sqrt(n)) distinct values.
+    A caller who knows that a group has `at_most` some number of values saves counting them.
     """
     values = rows.where("value IS NOT NULL").select(*by, "value")
-    total = values.count()
+    total = values.count() if at_most is None else at_most
     if total <= rows_per_task(rows.sparkSession):
         found = values.groupBy(*by).agg(F.percentile("value", [*quantiles.values()]).alias("found"))
         return found.selectExpr(*by, *(f"found[{i}] AS {name}" for i, name in enumerate(quantiles)))

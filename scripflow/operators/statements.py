@@ -31,6 +31,10 @@ IN_CRORE = ("sales", "op_profit", "net_profit")
 ANNUAL_METRICS = ("sales", "op_profit", "net_profit", "roe", "roce")
 QUARTERLY_METRICS = ("sales", "net_profit", "op_margin")
 QUARTER_ENDS = {"Mar": 3, "Jun": 6, "Sep": 9, "Dec": 12}
+SERIES_KEY = (
+    rf"\A({'|'.join(map(re.escape, SERIES_LABELS))}) "
+    rf"\(({'|'.join(QUARTER_ENDS)}) (?!0000)\d{{4}}\)\z"
+)
 
 GROWTH_STEPS = (1, 3, 5)
 ANNUAL_MEASURES = (*(f"cagr_{steps}" for steps in GROWTH_STEPS), "slope")
@@ -82,8 +86,7 @@ def statement_series(
     A page's annual table overwrites the March quarter under the same key, so a March figure is
     annual where the metric has an annual series. `march_in_both` makes it quarterly as well.
     """
-    labels, months = "|".join(map(re.escape, SERIES_LABELS)), "|".join(QUARTER_ENDS)
-    dated = facts.where(F.col("fact_key").rlike(rf"\A({labels}) \(({months}) (?!0000)\d{{4}}\)\z"))
+    dated = facts.where(F.col("fact_key").rlike(SERIES_KEY))
     metric = constant(SERIES_LABELS, "map<string, string>")[F.substring_index("fact_key", " (", 1)]
     month = constant(QUARTER_ENDS, "map<string, int>")[F.substring("fact_key", -9, 3)]
     period = F.make_date(F.substring("fact_key", -5, 4).try_cast("int"), month, F.lit(1))
@@ -158,6 +161,23 @@ def feature_names(rule_book: RuleBook) -> list[str]:
     ]
 
 
+def feature_facts(facts: DataFrame, rule_book: RuleBook) -> DataFrame:
+    """The facts that `company_features` reads, or a row of NULLs for a company without any.
+
+    They come partitioned by symbol, so one scan and one shuffle serve all steps per company. Copies
+    collapse before that shuffle, and the rules and the calendar bound the keys that remain.
+    """
+    candidates = {key.lower() for key in rule_book.keys("metric")}
+    wanted = F.lower("fact_key").isin(sorted(candidates)) | F.col("fact_key").rlike(SERIES_KEY)
+    fact = F.when(wanted, F.struct("fact_key", "ord", "num_value", "text_value"))
+    return (
+        facts.select("symbol", fact.alias("fact"))
+        .groupBy("symbol")
+        .agg(F.collect_set("fact").alias("facts"))
+        .select("symbol", F.inline_outer("facts"))
+    )
+
+
 def company_features(
     facts: DataFrame,
     rule_book: RuleBook,

@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scripflow.errors import InputError
@@ -74,6 +74,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows, which is taken while they are written."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count("*").alias("rows")))
+    return stored, seen.get["rows"]
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one group that a single task is asked to sort or hold."""
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))

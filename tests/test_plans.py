@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from scripflow.operators.orders import OrderSettings
 from scripflow.operators.portfolio import long_short_picks
 from scripflow.operators.series import INTRADAY, cut_into_pieces
-from scripflow.plans import crawl, facts, orders, prices, signals
-from scripflow.session import broadcast_if_small
+from scripflow.operators.statements import company_features, feature_facts
+from scripflow.plans import crawl, facts, fundamentals, orders, prices, signals
+from scripflow.session import broadcast_if_small, materialize_counted
 from scripflow.sources.inputs import Inputs
 from scripflow.streaming.orders import OrderDesk
-from tests.support import column, frame
+from tests.support import assert_same_rows, column, frame
 
 
 @pytest.fixture
@@ -51,6 +52,30 @@ def test_the_scan_gets_the_filter_and_only_the_needed_columns(spark, market, pla
     assert "ReadSchema: struct<ticker:string,trade_date:date,close_price:double>" in plan
 
 
+def test_one_shuffle_of_the_facts_serves_every_feature_and_keeps_every_company(spark, market):
+    inputs = Inputs(spark, market)
+    gathered = feature_facts(inputs.facts, inputs.rule_book)
+    assert_same_rows(*(rows.select("symbol").distinct() for rows in (gathered, inputs.facts)))
+    assert_same_rows(*(company_features(f, inputs.rule_book) for f in (gathered, inputs.facts)))
+
+
+def test_the_best_stocks_take_at_most_twenty_jobs(spark, market):
+    context = spark.sparkContext
+    context.setJobGroup("best stocks", "counted")
+    try:
+        fundamentals.top_alpha(spark, market).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("best stocks")) <= 20
+
+
+@pytest.mark.parametrize(("condition", "size"), [("id < 7", 7), ("id < 0", 0), ("false", 0)])
+def test_a_table_is_counted_while_it_is_stored(spark, condition, size):
+    joined = spark.range(50).where(condition).distinct().join(spark.range(3), "id", "left")
+    rows, counted = materialize_counted(joined)
+    assert rows.count() == counted == size
+
+
 def test_daily_picks_are_limited_before_they_are_shuffled(spark, market, plan_of):
     plan = plan_of(long_short_picks(Inputs(spark, market).table("desk_scores")))
     assert re.search("WindowGroupLimit .* Partial", plan)
