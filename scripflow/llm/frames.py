@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,6 +29,8 @@ from scripflow.session import (
 SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, which bounds the rows of a slice too.
 ROW_BYTES = 1 << 10
+# Spark's default of 64 MB a batch is held several times over outside each task's heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 ROW_KEY = "row_key struct<doc_id: long, text_hash: long>"
 
 Model = TypeVar("Model")
@@ -67,6 +69,12 @@ class _WithCode:
         return pickle.loads, (self.packed,)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send rows to Python `BATCH_BYTES` at a time, unless the session names a size of its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slice_bounds(texts: pa.Array, limit: int, row_bytes: int = 0) -> Iterator[tuple[int, int]]:
     """(offset, length) of runs of about `limit` bytes, counting `row_bytes` more for each text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + row_bytes
@@ -77,10 +85,13 @@ def slice_bounds(texts: pa.Array, limit: int, row_bytes: int = 0) -> Iterator[tu
 def text_slices(
     batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """A task's rows in slices that hold a bounded amount of `text`."""
+    """A task's rows in slices of about `slice_bytes` of `text`, however they were batched."""
+    slices = []
     for batch in batches:
-        for offset, length in slice_bounds(batch["text"], slice_bytes, ROW_BYTES):
-            yield batch.slice(offset, length)
+        rows = pa.concat_batches([*slices[-1:], batch])
+        slices = [rows.slice(*at) for at in slice_bounds(rows["text"], slice_bytes, ROW_BYTES)]
+        yield from slices[:-1]
+    yield from slices[-1:]
 
 
 def map_slices(
@@ -93,6 +104,7 @@ def map_slices(
 
     It returns columns of `schema` by name. Those it leaves out are handed on from the slice.
     """
+    use_small_batches(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,7 @@ from scripflow.llm.frames import (
     labelled_sample,
     map_slices,
     slice_bounds,
+    use_small_batches,
     whole_text,
 )
 from scripflow.llm.linear import fit_sigmoid, sigmoid
@@ -147,6 +148,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The documents that score under `threshold`, with all their columns and without a shuffle."""
+    use_small_batches(documents.sparkSession)
     shared = broadcast_model(documents, model)
 
     def score(texts: pa.Array) -> pa.Array:

@@ -7,10 +7,21 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from scripflow.llm.frames import ids_and_texts, labelled_sample, look_up, slice_bounds
+from scripflow.llm.frames import (
+    BATCH_BYTES,
+    BATCH_SETTING,
+    ROW_BYTES,
+    ids_and_texts,
+    labelled_sample,
+    look_up,
+    slice_bounds,
+    text_slices,
+    use_small_batches,
+)
 from scripflow.llm.key_filter import KeyFilter
 from scripflow.llm.words import Words, mix
 from tests.llm.support import LABELS, blank_separated, documents
@@ -48,6 +59,25 @@ def test_slices_cover_all_texts_and_never_cut_one():
     assert list(slice_bounds(texts, 10)) == [(0, 2), (2, 2), (4, 1), (5, 3)]
 
 
+@pytest.mark.parametrize("batch_rows", [1, 7, 100])
+def test_slices_are_full_whatever_the_size_of_the_batches(batch_rows):
+    rows = pa.table({"text": [f"{number:02}" for number in range(100)]})
+    none = rows.to_batches()[0][:0]
+    slices = list(text_slices(iter([none, *rows.to_batches(batch_rows), none]), 10 * ROW_BYTES))
+    assert pa.Table.from_batches(slices) == rows
+    assert {len(part) for part in slices[:-1]} <= {9, 10}
+    assert not list(text_slices(iter([none])))
+
+
+def test_batches_are_small_unless_the_session_says_otherwise(spark):
+    spark.conf.set(BATCH_SETTING, 123_456)
+    use_small_batches(spark)
+    assert spark.conf.get(BATCH_SETTING) == "123456"
+    spark.conf.unset(BATCH_SETTING)
+    use_small_batches(spark)
+    assert spark.conf.get(BATCH_SETTING) == str(BATCH_BYTES)
+
+
 def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark):
     # Made up: a text that is cut off inside a character.
     broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61C3' AS string) AS text")
