@@ -4,8 +4,8 @@ The pieces come from an existing vocabulary and never change. Its scores weight
 and expectation-maximisation over all training words adapts those weights to the corpus. No piece
 crosses a word boundary, so a document's marginal probability is the product of its words'.
 
-Word counts stay in a distributed table. Only its commonest words are broadcast, which keeps every
-hot key out of the shuffle. All other words are looked up by a join.
+Word counts stay in a distributed table. Only its commonest short words are broadcast, which keeps
+those hot keys out of the shuffle. All other words are looked up by a join.
 """
 
 from __future__ import annotations
