@@ -22,6 +22,9 @@ REPORTS = {
     "exact-duplicates": queries.exact_duplicates,
     "articles": queries.page_articles,
     "likelihoods": queries.document_likelihoods,
+    "manifest": queries.document_manifest,
+    "chats": queries.training_chats,
+    "search": queries.benchmark_search,
 }
 
 

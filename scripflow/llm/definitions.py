@@ -45,3 +45,33 @@ reached(doc_id, other) AS (
 SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY doc_id, n_shingles"""
+
+_TERMS = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"""
+
+BENCHMARK_SEARCH = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, {_TERMS} AS term FROM documents)
+    GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY ALL),
+corpus AS (SELECT count(*) AS size, sum(n) AS total FROM lengths),
+norms AS (SELECT doc_id, 10 + 90 * n * size // total AS norm FROM lengths, corpus),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * size + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, corpus
+    GROUP BY term, size),
+scores AS (
+    SELECT item_id, doc_id,
+        sum(weight * (1000000000 * tf // (1000 * tf + 8 * norm)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, {_TERMS} AS term FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL)
+SELECT item_id,
+    (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank,
+    doc_id,
+    score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10"""

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scripflow.errors import InputError
+from scripflow.llm.chat_format import format_chats
+from scripflow.llm.chat_layouts import canonical_turns
 from scripflow.llm.decontamination import benchmark_overlaps
 from scripflow.llm.exact_duplicates import exact_duplicate_groups
 from scripflow.llm.identifiers import KINDS
@@ -20,10 +22,12 @@ from scripflow.llm.language import fit_languages, identify_languages
 from scripflow.llm.lattice import read_piece_scores
 from scripflow.llm.likelihood import fit_corpus_model, score_likelihood
 from scripflow.llm.main_text import extract_main_text
+from scripflow.llm.manifest import build_manifest
 from scripflow.llm.mixing import cycling_weights, plan_mix
 from scripflow.llm.near_duplicates import NearDuplicateSettings, near_duplicate_groups
 from scripflow.llm.quality import fit_quality, score_quality
 from scripflow.llm.sanitisation import find_personal_data
+from scripflow.llm.search import rank_documents
 from scripflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 # The score from which a classifier predicts label 1.
@@ -148,6 +152,21 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle root of the documents, and for each of them a proof that it belongs."""
+    return build_manifest(read(spark, folder, "documents"))
+
+
+def training_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as training text, with a loss mask over what the assistant says."""
+    return format_chats(canonical_turns(read(spark, folder, "conversations")))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    return rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
 def _held_out(fold: tuple[int, int]) -> Column:
     folds, held = fold
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(held).alias("held_out")
