@@ -3,7 +3,8 @@
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder with the tables
 `documents`, `labels` and `benchmark`. All stages but the last return the rows of `docs` that they
 keep, with all their columns. None of them drops a row for being null or empty in some column,
-except as a duplicate, and an empty table stays empty.
+except as a duplicate, and an empty table stays empty. Texts of any length are read whole. Further
+columns are handed on untouched whatever their names, except that the last stage replaces `epoch`.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source to its weight. Adds the `epoch` of each row, from 1."""
+    """Repeat or thin out each source to its weight. Adds or replaces each row's `epoch`, from 1."""
     return mix_sources(docs, cycling_weights(docs, WEIGHT_CYCLE))
 
 

@@ -21,6 +21,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 ROWS_PER_TASK = "spark.scripflow.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
+# Spark's default of 64 MB for a batch sent to Python is held several times over outside the heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 # A narrow table is broadcast if it has at most this many tasks' worth of rows, and if its values
 # of varying size take at most this many bytes.
 BROADCAST_TASKS = 5
@@ -41,6 +43,7 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.codegen.cache.maxEntries": "4000",
+        BATCH_SETTING: str(BATCH_BYTES),
     }
     builder = SparkSession.builder.appName("scripflow").config(map=defaults | (conf or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
