@@ -10,12 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from scripflow.session import (
+    BATCH_BYTES,
+    BATCH_SETTING,
     broadcast_if_small,
     fits_broadcast,
     in_one_wave,
@@ -29,8 +31,9 @@ from scripflow.session import (
 SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, which bounds the rows of a slice too.
 ROW_BYTES = 1 << 10
-# Spark's default of 64 MB a batch is held several times over outside each task's heap.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+# The Bloom filter of a list of keys: rows of 64 words of 64 bits, and at most 64 MB of them.
+FILTER_KEYS_PER_ROW = 256
+MAX_FILTER_ROWS = 1 << 17
 ROW_KEY = "row_key struct<doc_id: long, text_hash: long>"
 
 Model = TypeVar("Model")
@@ -69,10 +72,16 @@ class _WithCode:
         return pickle.loads, (self.packed,)
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Send rows to Python `BATCH_BYTES` at a time, unless the session names a size of its own."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+def store_pass(rows: DataFrame) -> DataFrame:
+    """Materialize a pass over texts, in small batches unless the session names its own size."""
+    conf = rows.sparkSession.conf
+    if conf.get(BATCH_SETTING, None) is not None:
+        return materialize(rows)
+    conf.set(BATCH_SETTING, BATCH_BYTES)
+    try:
+        return materialize(rows)
+    finally:
+        conf.unset(BATCH_SETTING)
 
 
 def slice_bounds(texts: pa.Array, limit: int, row_bytes: int = 0) -> Iterator[tuple[int, int]]:
@@ -104,7 +113,6 @@ def map_slices(
 
     It returns columns of `schema` by name. Those it leaves out are handed on from the slice.
     """
-    use_small_batches(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,15 +197,54 @@ def look_up(
 
 
 def without(documents: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
-    """The documents whose `key` is not in the single column of `rejected`."""
-    return _match(documents, key, rejected, "left_anti")
+    """The documents whose `key` is not in the single column of `rejected`.
+
+    A short list is broadcast. Of a longer one a Bloom filter is, and only the rows that it suspects
+    are shuffled to be settled.
+    """
+    return _match(documents, key, rejected, keep_listed=False)
 
 
 def among(documents: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """The documents whose `key` is in the single column of `wanted`."""
-    return _match(documents, key, wanted, "left_semi")
+    """The documents whose `key` is in the single column of `wanted`, found as by `without`."""
+    return _match(documents, key, wanted, keep_listed=True)
 
 
-def _match(documents: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+def _match(documents: DataFrame, key: Column, keys: DataFrame, keep_listed: bool) -> DataFrame:
     packed = documents.select(key.alias("key"), F.struct("*").alias("row"))
-    return packed.join(broadcast_if_small(keys.toDF("key")), "key", how).select("row.*")
+    keys = materialize(keys.toDF("key"))
+    small, count = in_one_wave(keys).agg(fits_broadcast(keys), F.count("*")).first()
+    if small:
+        how = "left_semi" if keep_listed else "left_anti"
+        return packed.join(F.broadcast(in_one_wave(keys)), "key", how).select("row.*")
+    tested, listed = _with_suspects(packed, keys, count), materialize(keys.groupBy("key").count())
+    # Spark would push a semi or an anti join below the filter, and shuffle every row for it.
+    if keep_listed:
+        return look_up(tested.where("suspect"), listed, "key", "count").select("row.*")
+    settled = look_up(tested.where("suspect"), listed, "key", "count", "left")
+    cleared = settled.where("count IS NULL")
+    return tested.where("NOT suspect").select("row").union(cleared.select("row")).select("row.*")
+
+
+def _with_suspects(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """Add `suspect`, true at least where the `key` is listed. A key sets 5 bits of one word."""
+    size = min(count // FILTER_KEYS_PER_ROW + 1, MAX_FILTER_ROWS)
+    digits = [f"int(shiftright(xxhash64(key), {shift}) & 63)" for shift in range(0, 36, 6)]
+    places = (
+        f"shiftrightunsigned(xxhash64(key), 36) % {size} AS line",
+        f"{digits[0]} AS word",
+        " | ".join(f"shiftleft(1L, {digit})" for digit in digits[1:]) + " AS bits",
+    )
+    lines = materialize(
+        keys.selectExpr(*places)
+        .groupBy("line", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy("line")
+        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS filled"))
+        .selectExpr("line", "transform(sequence(0, 63), word -> nvl(filled[word], 0)) AS words")
+    )
+    return (
+        rows.selectExpr("*", *places)
+        .join(F.broadcast(lines), "line", "left")
+        .selectExpr(*rows.columns, "(nvl(words[word], 0) & bits) = bits AS suspect")
+    )

@@ -82,7 +82,7 @@ def build_manifest(
 
 
 def verify_leaves(manifest: DataFrame, leaf: str) -> DataFrame:
-    """Add the `folded_root` that each proof gives for the column `leaf`, and whether it is right."""
+    """Add the `folded_root` that each proof gives for the column `leaf`, and `verified`."""
 
     def climb(digest: Column, step: Column) -> Column:
         return _sha256(step["before"], digest, step["after"])
@@ -116,7 +116,7 @@ def audit_copy(
 def _with_paths(
     nodes: DataFrame, settings: ManifestSettings, above: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """For nodes with a `tree` and a `rank` in it: the `tree`, the `node` and its `path` to the root.
+    """For nodes with a `tree` and a `rank` in it: the `tree`, the `node` and its whole `path`.
 
     `above` gives the paths of the trees' tops.
     """

@@ -29,6 +29,7 @@ from scripflow.llm.frames import (
     ids_and_texts,
     look_up,
     map_slices,
+    store_pass,
     whole_text,
     without,
 )
@@ -69,7 +70,7 @@ def near_duplicate_groups(
     is one shingle. A null, empty or blank text is linked with nothing, and so is a row with a null
     id, whose component is null. An id that is the smallest of several texts joins their groups.
     """
-    sketches = materialize(_sketches(documents, settings))
+    sketches = store_pass(_sketches(documents, settings))
     sets = materialize(
         sketches.where("fingerprint IS NOT NULL")
         .groupBy("fingerprint")
@@ -173,7 +174,7 @@ def _components(
     nodes = broadcast_if_small(members.select(F.col("node").alias("doc_id")).distinct())
     candidates = documents.select(document_id(), whole_text()).join(nodes, "doc_id", "left_semi")
     schema = "node long, size long, fingerprint binary, shingles array<long>"
-    sets = materialize(map_slices(candidates, full_sets, schema))
+    sets = store_pass(map_slices(candidates, full_sets, schema))
     if count_stored(sets) > count_stored(nodes):
         sets = materialize(sets.dropDuplicates(["node", "fingerprint"]))
     members = look_up(members, pools, "pool", "members")
@@ -258,7 +259,7 @@ def _links(members: DataFrame, sets: DataFrame, settings: NearDuplicateSettings)
         return pa.table({"node": nodes[nodes != firsts], "root": firsts[nodes != firsts]})
 
     routes = members.select("pool", F.explode("tiles").alias("tile"), "node", "size")
-    return (
+    return store_pass(
         sets.select("node", "size", "shingles")
         .join(broadcast_if_small(routes), ["node", "size"])
         .repartition(task_count(members.sparkSession), "pool", "tile")

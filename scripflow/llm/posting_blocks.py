@@ -102,7 +102,8 @@ class Segment:
         seen = np.zeros(len(self.columns["sizes"]), bool)
         while len(order := order[bounds[order] >= threshold()]):
             reached = np.zeros(len(seen), bool)
-            reached[self.columns["members"][_ranges(self.first_member, blocks[order[:wave]])]] = True
+            opened = _ranges(self.first_member, blocks[order[:wave]])
+            reached[self.columns["members"][opened]] = True
             yield np.flatnonzero(reached & ~seen)
             seen |= reached
             order, wave = order[wave:], 4 * wave

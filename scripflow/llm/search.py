@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from scripflow.llm.frames import broadcast_model, ids_and_texts, map_slices, whole_text
+from scripflow.llm.frames import broadcast_model, ids_and_texts, map_slices, store_pass, whole_text
 from scripflow.llm.key_filter import KeyFilter
 from scripflow.llm.posting_blocks import FULL_IMPACT, Columns, Segment, block_postings, term_vectors
 from scripflow.llm.words import Words, joined_bytes, lists
@@ -98,7 +98,7 @@ def build_index(
         return _one_row({"doc_ids": part["doc_id"], "lengths": words.counts, **matrix})
 
     texts = ids_and_texts(documents)
-    vectors = materialize(map_slices(texts, vectorise, VECTORS, settings.segment_bytes))
+    vectors = store_pass(map_slices(texts, vectorise, VECTORS, settings.segment_bytes))
     lengths = vectors.select(F.explode("lengths").alias("terms"))
     size, total = lengths.selectExpr("count_if(terms > 0)", "greatest(sum(terms), 1)").first()
     rarity = F.log(F.lit(2.0 * size + 2) / (2 * F.sum("holders") + 1))
@@ -188,7 +188,7 @@ def _best_of_each_task(segments: DataFrame, batch: DataFrame, hits: int) -> Data
             found = {"doc_id": pa.array(ids, mask=is_null > 0), "score": -negated}
             yield pa.record_batch({"item_id": items.combine_chunks().take(owners), **found})
 
-    found = materialize(segments.mapInArrow(run, "item_id long, doc_id long, score long"))
+    found = store_pass(segments.mapInArrow(run, "item_id long, doc_id long, score long"))
     shared.unpersist()
     return found
 
@@ -212,7 +212,8 @@ def _impacts(vectors: Columns, size: int, total: int, settings: SearchSettings)
     share = settings.b_percent
     norms = [100 - share + share * length * size // total for length in vectors["lengths"].tolist()]
     counts = 1000 * vectors["counts"].astype(np.int64)
-    return FULL_IMPACT * counts // (counts + settings.k1_tenths * np.repeat(norms, vectors["sizes"]))
+    damping = settings.k1_tenths * np.repeat(norms, vectors["sizes"])
+    return FULL_IMPACT * counts // (counts + damping)
 
 
 def _one_row(columns: Columns) -> dict:

@@ -9,6 +9,7 @@ mark. Each class has an interpolated bigram model with three levels:
 `contexts` are the class's continuation counts, and `shared` is the continuation distribution of
 both classes together. An expression too rare to tell the classes apart gives its whole count to the
 level below. Both models then read it from the shared counts, so it adds no noise to their ratio.
+A piece that follows only one context stands in for the unseen ones.
 """
 
 from __future__ import annotations
@@ -24,39 +25,43 @@ from pyspark.sql import functions as F
 from scripflow.llm.frames import (
     ROW_BYTES,
     SLICE_BYTES,
+    among,
     binary_labels,
     broadcast_model,
     ids_and_texts,
     labelled_sample,
     map_slices,
     slice_bounds,
-    use_small_batches,
+    store_pass,
     whole_text,
+    without,
 )
 from scripflow.llm.linear import fit_sigmoid, sigmoid
+from scripflow.llm.minhash import shingle_sets
 from scripflow.llm.words import GOLDEN, Words, lists, mix, offsets_of
 from scripflow.session import broadcast_if_small, materialize
 
 STEM_CHARACTERS = 5
 BOUNDARY = 0
 CLASSES = ("ordinary", "toxic")
-# Training texts that agree in any of this many MinHashes count as variants of one text.
-FAMILY_HASHES = 4
-FAMILY_SHINGLE_WORDS = 5
+# A training text is compared with the first one that agrees with it in each of this many MinHashes.
+COPY_HASHES = 4
+COPY_SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """How the two models are fitted.
 
-    `per_class` bounds the labelled documents of each class that are learned from, and `table_rows`
-    the pieces and the bigrams that the broadcast model holds. An expression keeps counts of its own
-    if one class uses it `min_lift` times as often as the other, with a likelihood-ratio statistic
-    of at least `piece_evidence` or `bigram_evidence`.
+    `per_class` bounds the labelled documents of each class that are learned from, and with them the
+    model. One of them is left out only if `copy_percent` of its shingles are verified to be common
+    with an earlier one of its class; over 100, none is. An expression keeps counts of its own if
+    one class uses it `min_lift` times as often as the other, with a likelihood-ratio statistic of
+    at least `piece_evidence` or `bigram_evidence`.
     """
 
     per_class: int = 8_000
-    table_rows: int = 300_000
+    copy_percent: int = 80
     discount: float = 0.75
     min_lift: float = 4.0
     piece_evidence: float = 11.0
@@ -113,7 +118,7 @@ def fit_toxicity(
     text scores 0.
     """
     sample = labelled_sample(documents, binary_labels(labels), settings.per_class)
-    sample = _one_of_each_family(materialize(sample))
+    sample = _without_near_copies(materialize(sample), settings.copy_percent)
     models = _fit_class_models(sample, settings)
     shared = broadcast_model(documents, models)
 
@@ -148,7 +153,6 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The documents that score under `threshold`, with all their columns and without a shuffle."""
-    use_small_batches(documents.sparkSession)
     shared = broadcast_model(documents, model)
 
     def score(texts: pa.Array) -> pa.Array:
@@ -176,30 +180,42 @@ def _bigram_keys(contexts: np.ndarray, pieces: np.ndarray) -> np.ndarray:
     return contexts * GOLDEN.view(np.int64) + pieces
 
 
-def _one_of_each_family(sample: DataFrame) -> DataFrame:
-    """Drop variants of a training text, whose every phrase would look typical of its class."""
+def _without_near_copies(sample: DataFrame, percent: int) -> DataFrame:
+    """Drop near copies of a training text, whose every phrase would look typical of its class."""
 
     def minimums(part: pa.RecordBatch) -> dict:
-        hashes, counts = Words.alphanumeric(part["text"]).shingles(FAMILY_SHINGLE_WORDS)
-        least = np.tile(np.arange(FAMILY_HASHES, dtype=np.uint64), (len(counts), 1))
+        hashes, counts = shingle_sets(part["text"], COPY_SHINGLE_WORDS)
+        least = np.tile(np.arange(COPY_HASHES, dtype=np.uint64), (len(counts), 1))
         variants = mix(hashes[:, None] + least[0])
         least[counts > 0] = np.minimum.reduceat(variants, offsets_of(counts)[:-1][counts > 0])
-        return {"hashes": lists(np.full(len(counts), FAMILY_HASHES), least.view(np.int64).ravel())}
+        return {"hashes": lists(np.full(len(counts), COPY_HASHES), least.view(np.int64).ravel())}
 
-    first_in_all = (
+    def full_sets(part: pa.RecordBatch) -> dict:
+        hashes, counts = shingle_sets(part["text"], COPY_SHINGLE_WORDS)
+        return {"shingles": lists(counts, hashes.view(np.int64))}
+
+    # The sample bounds every window, and with it the pairs.
+    pairs = broadcast_if_small(
         map_slices(sample, minimums, "doc_id long, label int, hashes array<long>")
         .select("doc_id", "label", F.explode("hashes").alias("hash"))
-        .groupBy("label", "hash")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("doc_id")
-        .count()
-        .where(F.col("count") == FAMILY_HASHES)
+        .selectExpr("doc_id", "min(doc_id) OVER (PARTITION BY label, hash) AS earlier")
+        .where("earlier < doc_id")
+        .distinct()
+    )
+    paired = among(sample, F.col("doc_id"), pairs.selectExpr("explode(array(doc_id, earlier))"))
+    sets = store_pass(map_slices(paired, full_sets, "doc_id long, shingles array<long>"))
+    common = F.size(F.array_intersect("shingles", "theirs")).cast("long")
+    both = F.size("shingles").cast("long") + F.size("theirs")
+    copies = (
+        sets.join(pairs, "doc_id")
+        .join(sets.toDF("earlier", "theirs").hint("merge"), "earlier")
+        .where((100 + percent) * common >= percent * F.greatest(both, F.lit(1)))
     )
-    return sample.join(broadcast_if_small(first_in_all), "doc_id", "left_semi")
+    return without(sample, F.col("doc_id"), copies.select("doc_id"))
 
 
 def _fit_class_models(sample: DataFrame, settings: ToxicitySettings) -> ClassModels:
-    counts = materialize(
+    counts = store_pass(
         map_slices(sample, _count_bigrams, "context long, piece long, ordinary long, toxic long")
         .groupBy("context", "piece")
         .agg(*(F.sum(name).alias(name) for name in CLASSES))
@@ -251,8 +267,6 @@ def _telling_bigrams(counts: DataFrame, settings: ToxicitySettings) -> DataFrame
         counts.where("ordinary + toxic > 1")
         .join(broadcast_if_small(totals), "context")
         .where(evidence >= settings.bigram_evidence)
-        .orderBy(evidence.desc(), "context", "piece")
-        .limit(settings.table_rows)
     )
 
 
@@ -270,12 +284,8 @@ def _continuation_counts(
     found = pieces.agg(*sums, F.count("*").alias("pieces")).first().asDict()
     totals = {name: total or 1 for name, total in found.items()}
     evidence = _evidence(*(F.lit(totals[name]) for name in CLASSES), settings.min_lift)
-    listed = (
-        pieces.withColumn("telling", (evidence >= settings.piece_evidence).cast("int"))
-        .where("shared > 1")
-        .orderBy(F.desc("telling"), F.desc("shared"), "piece")
-        .limit(settings.table_rows)
-    )
+    telling = (evidence >= settings.piece_evidence).cast("int")
+    listed = pieces.withColumn("telling", telling).where("shared > 1")
     return listed.toArrow().to_pandas().set_index("piece"), totals
 
 

@@ -1,7 +1,9 @@
-"""The data folders that the tests of the corpus operators read."""
+"""The data folders and session settings of the tests of the corpus operators."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import pytest
 
 
@@ -15,3 +17,19 @@ def corpus(test_data) -> str:
 def large_corpus(test_data) -> str:
     """A folder with enough labelled documents to measure accuracy."""
     return f"{test_data}/sf0.1"
+
+
+@pytest.fixture
+def with_conf(spark) -> Iterator[Callable[[str, str | None], None]]:
+    """Sets or unsets session settings for one test."""
+    before = {}
+
+    def put(name: str, value: str | None) -> None:
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.unset(name)
+        if value is not None:
+            spark.conf.set(name, value)
+
+    yield put
+    for setting in list(before.items()):
+        put(*setting)

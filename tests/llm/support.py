@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 import re
 import string
@@ -115,3 +117,13 @@ def by_sql(statement: str, rows: Iterable) -> pa.Table:
     with duckdb.connect() as database:
         database.register("documents", arrow_table(rows, DOCUMENTS))
         return pa.table(database.sql(statement))
+
+
+def shuffled_rows(collected: DataFrame, by: str = "") -> list[int]:
+    """The rows in each shuffle of a query that has been collected, or in each one `by` a column."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        collected.explain("formatted")
+    plan = printed.getvalue()
+    wanted = re.findall(rf"\((\d+)\) Exchange\n.*\nArguments: \w+\({by}", plan)
+    stages = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)\)\n.*Exchange \((\d+)\)", plan)
+    return [int(float(count)) for count, exchange in stages if exchange in wanted]

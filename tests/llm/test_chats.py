@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from scripflow.errors import InputError
 from scripflow.llm import queries
 from scripflow.llm.chat_format import ChatTemplate, format_chats, read_chats
-from scripflow.llm.chat_layouts import Layout, Turn, canonical_turns, layout_census, unmapped_records
+from scripflow.llm.chat_layouts import (
+    Layout,
+    Turn,
+    canonical_turns,
+    layout_census,
+    unmapped_records,
+)
 from tests.llm.support import CLASHING, LONG_TEXT
 from tests.support import frame, grouped, records, stored
 
@@ -46,7 +52,8 @@ RECORDS = [
 
 def turns_by_chat(rows) -> dict:
     ordered = sorted(
-        records(rows), key=lambda r: (r["turn"] is None, r["turn"], r["role"] or "", r["text"] or "")
+        records(rows),
+        key=lambda r: (r["turn"] is None, r["turn"], r["role"] or "", r["text"] or ""),
     )
     chats = grouped(ordered, "conv_id").items()
     return {chat: [(r["role"] or "", r["text"] or "") for r in own] for chat, own in chats}

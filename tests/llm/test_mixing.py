@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from scripflow.llm import queries
 from scripflow.llm.mixing import MixSettings, cycling_weights, mix_sources, plan_mix
@@ -55,6 +56,18 @@ def test_a_smaller_mix_lies_inside_a_larger_one_however_the_rows_are_split(spark
     assert set(small) < set(large) < set(range(24_000))
 
 
+def test_thresholds_take_what_sorting_by_hash_would_and_replace_an_epoch_column(spark, skewed):
+    hot = skewed.where("source = 'hot'").withColumn("epoch", F.lit("mine"))
+    mixed = mix_sources(hot, frame(spark, [("hot", 1.0)], WEIGHTS), MixSettings(share=0.37))
+    budget, prefix = 0.37 * 60_000, []
+    for row in hot.orderBy(F.expr("shiftrightunsigned(xxhash64(42, doc_id), 4)")).collect():
+        if 2 * budget < len(row.text.split()):
+            break
+        budget -= len(row.text.split())
+        prefix.append((row.doc_id, 1))
+    assert sorted(mixed.select("doc_id", "epoch").collect()) == sorted(prefix)
+
+
 def test_the_query_comes_near_every_target(spark, corpus):
     texts = {row["doc_id"]: row["text"] for row in stored(corpus, "documents")}
     mix = queries.source_mix(spark, corpus)

@@ -12,19 +12,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scripflow.llm.frames import (
-    BATCH_BYTES,
-    BATCH_SETTING,
     ROW_BYTES,
+    among,
     ids_and_texts,
     labelled_sample,
     look_up,
+    row_key,
     slice_bounds,
+    store_pass,
     text_slices,
-    use_small_batches,
+    without,
 )
 from scripflow.llm.key_filter import KeyFilter
 from scripflow.llm.words import Words, mix
-from tests.llm.support import LABELS, blank_separated, documents
+from scripflow.session import BATCH_BYTES, BATCH_SETTING, ROWS_PER_TASK
+from tests.llm.support import LABELS, blank_separated, documents, shuffled_rows
 from tests.support import frame, grouped, records
 
 TEXTS = st.lists(st.text("aAbé9İẞ梦🙂́ \0.- \t\n\x0b\x1c", max_size=40), min_size=1)
@@ -69,13 +71,27 @@ def test_slices_are_full_whatever_the_size_of_the_batches(batch_rows):
     assert not list(text_slices(iter([none])))
 
 
-def test_batches_are_small_unless_the_session_says_otherwise(spark):
-    spark.conf.set(BATCH_SETTING, 123_456)
-    use_small_batches(spark)
-    assert spark.conf.get(BATCH_SETTING) == "123456"
-    spark.conf.unset(BATCH_SETTING)
-    use_small_batches(spark)
-    assert spark.conf.get(BATCH_SETTING) == str(BATCH_BYTES)
+@pytest.mark.parametrize("own_size", [None, "1000000"])
+def test_a_pass_has_small_batches_and_leaves_the_session_as_it_was(spark, with_conf, own_size):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    with_conf(BATCH_SETTING, own_size)
+    texts = spark.range(200, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    largest = max(store_pass(texts.mapInArrow(sizes, "bytes long")).collect()).bytes
+    assert largest == pytest.approx(int(own_size or BATCH_BYTES), abs=200_000)
+    assert spark.conf.get(BATCH_SETTING, None) == own_size
+
+
+@pytest.mark.parametrize("match", [without, among])
+def test_a_long_list_of_keys_shuffles_only_the_rows_that_it_suspects(spark, with_conf, match):
+    with_conf(ROWS_PER_TASK, "20")
+    with_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(20_000).selectExpr("nullif(id, 1) AS doc_id", "string(id) AS text")
+    found = match(rows, row_key(), rows.where("doc_id % 20 = 0").select(row_key()))
+    expected = [n for n in range(20_000) if (n % 20 == 0) == (match is among)]
+    assert sorted(int(row.text) for row in found.collect()) == expected
+    assert 1_000 <= max(shuffled_rows(found)) < 1_200
 
 
 def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark):
