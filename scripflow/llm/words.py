@@ -18,6 +18,17 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
 MIX_SECOND = np.uint64(0x94D049BB133111EB)
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# The ranges of code points, ends excluded, of the scripts that are written without spaces.
+UNSPACED = (
+    (0x0E00, 0x0F00),  # Thai and Lao
+    (0x1000, 0x10A0),  # Myanmar
+    (0x1780, 0x1800),  # Khmer
+    (0x3005, 0x3100),  # Hiragana, Katakana and iteration marks
+    (0x3400, 0xA000),  # Han
+    (0xF900, 0xFB00),  # Han compatibility forms
+    (0xFF66, 0xFFA0),  # Half-width Katakana
+    (0x20000, 0x323B0),  # Han supplements
+)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -156,6 +167,21 @@ class Words:
         """Just the `chosen` words."""
         return replace(self, starts=self.starts[chosen], ends=self.ends[chosen])
 
+    def with_unspaced_cut(self) -> Words:
+        """The same words, cut so that each character of a script without spaces stands alone."""
+        leads = np.flatnonzero(self.data >= 0xE0)
+        if not len(leads):
+            return self
+        widths = 3 + (self.data[leads] >= 0xF0)
+        character, byte = expand(widths)
+        characters = self.data[leads[character] + byte].tobytes().decode()
+        points = np.frombuffer(characters.encode("utf-32-le"), np.uint32)
+        alone = np.searchsorted(np.ravel(UNSPACED), points, "right") % 2 == 1
+        cuts = np.union1d(leads[alone], (leads + widths)[alone])
+        cuts = cuts[np.searchsorted(self.starts, cuts) > np.searchsorted(self.ends, cuts, "right")]
+        starts, ends = (np.sort(np.append(own, cuts)) for own in (self.starts, self.ends))
+        return replace(self, starts=starts, ends=ends)
+
     def prefixes(self, characters: int) -> Words:
         """The same words, cut off after some code points."""
         following = np.append(~starts_character(self.data), False)

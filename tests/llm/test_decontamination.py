@@ -6,9 +6,13 @@ import random
 import re
 from itertools import combinations
 
-from scripflow.llm import queries
+import pytest
+
+from scripflow.llm import decontamination, queries
 from scripflow.llm.decontamination import (
     DecontaminationSettings,
+    alignments,
+    benchmark_items,
     benchmark_overlaps,
     drop_contaminated,
 )
@@ -45,6 +49,57 @@ def test_the_masks_hit_every_allowed_pattern_of_substitutions():
             assert seeds.search("".join("0" if at in changed else "1" for at in range(window)))
 
 
+def test_with_the_spare_masks_every_agreeing_word_lies_in_a_hit():
+    seeds = [
+        {at for at, mark in enumerate(mask, start) if mark == "1"}
+        for mask in DEFAULTS.masks + DEFAULTS.spare_masks
+        for start in range(16)
+    ]
+    for agreeing in map(set, combinations(range(16), 13)):
+        assert set().union(*filter(agreeing.issuperset, seeds)) == agreeing
+
+
+@pytest.mark.parametrize("stem_words", [6, 12, 25])
+def test_a_common_stem_does_not_pair_every_document_with_every_item(spark, stem_words):
+    stem, size = prose(1, stem_words), 1_500
+    items = [" ".join(stem + prose(-n, 12, 10**6)) for n in range(2, size + 2)]
+    texts = [" ".join(stem + prose(10**6 + n, 30, 10**6)) for n in range(size)]
+    benchmark = benchmark_items(frame(spark, enumerate(items), BENCHMARK))
+    pairs = alignments(documents(spark, texts + items[::100]), benchmark).count()
+    assert size // 100 <= pairs < (size if stem_words > 12 else 0) + size // 20
+
+
+def test_passages_that_many_items_share_flag_the_same_documents(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SHELF_WORDS", 100)
+    choose, stems = random.Random(2), [prose(1, 9, 30), prose(2, 12, 30), prose(3, 15, 30)]
+    items = [prose(n, n % 3, 4) + stems[n // 3 % 3] + prose(-n, n % 8, 4) for n in range(10, 55)]
+    texts = []
+    for number in range(150):
+        words = choose.choice(items) + prose(number, 3, 4)
+        texts.append(edited(words, choose.sample(range(len(words)), number % 7), number))
+    benchmark = frame(spark, enumerate(map(" ".join, items)), BENCHMARK)
+    settings = DecontaminationSettings(max_sharers=2)
+    found = by_id(benchmark_overlaps(documents(spark, texts), benchmark, settings), "overlaps")
+    expected = [{n for n, item in enumerate(items) if overlaps(t.split(), item)} for t in texts]
+    assert 50 < sum(map(bool, expected)) < 140
+    for number, quoted in enumerate(expected):
+        assert set(sorted(quoted)[:1]) <= {hit["item_id"] for hit in found[number]} <= quoted
+
+
+def test_scripts_without_spaces_and_short_items(spark):
+    question = "小明有七个苹果，吃了三个，还剩下几个苹果？"
+    items = [question, "Who wrote the first dictionary?", "Capital of Peru?", "東京"]
+    texts = [question, f"第1题：{question.replace('明', '红')}答：4", "小明有七个梨，他很高兴。"]
+    texts += ["So who wrote the first dictionary", "capital of PERU", "Lima, capital of Peru"]
+    texts += ["東京。"]
+    benchmark = frame(spark, enumerate(items), BENCHMARK)
+    found = by_id(benchmark_overlaps(documents(spark, texts), benchmark), "overlaps")
+    assert [[tuple(hit.values()) for hit in found[n]] for n in range(len(texts))] == [
+        *([(0, 0, 20, 18)], [(0, 4, 24, 17)], []),
+        *([(1, 3, 33, 5)], [(2, 0, 15, 3)], [], [(3, 0, 2, 2)]),
+    ]
+
+
 def test_overlaps_equal_those_of_all_alignments(spark, either_plan):
     choose = random.Random(1)
     items = [prose(seed, length, 40) for seed, length in enumerate([6, 9, 14, 16, 25, 40])]
