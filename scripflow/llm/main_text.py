@@ -3,6 +3,10 @@
 Each paragraph earns points for its length and its commas and passes them to its ancestors, less at
 each level. A container's score is its points less the share of its text that lies in links. The
 best container is kept, with the siblings that continue it.
+
+Class names and ids that speak of menus, adverts or comments only lower the points under them, so
+whatever wraps the best container is never removed for its name. Inside that container, a part goes
+only if a whole name marks it, or if a word of its name does and it is dense with links.
 """
 
 from __future__ import annotations
@@ -16,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scripflow.llm.frames import map_slices, whole_text
-from scripflow.llm.page_tree import CONTAINERS, HEADINGS, Element, TextBlock, parse_page
+from scripflow.llm.page_tree import (
+    CONTAINERS,
+    HEADINGS,
+    Element,
+    Mark,
+    TextBlock,
+    name_words,
+    parse_page,
+)
 from scripflow.session import spread
 
 COMMAS = ",，、،"
@@ -24,6 +36,8 @@ SENTENCE_ENDS = tuple(".!?。")
 # What a paragraph's nearest containers get of its points.
 INHERITED = (1, 1 / 2, 1 / 6, 1 / 9)
 LANDMARK_BONUS = 2.0
+# What is left of the points under a marked element. Any hint of reader comments counts as a name.
+WEIGHTS = {Mark.NONE: 1.0, Mark.HINTED: 0.25, Mark.NAMED: 0.001, Mark.TAGGED: 0.0}
 # What a sibling must score of the best container's score; more if it is styled differently.
 SIBLING_SHARE = 0.2
 UNLIKE_SIBLING_SHARE = 0.6
@@ -35,6 +49,7 @@ BOX_TITLE = re.compile(
 )
 # A group of blocks with more of its text in links is a list of links.
 MAX_LINK_DENSITY = 0.5
+MAX_HINTED_LINK_DENSITY = 0.25
 LINK_GROUPS = CONTAINERS - {"td"} | {"dl", "ol", "table", "ul"}
 
 
@@ -57,12 +72,40 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_blocks(html: str) -> list[str]:
     """The text blocks of a page's article, in page order. Of equal containers the first wins."""
     elements, blocks = parse_page(html)
-    blocks = _without_furniture(elements, blocks)
-    if not blocks:
-        return []
-    _measure(elements, blocks)
-    _pass_points(elements, blocks)
-    best = _widen(max(filter(_is_container, elements), key=_score))
+    _read_titles(elements, blocks)
+    found = _article(elements, blocks)
+    if found or any(element.tag == "article" and not element.mark for element in elements):
+        return found
+    # The names have left nothing, so the page is scored without them. One block is still a notice.
+    for element in elements:
+        if element.mark < Mark.TAGGED and not element.discussion:
+            element.mark = Mark.NONE
+    found = _article(elements, blocks)
+    return found if len(found) > 1 else []
+
+
+def _read_titles(elements: list[Element], blocks: list[TextBlock]) -> None:
+    """Let headings correct the marks: they give away some boxes, and explain the ids of others."""
+    titles = {block.element: block.text for block in blocks if block.element.tag in HEADINGS}
+    for before, title in pairwise(elements):
+        if text := titles.get(title):
+            opens_box = title.parent is before and before.tag in ("div", "section")
+            if title.tag == "h1" or not BOX_TITLE.fullmatch(text):
+                for element in (title, before) if opens_box else (title,):
+                    if element.anchor and element.anchor == name_words(text):
+                        element.mark = Mark.NONE
+            elif opens_box and not before.landmark:
+                before.mark, before.discussion = Mark.NAMED, True
+
+
+def _article(elements: list[Element], blocks: list[TextBlock]) -> list[str]:
+    """Find the best container, clear what wraps it, and choose again without the furniture."""
+    best = _best_container(elements, blocks)
+    for wrapper in (best, *_ancestors(best)):
+        wrapper.mark = Mark.NONE
+    covered = _under_marks(elements, Mark.NAMED)
+    blocks = [block for block in blocks if block.element not in covered]
+    best = _widen(_best_container(elements, blocks))
 
     kept, link_lists = {best}, _link_lists(elements)
     for element in elements[1:]:
@@ -72,41 +115,39 @@ def main_blocks(html: str) -> list[str]:
     return [block.text for block in blocks if block.element in kept or _is_loose_prose(block, best)]
 
 
-def _without_furniture(elements: list[Element], blocks: list[TextBlock]) -> list[TextBlock]:
-    """Leave out menus, adverts and the like, except what only wraps the page's article."""
-    titles = {b.element for b in blocks if b.element.tag != "h1" and BOX_TITLE.fullmatch(b.text)}
-    for box, title in pairwise(elements):
-        if title in titles and title.parent is box and box.tag in ("div", "section"):
-            box.furniture |= title.tag in HEADINGS and not box.landmark
-    covered = _under_furniture(elements)
-    landmarks = [element for element in elements if element.landmark and not element.furniture]
-    if all(element in covered or element.tag == "h1" for element in landmarks):
-        _unwrap(elements, blocks, [element for element in landmarks if element in covered])
-        covered = _under_furniture(elements)
-    return [block for block in blocks if block.element not in covered]
+def _best_container(elements: list[Element], blocks: list[TextBlock]) -> Element:
+    _weigh(elements)
+    _measure(elements, blocks)
+    _pass_points(elements, blocks)
+    rivals = (own for own in elements if _is_container(own) and own.mark < Mark.NAMED)
+    return max((elements[0], *rivals), key=_score)
 
 
-def _unwrap(elements: list[Element], blocks: list[TextBlock], landmarks: list[Element]) -> None:
-    """Acquit the wrappers of the largest landmark, if they hold most of the page's prose."""
-    _measure(elements, [block for block in blocks if block.linked < len(block.text) / 2])
-    if landmark := max(landmarks, key=lambda element: element.characters, default=None):
-        for wrapper in _ancestors(landmark):
-            most = wrapper.blocks > 1 and 2 * wrapper.characters > elements[0].characters
-            if most and (wrapper.tag in CONTAINERS or landmark.tag == "main"):
-                wrapper.furniture = False
+def _weigh(elements: list[Element]) -> None:
+    """Multiply the weights down the tree. If all landmarks are under marks, those only hint."""
+    covered = _under_marks(elements, Mark.HINTED)
+    landmarks = {e for e in elements if e.landmark and not e.mark and e.tag != "h1"}
+    rescued, in_comments = landmarks if landmarks <= covered else (), set()
+    for element in elements[1:]:
+        mark = Mark.NAMED if element.mark == Mark.HINTED and element.discussion else element.mark
+        element.weight = element.parent.weight * WEIGHTS[mark]
+        if element.parent in in_comments or (element.discussion and element.mark >= Mark.NAMED):
+            in_comments.add(element)
+        elif element in rescued and (element.weight or element.tag == "main"):
+            element.weight = WEIGHTS[Mark.HINTED]
 
 
-def _under_furniture(elements: list[Element]) -> set[Element]:
+def _under_marks(elements: list[Element], least: Mark) -> set[Element]:
     covered = set()
     for element in elements:
-        if element.furniture or element.parent in covered:
+        if element.mark >= least or element.parent in covered:
             covered.add(element)
     return covered
 
 
 def _measure(elements: list[Element], blocks: list[TextBlock]) -> None:
     for element in elements:
-        element.blocks = element.characters = element.linked = 0
+        element.blocks = element.characters = element.linked = element.points = 0
     for block in blocks:
         block.element.blocks += 1
         block.element.characters += len(block.text)
@@ -124,7 +165,7 @@ def _pass_points(elements: list[Element], blocks: list[TextBlock]) -> None:
     for block in blocks:
         length, container = len(block.text), nearest[block.element]
         points = min(length / 25, 1) + length / 100 + sum(map(block.text.count, COMMAS))
-        points *= max(1 - block.linked / length, 0)
+        points *= max(1 - block.linked / length, 0) * block.element.weight
         for share in INHERITED:
             if container:
                 container.points += share * points
@@ -154,7 +195,7 @@ def _widen(best: Element) -> Element:
 
 def _continues(sibling: Element, best: Element) -> bool:
     """Whether a sibling is built like the best container, or scores well beside it."""
-    if sibling.link_density > MAX_LINK_DENSITY:
+    if sibling.link_density > _allowed_link_density(sibling):
         return False
     if sibling.tag == "h1":
         return True
@@ -162,13 +203,14 @@ def _continues(sibling: Element, best: Element) -> bool:
     if alike and (best.classes or best.tag == "section"):
         return True
     share = SIBLING_SHARE if alike or sibling.landmark else UNLIKE_SIBLING_SHARE
-    return sibling.landmark >= best.landmark and _score(sibling) >= share * _score(best) > 0
+    as_likely = sibling.landmark >= best.landmark and not sibling.mark
+    return as_likely and _score(sibling) >= share * _score(best) > 0
 
 
 def _is_loose_prose(block: TextBlock, best: Element) -> bool:
     """Whether a block is a heading or a sentence beside a container that is not marked as whole."""
     beside = best.parent in (block.element, block.element.parent) and not best.landmark
-    if not beside or block.linked > len(block.text) / 4:
+    if not beside or block.element.mark or block.linked > len(block.text) / 4:
         return False
     sentence = len(block.text) > 80 or block.text.endswith(SENTENCE_ENDS)
     return block.element.tag in HEADINGS or block.element.tag == "p" and sentence
@@ -179,8 +221,8 @@ def _link_lists(elements: list[Element]) -> set[Element]:
     found, taken_out = set(), {element: [0, 0] for element in elements}
     for element in reversed(elements[1:]):
         characters, linked = taken_out[element]
-        allowed = MAX_LINK_DENSITY * (element.characters - characters)
-        if element.tag in LINK_GROUPS and element.linked - linked > allowed:
+        allowed = _allowed_link_density(element) * (element.characters - characters)
+        if (element.tag in LINK_GROUPS or element.mark) and element.linked - linked > allowed:
             found.add(element)
             characters, linked = element.characters, element.linked
         taken_out[element.parent][0] += characters
@@ -188,6 +230,10 @@ def _link_lists(elements: list[Element]) -> set[Element]:
     return found
 
 
+def _allowed_link_density(element: Element) -> float:
+    return MAX_HINTED_LINK_DENSITY if element.mark else MAX_LINK_DENSITY
+
+
 def _ancestors(element: Element) -> Iterator[Element]:
     while element := element.parent:
         yield element

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 from html.parser import HTMLParser
 
 # HTML elements by what they do to the text around them.
@@ -40,21 +41,47 @@ FURNITURE_WORDS = frozenset(
 )
 DISCUSSION_WORDS = frozenset("comment comments discussion disqus replies reply respond".split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# Words that only say where or what shape an element is, as in `top-ad-slot`.
+FILLER_WORDS = ARTICLE_WORDS | frozenset(
+    "area articles bar block body bottom box buttons container form global inner item links list "
+    "outer page panel posts primary reader section site slot stories text thread top unit user "
+    "wrap wrapper".split()
+)
+# Words that also end the names of topics, as in `binary-search`.
+EVERYDAY_WORDS = frozenset("discussion foot related search sharing side social".split())
+CONJUNCTIONS = frozenset(("and", "with"))
 # Class names that describe a state or a topic, such as `has-sidebar`, and not the element.
 MODIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with|without)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Mark(IntEnum):
+    """How surely its markup says that an element is no part of an article."""
+
+    NONE = 0
+    # One word of a name, as in `side-effects`.
+    HINTED = 1
+    # A whole name, as in `cookie-notice`.
+    NAMED = 2
+    TAGGED = 3
+
+
 @dataclass(eq=False)
 class Element:
-    """A block element. The counts cover the text of its whole subtree."""
+    """A block element. The counts cover the text of its whole subtree.
+
+    `anchor` has the words of its id, if nothing else marks it.
+    """
 
     tag: str
     parent: Element | None = None
     classes: str = ""
-    furniture: bool = False
+    mark: Mark = Mark.NONE
     landmark: bool = False
+    discussion: bool = False
+    anchor: tuple[str, ...] = ()
+    weight: float = 1.0
     blocks: int = 0
     characters: int = 0
     linked: int = 0
@@ -76,7 +103,7 @@ class TextBlock:
 
 
 def parse_page(html: str) -> tuple[list[Element], list[TextBlock]]:
-    """A page's elements, parents first, and its text without what is hidden or reader comment."""
+    """A page's elements, parents first, and its text without what is hidden."""
     parser = _PageParser()
     parser.feed(html)
     parser.close()
@@ -90,6 +117,8 @@ class _OpenTag:
     element: Element
     unseen: bool
     linked: bool
+    # Whether it is inside an inline element with a whole name of furniture, since the last block.
+    set_aside: bool = False
 
 
 class _PageParser(HTMLParser):
@@ -115,21 +144,19 @@ class _PageParser(HTMLParser):
             return
 
         values = {name: value or "" for name, value in attrs}
-        words = _name_words(values) if values and tag not in ("html", "body") else frozenset()
-        marks = words & FURNITURE_WORDS | {tag} & FURNITURE_TAGS
-        # An article's own header holds its title.
-        furniture = bool(marks - {"header"} if self._open_counts["article"] else marks)
-        outer = self._open[-1]
-        unseen = outer.unseen or tag in UNSEEN or bool(words & DISCUSSION_WORDS) or _hidden(values)
-        element = outer.element
+        names = _names(values) if values and tag not in ("html", "body") else {}
+        mark, outer = self._mark(tag, names), self._open[-1]
+        element, set_aside = outer.element, False
         if tag in BLOCKS:
-            landmark = tag in ("article", "main", "h1") or bool(words & ARTICLE_WORDS)
-            element = Element(tag, element, values.get("class", ""), furniture, landmark)
+            mark = max(mark, Mark.NAMED) if outer.set_aside else mark
+            element = _element(tag, element, values.get("class", ""), mark, names)
             self.elements.append(element)
-        elif furniture:
-            unseen = True
+        else:
+            in_code = self._open_counts["pre"] or self._open_counts["code"]
+            set_aside = outer.set_aside or (mark >= Mark.NAMED and not in_code)
+        unseen = outer.unseen or tag in UNSEEN or _hidden(values)
         linked = outer.linked or (tag == "a" and "href" in values)
-        self._open.append(_OpenTag(tag, element, unseen, linked))
+        self._open.append(_OpenTag(tag, element, unseen, linked, set_aside))
         self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -143,7 +170,7 @@ class _PageParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         inner = self._open[-1]
-        if not inner.unseen:
+        if not inner.unseen and not inner.set_aside:
             self._parts.append(data)
             self._linked += len(data.strip()) if inner.linked else 0
 
@@ -157,10 +184,53 @@ class _PageParser(HTMLParser):
             self.blocks.append(TextBlock(self._open[-1].element, text, self._linked))
         self._parts, self._linked = [], 0
 
-
-def _name_words(values: dict[str, str]) -> frozenset[str]:
-    names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
-    return frozenset(map(str.lower, NAME_WORD.findall(MODIFIER.sub("", names))))
+    def _mark(self, tag: str, names: dict[tuple[str, ...], str]) -> Mark:
+        # An article's own header holds its title.
+        harmless = "header" if self._open_counts["article"] else None
+        if tag in FURNITURE_TAGS and tag != harmless:
+            # Some sites wrap the whole page in a form.
+            return Mark.NAMED if tag == "form" else Mark.TAGGED
+        marks = (
+            _mark_of_name(tuple(word for word in words if word != harmless), attribute == "id")
+            for words, attribute in names.items()
+        )
+        return max(marks, default=Mark.NONE)
+
+
+def name_words(name: str) -> tuple[str, ...]:
+    """The words of a name in any style, in lower case."""
+    return tuple(map(str.lower, NAME_WORD.findall(name)))
+
+
+def _names(values: dict[str, str]) -> dict[tuple[str, ...], str]:
+    """The words of each of an element's names, and the attribute that it is from."""
+    return {
+        name_words(name): attribute
+        for attribute in ("id", "class", "role", "itemprop")
+        for name in MODIFIER.sub("", values.get(attribute, "")).split()
+    }
+
+
+def _mark_of_name(words: tuple[str, ...], is_id: bool) -> Mark:
+    """A class name is whole if its last word says what the element is. An id needs all words."""
+    telling = [word for word in words if word not in FILLER_WORDS]
+    marks = [word in FURNITURE_WORDS or word in DISCUSSION_WORDS for word in telling]
+    if not any(marks):
+        return Mark.NONE
+    by_last = marks[-1] and telling[-1] not in EVERYDAY_WORDS and CONJUNCTIONS.isdisjoint(words)
+    return Mark.NAMED if all(marks) or (by_last and not is_id) else Mark.HINTED
+
+
+def _element(tag: str, parent: Element, classes: str, mark: Mark, names: dict) -> Element:
+    words = {word for name in names for word in name}
+    landmark = tag in ("article", "main", "h1") or not ARTICLE_WORDS.isdisjoint(words)
+    element = Element(tag, parent, classes, mark, landmark, not DISCUSSION_WORDS.isdisjoint(words))
+    if mark == Mark.HINTED and tag in ("article", "main"):
+        element.mark = Mark.NONE
+    elif mark and tag not in FURNITURE_TAGS:
+        marking = [name for name in names if _mark_of_name(name, is_id=False)]
+        element.anchor = marking[0] if [names[name] for name in marking] == ["id"] else ()
+    return element
 
 
 def _hidden(values: dict[str, str]) -> bool:

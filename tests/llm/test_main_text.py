@@ -21,6 +21,7 @@ TWO = "By March, however, the ice had gone, and the timetable was back to what i
 OTHER = "Unrelated words, with commas, many commas, and enough of them to look like prose. " * 4
 BODY = f"<p>{ONE}</p><p>Yes.</p><p>{TWO}</p>"
 LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}</a>' for n in range(30))
+TAIL = "<div>© 2024 Us</div>"
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article>"
@@ -41,6 +42,19 @@ LAYOUTS = {
     f"<ul>{LINKS}</ul><form><p>Subscribe, please.<input></form></article>",
     "hidden parts": f'<title>T</title><style>p{{}}</style><p>{ONE}<script>"</p>x"</script><!--c-->'
     f'<p hidden>{OTHER}<p><b>Y</b>es.<span style="display: none">x</span><p>{TWO}<button>Like',
+    "a state in the article's class": f'<article class="post comments-open">{BODY}</article>{TAIL}',
+    "a wrapper of post and comments": f'<div id="post-and-comments"><article>{BODY}</article>'
+    f'<div class="fb-comments"><p>{OTHER}<p>{OTHER}</div></div>{TAIL}',
+    "a layout with a sidebar": f'<div class="layout sidebar-right"><div>{BODY}</div>'
+    f'<div class="sidebar"><div><p>{OTHER}<p>{OTHER}</div></div></div>{TAIL}',
+    "a wrapper named as furniture": f'<div class="content-sidebar-wrap"><main>{BODY}</main></div>'
+    + TAIL,
+    "nothing but a misnamed box": f'<nav>{LINKS}</nav><div class="widget">{BODY}</div>',
+    "topics in ids": f'<article><section id="side-effects"><p>{ONE}</section>'
+    f'<h2 id="binary-search">Yes.</h2><section id="related-work"><p>{TWO}</section>'
+    '<p class="related-reading">See also our story on <a href=x>the harbour</a></article>',
+    "highlighted code": f'<article><p>{ONE}<span class="share">Share</span><pre>'
+    f'<span class="hljs-comment">Ye</span><span class="token comment">s.</span></pre><p>{TWO}',
 }
 
 
@@ -49,6 +63,42 @@ def test_the_article_and_nothing_else_is_kept(layout):
     assert main_blocks(f"<html><body>{LAYOUTS[layout]}") == [ONE, "Yes.", TWO]
 
 
+def test_a_short_article_beats_long_furniture_and_an_empty_one_stays_empty():
+    around = f'<div class="ad"><p>{OTHER}<p>{OTHER}</div><div id="comments"><div><p>{ONE}<p>{TWO}'
+    assert main_blocks(f'<div class="page sidebar-left"><article><p>Hi</article>{around}') == ["Hi"]
+    assert main_blocks(f"<article></article>{around}") == []
+    assert main_blocks(f'<div class="cookie-notice">{ONE}</div>') == []
+
+
+def test_an_id_that_repeats_its_heading_is_an_anchor():
+    page = f'<article><p>{ONE}<section id="cookies"><h2>2. Cookies</h2><p>{TWO}</section>'
+    page += f'<section id="comments"><h2>Comments</h2><p>{OTHER}</section>'
+    assert main_blocks(page) == [ONE, "2. Cookies", TWO]
+
+
+@given(st.lists(st.lists(st.tuples(*[st.integers(0, 9)] * 3), min_size=2), min_size=2, max_size=2))
+@settings(max_examples=200, deadline=None)
+def test_the_container_with_the_best_plain_score_wins_and_the_first_on_a_tie(boxes):
+    def text(words: int, commas: int, linked: int) -> str:
+        return "x" * (1 + 12 * words) + "," * commas + "y" * min(linked, words)
+
+    def score(box: list[tuple]) -> float:
+        texts = [text(*paragraph) for paragraph in box]
+        points = [min(len(own) / 25, 1) + len(own) / 100 + own.count(",") for own in texts]
+        unlinked = [1 - own.count("y") / len(own) for own in (*texts, "".join(texts))]
+        return sum(own * share for own, share in zip(points, unlinked)) * unlinked[-1]
+
+    def markup(box: list[tuple], letter: str) -> str:
+        inner = "".join(f"<p>{re.sub('(y+)', r'<a href=x>\1</a>', text(*own))}" for own in box)
+        return f"<div><br>-<article>{inner.replace('>x', f'>{letter}')}</article></div>"
+
+    scores = [score(box) for box in boxes]
+    if abs(scores[0] - scores[1]) > 1e-9:
+        expected = [text(*own) for own in boxes[scores[1] > scores[0]]]
+        assert main_blocks(markup(boxes[0], "x") + markup(boxes[1], "x")) == expected
+    assert main_blocks(markup(boxes[0], "A") + markup(boxes[0], "B"))[0].startswith("A")
+
+
 def test_references_white_space_lists_and_inline_links():
     page = (
         "<article><header><h1>Fish &amp; chips</h1></header>"
