@@ -11,7 +11,7 @@ disclose too much themselves, it is removed.
 
 Copies of a passage are no new evidence. A term and an entity therefore co-occur once for each
 distinct setting, that is, each distinct neighbourhood of the entity that holds the term. Terms are
-counted in all documents, and only their hashes are shuffled.
+counted in all distinct texts, so no number of copies of a document changes what is hidden.
 """
 
 from __future__ import annotations
@@ -27,7 +27,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scripflow.llm.frames import ROW_KEY, ids_and_texts, look_up, map_slices, row_key, text_slices
+from scripflow.llm.frames import (
+    ROW_KEY,
+    among,
+    count_stored,
+    ids_and_texts,
+    look_up,
+    map_slices,
+    row_key,
+    store_pass,
+    text_slices,
+    without,
+)
 from scripflow.llm.identifiers import HINT, KINDS, Identifier, find_identifiers
 from scripflow.llm.key_filter import KeyFilter
 from scripflow.llm.words import GOLDEN, Words, lists, mix
@@ -80,7 +91,7 @@ def sanitise(
 
 def _spans(documents: DataFrame, settings: SanitisationSettings) -> DataFrame:
     texts = ids_and_texts(documents, row_key())
-    found = materialize(
+    found = store_pass(
         map_slices(
             texts,
             lambda part: _mentions(part["text"], settings.window),
@@ -88,14 +99,32 @@ def _spans(documents: DataFrame, settings: SanitisationSettings) -> DataFrame:
             "mentions array<struct<entity: long, setting: long, terms: array<long>>>",
         )
     )
-    revealing = materialize(_revealing_terms(texts, found, settings))
+    found = found.withColumn("text_hash", F.col("row_key.text_hash"))
+    classes = materialize(
+        found.groupBy("text_hash").agg(F.min("row_key").alias("first"), F.count("*").alias("rows"))
+    )
+    texts = _distinct_texts(texts, found, classes)
+    revealing = materialize(_revealing_terms(texts, found, count_stored(classes), settings))
+    hidden = materialize(_term_spans(texts, revealing).join(classes.drop("first"), "text_hash"))
     in_order = F.array_sort(
         F.concat("spans", F.coalesce("term_spans", F.array())),
         lambda left, right: F.sign(_place(left) - _place(right)).cast("int"),
     )
-    return found.join(_term_spans(texts, revealing), "row_key", "left").select(
-        "row_key", in_order.alias("spans")
-    )
+    with_terms = look_up(found, hidden, "text_hash", "rows", "left")
+    return with_terms.select("row_key", in_order.alias("spans"))
+
+
+def _distinct_texts(texts: DataFrame, found: DataFrame, classes: DataFrame) -> DataFrame:
+    """The `first` row of each class of equal texts. Only rows that repeat its key are shuffled."""
+    repeated = classes.where("rows > 1")
+    keys = look_up(found.select("row_key", "text_hash"), repeated, "text_hash", "rows")
+    keys = materialize(keys.groupBy("row_key", F.expr("row_key = first AS leads")).count())
+    alone = without(texts, F.col("row_key"), keys.where("count > 1 OR NOT leads").select("row_key"))
+    tied = keys.where("count > 1 AND leads").select("row_key")
+    if not count_stored(tied):
+        return alone
+    rivals = among(texts, F.col("row_key"), tied)
+    return alone.union(materialize(rivals.dropDuplicates(["row_key"])))
 
 
 def _place(span: Column) -> Column:
@@ -103,11 +132,13 @@ def _place(span: Column) -> Column:
 
 
 def _revealing_terms(
-    texts: DataFrame, found: DataFrame, settings: SanitisationSettings
+    texts: DataFrame, found: DataFrame, size: int, settings: SanitisationSettings
 ) -> DataFrame:
-    """Each `term` that discloses too much of some entity, and the `documents` that hold it."""
+    """Each `term` that discloses too much of some entity, and in how many of `size` texts it is."""
     mentions = materialize(
-        found.select(F.inline("mentions"))
+        found.where("size(mentions) > 0")
+        .dropDuplicates(["text_hash"])
+        .select(F.inline("mentions"))
         .groupBy("entity", "setting")
         .agg(F.count("*").alias("copies"), F.min("terms").alias("terms"))
     )
@@ -125,7 +156,7 @@ def _revealing_terms(
     )
     elsewhere = F.greatest(F.col("documents") - F.col("copies"), F.lit(0))
     given_term = F.col("together") / (F.col("together") + elsewhere)
-    prior = F.col("settings") / (found.count() + 1.0)
+    prior = F.col("settings") / (size + 1.0)
     discloses = F.log(given_term / prior) >= -settings.max_disclosure * F.log(prior)
     return (
         look_up(pairs, _document_counts(texts, pairs.select("term")), "term", "documents")
@@ -153,11 +184,11 @@ def _document_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
             yield from totals.rename_columns({"documents_sum": "documents"}).to_batches()
 
     counts = texts.select("text").mapInArrow(count_task, "term long, documents long")
-    return materialize(counts.groupBy("term").agg(F.sum("documents").alias("documents")))
+    return store_pass(counts.groupBy("term").agg(F.sum("documents").alias("documents")))
 
 
 def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
-    """`term_spans` for each `row_key` that has a revealing term outside its identifiers."""
+    """`term_spans` for each `text_hash` that has a revealing term outside its identifiers."""
     wanted = KeyFilter.broadcast(revealing.select("term"))
 
     def locate(part: pa.RecordBatch) -> dict:
@@ -181,13 +212,13 @@ def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
         }
 
     schema = f"{ROW_KEY}, term long, general long, start long, end long"
-    places = materialize(map_slices(texts, locate, schema))
+    places = store_pass(map_slices(texts, locate, schema))
     places = look_up(places, revealing, "term", "documents").drop("documents")
     places = look_up(places, revealing.toDF("general", "documents"), "general", "documents", "left")
     too_short = F.col("end") - F.col("start") <= GENERAL_CHARACTERS
     kind = F.when(F.col("documents").isNotNull() | too_short, REMOVED).otherwise(GENERALISED)
     span = F.struct(kind.alias("kind"), "start", "end")
-    return places.groupBy("row_key").agg(F.collect_set(span).alias("term_spans"))
+    return places.groupBy("row_key.text_hash").agg(F.collect_set(span).alias("term_spans"))
 
 
 def _forms(words: Words) -> np.ndarray:
