@@ -3,6 +3,9 @@
 Both steps are rounds of duels between linear support vector machines, one for each pair of rivals.
 Close relatives thus get a machine of their own, which spends its weights on what sets them apart.
 Features are hashed words and byte trigrams. Each machine is fitted in a task of its own.
+
+Labels of unknown kinship are clustered by their mean features into families of about the size that
+needs the fewest machines.
 """
 
 from __future__ import annotations
@@ -20,14 +23,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scripflow.errors import InputError
-from scripflow.llm.frames import broadcast_model, ids_and_texts, labelled_sample, map_slices
+from scripflow.llm.frames import (
+    broadcast_model,
+    ids_and_texts,
+    labelled_sample,
+    map_slices,
+    store_pass,
+)
 from scripflow.llm.linear import fit_svm, sigmoid
 from scripflow.llm.words import Words
-from scripflow.session import materialize, task_count
+from scripflow.session import task_count
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
-# ISO 639-1 codes by family. The languages that are not listed form one more group.
+# ISO 639-1 codes by family. For all other labels, families are learned.
 FAMILIES = {
     "austronesian": "id jv mg ms su tl",
     "baltic": "lt lv",
@@ -43,8 +52,6 @@ FAMILIES = {
     "uralic": "et fi hu",
 }
 FEATURE_BITS = 12
-# Bounds the broadcast weights, which take 16 KB for each duel.
-MAX_DUELS = 4_000
 # Each training text also gives an excerpt of up to this many words, to teach short texts.
 EXCERPT_WORDS = 12
 COST = 10.0
@@ -86,27 +93,33 @@ class LanguageModel:
 
 
 def fit_languages(
-    documents: DataFrame, per_language: int = 1_000, families: Mapping[str, str] = FAMILIES
+    documents: DataFrame,
+    per_language: int = 1_000,
+    families: Mapping[str, str] = FAMILIES,
+    max_languages: int = 1_000,
 ) -> LanguageModel:
     """Learn from at most `per_language` documents of each value of `lang`.
 
-    Rows without a language, an id or a letter teach nothing.
+    Rows without a language, an id or a letter teach nothing. More than `max_languages` labels
+    are an error, because they bound the broadcast model: about 17 MB for 200, and 150 MB for 1,000.
     """
     spark = documents.sparkSession
     labels = documents.select("doc_id", F.col("lang").cast("string").alias("label"))
     sample = labelled_sample(documents, labels, per_language).where(F.col("text").rlike(LETTER))
     schema = "doc_id long, label string, draw double, features binary"
-    sample = materialize(map_slices(sample, _example_features, schema))
-    found = sample.select("label").distinct().orderBy("label").limit(MAX_DUELS + 2).collect()
+    sample = store_pass(map_slices(sample, _example_features, schema))
+    found = sample.select("label").distinct().orderBy("label").take(max_languages + 1)
+    if len(found) > max_languages:
+        raise InputError(f"There are over {max_languages} values of lang; raise max_languages.")
     family_of = {code: name for name, codes in families.items() for code in codes.split()}
     grouped = defaultdict(list)
     for (language,) in found:
         grouped[family_of.get(language)].append(language)
-    groups = tuple(map(tuple, grouped.values()))
-    rounds = (groups, *map(_members, groups))
-    if sum(math.comb(len(sides), 2) for sides in rounds) > MAX_DUELS:
-        raise InputError("Too many languages for their families. Give more, smaller families.")
+    unlisted = grouped.pop(None, [])
+    learned = _learned_families(sample.where(F.col("label").isin(unlisted))) if unlisted else []
+    groups = tuple(sorted([*map(tuple, grouped.values()), *learned]))
 
+    rounds = (groups, *map(_members, groups))
     duels = [duel for sides in rounds for duel in combinations(sides, 2)]
     entrants = [
         (number, language, sign, 1 / len(side))
@@ -123,14 +136,16 @@ def fit_languages(
         .applyInArrow(_fit_duel, "duel int, weights binary")
     )
     weights = {duels[duel]: np.frombuffer(packed, np.float32) for duel, packed in fitted.collect()}
-    return LanguageModel(groups, weights)
+    undecided = dict.fromkeys(duels, np.zeros((1 << FEATURE_BITS) + 1, np.float32))
+    return LanguageModel(groups, undecided | weights)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """`doc_id`, `language` and a `score` from 0 to 1, without a shuffle.
 
     A null text or one without a letter is `und` with score 0, as is every text if nothing was
-    learned. A tie goes to the language that sorts first. A null id is handed on.
+    learned. A tie goes to the family, and in it the language, that sorts first. A null id is handed
+    on.
     """
     shared = broadcast_model(documents, model)
     schema = "doc_id long, language string, score double"
@@ -155,6 +170,36 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return features
 
 
+def _learned_families(sample: DataFrame) -> list[Side]:
+    """Merge the two most alike families, by average linkage, while any two are small enough."""
+    means = sample.groupBy("label").applyInArrow(_mean_features, "label string, mean binary")
+    labels, packed = zip(*sorted(means.collect()))
+    means = np.array([np.frombuffer(mean, np.float32) for mean in packed])
+    families, largest = [(label,) for label in labels], math.ceil(math.cbrt(2 * len(labels))) + 1
+    likeness, sizes = means @ means.T, np.ones(len(labels))
+    np.fill_diagonal(likeness, -np.inf)
+    while True:
+        allowed = np.where(np.add.outer(sizes, sizes) <= largest, likeness, -np.inf)
+        one, other = pair = list(np.unravel_index(allowed.argmax(), allowed.shape))
+        if np.isinf(allowed[one, other]):
+            return [tuple(sorted(family)) for family in families if family]
+        likeness[one] = likeness[:, one] = np.average(likeness[pair], axis=0, weights=sizes[pair])
+        families[one], families[other] = families[one] + families[other], ()
+        sizes[pair] = len(families[one]), np.inf
+
+
+def _mean_features(examples: pa.Table) -> pa.Table:
+    total = _feature_rows(examples.sort_by("doc_id"))[::2].sum(axis=0)
+    mean = (total / np.linalg.norm(total)).tobytes()
+    return pa.table({"label": examples["label"][:1], "mean": [mean]})
+
+
+def _feature_rows(examples: pa.Table) -> np.ndarray:
+    """Two rows for each example: its whole text, then its excerpt."""
+    rows = [np.frombuffer(packed.as_buffer(), np.float32) for packed in examples["features"]]
+    return np.array(rows).reshape(2 * len(rows), -1)
+
+
 def _members(family: Side) -> tuple[Side, ...]:
     return tuple((language,) for language in family)
 
@@ -172,8 +217,7 @@ def _excerpt(text: str, doc_id: int) -> str:
 
 
 def _fit_duel(examples: pa.Table) -> pa.Table:
-    order = np.argsort(examples["doc_id"].to_numpy())
-    rows = [np.frombuffer(examples["features"][at].as_buffer(), np.float32) for at in order]
-    signs = np.repeat(examples["sign"].to_numpy()[order], 2).astype(np.float32)
-    weights = fit_svm(np.array(rows).reshape(len(signs), -1), signs, COST)
+    examples = examples.sort_by("doc_id")
+    signs = np.repeat(examples["sign"].to_numpy(), 2).astype(np.float32)
+    weights = fit_svm(_feature_rows(examples), signs, COST)
     return pa.table({"duel": examples["duel"][:1], "weights": [weights.tobytes()]})

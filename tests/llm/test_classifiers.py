@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import random
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from scripflow.llm import queries
 from scripflow.llm.boosting import BoostingSettings, fit_forest
-from scripflow.llm.language import fit_languages, identify_languages
+from scripflow.llm.language import LanguageModel, fit_languages, identify_languages
 from scripflow.llm.linear import fit_svm
 from scripflow.llm.quality import STATISTICS, document_statistics, fit_quality, score_quality
 from tests.llm.support import (
@@ -59,6 +62,23 @@ def test_flat_trees_learn_an_interaction_and_match_a_plain_descent():
         assert predicted == pytest.approx(1 / (1 + np.exp(-logit)))
 
 
+def test_a_split_is_the_best_of_all_features_and_thresholds():
+    generator = np.random.default_rng(2)
+    rows, weights = generator.integers(9, size=(300, 5)).astype(float), generator.uniform(1, 3, 300)
+    labels = (rows[:, 3] + generator.normal(0, 3, 300) > 5).astype(int)
+    forest = fit_forest(rows, labels, weights, BoostingSettings(trees=6, depth=1))
+    logits = np.full(300, forest.prior)
+    for (feature,), (threshold,), leaves in zip(forest.features, forest.thresholds, forest.leaves):
+        chance = 1 / (1 + np.exp(-logits))
+        pull, curvature = weights * (labels - chance), weights * chance * (1 - chance)
+        fits = {}
+        for column, cut in product(range(5), np.arange(8) + 0.5):
+            sides = rows[:, column] <= cut, rows[:, column] > cut
+            fits[column, cut] = sum(pull[s].sum() ** 2 / (curvature[s].sum() + 1) for s in sides)
+        assert (feature, threshold) == max(fits, key=fits.get)
+        logits += leaves[(rows[:, feature] > threshold).astype(int)]
+
+
 def test_poor_documents_are_found_in_the_held_out_fold(spark, large_corpus):
     truth = {row["doc_id"]: row["quality"] for row in stored(large_corpus, "labels")}
     rows = records(queries.quality_scores(spark, large_corpus))
@@ -83,6 +103,39 @@ def test_the_machine_has_the_hand_worked_optimum():
     assert weights == pytest.approx([40 / 41])
 
 
+def test_the_machine_agrees_with_plain_gradient_descent():
+    generator = np.random.default_rng(3)
+    points = generator.normal(size=(80, 6))
+    signs, plain = np.sign(points[:, 0] + generator.normal(size=80)), np.zeros(6)
+    for _ in range(5_000):
+        shortfall = np.maximum(1 - signs * (points @ plain), 0)
+        plain -= 0.002 * (plain - 2 * (shortfall * signs) @ points)
+    np.testing.assert_allclose(fit_svm(points, signs, cost=1), plain, atol=0.01)
+
+
+def test_two_hundred_unlisted_labels_are_learned_as_families(spark):
+    # Made-up languages: each shares ten words with the seven others of its kin, and has one more.
+    kin = random.Random(1).sample(list(range(25)) * 8, 200)
+
+    def text(number: int) -> str:
+        shared = random.Random(number).sample(prose(kin[number % 200], 10, 10**9), 7)
+        return " ".join([*shared, *prose(100 + number % 200, 1, 10**9) * 2])
+
+    rows = [(number, text(number), f"l{number % 200:03}_Latn") for number in range(1_200)]
+    model = fit_languages(frame(spark, rows[200:], DOCUMENTS))
+    assert len(model.families) == 25 and len(model.duels) == 300 + 25 * 28
+    assert all(len({kin[int(label[1:4])] for label in family}) == 1 for family in model.families)
+    found = by_id(identify_languages(frame(spark, rows[:200], DOCUMENTS), model), "language")
+    assert np.mean([found[number] == label for number, _, label in rows[:200]]) > 0.98
+
+
+def test_a_tie_goes_to_the_first_family_and_language():
+    duels = [(("a", "c"), ("b",)), (("a",), ("c",))]
+    model = LanguageModel(duels[0], dict.fromkeys(duels, np.zeros(4097)))
+    found = model.predict(pa.array(["any text"]))
+    assert (found["language"][0], found["score"][0]) == ("a", 0.25)
+
+
 def test_relatives_are_told_apart_inside_their_family(spark):
     # Made-up languages: the relatives share their vocabulary and differ in one word.
     marks = {"da": "hvad", "nb": "hva", "sv": "vad", "ru": "что это такое", "x-elvish": "mana"}
