@@ -2,25 +2,25 @@
 
 Every segmentation breaks between two bytes that no piece holds side by side. A word's probability
 is therefore the product over its stretches between such places, and a text without spaces, such as
-Chinese or Base64, costs no more time or memory than as many bytes of short words.
+Chinese or Base64, costs no more time or memory than as many bytes of short words. A stretch
+that is too long for one lattice runs through several, which hand on their last few values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from sentencepiece import SentencePieceProcessor
 
 from scripflow.errors import InputError
-from scripflow.llm.words import SPACE, expand, joined_bytes, offsets_of, run_starts
+from scripflow.llm.words import SPACE, expand, joined_bytes, offsets_of
 
 WORD_START = "▁"
-LATTICE_BYTES = 1 << 17
+LATTICE_BYTES = 1 << 16
 # The probability of the end mark before any text is seen.
 END_PRIOR = 1e-3
 
@@ -31,6 +31,9 @@ def read_piece_scores(path: str) -> dict[bytes, float]:
     A unigram model's scores are log-probabilities. A BPE model's are merge ranks, which Zipf's law
     turns into such; single characters are not merges and have a ranking of their own.
     """
+    # Only this reader needs the optional package.
+    from sentencepiece import SentencePieceProcessor
+
     model = SentencePieceProcessor(model_file=path)
     special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
     scores = {
@@ -51,12 +54,14 @@ class PieceModel:
     """A trie of the pieces read backwards, and their natural log-probabilities.
 
     The child of node n by byte b is 1 + the position of 256 n + b in `edges`. The last of the
-    `log_probs` belongs to the end of a text. `adjacent` marks the byte pairs inside any piece.
+    `log_probs` belongs to the end of a text. `adjacent` marks the byte pairs inside any piece, and
+    no piece has more than `longest` bytes.
     """
 
     edges: pd.Index
     piece_at: np.ndarray
     adjacent: np.ndarray
+    longest: int
     log_probs: np.ndarray
 
     @classmethod
@@ -79,7 +84,7 @@ class PieceModel:
         weights = np.array(list(scores.values()))
         weights += np.log1p(-END_PRIOR) - np.logaddexp.reduce(weights)
         log_probs = np.append(weights, np.log(END_PRIOR))
-        return cls(pd.Index(list(children)), piece_at, adjacent, log_probs)
+        return cls(pd.Index(list(children)), piece_at, adjacent, max(map(len, scores)), log_probs)
 
     def word_log_probs(self, words: pa.Array) -> np.ndarray:
         """The natural log of each word's probability, summed over all ways to spell it."""
@@ -90,22 +95,34 @@ class PieceModel:
 
     def expected_counts(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used when `words` occur `counts` times."""
-        total = np.zeros(len(self.log_probs))
-        for owners, lattice in self._lattices(words):
-            total += np.bincount(lattice.pieces, lattice.arc_flows(counts[owners]), len(total))
+        total, unfinished = np.zeros(len(self.log_probs)), []
+        for owners, last in self._lattices(words):
+            if not last.finished:
+                unfinished.append((owners, last.inputs))
+                continue
+            earlier = ((own, _Lattice(self, *inputs)) for own, inputs in reversed(unfinished))
+            beyond = np.zeros(0)
+            for own, lattice in chain([(owners, last)], earlier):
+                flows, beyond = lattice.arc_flows(counts[own], beyond)
+                total += np.bincount(lattice.pieces, flows, len(total))
+            unfinished = []
         return total
 
     def _lattices(self, words: pa.Array) -> Iterator[tuple[np.ndarray, _Lattice]]:
-        """Lattices of about `LATTICE_BYTES`, after the word that each of their stretches is from."""
+        """Lattices of about `LATTICE_BYTES`, after the word of each stretch that ends in them."""
         if not len(words):
             return
         data, offsets = joined_bytes(words)
-        starts = np.flatnonzero(~self.adjacent[np.roll(data, 1), data])
-        bounds = np.append(starts, len(data))
-        for low, high in pairwise([*run_starts(starts // LATTICE_BYTES), len(starts)]):
-            owners = np.searchsorted(offsets, starts[low:high], "right") - 1
-            lengths = np.diff(bounds[low : high + 1])
-            yield owners, _Lattice(self, data[bounds[low] : bounds[high]], lengths)
+        bounds = np.append(np.flatnonzero(~self.adjacent[np.roll(data, 1), data]), len(data))
+        marks = np.arange(0, len(data), LATTICE_BYTES)
+        starts = bounds[np.searchsorted(bounds, marks, "right") - 1]
+        cuts, carried = np.where(marks - starts < LATTICE_BYTES, starts, marks), np.zeros(0)
+        for cut, end in pairwise([*cuts, len(data)]):
+            origin = cut - len(carried)
+            edges = bounds[slice(*np.searchsorted(bounds, [origin, end + 1]))] - origin
+            lattice = _Lattice(self, data[origin:end], edges, carried)
+            yield np.searchsorted(offsets, origin + lattice.ends, "right") - 1, lattice
+            carried = np.array([] if lattice.finished else lattice.forward[-self.longest - 1 : -1])
 
 
 class _Lattice:
@@ -113,19 +130,24 @@ class _Lattice:
 
     Arcs are ordered by how far into its stretch each one ends, so one step serves all stretches.
     `forward` is a stretch's log-probability up to each byte; its last entry is the empty start.
+    Stretches meet at `edges`. The first bytes may be an earlier lattice's, with `carried` values.
     """
 
-    def __init__(self, model: PieceModel, data: np.ndarray, lengths: np.ndarray):
-        depths = expand(lengths)[1]
-        order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
+    def __init__(self, model: PieceModel, data: np.ndarray, edges: np.ndarray, carried: np.ndarray):
+        self.inputs, self.given = (data, edges, carried), len(carried)
+        is_edge = np.zeros(len(data) + 1, bool)
+        is_edge[edges] = True
+        self.ends, self.finished = edges[edges > self.given] - 1, is_edge[-1]
+        depths = expand(np.diff(self.ends + 1, prepend=self.given, append=len(data)))[1]
+        narrow = depths.astype(np.min_scalar_type(depths.max()))
+        order = self.given + np.argsort(narrow, kind="stable")
         ranks, firsts, self.pieces = self._arcs(model, data, order)
-        self.sources = np.where(depths[firsts] == 0, -1, firsts - 1)
+        self.sources = np.where(is_edge[firsts], -1, firsts - 1)
         self.targets, self.weights = order[ranks], model.log_probs[self.pieces]
-        self.ends = np.cumsum(lengths) - 1
 
         arcs_before, levels = offsets_of(np.bincount(ranks)), offsets_of(np.bincount(depths))
         self.steps = arcs_before[levels]
-        self.forward = np.zeros(len(data) + 1)
+        self.forward = np.append(carried, np.zeros(len(depths) + 1))
         for low, high, first, last in zip(levels, levels[1:], self.steps, self.steps[1:]):
             paths = self.forward[self.sources[first:last]] + self.weights[first:last]
             by_target = arcs_before[low:high] - first
@@ -147,12 +169,17 @@ class _Lattice:
         by_rank = np.argsort(arcs[0], kind="stable")
         return [column[by_rank] for column in arcs]
 
-    def arc_flows(self, counts: np.ndarray) -> np.ndarray:
-        """Send each stretch's count back from its end, split by the arcs' posterior shares."""
+    def arc_flows(self, counts: np.ndarray, beyond: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Send each stretch's count back from its end, split by the arcs' posterior shares.
+
+        The last bytes also get what flows in from `beyond`, and what reaches the carried ones is
+        returned with the flows.
+        """
         flows = np.exp(self.forward[self.sources] + self.weights - self.forward[self.targets])
         reaching = np.zeros(len(self.forward))
+        reaching[len(reaching) - 1 - len(beyond) : -1] = beyond
         reaching[self.ends] = counts
         for first, last in zip(self.steps[-2::-1], self.steps[:0:-1]):
             flows[first:last] *= reaching[self.targets[first:last]]
             reaching[self.sources[first:last]] += flows[first:last]
-        return flows
+        return flows, reaching[: self.given]

@@ -5,7 +5,8 @@ and expectation-maximisation over all training words adapts those weights to the
 crosses a word boundary, so a document's marginal probability is the product of its words'.
 
 Word counts stay in a distributed table. Only its commonest short words are broadcast, which keeps
-those hot keys out of the shuffle. All other words are looked up by a join.
+those hot keys out of the shuffle. All other words are looked up by a join, from which any that turn
+out to be frequent in the scored texts are split off and broadcast too.
 """
 
 from __future__ import annotations
@@ -19,14 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scripflow.llm.frames import broadcast_model, ids_and_texts, map_slices
+from scripflow.llm.frames import broadcast_model, ids_and_texts, map_slices, store_pass
 from scripflow.llm.lattice import PieceModel
 from scripflow.llm.words import lists
-from scripflow.session import materialize, spread
+from scripflow.session import broadcast_if_small, rows_per_task, spread
 
 # Larger slices repeat more of their words, each of which is counted and scored once.
 WORD_SLICE_BYTES = 8 << 20
 MAX_COMMON_WORD_BYTES = 64
+# A sample is large enough to find frequent words if it holds this many uses of each.
+SAMPLED_USES = 100
 # What the baseline adds to every count.
 PSEUDO_COUNT = 0.5
 
@@ -73,7 +76,7 @@ def fit_corpus_model(
 
     texts = ids_and_texts(documents)
     counts = map_slices(texts, count, "word string, count long", WORD_SLICE_BYTES)
-    words = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")))
+    words = store_pass(counts.groupBy("word").agg(F.sum("count").alias("count")))
     ends = documents.count()
     distinct, total = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     pieces = _adapt(PieceModel.from_scores(piece_scores), words, ends, settings)
@@ -95,10 +98,9 @@ def score_likelihood(documents: DataFrame, model: CorpusModel) -> DataFrame:
         schema,
         WORD_SLICE_BYTES,
     )
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    scored = store_pass(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(model.words, "word")
+        _with_counts(scored, model.words)
         .groupBy("row")
         .agg(
             F.count("*").alias("rare_known"),
@@ -123,6 +125,18 @@ def score_likelihood(documents: DataFrame, model: CorpusModel) -> DataFrame:
     )
 
 
+def _with_counts(scored: DataFrame, words: DataFrame) -> DataFrame:
+    """By `row`, each use of a `rare` word that training saw. The sample shapes only the plan."""
+    limit, word = rows_per_task(scored.sparkSession), F.explode("rare").alias("word")
+    share, uses = min(SAMPLED_USES / limit, 1.0), scored.select("row", word)
+    sampled = scored.sample(share, seed=0).select(word).groupBy("word").count()
+    hot = broadcast_if_small(sampled.where(F.col("count") > share * limit).select("word"))
+    if hot.isEmpty():
+        return uses.join(words, "word")
+    frequent = uses.join(broadcast_if_small(words.join(hot, "word")), "word")
+    return uses.join(hot, "word", "left_anti").join(words, "word").unionByName(frequent)
+
+
 def _split(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The text that each word belongs to, and the words."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 from collections.abc import Iterator
 
@@ -23,6 +24,7 @@ from tests.llm.support import (
     no_documents,
     odd_documents,
     odd_report,
+    shuffled_rows,
 )
 from tests.support import assert_same_rows, records, stored, without
 
@@ -52,7 +54,7 @@ def plain_baseline(texts: list[tuple], training: list[str | None]) -> list[dict]
     return rows
 
 
-@pytest.mark.parametrize("lattice_bytes", [1, 5, 1000])
+@pytest.mark.parametrize("lattice_bytes", [1, 2, 5, 1000])
 def test_forward_and_backward_passes_equal_the_sums_over_all_spellings(monkeypatch, lattice_bytes):
     monkeypatch.setattr(lattice, "LATTICE_BYTES", lattice_bytes)
     model, counts = PieceModel.from_scores(SCORES), np.arange(1, len(WORDS) + 1)
@@ -74,6 +76,31 @@ def test_a_word_of_many_lattices_is_the_product_of_its_stretches():
     assert repeated == pytest.approx(start + 200_000 * (once - start), rel=1e-9)
 
 
+def test_memory_does_not_grow_with_a_run_that_never_breaks(monkeypatch):
+    def peak(length: int) -> int:
+        tracemalloc.start()
+        uses = model.expected_counts(pa.array(["=" * length]), np.ones(1))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert uses[ord("=")] + uses[256:-1] @ np.arange(2, 17) == pytest.approx(length)
+        return most
+
+    monkeypatch.setattr(lattice, "LATTICE_BYTES", 500)
+    model = PieceModel.from_scores({b"=" * length: -1.0 for length in range(1, 17)})
+    assert peak(12_000) < 1.2 * peak(2_000)
+
+
+def test_frequent_long_and_unknown_words_stay_out_of_the_join(spark, small_tasks, with_conf):
+    with_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    training = [f"w{number} {'u' * 80}" for number in range(300)]
+    texts = [f"{text} unheard" for text in training]
+    model = fit_corpus_model(documents(spark, training), SCORES, LikelihoodSettings(0, 1.0, 0))
+    scored = score_likelihood(documents(spark, texts), model).drop("score")
+    expected = plain_baseline(list(enumerate(texts)), training)
+    assert_same_rows([row.asDict() for row in scored.collect()], expected)
+    assert max(shuffled_rows(scored, by="word")) <= 301
+
+
 def test_a_piece_across_two_words_is_refused():
     with pytest.raises(InputError, match="space"):
         PieceModel.from_scores({b"a b": -1.0})
