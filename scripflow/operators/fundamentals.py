@@ -68,7 +68,8 @@ class AnalysisSettings:
     solvency filter and the safety factor. `positive_pe_only` reads a loss-maker's P/E as a gap
     instead of as the cheapest of all. For `march_in_both`, see `statement_series`. Without a
     number of `clusters`, the best one is searched for. A `neighbour_reach` under 1 makes the
-    imputation before clustering approximate and much cheaper; see `knn_impute`.
+    imputation before clustering approximate and much cheaper; see `knn_impute`. The counts are
+    compared by silhouettes that are certain to `silhouette_tolerance`, or exact if that is 0.
     """
 
     max_missing_share: float = ft.MAX_MISSING_SHARE
@@ -83,6 +84,7 @@ class AnalysisSettings:
     march_in_both: bool = False
     clusters: int | None = None
     neighbour_reach: float = 1.0
+    silhouette_tolerance: float = 0.01
 
 
 def with_derived_ratios(table: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 
 from scripflow.errors import JobError
-from scripflow.ml import cells, clustering, imputation, kmeans
+from scripflow.ml import cell_search, cells, clustering, imputation, kmeans, silhouette
+from scripflow.ml.points import nearest_center
 from scripflow.ml.projection import pca_project
 from scripflow.operators.features import feature_rows, feature_table, single_cohort
 from scripflow.plans import learning
@@ -85,6 +86,40 @@ def test_approximate_donors_are_mostly_the_nearest(spark, market, headline, awkw
     assert_near_donors(records(imputation.filled_gaps(filled)), awkward)
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_ruling_out_parts_of_a_cell_loses_no_donor(monkeypatch, seed):
+    monkeypatch.setattr(cell_search, "MIN_PAIRS_CUT", 200)
+    monkeypatch.setattr(cell_search, "SEED_DONORS", 40)
+    random = np.random.default_rng(seed)
+    scales = np.logspace(seed, 0, 3 + 4 * seed)
+    values = np.round(random.standard_cauchy((300, len(scales))) * scales)
+    values[random.random(values.shape) < random.uniform(0, 0.8, len(scales))] = np.nan
+    values[:3, 0], values[10:60] = (1e160, 1e160, -1e150), values[10]
+    radii = np.where(np.isnan(values), np.inf, np.nan)
+    found = zip(*cell_search.CellSearch(values, radii, values, 5).nearest()[:3])
+
+    expected = []
+    for seeker, gap in np.argwhere(np.isnan(values)):
+        with np.errstate(all="ignore"):
+            distance = cell_search.distances(values[[seeker]], values)
+        able = np.flatnonzero(~np.isnan(values[:, gap] + distance))
+        expected += [(seeker, gap, n) for n in able[np.argsort(distance[able], kind="stable")][:5]]
+    assert list(found) == expected
+
+
+def test_ten_times_the_points_of_a_cell_are_under_twenty_times_the_pairs():
+    random = np.random.default_rng(4)
+    values = random.lognormal([8, 5, 3, 1, 1, 0], 1, (4_000, 6))
+    values[random.random(values.shape) < [0.05, 0.05, 0.05, 0.3, 0.3, 0.3]] = np.nan
+
+    def pairs(points: np.ndarray) -> int:
+        search = cell_search.CellSearch(points, np.where(points > 0, np.nan, np.inf), points, 5)
+        search.nearest()
+        return search.pairs
+
+    assert pairs(values) < 20 * pairs(values[:400])
+
+
 def test_a_point_visits_few_of_the_occupied_cells():
     points = np.random.default_rng(3).lognormal([6, 5, 1], 1, (20_000, 3))
     (tree,) = cells.grow_forest(points, 50).trees
@@ -165,6 +200,38 @@ def test_planted_clusters_are_found_and_their_silhouettes_are_close(spark):
     np.testing.assert_array_equal(again.sizes, trials[-1].model.sizes)
 
 
+@pytest.fixture(scope="module")
+def scored_clusterings(spark) -> tuple:
+    """Over 3,000 distinct points, many copies and an outlier, with models and true silhouettes."""
+    values = np.random.default_rng(8).standard_t(4, size=(4_500, 8))
+    values[::3], values[1] = values[0], 500
+    points = as_points(spark, values)
+    models = list(kmeans.fit_kmeans(points, [3, 6], restarts=2).values())
+    labels = (nearest_center(values, model.centers) for model in models)
+    return points, models, [brute.silhouette(values, own) for own in labels]
+
+
+def test_the_block_product_gives_the_exact_silhouette(scored_clusterings):
+    points, models, exact = scored_clusterings
+    found = silhouette.exact_silhouettes(points, models, block_points=80)
+    np.testing.assert_allclose(found, exact, atol=1e-7)
+
+
+def test_estimates_lie_within_bounds_that_finer_cells_tighten(scored_clusterings):
+    points, models, exact = scored_clusterings
+    coarse, fine = (silhouette.estimate_silhouettes(points, models, cells) for cells in (8, 1024))
+    for rough, close, truth in zip(coarse, fine, exact):
+        assert abs(rough.estimate - truth) <= rough.bound
+        assert abs(close.estimate - truth) <= close.bound < min(rough.bound, 0.01)
+
+
+@pytest.mark.parametrize("tolerance", [0.0, 0.0001])
+def test_a_tolerance_that_cells_cannot_certify_is_met_exactly(scored_clusterings, tolerance):
+    points, models, exact = scored_clusterings
+    found = silhouette.silhouettes(points, models, tolerance=tolerance, cell_counts=[8])
+    np.testing.assert_allclose([own.estimate for own in found], exact, atol=1e-7)
+
+
 def test_the_restart_that_is_cheapest_on_all_points_wins(spark):
     values = np.random.default_rng(6).normal(size=(6_000, 6))
     points = as_points(spark, values)
