@@ -44,18 +44,23 @@ JOBS: dict[str, Job] = {
     "pivot-alerts": alerts.pivot_breakout_alerts,
     "trend-alerts": alerts.trend_following_alerts,
     "backtest-trend": alerts.trend_strategy_backtest,
+    "backtest-pivot": alerts.pivot_strategy_backtest,
     "stream-bars": live.stream_bars,
     "stream-closed-bars": live.stream_closed_bars,
     "stream-prices": live.stream_latest_price,
     "stream-snapshots": live.stream_snapshot_upsert,
     "stream-trend-signals": live.stream_trend_signals,
+    "stream-trend-filters": live.stream_trend_filters,
     "stream-stop-alerts": live.stream_stop_alerts,
     "backfill-trend-signals": live.backfill_trend_signals,
+    "backfill-trend-filters": live.backfill_trend_filters,
     "backfill-stop-alerts": live.backfill_stop_alerts,
     "stream-orders": live.stream_alert_orders,
     "stream-ticks-to-orders": live.stream_ticks_to_orders,
     "stream-trend-orders": live.stream_trend_orders,
     "backfill-trend-orders": live.backfill_trend_orders,
+    "trading-session": live.live_trading_session,
+    "replay-session": live.replay_trading_session,
 }
 # The options of the jobs that have a parameter of the same name.
 JOB_OPTIONS = {

@@ -34,7 +34,7 @@ def time_between(ts: Column | str, start: time, end: time) -> Column:
 
 def microseconds(name: str) -> Column:
     """A date or timestamp column as wall-clock microseconds since 1970."""
-    return F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, CAST({name} AS timestamp_ntz))")
+    return F.expr(f"(CAST({name} AS timestamp_ntz) - {EPOCH}) div INTERVAL 1 MICROSECOND")
 
 
 def time_slot(ts: Column | str, slot_minutes: int) -> Column:

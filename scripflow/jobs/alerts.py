@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scripflow.functions.symbols import from_ticker
 from scripflow.functions.times import minutes, minutes_since_midnight
-from scripflow.operators import alerts
+from scripflow.operators import alerts, bracket_trades
 from scripflow.operators.bars import BAR_MINUTES, MARKET_CLOSE, clean_bars
 from scripflow.operators.positions import account_summary, backtest, trend_following
 from scripflow.operators.series import DAILY, INTRADAY
@@ -70,3 +70,17 @@ def trend_strategy_backtest(
     trades = publish(output, {"trades": trades})["trades"]
     publish(output, {"accounts": account_summary(trades, inputs.table("daily_bars"), settings)})
     return trades
+
+
+def pivot_strategy_backtest(
+    inputs: Inputs, output: str, settings: PivotSettings = PivotSettings()
+) -> DataFrame:
+    """Backtest the pivot-breakout strategy, holding each trade to its target, stop or reversal.
+
+    Writes `trades`, which it returns, and each symbol's totals in `accounts`.
+    """
+    bars = inputs.table("intraday_bars")
+    trades = bracket_trades.backtest(clean_bars(bars, INTRADAY), settings)
+    trades = publish(output, {"trades": trades})["trades"]
+    publish(output, {"accounts": bracket_trades.account_summary(trades, bars, settings)})
+    return trades

@@ -8,21 +8,20 @@ from datetime import datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scripflow.errors import InputError
 from scripflow.jobs.alerts import ALERT_FOLDER
 from scripflow.operators.bars import (
-    BAR_MINUTES,
     MAX_TICK_DELAY_MINUTES,
     latest_price,
     stream_with_higher_timeframes,
 )
 from scripflow.operators.orders import OrderSettings
-from scripflow.operators.series import DAILY, INTRADAY, Axis
 from scripflow.operators.signals import BOTH_TRIGGERS, PivotSettings, TrendSettings
 from scripflow.sources.inputs import Inputs
-from scripflow.sources.tables import Ledger
 from scripflow.streaming import signals
+from scripflow.streaming.chain import TickChain
+from scripflow.streaming.follower import Follower
 from scripflow.streaming.orders import OrderDesk
 from scripflow.streaming.runner import StreamRun, replay
 from scripflow.streaming.snapshots import FactKeeper
@@ -33,6 +32,7 @@ INTRADAY_TREND = TrendSettings(
 )
 # How far the watermark trails the latest trade: just more than a tick may be delayed.
 WATERMARK_DELAY = timedelta(minutes=MAX_TICK_DELAY_MINUTES, seconds=1)
+LANDING = "landing"
 
 StreamJob = Callable[[Inputs, str, StreamRun], DataFrame]
 
@@ -53,6 +53,15 @@ class TrendChainSettings:
     orders: OrderSettings = OrderSettings()
 
 
+@dataclass(frozen=True)
+class SessionSettings:
+    """Both strategies and the order rules of a trading session."""
+
+    pivot: PivotSettings = PivotSettings()
+    trend: TrendSettings = TrendSettings()
+    orders: OrderSettings = OrderSettings()
+
+
 def stream_bars(inputs: Inputs, output: str, run: StreamRun) -> DataFrame:
     """Build 15-minute bars from the tick stream, in whatever order it is read.
 
@@ -72,9 +81,8 @@ def stream_closed_bars(inputs: Inputs, output: str, run: StreamRun) -> DataFrame
     builder = BarBuilder(inputs.spark, output)
 
     def add_and_close(ticks: DataFrame) -> None:
-        builder.add(ticks)
-        if newest := builder.newest_tick():
-            builder.close_bars(newest - WATERMARK_DELAY)
+        (newest,) = builder.add(ticks).where("reason IS NULL").agg(F.max("ts")).first()
+        builder.close_bars(newest and newest - WATERMARK_DELAY)
 
     ticks = inputs.stream("ticks", run.files_per_batch)
     run.for_each_batch(ticks, add_and_close).awaitTermination()
@@ -101,7 +109,20 @@ def stream_trend_signals(
 ) -> DataFrame:
     """Update the trend indicators as daily bars arrive, and append the entries to `signals`."""
     bars = inputs.stream("daily_bars", run.files_per_batch)
-    return signals.trend_entries(bars, settings).follow(run, output, "signals").read()
+    return Follower(inputs, output, run, signals.trend_entries(settings), bars, "signals").follow()
+
+
+def stream_trend_filters(
+    inputs: Inputs, output: str, run: StreamRun, settings: TrendSettings = TrendSettings()
+) -> DataFrame:
+    """Keep the daily and weekly trend filters current, and append each bar's to `trend_filters`.
+
+    A symbol's averages start from its `daily_bars` before the day of its first intraday bar. From
+    then on the stream closes each day and week itself, so the job never needs a restart.
+    """
+    bars = inputs.stream("intraday_bars", run.files_per_batch)
+    strategy = signals.trend_filters(settings)
+    return Follower(inputs, output, run, strategy, bars, "trend_filters").follow()
 
 
 def stream_stop_alerts(
@@ -114,9 +135,9 @@ def stream_stop_alerts(
     """Track each symbol's side on intraday bars, and append entries and exits to `alerts.json`.
 
     The order job can read that folder. The daily and weekly trend tests, if on, use `daily_bars` as
-    they are when the job starts.
+    they are when the job starts, unless the settings say `advance_trends`.
     """
-    return _trend_alerts(inputs, output, run, passphrase, settings).read()
+    return _trend_alerts(inputs, output, run, passphrase, settings)
 
 
 def backfill_trend_signals(
@@ -127,7 +148,15 @@ def backfill_trend_signals(
     Live bars that land in that folder afterwards carry on from the warmed-up indicators.
     """
     job = partial(stream_trend_signals, settings=settings)
-    return _backfill(job, inputs, output, run, "daily_bars", DAILY)
+    return _backfill(job, inputs, output, run, "daily_bars", "trade_date")
+
+
+def backfill_trend_filters(
+    inputs: Inputs, output: str, run: StreamRun, settings: TrendSettings = TrendSettings()
+) -> DataFrame:
+    """Replay stored intraday bars to the trend-filter stream, through the folder `landing`."""
+    job = partial(stream_trend_filters, settings=settings)
+    return _backfill(job, inputs, output, run, "intraday_bars", "ts")
 
 
 def backfill_stop_alerts(
@@ -139,7 +168,7 @@ def backfill_stop_alerts(
 ) -> DataFrame:
     """Replay stored intraday bars to the stop-alert stream, through the folder `landing`."""
     job = partial(stream_stop_alerts, passphrase=passphrase, settings=settings)
-    return _backfill(job, inputs, output, run, "intraday_bars", INTRADAY)
+    return _backfill(job, inputs, output, run, "intraday_bars", "ts")
 
 
 def stream_alert_orders(
@@ -161,25 +190,20 @@ def stream_ticks_to_orders(
 ) -> DataFrame:
     """Advance the live chain: ticks to `closed_bars`, to pivot `alerts.json`, to `orders`.
 
-    Each stage is a checkpointed stream that works off what the stage before it wrote, so schedule
-    this job as often as orders are wanted. Ticks may land in any order, so only the caller knows
-    when a bar is finished: `complete_until` says that all ticks traded before that instant have
-    landed, and `end_of_input` that all have. With neither, no further bar is closed.
+    Run on a schedule, it takes ticks in any order, so only the caller knows when a bar is finished:
+    `complete_until` says that all ticks traded before that instant have landed, and `end_of_input`
+    that all have. With neither, no further bar is closed. Given an interval, it keeps running
+    instead, and finishes bars by the arrival times of ticks that land in that order.
     """
-    _refuse_interval(run)
-    builder = BarBuilder(inputs.spark, output)
-    ticks = inputs.stream("ticks", run.files_per_batch)
-    run.stage("bars").for_each_batch(ticks, builder.add).awaitTermination()
-    if end_of_input and (newest := builder.newest_tick()):
-        complete_until = newest + timedelta(minutes=BAR_MINUTES)
-    builder.close_bars(complete_until)
-
-    desk = OrderDesk(inputs.using(ticks=builder.accepted.path), output, settings.orders)
-    if builder.closed.last_day():
-        bars = inputs.using(intraday_bars=builder.closed.path).stream("intraday_bars")
-        strategy = signals.pivot_alerts(bars, settings.pivot, settings.orders.passphrase)
-        _place_orders(desk, strategy.follow(run.stage("alerts"), output, ALERT_FOLDER), run)
-    return desk.orders.read()
+    strategy = signals.pivot_alerts(settings.pivot, settings.orders.passphrase)
+    chain = TickChain(inputs, output, run, strategy, ALERT_FOLDER, settings.orders)
+    handle = chain.add_in_order if run.every else chain.builder.add
+    run.for_each_batch(inputs.stream("ticks", run.files_per_batch), handle).awaitTermination()
+    if end_of_input:
+        chain.finish_all_bars()
+    else:
+        chain.finish_bars(complete_until)
+    return chain.desk.orders.read()
 
 
 def stream_trend_orders(
@@ -192,15 +216,12 @@ def stream_trend_orders(
     """Advance the live trend chain: intraday bars to signed `alerts.json`, and those to `orders`.
 
     Entries obey the daily and weekly trends. Exits go to `rejected_alerts` as 'ignored', because a
-    bracket order carries its own. Returns every alert with what became of it. Schedule this job as
-    often as orders are wanted.
+    bracket order carries its own. Returns every alert with what became of it. If the job is left
+    running for more than a day, set `trend.advance_trends`.
     """
-    _refuse_interval(run)
-    written = _trend_alerts(inputs, output, run.stage("alerts"), passphrase, settings.trend)
     desk = OrderDesk(inputs, output, replace(settings.orders, passphrase=passphrase))
-    _place_orders(desk, written, run)
-    signalled = written.read().withColumnRenamed("quantity", "alert_quantity")
-    return signalled.join(desk.outcomes().drop("ticker", "price", "body"), ["alert_id", "ts"])
+    alerts = _trend_alerts(inputs, output, run, passphrase, settings.trend, desk.handle)
+    return _with_outcomes(alerts, desk)
 
 
 def backfill_trend_orders(
@@ -212,33 +233,75 @@ def backfill_trend_orders(
 ) -> DataFrame:
     """Replay stored intraday bars to the live trend chain, through the folder `landing`."""
     job = partial(stream_trend_orders, passphrase=passphrase, settings=settings)
-    return _backfill(job, inputs, output, run, "intraday_bars", INTRADAY)
+    return _backfill(job, inputs, output, run, "intraday_bars", "ts")
+
+
+def live_trading_session(
+    inputs: Inputs,
+    output: str,
+    run: StreamRun,
+    passphrase: str,
+    settings: SessionSettings = SessionSettings(),
+    end_of_input: bool = False,
+) -> DataFrame:
+    """Run both strategies on the tick feed: `closed_bars`, signed `alerts.json` and `orders`.
+
+    Given an interval, it looks for new ticks that often until it is stopped. Ticks must land in
+    order of arrival: a bar is finished by the first one received ten minutes after its end, and its
+    orders are written in that same batch, against the broker quotes that have landed by then. The
+    trend filters start from `daily_bars` and advance with the session's own days and weeks.
+
+    A stop leaves unfinished bars open for the next start, unless `end_of_input` says that there
+    will be none. Returns every alert with what became of it.
+    """
+    strategy = signals.session_alerts(settings.pivot, settings.trend, passphrase)
+    orders = replace(settings.orders, passphrase=passphrase)
+    chain = TickChain(inputs, output, run, strategy, ALERT_FOLDER, orders)
+    ticks = inputs.stream("ticks", run.files_per_batch)
+    run.for_each_batch(ticks, chain.add_in_order).awaitTermination()
+    if end_of_input:
+        chain.finish_all_bars()
+    return _with_outcomes(chain.alerts.results.read(), chain.desk)
+
+
+def replay_trading_session(
+    inputs: Inputs,
+    output: str,
+    run: StreamRun,
+    passphrase: str,
+    settings: SessionSettings = SessionSettings(),
+) -> DataFrame:
+    """Replay stored ticks to a trading session in order of arrival, and finish its last bars."""
+    job = partial(live_trading_session, passphrase=passphrase, settings=settings)
+    _backfill(job, inputs, output, run, "ticks", "received_at")
+    landed = inputs.using(ticks=f"{output}/{LANDING}")
+    return job(landed, output, StreamRun(run.checkpoint), end_of_input=True)
 
 
 def _trend_alerts(
-    inputs: Inputs, output: str, run: StreamRun, passphrase: str, settings: TrendSettings
-) -> Ledger:
+    inputs: Inputs,
+    output: str,
+    run: StreamRun,
+    passphrase: str,
+    settings: TrendSettings,
+    then: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
     bars = inputs.stream("intraday_bars", run.files_per_batch)
-    if settings.use_weekly_trend or settings.use_daily_trend:
+    if (settings.use_weekly_trend or settings.use_daily_trend) and not settings.advance_trends:
         bars = stream_with_higher_timeframes(bars, inputs.table("daily_bars"), settings.start)
-    return signals.trend_alerts(bars, settings, passphrase).follow(run, output, ALERT_FOLDER)
-
-
-def _place_orders(desk: OrderDesk, written: Ledger, run: StreamRun) -> None:
-    if written.last_day():
-        alerts = desk.inputs.using(alerts=written.path).stream("alerts")
-        run.stage("orders").for_each_batch(alerts, desk.handle).awaitTermination()
+    strategy = signals.trend_alerts(settings, passphrase)
+    return Follower(inputs, output, run, strategy, bars, ALERT_FOLDER, then).follow()
 
 
-def _refuse_interval(run: StreamRun) -> None:
-    if run.every:
-        raise InputError("This job works off the files that have landed and stops; schedule it.")
+def _with_outcomes(alerts: DataFrame, desk: OrderDesk) -> DataFrame:
+    outcomes = desk.outcomes().drop("ticker", "price", "body")
+    return alerts.withColumnRenamed("quantity", "alert_quantity").join(outcomes, ["alert_id", "ts"])
 
 
 def _backfill(
-    job: StreamJob, inputs: Inputs, output: str, run: StreamRun, table: str, axis: Axis
+    job: StreamJob, inputs: Inputs, output: str, run: StreamRun, table: str, order: str
 ) -> DataFrame:
-    landing = f"{output}/landing"
-    advance = partial(job, inputs.using(**{table: landing}), output, replace(run, every=None))
-    results = [advance() for _ in replay(inputs.table(table), axis, landing)]
+    landing = f"{output}/{LANDING}"
+    advance = partial(job, inputs.using(**{table: landing}), output, StreamRun(run.checkpoint))
+    results = [advance() for _ in replay(inputs.table(table), order, landing)]
     return results[-1] if results else advance()

@@ -8,7 +8,7 @@ from dataclasses import replace
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scripflow.operators.bars import complete_bars
@@ -63,7 +63,7 @@ def follow_position(settings: TrendSettings) -> Step:
                 side, stop = (1.0 if bars["buy"][entry] else -1.0), math.nan
                 yield entry, "buy" if side > 0 else "sell", "entry", close[entry]
             bar = entry + 1
-        memory["position"] = [side, stop]
+        memory["position"] = [side, stop if side else math.nan]
 
     def advance(bars: Arrays, memory: Memory) -> Arrays:
         count = len(bars["close_price"])
@@ -81,17 +81,15 @@ def position_steps(settings: TrendSettings, daily: bool) -> list[Step]:
     return [*entry_steps(settings, daily), follow_position(settings)]
 
 
-def sized_events(events: DataFrame, axis: Axis, settings: TrendSettings) -> DataFrame:
-    """Entries and exits with their `quantity`. An exit is sized from its own bar."""
-    quantity = F.when(F.col("action") == "close_all", 0).otherwise(position_size(settings))
-    return events.select(
-        *axis.keys, axis.time, "action", "reason", "price", quantity.alias("quantity")
-    )
+def event_size(settings: TrendSettings) -> Column:
+    """The quantity of an entry or an exit. An exit is sized from its own bar."""
+    return F.when(F.col("action") == "close_all", 0).otherwise(position_size(settings))
 
 
 def trend_following(bars: DataFrame, settings: TrendSettings) -> DataFrame:
     """The strategy's sized entries and exits on clean daily bars."""
-    return sized_events(_daily_events(bars, settings), DAILY, settings)
+    terms = ("action", "reason", "price", event_size(settings).alias("quantity"))
+    return _daily_events(bars, settings).select("ticker", "trade_date", *terms)
 
 
 def backtest(bars: DataFrame, settings: TrendSettings) -> DataFrame:

@@ -61,6 +61,20 @@ def position_by_slices(rows: DataFrame, by: Sequence[str], order: Order) -> Data
     return sliced.join(broadcast_if_small(offsets), [*by, "_slice"]).select(*rows.columns, position)
 
 
+def running_total(rows: DataFrame, by: Sequence[str], position: str, value: str) -> DataFrame:
+    """Add the `total` of `value` so far in each group, whose rows have distinct whole positions.
+
+    Sums run inside spans of positions that fit a task, and the earlier spans' sums are added.
+    """
+    span = F.floor(F.col(position) / rows_per_task(rows.sparkSession))
+    spanned = materialize(rows.withColumn("_span", span))
+    earlier = Window.partitionBy(*by).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spanned.groupBy(*by, "_span").agg(F.sum(F.sum(value)).over(earlier).alias("_offset"))
+    inside = F.sum(value).over(Window.partitionBy(*by, "_span").orderBy(position))
+    total = (inside + F.coalesce("_offset", F.lit(0))).alias("total")
+    return spanned.join(offsets, [*by, "_span"]).select(*rows.columns, total)
+
+
 def percentile_rank(rows: DataFrame, by: Sequence[str], identity: str) -> DataFrame:
     """Add `pct_rank`: the rank of `value` in its group over the group's number of values.
 

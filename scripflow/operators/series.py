@@ -106,12 +106,13 @@ class Step:
     """A computation whose every value depends on the one before, which no window can express.
 
     `advance` maps consecutive bars of one series to new columns, and may read those of earlier
-    steps.
+    steps. A step `by_day` needs only each day's extremes and closes, and no other step.
     """
 
     inputs: tuple[str, ...]
     outputs: str
     advance: Callable[[Arrays, Memory], Arrays]
+    by_day: bool = False
 
 
 def step_inputs(steps: Sequence[Step], available: Sequence[str]) -> list[str]:
@@ -148,7 +149,7 @@ def scan(bars: DataFrame, axis: Axis, steps: Sequence[Step], only: str | None =
         for batch in filter(len, batches):
             arrays = {name: batch[name].to_numpy(zero_copy_only=False) for name in inputs}
             runs = []
-            for start, end in _runs_of_equal_keys(batch, keys):
+            for start, end in runs_of_equal_keys(batch, keys):
                 key = [batch[name][start].as_py() for name in keys]
                 if key != series:
                     saved = batch[SAVED_MEMORY][start].as_py() if resumes else None
@@ -175,10 +176,30 @@ def scan_in_pieces(
         position = F.row_number().over(axis.window).cast("bigint")
         return scan(axis.gather(bars).withColumn("position", position), axis, steps, only)
     pieces, by_piece = cut_into_pieces(bars, axis)
-    resumed = pieces.join(_starting_memories(pieces, axis, steps), [*axis.keys, "position"], "left")
+    long_series = broadcast_if_small(pieces.where("piece = 1").select(*axis.keys).distinct())
+    blank = pieces.select(*axis.keys, "position", "piece", F.lit("").alias(SAVED_MEMORY)).limit(0)
+    starts = _starting_memories(pieces.join(long_series, list(axis.keys)), blank, axis, steps)
+    resumed = pieces.join(starts, [*axis.keys, "position"], "left")
     return scan(resumed, by_piece, steps, only).drop("piece", SAVED_MEMORY)
 
 
+def resume_in_pieces(
+    bars: DataFrame, memories: DataFrame, axis: Axis, steps: Sequence[Step], only: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """Scan long series in pieces, carrying on from those that have a `SAVED_MEMORY` in `memories`.
+
+    Returns the scanned bars, and the memory that each of their series ends with.
+    """
+    keys = list(axis.keys)
+    pieces, by_piece = cut_into_pieces(bars, axis)
+    firsts = pieces.groupBy(*keys, "piece").agg(F.min("position").alias("position"))
+    guesses = firsts.join(memories, keys).select(*keys, "position", "piece", SAVED_MEMORY)
+    starts = _starting_memories(pieces, broadcast_if_small(guesses), axis, steps)
+    scanned = scan(pieces.join(starts, [*keys, "position"], "left"), by_piece, steps, only)
+    ends = starts.groupBy(keys).agg(F.max_by(SAVED_MEMORY, "position").alias(SAVED_MEMORY))
+    return scanned.drop("position", "piece", SAVED_MEMORY), ends
+
+
 def cut_into_pieces(bars: DataFrame, axis: Axis) -> tuple[DataFrame, Axis]:
     """The bars with their `position` and their `piece` of bounded size, and the pieces' axis."""
     size = max(rows_per_task(bars.sparkSession), MIN_PIECE_BARS)
@@ -187,10 +208,12 @@ def cut_into_pieces(bars: DataFrame, axis: Axis) -> tuple[DataFrame, Axis]:
     return pieces, Axis((*axis.keys, "piece"), axis.time)
 
 
-def _starting_memories(pieces: DataFrame, axis: Axis, steps: Sequence[Step]) -> DataFrame:
+def _starting_memories(
+    pieces: DataFrame, guesses: DataFrame, axis: Axis, steps: Sequence[Step]
+) -> DataFrame:
     """The memory that each piece ends with, under the `position` of the bar after it.
 
-    All pieces run at once, at first from nothing. A piece runs again whenever the one before it has
+    All pieces run at once, at first from a guess. A piece runs again whenever the one before it has
     ended differently, until none has. Indicators forget their start long before a piece is over, so
     this takes two passes, and one more for each piece of a stretch in which prices stand still.
     """
@@ -205,9 +228,8 @@ def _starting_memories(pieces: DataFrame, axis: Axis, steps: Sequence[Step]) ->
         series = {name: piece[name][:1] for name in keys}
         return pa.table(series | following | {SAVED_MEMORY: [json.dumps(memory)]})
 
-    long_series = broadcast_if_small(pieces.where("piece = 1").select(keys).distinct())
-    pending = pieces = pieces.join(long_series, keys).select(*at_bar, "piece", *inputs)
-    starts = pieces.select(*at_bar, "piece", F.lit("").alias(SAVED_MEMORY)).limit(0)
+    pending = pieces = pieces.select(*at_bar, "piece", *(n for n in inputs if n != "position"))
+    starts = guesses
     while True:
         ends = (
             pending.join(starts.drop("piece"), at_bar, "left")
@@ -222,7 +244,8 @@ def _starting_memories(pieces: DataFrame, axis: Axis, steps: Sequence[Step]) ->
         pending = pieces.join(changed, in_piece, "left_semi")
 
 
-def _runs_of_equal_keys(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[int, int]]:
+def runs_of_equal_keys(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[int, int]]:
+    """Where each series starts and ends in a sorted batch."""
     changes = np.zeros(len(batch) - 1, dtype=bool)
     for name in keys:
         changes |= pc.not_equal(batch[name][1:], batch[name][:-1]).to_numpy(zero_copy_only=False)

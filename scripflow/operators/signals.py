@@ -60,6 +60,7 @@ class PivotSettings:
     quantity: int = 50
     target: float = 0.015
     stop: float = 0.0075
+    equity: float = 100_000.0
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,9 @@ class TrendSettings:
     Earlier bars than `start` only warm up the indicators. From `end_of_day`, if set, nothing is
     entered, and for the rest of that hour a held side is closed. A trade risks the share `risk` of
     a fixed `equity` on a stop `stop_atrs` average true ranges away.
+
+    On a stream of intraday bars, the daily and weekly trends come from the stored daily bars. With
+    `advance_trends` they only start from those, and the stream's own days and weeks carry them on.
     """
 
     mode: str = "breakout"
@@ -79,6 +83,7 @@ class TrendSettings:
     min_adx: float = 20.0
     use_weekly_trend: bool = True
     use_daily_trend: bool = True
+    advance_trends: bool = False
     start: date | None = date(2023, 1, 1)
     end_of_day: time | None = None
     equity: float = 100_000.0

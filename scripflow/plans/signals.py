@@ -116,6 +116,11 @@ def label_bracket_exits(spark: SparkSession, folder: str) -> DataFrame:
     return exits.label_bracket_exits(signals.with_pivot_signals(_intraday(spark, folder)))
 
 
+def pivot_strategy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The pivot strategy's trades on every symbol, one position at a time, and what they earned."""
+    return alerts.pivot_strategy_backtest(Inputs(spark, folder), scratch_folder(spark, "backtest"))
+
+
 def _daily(spark: SparkSession, folder: str) -> DataFrame:
     return bars.clean_bars(Inputs(spark, folder).table("daily_bars"), DAILY)
 

@@ -42,6 +42,11 @@ def stream_trend_signals(spark: SparkSession, folder: str) -> DataFrame:
     return live.backfill_trend_signals(*_fresh_run(spark, folder)).drop("atr")
 
 
+def stream_trend_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each streamed bar's trend filters, from stored history and the days and weeks since."""
+    return live.backfill_trend_filters(*_fresh_run(spark, folder))
+
+
 def stream_stop_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Entries, stops, channel exits and end-of-day closes on streaming intraday bars."""
     alerts = live.backfill_stop_alerts(*_fresh_run(spark, folder), DEMO_PASSPHRASE)
@@ -75,6 +80,14 @@ def stream_trend_orders(spark: SparkSession, folder: str) -> DataFrame:
     return decided.selectExpr(*BAR_EVENT, *outcome, *ORDER_TERMS)
 
 
+def live_trading_session(spark: SparkSession, folder: str) -> DataFrame:
+    """Both strategies' alerts on the replayed tick feed, each with its order or its rejection."""
+    return live.replay_trading_session(*_fresh_run(spark, folder), DEMO_PASSPHRASE).selectExpr(
+        *("strategy", *BAR_EVENT, "daily_ema AS daily_ema_50", "weekly_ema AS weekly_ema_200"),
+        *("outcome", "trading_symbol", "side", *ORDER_TERMS),
+    )
+
+
 def _fresh_run(spark: SparkSession, folder: str) -> tuple[Inputs, str, StreamRun]:
     output = scratch_folder(spark, "stream")
     return Inputs(spark, folder), output, StreamRun(f"{output}/checkpoint")

@@ -1,4 +1,4 @@
-"""Look at paths through the Hadoop file systems that the session is configured for."""
+"""Work on paths through the Hadoop file systems that the session is configured for."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -23,7 +23,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted names in `folder` that match a glob pattern."""
+    """The sorted paths inside `folder` that match a glob pattern, relative to it."""
     file_system, hadoop_path = _resolve(spark, f"{folder}/{pattern}")
-    matches = file_system.globStatus(hadoop_path) or []
-    return sorted(matches[index].getPath().getName() for index in range(len(matches)))
+    matches, depth = file_system.globStatus(hadoop_path) or [], pattern.count("/") + 1
+    paths = (matches[index].getPath().toString() for index in range(len(matches)))
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+
+def put_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.createNewFile(hadoop_path)

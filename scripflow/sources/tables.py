@@ -1,14 +1,16 @@
 """Output folders that a stopped job cannot leave half written.
 
-Every write goes to a new numbered subfolder and counts only once Spark has put its success
-marker there. Readers therefore see the table as it was before a write or after it, and repeating
-a write never doubles a row. Nothing is deleted: `Table.superseded` lists the subfolders that a
-retention policy may remove. A table has one writer at a time.
+Every write goes to a new numbered subfolder and counts only once it has a success marker. Readers
+therefore see the table as it was before a write or after it, and repeating a write never doubles a
+row. A table that grows with time keeps such subfolders for each day, and that promise then holds
+day by day. Nothing is deleted: `Table.superseded` lists the subfolders that a retention policy may
+remove. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -22,9 +24,12 @@ from scripflow.sources import files
 
 # Text formats would otherwise cut timestamps to milliseconds.
 EXACT_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 NUMBER_WIDTH = 8
+WRITE_PATTERN = "[0-9]" * NUMBER_WIDTH + ".{full,key,added}*"
 MIN_WRITES_MERGED = 4
-WRITE_PATTERN = "[0-9]" * NUMBER_WIDTH + ".{full,key,days,merged}*"
+# A new day looks this far back for finished days to merge.
+DAYS_MERGED = 7
 
 Days = tuple[date, date]
 ALL_DAYS = (date.min, date.max)
@@ -34,31 +39,23 @@ class Write(NamedTuple):
     """One subfolder of a table. Its name, such as `00000007.key-symbol.parquet`, describes it.
 
     The tag 'full' replaces all earlier writes. 'key' and 'newest' name the columns by which an
-    upsert replaces earlier rows, and 'days' gives the first and last day of the rows. 'merged'
-    replaces the earlier writes inside its days that are not merged themselves.
+    upsert replaces earlier rows. In a dated table, the name follows `from=2024-10-01/write=`.
     """
 
     folder: str
+    day: date
     number: int
     tags: dict[str, list[str]]
     file_format: str
 
     @classmethod
-    def at(cls, folder: str) -> Write:
-        """The write that a subfolder's name describes."""
-        number, *parts, file_format = folder.rpartition("/")[2].split(".")
+    def at(cls, table: str, name: str) -> Write:
+        """The write that a path inside a table describes."""
+        day, _, label = name.removeprefix("from=").rpartition("/write=")
+        number, *parts, file_format = label.split(".")
         tags = {tag: values for tag, *values in (part.split("-") for part in parts)}
-        return cls(folder, int(number), tags, file_format)
-
-    @property
-    def days(self) -> Days:
-        """The days that the rows can be from."""
-        return tuple(map(date.fromisoformat, self.tags.get("days", ()))) or ALL_DAYS
-
-    def is_merged_into(self, later: Write) -> bool:
-        """Whether the later, merged write holds this one's rows."""
-        inside = later.days[0] <= self.days[0] and self.days[1] <= later.days[1]
-        return inside and "merged" not in self.tags
+        day = date.fromisoformat(day) if day else date.min
+        return cls(f"{table}/{name}", day, int(number), tags, file_format)
 
 
 class Table:
@@ -80,70 +77,70 @@ class Table:
         """Make `rows` the table's content, and return them as read back."""
         return self.spark.read.load(self._write(rows, full=[]), self.file_format, rows.schema)
 
-    def read(self, days: Days = ALL_DAYS) -> DataFrame:
-        """The table's current content. Writes that lie outside `days` are not opened."""
-        writes = self.current(days)
-        if not writes:
-            if self.schema is None:
-                raise InputError(f"No complete table was found at {self.path}.")
-            return self._empty()
-        folders, last = [write.folder for write in writes], writes[-1]
-        if len(writes) == 1 or "key" not in last.tags:
-            return self.spark.read.load(folders, last.file_format, self.schema)
-        rows = _winners(self.spark.read.parquet(*folders), last.tags["key"], last.tags["newest"])
-        return rows.to(StructType.fromDDL(self.schema)) if self.schema else rows
+    def read(self) -> DataFrame:
+        """The table's current content."""
+        return self._load(self.current())
+
+    def current(self) -> list[Write]:
+        """The complete writes that make up the table: each day's last full one and all since."""
+        return self._live(self._all_writes())
 
-    def current(self, days: Days = ALL_DAYS) -> list[Write]:
-        """The complete writes that make up the table: the last full one and all since."""
-        live, merged = [], []
-        for write in reversed(self._writes()):
-            wanted = write.days[0] <= days[1] and days[0] <= write.days[1]
-            if wanted and not any(map(write.is_merged_into, merged)) and self._is_complete(write):
+    def superseded(self) -> list[str]:
+        """Subfolders of replaced or abandoned writes, which no new reader will open."""
+        writes = self._all_writes()
+        live = {write.folder: write for write in self._live(writes)}
+        newest = {write.day: write.number for write in live.values()}
+        older = (write for write in writes if write.number < newest.get(write.day, 0))
+        return [write.folder for write in older if write.folder not in live]
+
+    def _all_writes(self) -> list[Write]:
+        return self._writes() or self._writes(["*"])
+
+    def _writes(self, days: Iterable[date | str] | None = None) -> list[Write]:
+        places = [""] if days is None else [f"from={day}/write=" for day in sorted(days)]
+        listed = (files.child_names(self.spark, self.path, at + WRITE_PATTERN) for at in places)
+        return [Write.at(self.path, name) for names in listed for name in names]
+
+    def _live(self, writes: Sequence[Write]) -> list[Write]:
+        live, replaced = [], set()
+        for write in reversed(writes):
+            if write.day not in replaced and files.exists(self.spark, f"{write.folder}/_SUCCESS"):
                 live.append(write)
-                if "merged" in write.tags:
-                    merged.append(write)
                 if "full" in write.tags:
-                    break
+                    replaced.add(write.day)
         return live[::-1]
 
-    def superseded(self) -> list[str]:
-        """Subfolders of replaced or abandoned writes, which no new reader will open."""
-        live = {write.number for write in self.current()}
-        older = (write for write in self._writes() if write.number < max(live, default=0))
-        return [write.folder for write in older if write.number not in live]
-
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).limit(0)
-
-    def _writes(self) -> list[Write]:
-        names = files.child_names(self.spark, self.path, WRITE_PATTERN)
-        return [Write.at(f"{self.path}/{name}") for name in names]
-
-    def _due_for_merging(self, newest_day: date) -> tuple[DataFrame, Days] | None:
-        """The rows and the days of the unmerged writes before `newest_day`, if there are many."""
-        finished = (date.min, newest_day - timedelta(days=1))
-        due = [
-            write
-            for write in self.current(finished)
-            if write.days[1] < newest_day and "merged" not in write.tags
-        ]
-        if len(due) < MIN_WRITES_MERGED:
-            return None
-        rows = self.spark.read.load([write.folder for write in due], self.file_format, self.schema)
-        return rows, (min(write.days[0] for write in due), max(write.days[1] for write in due))
-
-    def _is_complete(self, write: Write) -> bool:
-        return files.exists(self.spark, f"{write.folder}/_SUCCESS")
-
-    def _write(self, rows: DataFrame, days: Days | None = None, **tags: Sequence[str]) -> str:
-        if days:
-            tags["days"] = [day.isoformat().replace("-", "") for day in days]
-        number = max((write.number for write in self._writes()), default=0) + 1
+    def _load(self, writes: Sequence[Write]) -> DataFrame:
+        if not writes:
+            if self.schema is None:
+                raise InputError(f"No complete table was found at {self.path}.")
+            return no_rows(self.spark, self.schema)
+        folders = [write.folder for write in writes]
+        upsert = next((write.tags for write in writes if "key" in write.tags), None)
+        if not upsert or len({write.day for write in writes}) == len(writes):
+            return self.spark.read.load(folders, writes[-1].file_format, self.schema)
+        rows = _winners(self.spark.read.parquet(*folders), upsert["key"], upsert["newest"])
+        return rows.to(StructType.fromDDL(self.schema)) if self.schema else rows
+
+    def _write(
+        self, rows: DataFrame, days: Collection[date] | None = None, **tags: Sequence[str]
+    ) -> list[str]:
+        """Write to a new subfolder, or in one job to one for each of the `days` in `from`."""
+        number = max((write.number for write in self._writes(days)), default=0) + 1
         label = ".".join("-".join([tag, *values]) for tag, values in tags.items())
-        folder = f"{self.path}/{number:0{NUMBER_WIDTH}d}.{label}.{self.file_format}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, self.file_format, **EXACT_TIMESTAMPS)
-        return folder
+        name = f"{number:0{NUMBER_WIDTH}d}.{label}"
+        if days is None:
+            folder = f"{self.path}/{name}.{self.file_format}"
+            rows.write.option(MARK_SUCCESS, True).save(folder, self.file_format, **EXACT_TIMESTAMPS)
+            return [folder]
+        # Should Spark also commit the leftovers of a killed job, they keep a name of their own.
+        name = f"{name}.{uuid.uuid4().hex[:8]}.{self.file_format}"
+        writer = rows.withColumn("write", F.lit(name)).write.option(MARK_SUCCESS, False)
+        writer.save(self.path, self.file_format, "append", ["from", "write"], **EXACT_TIMESTAMPS)
+        folders = [f"{self.path}/from={day}/write={name}" for day in sorted(days)]
+        for folder in folders:
+            files.put_marker(self.spark, f"{folder}/_SUCCESS")
+        return folders
 
 
 class KeyedTable(Table):
@@ -167,30 +164,19 @@ class KeyedTable(Table):
         self.newest_by = newest_by
         self.max_writes = max_writes
 
-    def upsert(self, rows: DataFrame, days: Days | None = None) -> None:
-        """Insert or replace the keys of `rows`, all of them or none.
-
-        A table that grows with time gives the `days` of its rows, which keeps reads of recent days
-        short, and the writes of its finished days are merged. Any other table is rewritten in full
-        once it has over `max_writes` writes.
-        """
-        self._write(rows, days, key=self.key, newest=self.newest_by)
-        if days is None:
-            if len(self.current()) > self.max_writes:
-                self.replace(self.read())
-        elif due := self._due_for_merging(days[1]):
-            finished, span = due
-            winners = self.read(span).join(finished, list(self.key), "left_semi")
-            self._write(winners, span, key=self.key, newest=self.newest_by, merged=[])
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or replace the keys of `rows`, and rewrite the table after `max_writes` writes."""
+        self._write(rows, key=self.key, newest=self.newest_by)
+        if len(self.current()) > self.max_writes:
+            self.replace(self.read())
 
 
-class Ledger(Table):
-    """An append-only table that records each key once, however often it is delivered.
+class DatedTable(Table):
+    """A table with a folder for each day of its column `time`, in which a `key` keeps to one day.
 
-    Copies of a row carry the same `time`, so the search for earlier copies opens only the writes
-    of the same days. Unlike a stream's own deduplication, that needs neither a watermark, which
-    drops late rows, nor state that grows for ever. The writes of finished days are merged, unless
-    the ledger `feeds_stream`, which would take the merged files for new rows.
+    A batch lists and opens only the days that it touches, however old the table is. A table with
+    few rows a day has a folder for each year instead, if it is `yearly`. The writes of a finished
+    day are merged, unless the table `feeds_stream`, which would take the merged files for new rows.
     """
 
     def __init__(
@@ -202,35 +188,74 @@ class Ledger(Table):
         time: str,
         file_format: str = "parquet",
         feeds_stream: bool = False,
+        yearly: bool = False,
     ):
         super().__init__(spark, path, schema, file_format)
         self.key = list(key)
         self.time = time
         self.feeds_stream = feeds_stream
+        self.yearly = yearly
 
-    def add(self, rows: DataFrame) -> Days | None:
-        """Record those of the distinct `rows` that are new. Returns the days that `rows` span."""
+    def read(self, days: Days = ALL_DAYS) -> DataFrame:
+        """The rows in the folders of a span of days."""
+        first, last = map(self._folder_of, days)
+        return self._load(self._live([w for w in self._all_writes() if first <= w.day <= last]))
+
+    def on(self, days: Iterable[date]) -> DataFrame:
+        """The rows in the folders of some days. No other folder is listed."""
+        return self._load(self._live(self._writes(set(map(self._folder_of, days)))))
+
+    def last_day(self) -> date | None:
+        """The first day of the newest folder that has a complete write."""
+        names = reversed(files.child_names(self.spark, self.path, "from=*"))
+        days = (date.fromisoformat(name.removeprefix("from=")) for name in names)
+        return next((day for day in days if self._live(self._writes([day]))), None)
+
+    def upsert(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Insert or replace the keys of `rows`, which are all from the given `days`."""
+        self._append(rows, days, key=self.key, newest=[])
+
+    def _folder_of(self, day: date) -> date:
+        return day.replace(month=1, day=1) if self.yearly else day
+
+    def _append(self, rows: DataFrame, days: Collection[date], **tags: Sequence[str]) -> None:
+        folders, day = set(map(self._folder_of, days)), F.col(self.time).cast("date")
+        opens_day = not self._live(self._writes([max(folders)]))
+        rows = rows.withColumn("from", F.trunc(day, "year") if self.yearly else day)
+        self._write(rows.hint("rebalance", "`from`") if len(folders) > 1 else rows, folders, **tags)
+        if opens_day and not self.feeds_stream:
+            earlier = (max(folders) - timedelta(days=1 + back) for back in range(DAYS_MERGED))
+            for finished in set(map(self._folder_of, earlier)):
+                self._merge(finished)
+
+    def _merge(self, day: date) -> None:
+        if len(writes := self._live(self._writes([day]))) >= MIN_WRITES_MERGED:
+            self._write(self._load(writes).withColumn("from", F.lit(day)), [day], full=[])
+
+
+class Ledger(DatedTable):
+    """An append-only table that records each key once, however often it is delivered.
+
+    Copies of a row carry the same `time`, so the search for earlier copies opens only the writes
+    of the same days. Unlike a stream's own deduplication, that needs neither a watermark, which
+    drops late rows, nor state that grows for ever.
+    """
+
+    def add(self, rows: DataFrame) -> list[date]:
+        """Record those of the distinct `rows` that are new. Returns the days that `rows` have."""
         known, days = self.around(rows)
         if days:
-            self._write(rows.join(known, self.key, "left_anti").select(known.columns), days)
-            if not self.feeds_stream and (due := self._due_for_merging(days[1])):
-                self._write(*due, merged=[])
+            new = rows.join(known, self.key, "left_anti")
+            self._append(new.select(known.columns), days, added=[])
         return days
 
-    def around(self, rows: DataFrame) -> tuple[DataFrame, Days | None]:
-        """The recorded rows from the span of time that `rows` cover, and the days of that span."""
-        instant = F.col(self.time).cast("timestamp_ntz")
-        first, last = rows.agg(F.min(instant), F.max(instant)).first()
-        if first is None:
-            return self._empty(), None
-        days = first.date(), last.date()
+    def around(self, rows: DataFrame) -> tuple[DataFrame, list[date]]:
+        """The recorded rows of the days and the span of time that `rows` have, and those days."""
+        instant = f"CAST({self.time} AS timestamp_ntz)"
+        span = (f"min({instant})", f"max({instant})", f"collect_set(date({instant}))")
+        ((first, last, days),) = rows.selectExpr(*span).collect()
         inside = f"{self.time} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
-        return self.read(days).where(inside), days
-
-    def last_day(self) -> date | None:
-        """The day of the newest row."""
-        newest_first = sorted(self._writes(), key=lambda write: write.days[1], reverse=True)
-        return next((write.days[1] for write in newest_first if self._is_complete(write)), None)
+        return self.on(days).where(inside if days else "false"), days
 
 
 def publish(output: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -243,6 +268,11 @@ def publish(output: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame
     return dict(zip(tables, concurrently(spark, replace, tables)))
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table, which the optimizer drops from joins and unions."""
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
+
+
 def _winners(rows: DataFrame, key: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
     write = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("write")
     versions = rows.withColumn("_version", F.struct(*newest_by, write))

@@ -42,7 +42,8 @@ class OrderDesk:
     def handle(self, alerts: DataFrame) -> None:
         """Decide the alerts of a batch that neither table knows yet."""
         settings, watchlist = self.settings, self.inputs.table("watchlist")
-        validated = materialize(validate_alerts(self._undecided(alerts), settings.passphrase))
+        undecided = self._undecided(alerts.select("alert_id", "ts", "body"))
+        validated = materialize(validate_alerts(undecided, settings.passphrase))
         accepted = validated.where("outcome = 'accepted'")
         ticks = self.ticks.answering(accepted.where("alert_price <= 0"))
         sized = materialize(size_alerts(validated, ticks, watchlist, settings))
@@ -62,10 +63,7 @@ class OrderDesk:
         return orders.unionByName(self.rejections.read(), allowMissingColumns=True)
 
     def _undecided(self, alerts: DataFrame) -> DataFrame:
-        day = F.col("ts").cast("date")
-        first, last = alerts.agg(F.min(day), F.max(day)).first()
-        if first is None:
-            return alerts
-        ordered, rejected = (table.read((first, last)) for table in (self.orders, self.rejections))
+        (days,) = alerts.agg(F.collect_set(F.col("ts").cast("date"))).first()
+        ordered, rejected = (table.on(days) for table in (self.orders, self.rejections))
         decided = ordered.select("alert_id", "ts").union(rejected.select("alert_id", "ts"))
         return alerts.distinct().join(decided, ["alert_id", "ts"], "left_anti")

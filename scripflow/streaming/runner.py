@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -11,14 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scripflow.functions.times import EPOCH, microseconds
-from scripflow.operators.ranking import position_by_slices
-from scripflow.operators.series import Axis
-from scripflow.session import materialize, rows_per_task
 from scripflow.sources import files
 
-# A replayed slice holds no more than this many tasks' worth of bars from one series.
-SLICE_TASKS = 2
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -32,61 +26,34 @@ class StreamRun:
     every: str | None = None
     files_per_batch: int | None = None
 
-    def stage(self, name: str) -> StreamRun:
-        """The run of one stage in a chain: it has its own checkpoint and stops when it is done."""
-        return replace(self, checkpoint=f"{self.checkpoint}/{name}", every=None)
-
     def for_each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame], None]
+        self, rows: DataFrame, handle: Callable[[DataFrame], object]
     ) -> StreamingQuery:
         """Hand each batch to `handle`, which must be idempotent: a restart can repeat a batch."""
+        return self.for_each_numbered_batch(rows, lambda batch, _: handle(batch))
+
+    def for_each_numbered_batch(
+        self, rows: DataFrame, handle: Callable[[DataFrame, int], object]
+    ) -> StreamingQuery:
+        """Hand over each batch with its number, which a repeated batch keeps."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(lambda batch, _: handle(batch))
+        writer = rows.writeStream.foreachBatch(handle)
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
-def replay(history: DataFrame, axis: Axis, landing: str) -> Iterator[str]:
-    """Land stored bars in spans of time, oldest first, pausing after each new slice.
+def replay(history: DataFrame, time: str, landing: str, slices: int = 2) -> Iterator[str]:
+    """Land stored rows in equal spans of `time`, oldest first, pausing after each new slice.
 
     Stateful stages need their batches in time order, which the files of a stored table are not.
     Run the stage once per slice to warm up its indicators before it follows live data.
     """
-    spark, instant = history.sparkSession, microseconds(axis.time)
-    first, last, longest = (
-        history.groupBy(*axis.keys)
-        .agg(F.min(instant).alias("low"), F.max(instant).alias("high"), F.count("*").alias("bars"))
-        .selectExpr("nvl(min(low), 0)", "nvl(max(high), 0)", "nvl(max(bars), 0)")
-        .first()
-    )
-    cuts, slice_size = [(first + last) // 2], SLICE_TASKS * rows_per_task(spark)
-    if longest > slice_size:
-        history = materialize(history.distinct())
-        cuts = _cuts_for_busy_series(history, axis, slice_size) or cuts
-    for start, end in pairwise(sorted({first, *cuts, last + 1})):
+    instant = microseconds(time)
+    first, last = (end or 0 for end in history.agg(F.min(instant), F.max(instant)).first())
+    cuts = {first + (last + 1 - first) * number // slices for number in range(slices + 1)}
+    for start, end in pairwise(sorted(cuts)):
         folder = f"{landing}/from-{start}-to-{end}"
-        if not files.exists(spark, f"{folder}/_SUCCESS"):
+        if not files.exists(history.sparkSession, f"{folder}/_SUCCESS"):
             since, until = (f"timestampadd(MICROSECOND, {edge}L, {EPOCH})" for edge in (start, end))
-            in_slice = history.where(f"{axis.time} >= {since} AND {axis.time} < {until}")
+            in_slice = history.where(f"{time} >= {since} AND {time} < {until}")
             in_slice.write.parquet(folder, mode="append")
             yield folder
-
-
-def _cuts_for_busy_series(history: DataFrame, axis: Axis, slice_size: int) -> list[int]:
-    """Instants between which no series has over `slice_size` bars, however close together they are.
-
-    A state function sees a series' whole batch. Every half slice of a series sets a mark, and a
-    slice ends where a series would get its second mark.
-    """
-    step = max(slice_size // 2, 1)
-    marks = (
-        position_by_slices(history.select(*axis.keys, axis.time), axis.keys, [axis.time])
-        .where(F.col("position") % step == 0)
-        .select(axis.previous(microseconds(axis.time)), microseconds(axis.time))
-        .toDF("before", "mark")
-        .dropna()
-    )
-    cuts = []
-    for before, mark in marks.orderBy("mark").toLocalIterator():
-        if not cuts or before >= cuts[-1]:
-            cuts.append(mark)
-    return cuts

@@ -1,188 +1,143 @@
-"""The strategies on streams of bars, with each series' indicator history in Spark's state store.
+"""The strategies on streams of bars.
 
-A series' state has a fixed size: its smoothed values and the bars of its longest window. Batches
-must follow time, while rows within a batch may come in any order and repeat. A bar that cannot be
-used is written to `skipped_bars`: as 'invalid_price', or as 'not_newer' if it is late or
+Batches must follow time, while rows within a batch may come in any order and repeat. A bar that
+cannot be used is written to `skipped_bars`: as 'invalid_price', or as 'not_newer' if it is late or
 redelivered and its series has already moved past it.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
-
-from scripflow.functions.times import microseconds, minutes
-from scripflow.operators import alerts, positions, signals
-from scripflow.operators.bars import BAR_MINUTES, PRICE_COLUMNS, complete_bars, is_complete
-from scripflow.operators.indicators import RANGE_INPUTS
-from scripflow.operators.series import (
-    DAILY,
-    INTRADAY,
-    Arrays,
-    Axis,
-    Memory,
-    Step,
-    run_steps,
-    step_outputs,
-)
+
+from scripflow.functions.times import minutes
+from scripflow.operators import alerts, indicators, positions, signals
+from scripflow.operators.bars import BAR_MINUTES
+from scripflow.operators.series import DAILY, INTRADAY, Arrays, Memory, Step, run_steps
 from scripflow.operators.signals import PivotSettings, TrendSettings
-from scripflow.session import materialize
-from scripflow.sources.tables import Ledger
-from scripflow.streaming.runner import StreamRun
+from scripflow.operators.trading_days import advancing_trends, previous_day_levels
+from scripflow.streaming.state import ResumedScan
 
-STATE = "last_bar bigint, memory map<string, array<double>>"
-BLANKS = {"boolean": False, "double": math.nan, "string": ""}
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Strategy:
-    """A `scanned` stream, and how its flagged bars become rows that `key` tells apart."""
-
-    scanned: DataFrame
-    axis: Axis
-    finish: Callable[[DataFrame], DataFrame]
-    key: tuple[str, ...]
-
-    def follow(self, run: StreamRun, output: str, table: str) -> Ledger:
-        """Run the stream into a table of `output`, which is JSON lines if its name says so."""
-        spark, time, identity = self.scanned.sparkSession, self.axis.time, [*self.axis.keys]
-
-        def skipped_of(batch: DataFrame) -> DataFrame:
-            bars = batch.where("skipped IS NOT NULL").dropDuplicates([*identity, time])
-            return bars.select(*identity, time, *PRICE_COLUMNS, F.col("skipped").alias("reason"))
+    """Bars are given their `gates` and then scanned. `finish` makes rows that `key` tells apart.
 
-        def ledger(name: str, rows: DataFrame, key: Sequence[str]) -> Ledger:
-            as_json, schema = name.endswith(".json"), rows.schema.toNullable().toDDL()
-            file_format = "json" if as_json else "parquet"
-            return Ledger(spark, f"{output}/{name}", schema, key, time, file_format, as_json)
-
-        results = ledger(table, self.finish(self.scanned), self.key)
-        skipped = ledger("skipped_bars", skipped_of(self.scanned), [*identity, time])
+    If it has `advancing_trends`, those start from the stored daily bars.
+    """
 
-        def record(batch: DataFrame) -> None:
-            batch = materialize(batch)
-            skipped.add(skipped_of(batch))
-            results.add(self.finish(batch.where("skipped IS NULL")))
+    gates: Transform
+    scan: ResumedScan
+    finish: Transform
+    key: tuple[str, ...] = ("alert_id",)
+    advancing_trends: bool = False
 
-        run.for_each_batch(self.scanned, record).awaitTermination()
-        return results
 
+def trend_entries(settings: TrendSettings) -> Strategy:
+    """The entry signals of daily bars."""
+    return Strategy(
+        partial(signals.with_time_gates, axis=DAILY, settings=settings),
+        ResumedScan(DAILY, signals.entry_steps(settings, daily=True), "signals"),
+        partial(signals.sized_entries, axis=DAILY, settings=settings),
+        key=("ticker", "trade_date", "mode"),
+    )
 
-def scan_stream(bars: DataFrame, axis: Axis, steps: Sequence[Step], only: str) -> DataFrame:
-    """The streaming form of `scan`.
 
-    It returns the bars on which the steps set the flag `only`, and those that it has `skipped`.
-    """
-    output = StructType([*bars.schema, *step_outputs(steps)]).toNullable()
-    names = output.names
-    # A bar that is passed over comes back with these, and is the only kind without the flag.
-    blanks = {field.name: BLANKS[field.dataType.typeName()] for field in step_outputs(steps)}
-
-    def advance(_, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _in_time_order(chunks)
-        last_bar, saved = state.get if state.exists else (np.iinfo(np.int64).min, {})
-        passed = np.searchsorted(rows["_time"], last_bar, "right")
-        if passed:
-            late = {name: own[:passed] for name, own in rows.items()} | blanks
-            yield pd.DataFrame({name: late[name] for name in names})
-        if passed < len(rows["_time"]):
-            memory = Memory(saved)
-            columns = run_steps(steps, {name: own[passed:] for name, own in rows.items()}, memory)
-            state.update((int(rows["_time"][-1]), dict(memory)))
-            if (wanted := columns[only]).any():
-                yield pd.DataFrame({name: columns[name][wanted] for name in names})
-
-    invalid = bars.where(~is_complete().eqNullSafe(True))
-    invalid = invalid.withColumn("skipped", F.lit("invalid_price"))
-    return (
-        complete_bars(bars)
-        .withColumn("_time", microseconds(axis.time))
-        .groupBy(*axis.keys)
-        .applyInPandasWithState(advance, output, STATE, "append", GroupStateTimeout.NoTimeout)
-        .withColumn("skipped", F.when(~F.col(only), "not_newer"))
-        .unionByName(invalid, allowMissingColumns=True)
-    )
+def trend_filters(settings: TrendSettings) -> Strategy:
+    """Each intraday bar's daily and weekly averages, and whether a long or a short is allowed."""
 
+    def decide(bars: DataFrame) -> DataFrame:
+        flags = signals.trend_filter_rule(bars, settings)
+        return bars.withColumns(flags).fillna(False, list(flags)).selectExpr(
+            *("symbol", "ts", "day_used", "daily_ema AS daily_ema_50"),
+            *("week_used", "weekly_ema AS weekly_ema_200", *flags),
+        )
 
-def trend_entries(bars: DataFrame, settings: TrendSettings) -> Strategy:
-    """The entry signals of a stream of daily bars."""
-    gated = signals.with_time_gates(bars, DAILY, settings)
-    scanned = scan_stream(gated, DAILY, signals.entry_steps(settings, daily=True), "signals")
-    key = ("ticker", "trade_date", "mode")
-    return Strategy(scanned, DAILY, lambda rows: signals.sized_entries(rows, DAILY, settings), key)
+    scan = ResumedScan(INTRADAY, [advancing_trends(), indicators.dmi_adx(), indicators.rsi()])
+    return Strategy(lambda bars: bars, scan, decide, ("symbol", "ts"), advancing_trends=True)
 
 
-def trend_alerts(bars: DataFrame, settings: TrendSettings, passphrase: str) -> Strategy:
+def trend_alerts(settings: TrendSettings, passphrase: str) -> Strategy:
     """The trend strategy's entries and exits on intraday bars, as alerts for the order job.
 
     Each is timed at its bar's end, and also spells out its `symbol`, `bar_start` and terms.
     """
+    trends = [advancing_trends()] if settings.advance_trends else []
+    return Strategy(
+        partial(signals.with_time_gates, axis=INTRADAY, settings=settings),
+        ResumedScan(INTRADAY, [*trends, *positions.position_steps(settings, daily=False)], "acts"),
+        lambda flagged: _signed_trend(flagged, settings, passphrase),
+        advancing_trends=settings.advance_trends,
+    )
+
+
+def pivot_alerts(settings: PivotSettings, passphrase: str) -> Strategy:
+    """The pivot breakouts of intraday bars, as alerts like those of `trend_alerts`."""
+    steps = [previous_day_levels(), *signals.pivot_entry_steps(settings)]
+    return Strategy(
+        partial(signals.with_session, settings=settings),
+        ResumedScan(INTRADAY, steps, "signals"),
+        lambda flagged: _signed_pivot(flagged, settings, passphrase),
+    )
 
-    def sign(flagged: DataFrame) -> DataFrame:
-        events = positions.sized_events(flagged, INTRADAY, settings)
-        events = events.withColumnRenamed("ts", "bar_start")
-        signed = events.withColumn("body", alerts.trend_alert_body(passphrase, F.col("symbol")))
-        return alerts.envelope(signed, F.col("bar_start") + minutes(BAR_MINUTES), *events.columns)
 
-    gated = signals.with_time_gates(bars, INTRADAY, settings)
-    scanned = scan_stream(gated, INTRADAY, positions.position_steps(settings, daily=False), "acts")
-    return Strategy(scanned, INTRADAY, sign, ("alert_id",))
+def session_alerts(pivot: PivotSettings, trend: TrendSettings, passphrase: str) -> Strategy:
+    """Both strategies' alerts from one scan, each with its `strategy` and the longer trends."""
+    pivot_steps = signals.pivot_entry_steps(pivot)
 
+    def breakouts(bars: Arrays, memory: Memory) -> Arrays:
+        own = run_steps(pivot_steps, bars, memory)
+        either = own["signals"] | bars["acts"]
+        return {"pivot_buy": own["buy"], "pivot_sell": own["sell"], "either": either}
 
-def pivot_alerts(bars: DataFrame, settings: PivotSettings, passphrase: str) -> Strategy:
-    """The pivot breakouts of intraday bars, as alerts that are timed at each bar's end."""
+    def gates(bars: DataFrame) -> DataFrame:
+        return signals.with_session(signals.with_time_gates(bars, INTRADAY, trend), pivot)
 
     def sign(flagged: DataFrame) -> DataFrame:
-        terms = {"action": signals.entry_action(flagged), "price": F.col("close_price")}
-        body = alerts.pivot_alert_body(passphrase, settings.quantity)
-        signed = flagged.withColumns(terms).withColumn("body", body)
-        return alerts.envelope(signed, F.col("ts") + minutes(BAR_MINUTES))
-
-    steps = [_pivot_levels(), *signals.pivot_entry_steps(settings)]
-    scanned = scan_stream(signals.with_session(bars, settings), INTRADAY, steps, "signals")
-    return Strategy(scanned, INTRADAY, sign, ("alert_id",))
-
-
-def _in_time_order(chunks: Iterable[pd.DataFrame]) -> Arrays:
-    """A series' distinct bars. Copies go whenever the rows held have doubled."""
-
-    def merged(parts: list[Arrays]) -> Arrays:
-        joined = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-        order = np.unique(joined["_time"], return_index=True)[1]
-        return {name: values[order] for name, values in joined.items()}
-
-    parts, held = [], 0
-    for chunk in chunks:
-        parts.append({name: chunk[name].to_numpy() for name in chunk})
-        held += len(chunk)
-        if held > 2 * len(parts[0]["_time"]):
-            parts = [merged(parts)]
-            held = len(parts[0]["_time"])
-    return merged(parts)
-
-
-def _pivot_levels() -> Step:
-    """The levels from the day before. The last two days are remembered as one bar each."""
-
-    def advance(bars: Arrays, memory: Memory) -> Arrays:
-        dates = bars["ts"].astype("datetime64[D]").astype(float)
-        fresh = np.column_stack([dates, *(bars[name] for name in RANGE_INPUTS)])
-        remembered = np.reshape(memory.get("pivot.days", [math.nan] * 8), (2, 4))
-        day, high, low, close = np.vstack([remembered, fresh]).T
-        opens_day = np.concatenate([[True], day[1:] != day[:-1]])
-        first = np.flatnonzero(opens_day)
-        last = np.append(first[1:], len(day)) - 1
-        highs, lows = np.maximum.reduceat(high, first), np.minimum.reduceat(low, first)
-        days = np.column_stack([day[first], highs, lows, close[last]])
-        memory["pivot.days"] = days[-2:].ravel().tolist()
-        return signals.pivot_levels(*days[np.cumsum(opens_day)[2:] - 2].T[1:])
-
-    return Step(("ts", *RANGE_INPUTS), "resistance double, support double", advance)
+        def labels(strategy: str) -> list[Column | str]:
+            return [F.lit(strategy).alias("strategy"), "daily_ema", "weekly_ema"]
+
+        broken = flagged.withColumns({"buy": F.col("pivot_buy"), "sell": F.col("pivot_sell")})
+        entries = _signed_pivot(broken.where("buy OR sell"), pivot, passphrase, *labels("pivot"))
+        events = _signed_trend(flagged.where("acts"), trend, passphrase, *labels("trend"))
+        return entries.unionByName(events)
+
+    inputs = tuple(name for step in pivot_steps for name in step.inputs)
+    steps = [
+        *(advancing_trends(), previous_day_levels()),
+        *positions.position_steps(trend, daily=False),
+        Step(inputs, indicators.flag_columns("pivot_buy", "pivot_sell", "either"), breakouts),
+    ]
+    return Strategy(gates, ResumedScan(INTRADAY, steps, "either"), sign, advancing_trends=True)
+
+
+def _signed_trend(
+    flagged: DataFrame, settings: TrendSettings, passphrase: str, *carried: Column | str
+) -> DataFrame:
+    sized = flagged.withColumn("quantity", positions.event_size(settings))
+    return _sent(sized, alerts.trend_alert_body(passphrase, F.col("symbol")), *carried)
+
+
+def _signed_pivot(
+    flagged: DataFrame, settings: PivotSettings, passphrase: str, *carried: Column | str
+) -> DataFrame:
+    terms = {
+        "action": signals.entry_action(flagged),
+        "reason": F.lit("entry"),
+        "price": F.col("close_price"),
+        "quantity": F.lit(settings.quantity).cast("bigint"),
+    }
+    body = alerts.pivot_alert_body(passphrase, settings.quantity)
+    return _sent(flagged.withColumns(terms), body, *carried)
+
+
+def _sent(events: DataFrame, body: Column, *carried: Column | str) -> DataFrame:
+    signed = events.withColumnRenamed("ts", "bar_start").withColumn("body", body)
+    terms = ("symbol", "bar_start", "action", "reason", "price", "quantity")
+    return alerts.envelope(signed, F.col("bar_start") + minutes(BAR_MINUTES), *terms, *carried)

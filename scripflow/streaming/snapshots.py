@@ -21,8 +21,9 @@ class FactKeeper:
         self.facts = KeyedTable(
             spark, f"{output}/facts", FACT_SCHEMA, ["symbol"], ["written_at", "snapshot_id"]
         )
+        path = f"{output}/quarantine"
         self.quarantine = Ledger(
-            spark, f"{output}/quarantine", QUARANTINE_SCHEMA, ["snapshot_id"], "written_at"
+            spark, path, QUARANTINE_SCHEMA, ["snapshot_id"], "written_at", yearly=True
         )
 
     def add(self, documents: DataFrame) -> None:

@@ -2,12 +2,14 @@
 
 Spark's watermark drops a tick for being read late, and does not say which. Here lateness is a
 property of the tick itself, tables take the place of stream state, and every tick that is left out
-is written down with its reason.
+is written down with its reason. The tables have a folder for each day, and a batch lists only the
+folders of its own days.
 """
 
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +21,9 @@ from scripflow.operators.bars import (
     ticks_to_bars,
     with_tick_faults,
 )
-from scripflow.session import materialize
+from scripflow.session import concurrently, materialize
 from scripflow.sources.schemas import PRICES, SCHEMAS
-from scripflow.sources.tables import KeyedTable, Ledger, Table
+from scripflow.sources.tables import DatedTable, KeyedTable, Ledger
 
 BAR_SCHEMA = f"symbol string, bar_start timestamp_ntz, {PRICES}, tick_count bigint"
 PRICE_SCHEMA = "symbol string, price double, ts timestamp_ntz, tick_id bigint"
@@ -44,7 +46,9 @@ class BarBuilder:
         self.quarantine = Ledger(
             spark, f"{output}/rejected_ticks", f"{ticks}, reason string", ["tick_id"], "ts"
         )
-        self.bars = KeyedTable(spark, f"{output}/bars", BAR_SCHEMA, ["symbol", "bar_start"])
+        self.bars = DatedTable(
+            spark, f"{output}/bars", BAR_SCHEMA, ["symbol", "bar_start"], "bar_start"
+        )
         self.closed = Ledger(
             spark,
             f"{output}/closed_bars",
@@ -53,12 +57,24 @@ class BarBuilder:
             "ts",
             feeds_stream=True,
         )
-        self._horizon = Table(spark, f"{output}/closed_until", "closed_until timestamp_ntz")
-        # The bars that start before this instant are final.
-        self.closed_until = self._horizon.read().first()[0] if self._horizon.current() else None
+        self._horizons = DatedTable(
+            spark, f"{output}/closed_until", "ts timestamp_ntz", ["ts"], "ts"
+        )
+
+    @cached_property
+    def closed_until(self) -> datetime | None:
+        """The bars that start before this instant are final."""
+        return _newest(self._horizons)
+
+    @cached_property
+    def _copied_until(self) -> date | None:
+        return self.closed.last_day()
+
+    def add(self, ticks: DataFrame) -> DataFrame:
+        """Record a batch of ticks, and rebuild the bars of the time slots that it touches.
 
-    def add(self, ticks: DataFrame) -> None:
-        """Record a batch of ticks, and rebuild the bars of the time slots that it touches."""
+        Returns the distinct ticks, each with any `reason` that lies in the tick itself.
+        """
         checked = materialize(with_tick_faults(ticks, self.max_delay_minutes).distinct())
         usable, rejected = checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
         if self.closed_until:
@@ -66,20 +82,13 @@ class BarBuilder:
             usable, stragglers = usable.where(~behind), usable.where(behind)
             uncounted = stragglers.join(self.accepted.around(stragglers)[0], "tick_id", "left_anti")
             rejected = rejected.unionByName(uncounted.withColumn("reason", F.lit("bar_closed")))
-        self.quarantine.add(rejected)
-        days = self.accepted.add(usable)
-        if days:
-            slot = time_slot("ts", self.bar_minutes)["start"].alias("slot")
-            # At most one row per bar interval of the batch's time span.
-            touched = F.broadcast(usable.select(slot).distinct())
-            known = self.accepted.read(days).select("*", slot)
-            in_touched = known.join(touched, "slot", "left_semi")
-            self.bars.upsert(ticks_to_bars(in_touched, self.bar_minutes), days)
+        writes = [lambda: self.quarantine.add(rejected), lambda: self._accept(usable)]
+        concurrently(self.bars.spark, lambda write: write(), writes)
+        return checked
 
     def newest_tick(self) -> datetime | None:
         """The time of the latest accepted trade."""
-        day = self.accepted.last_day()
-        return day and self.accepted.read((day, day)).agg(F.max("ts")).first()[0]
+        return _newest(self.accepted)
 
     def close_bars(self, complete_until: datetime | None) -> None:
         """Copy to `closed` the bars that end by `complete_until`, or by an earlier call's instant.
@@ -90,16 +99,36 @@ class BarBuilder:
             bar = timedelta(minutes=self.bar_minutes)
             until = complete_until - (complete_until - datetime(1970, 1, 1)) % bar
             if until > (self.closed_until or datetime.min):
-                one_row = self._horizon.spark.range(1, numPartitions=1)
-                self._horizon.replace(one_row.select(wall_clock(until).alias("closed_until")))
+                one_row = self._horizons.spark.range(1, numPartitions=1)
+                self._horizons.upsert(one_row.select(wall_clock(until).alias("ts")), [until.date()])
                 self.closed_until = until
-        if self.closed_until:
-            since = self.closed.last_day() or date.min
-            bars = self.bars.read((since, date.max)).withColumnRenamed("bar_start", "ts")
-            due = (F.col("ts") >= wall_clock(since)) & (F.col("ts") < wall_clock(self.closed_until))
-            self.closed.add(materialize(bars.where(due)))
+        if self.closed_until and self.closed_until != self._copied_until:
+            due = self.finished(self.bars, self._copied_until)
+            self.closed.add(materialize(due.withColumnRenamed("bar_start", "ts")))
+            self._copied_until = self.closed_until
+
+    def finished(self, bars: DatedTable, since: date | None) -> DataFrame:
+        """The final rows of a table of bars, from an instant or a date on if one is given."""
+        final = F.col(bars.time) < wall_clock(self.closed_until)
+        if since is None:
+            return bars.read().where(final)
+        days = map(date.fromordinal, range(since.toordinal(), self.closed_until.toordinal() + 1))
+        return bars.on(days).where(final & (F.col(bars.time) >= wall_clock(since)))
+
+    def _accept(self, ticks: DataFrame) -> None:
+        if days := self.accepted.add(ticks):
+            slot = time_slot("ts", self.bar_minutes)["start"].alias("slot")
+            # At most one row per bar interval of the batch's time span.
+            touched = F.broadcast(ticks.select(slot).distinct())
+            in_touched = self.accepted.on(days).select("*", slot).join(touched, "slot", "left_semi")
+            self.bars.upsert(ticks_to_bars(in_touched, self.bar_minutes), days)
 
 
 def price_table(spark: SparkSession, output: str) -> KeyedTable:
     """The last price of each symbol. An older trade never replaces a newer one."""
     return KeyedTable(spark, f"{output}/prices", PRICE_SCHEMA, ["symbol"], ["ts", "tick_id"])
+
+
+def _newest(table: DatedTable) -> datetime | None:
+    day = table.last_day()
+    return day and table.on([day]).agg(F.max(table.time)).first()[0]

@@ -68,6 +68,36 @@ def bracket_exit(bars: list[dict], signal: int, action: str) -> dict:
     return row | {"outcome": "open"}
 
 
+def bracket_trades(bars: list[dict]) -> list[dict]:
+    """The pivot strategy's trades, put together from the exits that its signals have alone."""
+    taken, opens = [], {bar["ts"]: (before, bar["open_price"]) for before, bar in pairwise(bars)}
+    for n, action in sorted(pivot_signals(bars[:-1])):
+        side, sign = ("long", 1) if action == "buy" else ("short", -1)
+        alone, entry_ts = bracket_exit(bars, n, action), bars[n + 1]["ts"]
+        entry, reason, price = alone["entry_price"], alone["outcome"], alone["exit_level"]
+        if taken and (taken[-1]["exit_ts"] or entry_ts) >= entry_ts:
+            if taken[-1]["side"] == side:
+                continue
+            taken[-1] |= {"exit_ts": entry_ts, "exit_price": entry, "exit_reason": "reversal"}
+        if reason == "open":
+            price = bars[-1]["close_price"]
+        else:
+            before, opening = opens[alone["exit_ts"]]
+            gain, close = sign * (opening - entry), before["close_price"]
+            if not -0.0075 * close + TINY < gain < 0.015 * close - TINY:
+                reason, price = "target" if gain > 0 else "stop", opening
+        taken.append(
+            {"symbol": alone["symbol"], "entry_ts": entry_ts, "side": side, "entry_price": entry}
+            | {"exit_ts": alone["exit_ts"], "exit_price": price, "exit_reason": reason}
+        )
+    equity = 100_000
+    for trade in taken:
+        shares = 50 if trade["side"] == "long" else -50
+        trade["profit"] = shares * (trade["exit_price"] - trade["entry_price"])
+        trade["equity"] = equity = equity + trade["profit"]
+    return taken
+
+
 def with_trend_readings(bars: list[dict]) -> list[dict]:
     """The bars with `atr`, the ADX and RSI filters, and the channel and vortex crossings."""
     high, low, close = ([bar[name] for bar in bars] for name in PRICES[1:])

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
 
 from scripflow.session import CHECKPOINT_DIR, ROWS_PER_TASK, build_session
 from scripflow.sources.schemas import SCHEMAS
+from tests.feeds import Feed
 from tests.odd_rows import ODD_ROWS
 from tests.support import stored, write_tables
 
@@ -50,6 +52,12 @@ def empty_market(tmp_path_factory, market) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), key_rules=stored(market, "key_rules"))
 
 
+@pytest.fixture
+def feed(spark, market, tmp_path) -> Callable[[str], Feed]:
+    """Makes a feed of one of the market's tables."""
+    return partial(Feed, spark, market, tmp_path)
+
+
 @pytest.fixture
 def small_tasks(spark) -> Iterator[None]:
     """Make groups of over 20 rows count as large, so that the plans for hot keys run."""

@@ -10,7 +10,7 @@ import pytest
 
 from scripflow.errors import InputError
 from scripflow.jobs import alerts, live
-from scripflow.operators import indicators
+from scripflow.operators import bracket_trades, indicators
 from scripflow.operators.exits import label_bracket_exits
 from scripflow.operators.orders import OrderSettings
 from scripflow.operators.series import INTRADAY, scan, scan_in_pieces
@@ -108,6 +108,29 @@ def test_each_trade_is_sized_from_the_running_account(spark, market, tmp_path):
     assert all(r["final_equity"] == pytest.approx(100_000 + r["net_profit"]) for r in accounts)
 
 
+def test_pivot_trades_follow_from_the_exits_of_their_signals(spark, market, intraday, tmp_path):
+    expected = [trade for bars in intraday for trade in strategies.bracket_trades(bars)]
+    assert_same_rows(alerts.pivot_strategy_backtest(Inputs(spark, market), str(tmp_path)), expected)
+    accounts = published(spark, tmp_path, "accounts")
+    assert len(accounts) == len(intraday)
+    assert sum(row["trades"] for row in accounts) == len(expected)
+    assert all(r["final_equity"] == pytest.approx(100_000 + r["net_profit"]) for r in accounts)
+
+
+def test_a_position_and_its_account_are_carried_through_a_split_series(spark, small_tasks):
+    random = np.random.default_rng(5)
+    gaps = random.normal(0, 0.012, 30_000) * (random.random(30_000) < 0.004)
+    closes = 100 * np.exp((random.normal(0, 0.0008, 30_000) + gaps).cumsum())
+    start = datetime(2020, 1, 1)
+    rows = [
+        ("LONG", start + timedelta(minutes=15 * n), close - 0.02, close + 0.1, close - 0.1, close)
+        for n, close in enumerate(closes.tolist())
+    ]
+    expected = strategies.bracket_trades(records(arrow_table(rows, "intraday_bars")))
+    assert {row["exit_reason"] for row in expected} >= {"stop", "target", "reversal"}
+    assert_same_rows(bracket_trades.backtest(frame(spark, rows, "intraday_bars")), expected)
+
+
 def test_trend_alerts_match_a_bar_by_bar_run(spark, market):
     identity = ("ticker", "trade_date")
     readings = strategies.series(records(by_definition("sized_trend_bars", market)), *identity)

@@ -14,10 +14,11 @@ from scripflow.jobs import prices
 from scripflow.jobs.hybrid import HybridSettings
 from scripflow.operators.signals import TrendSettings
 from scripflow.session import CHECKPOINT_DIR, scratch_folder, shared_folder
+from scripflow.sources import files
 from scripflow.sources.inputs import Inputs
 from scripflow.sources.settings import changed, parse_assignment, read_settings
 from scripflow.sources.snapshots import load_facts, snapshot_lines, write_snapshot
-from scripflow.sources.tables import KeyedTable, Ledger, Table
+from scripflow.sources.tables import DatedTable, KeyedTable, Ledger, Table
 from tests.support import frame, grouped, published, records
 
 VERSIONED = "name string, version int, item string"
@@ -93,7 +94,7 @@ def test_a_company_too_large_for_a_line_is_refused_but_copies_do_not_count(spark
 def test_finished_days_are_merged_without_changing_a_row(spark, tmp_path):
     schema = "id int, day date, version int"
     ledger = Ledger(spark, f"{tmp_path}/ledger", schema, ["id"], "day")
-    keyed = KeyedTable(spark, f"{tmp_path}/keyed", schema, ["id"])
+    keyed = DatedTable(spark, f"{tmp_path}/keyed", schema, ["id"], "day")
     monday, tuesday = date(2024, 1, 1), date(2024, 1, 2)
     batches = [[(n, monday, n), (n + 1, monday, n)] for n in range(4)]
     batches += [[(0, monday, 7), (9, tuesday, 7)], [(1, monday, 8)]]
@@ -101,10 +102,27 @@ def test_finished_days_are_merged_without_changing_a_row(spark, tmp_path):
         keyed.upsert(frame(spark, batch, schema), ledger.add(frame(spark, batch, schema)))
     rows = [row for batch in batches for row in batch]
     for table, order in ((ledger, rows[::-1]), (keyed, rows)):
-        assert (len(table.current()), len(table.superseded())) == (3, 4)
+        assert (len(table.current()), len(table.superseded())) == (3, 5)
         assert sorted(table.read().collect()) == sorted({row[0]: row for row in order}.values())
 
 
+def test_a_write_that_marked_only_some_of_its_days_can_be_repeated(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), STAMPED, ["id"], "ts")
+    rows, mark = [(day, datetime(2024, 3, day)) for day in (1, 2, 3)], files.put_marker
+
+    def fail_on_the_second_day(session, path: str) -> None:
+        if "2024-03-02" in path:
+            raise OSError("made-up loss of storage")
+        mark(session, path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "put_marker", fail_on_the_second_day)
+        ledger.add(frame(spark, rows, STAMPED))
+    assert ledger.read().collect() == rows[:1]
+    ledger.add(frame(spark, rows, STAMPED))
+    assert sorted(Table(spark, str(tmp_path)).read().collect()) == rows
+
+
 def test_wide_downloads_become_a_price_table_that_jobs_accept(spark, tmp_path):
     downloads = tmp_path / "downloads"
     downloads.mkdir()

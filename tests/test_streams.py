@@ -2,35 +2,26 @@
 
 from __future__ import annotations
 
-import random
-from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial
-from itertools import pairwise
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from scripflow.jobs import live
 from scripflow.operators.orders import OrderSettings
-from scripflow.operators.series import INTRADAY
 from scripflow.plans.streams import BAR_EVENT
 from scripflow.sources.inputs import Inputs
-from scripflow.sources.tables import Table
 from scripflow.streaming.runner import StreamRun, replay
 from tests.brute_force import documents, strategies
 from tests.brute_force.orders import TERMS, Desk, is_price
+from tests.feeds import Feed, crash_before_writing
 from tests.odd_rows import PASSPHRASE, alert_body
 from tests.support import (
-    arrow_table,
     assert_same_rows,
     by_definition,
     frame,
     published,
     records,
-    stored,
     write_tables,
 )
 
@@ -38,57 +29,6 @@ ORDERS = OrderSettings(PASSPHRASE)
 CHAIN = partial(live.stream_ticks_to_orders, settings=live.ChainSettings(orders=ORDERS))
 
 
-class Feed:
-    """Lands the rows of one table file by file, and restarts a job on them."""
-
-    def __init__(self, spark, market: str, folder: Path, table: str):
-        self.rows, self.table, self.landing = stored(market, table), table, folder / "landing"
-        self.landing.mkdir()
-        self.arguments = (
-            Inputs(spark, market, **{table: str(self.landing)}),
-            str(folder),
-            StreamRun(f"{folder}/checkpoint"),
-        )
-
-    def parts(self, order: str | None, cuts: tuple[float, ...] = (0.5,)) -> list[list[dict]]:
-        """Shuffled parts that follow `order`, if given. Each repeats the end of the one before."""
-        shuffled = random.Random(1).sample
-        rows = shuffled(self.rows, len(self.rows))
-        rows = sorted(rows, key=lambda row: row[order]) if order else rows
-        bounds = [int(cut * len(rows)) for cut in (0, *cuts, 1)]
-        parts = [rows[max(start - 50, 0) : end] for start, end in pairwise(bounds)]
-        return [shuffled(part, len(part)) for part in parts]
-
-    def land(self, rows: list[dict]) -> None:
-        name = f"{len(list(self.landing.iterdir()))}.parquet"
-        pq.write_table(arrow_table(rows, self.table), self.landing / name)
-
-    def run(self, job: Callable, parts: list[list[dict]]):
-        for part in parts:
-            self.land(part)
-            result = job(*self.arguments)
-        return result
-
-
-@pytest.fixture
-def feed(spark, market, tmp_path) -> Callable[[str], Feed]:
-    return partial(Feed, spark, market, tmp_path)
-
-
-def crash_before_writing(table: str, source: Feed, job: Callable, part: list[dict]) -> None:
-    """Run a job on a part, and kill it in mid-batch, with its earlier tables written."""
-    write = Table._write
-
-    def fail(self, *arguments, **tags):
-        if self.path.endswith(f"/{table}"):
-            raise OSError("made-up loss of storage")
-        return write(self, *arguments, **tags)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "_write", fail)
-        source.run(job, [part])
-
-
 def test_bars_survive_any_reading_order_and_a_crash(spark, market, feed, tmp_path):
     ticks = feed("ticks")
     first, second = ticks.parts(order=None)
@@ -169,13 +109,12 @@ def test_no_bar_is_passed_over_without_a_written_reason(spark, feed, tmp_path):
     assert sorted(skipped) == [(15, "not_newer"), (45, "invalid_price")]
 
 
-def test_a_busy_day_is_replayed_in_bounded_slices(spark, small_tasks, tmp_path):
+def test_history_is_replayed_whole_and_in_time_order(spark, tmp_path):
     start = datetime(2024, 1, 2, 10)
-    rows = [(name, start + timedelta(seconds=n)) for name in "AB" for n in range(100)]
-    history = frame(spark, [*rows, *rows, ("C", datetime(2020, 1, 1))], "intraday_bars")
-    slices = [spark.read.parquet(folder) for folder in replay(history, INTRADAY, str(tmp_path))]
-    sizes = [count for part in slices for _, count in part.groupBy("symbol").count().collect()]
-    assert sum(sizes) == 201 and max(sizes) <= 40
+    rows = [(name, start + timedelta(seconds=n)) for n in range(100) for name in "AB"]
+    folders = replay(frame(spark, rows, "intraday_bars"), "ts", str(tmp_path), slices=5)
+    slices = [spark.read.parquet(folder).select("symbol", "ts").collect() for folder in folders]
+    assert list(map(sorted, slices)) == [sorted(rows[n : n + 40]) for n in range(0, 200, 40)]
 
 
 def test_the_trend_chain_equals_a_bar_by_bar_run_across_a_crash_and_restarts(market, feed):
