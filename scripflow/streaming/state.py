@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -145,9 +146,14 @@ class _Series:
     """A series in the middle of a scan. Its first row in `batch` is its state, if it has one."""
 
     def __init__(self, key: dict, batch: pa.RecordBatch, first_row: int):
-        saved = batch[SAVED_MEMORY][first_row].as_py()
-        self.key, self.memory = key, Memory.from_json(saved)
-        self.resumed_at = self.last = batch[INSTANT][first_row].as_py() if saved else BEFORE_ALL
+        self.key, self.saved = key, batch[SAVED_MEMORY][first_row].as_py()
+        self.resumed_at = batch[INSTANT][first_row].as_py() if self.saved else BEFORE_ALL
+        self.last = self.resumed_at
+
+    @cached_property
+    def memory(self) -> Memory:
+        """What the steps remember. That of an idle series is never unpacked."""
+        return Memory.from_json(self.saved)
 
     def admit(self, instants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the next sorted bars are late, and which are neither late nor copies."""
@@ -157,7 +163,8 @@ class _Series:
 
     def state(self) -> dict:
         """The row from which the series can carry on."""
-        return self.key | {INSTANT: self.last, SAVED_MEMORY: json.dumps(self.memory), "kind": STATE}
+        saved = self.saved if self.last == self.resumed_at else json.dumps(self.memory)
+        return self.key | {INSTANT: self.last, SAVED_MEMORY: saved, "kind": STATE}
 
 
 def _rows(
