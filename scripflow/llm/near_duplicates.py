@@ -10,6 +10,9 @@ No step lists the pairs of a bucket, and no task gets more than two blocks of do
 4. What a large pool leaves unconnected is settled exactly. Members that share too few shingles with
    other components to be similar to anything there are ruled out. The rest are compared block
    against block, except where both blocks lie in the pool's largest component.
+5. Where that would send each set to many tasks, as for pages from one template, a prefix filter
+   splits the pool first. Two similar sets share one of their few rarest shingles, so each of those
+   makes a pool of its own. Whichever way sends fewer sets is taken.
 """
 
 from __future__ import annotations
@@ -43,6 +46,8 @@ CROWDED_BUCKET = 64
 DOCUMENT_WEIGHT = 256
 # Anchors add about one part in this many to each block.
 ANCHOR_SHARE = 8
+# Splitting a pool is considered once its members would each go to more tiles than this.
+MANY_TILES = 8
 
 
 @dataclass(frozen=True)
@@ -185,18 +190,17 @@ def _components(
     roots = connected_components(_links(members.withColumn("tiles", tiles), sets, settings))
     if not count_stored(pools.where("blocks > 1")):
         return roots
-    unsettled = _unsettled(members.where("blocks > 1"), sets, roots, settings)
-    further = _links(_cross_tiles(unsettled, settings), sets, settings)
+    members = members.where("blocks > 1")
+    bridged = _bridging_shingles(members, sets, roots)
+    unsettled = _unsettled(members, bridged, settings)
+    further = _links(_settling_tiles(unsettled, bridged, settings), sets, settings)
     return connected_components(roots.union(further))
 
 
-def _unsettled(
-    members: DataFrame, sets: DataFrame, roots: DataFrame, settings: NearDuplicateSettings
-) -> DataFrame:
-    """The members that may still be similar to one with another `root`.
+def _bridging_shingles(members: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """A row for each shingle of a member that one with another `root` holds too.
 
-    A set's overlap with any of those is at most its number of shingles that other components hold
-    too. That bound must reach the threshold even against the smallest set of the pool.
+    Shingles with the same `holders`, such as those around one word, have the same `kin`.
     """
     rooted = members.select("node").distinct().join(roots, "node", "left")
     rooted = broadcast_if_small(rooted.withColumn("root", F.coalesce("root", "node")))
@@ -205,29 +209,80 @@ def _unsettled(
     )
     bridges = materialize(
         shingles.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), (F.min("root") != F.max("root")).alias("bridge"))
+        .agg(
+            F.count("*").alias("holders"),
+            F.bit_xor(F.xxhash64("node")).alias("kin"),
+            (F.min("root") != F.max("root")).alias("bridge"),
+        )
         .where("bridge")
     )
+    return look_up(shingles, bridges, "shingle", "holders")
+
+
+def _unsettled(
+    members: DataFrame, bridged: DataFrame, settings: NearDuplicateSettings
+) -> DataFrame:
+    """The members that may still be similar to one with another `root`.
+
+    A set's overlap with any of those is at most its number of bridging shingles. That bound must
+    reach the threshold even against the smallest set of the pool, and has some to `spare`.
+    """
     bounds = (
-        look_up(shingles, bridges, "shingle", "holders")
-        .groupBy("node", "size", "root")
+        bridged.groupBy("node", "size", "root")
         .agg(F.count("*").alias("overlap"))
         .where(100 * F.col("overlap") >= settings.percent * F.col("size"))
     )
     hopeful = materialize(members.select("pool", "node", "size").join(bounds, ["node", "size"]))
     pools = hopeful.groupBy("pool").agg(F.min("size").alias("least"), F.count("*").alias("members"))
-    needed = settings.percent * (F.col("size") + F.col("least"))
+    percent = settings.percent
+    surplus = f"{100 + percent} * overlap - {percent} * (size + least)"
     return (
         look_up(hopeful, materialize(pools), "pool", "members")
-        .where((100 + settings.percent) * F.col("overlap") >= needed)
-        .select("pool", "node", "size", "root")
+        .where(f"{surplus} >= 0")
+        .selectExpr("pool", "node", "size", "root", f"({surplus}) div {100 + percent} AS spare")
+    )
+
+
+def _settling_tiles(
+    members: DataFrame, bridged: DataFrame, settings: NearDuplicateSettings
+) -> DataFrame:
+    """The cross tiles of each pool, or of its split by prefixes if that routes fewer sets."""
+    whole = _cross_tiles(members, settings)
+    costly = materialize(
+        whole.groupBy("pool")
+        .agg(F.sum("routes").alias("cost"), F.count("*").alias("load"))
+        .where(F.col("cost") > MANY_TILES * F.col("load"))
+    )
+    if not count_stored(costly):
+        return whole
+    prefix = "slice(sort_array(collect_list(struct(holders, kin))), 1, int(spare) + 1).kin"
+    crowded = look_up(whole.select("pool", "node", "size", "spare"), costly, "pool", "load")
+    spares = crowded.groupBy("node", "size").agg(F.max("spare").alias("spare"))
+    prefixes = materialize(
+        bridged.join(broadcast_if_small(spares), ["node", "size"])
+        .groupBy("node", "size", "root", "spare")
+        .agg(F.expr(f"array_distinct({prefix}) AS kin"))
+        .join(crowded.select("pool", "node", "size"), ["node", "size"])
+    ).withColumn("kin", F.explode("kin"))
+    better = materialize(
+        prefixes.groupBy("pool", "kin")
+        .agg((F.count("*") * _block_count(F.sum(_weight()), settings)).alias("after"))
+        .groupBy("pool")
+        .agg(F.sum("after").alias("after"))
+        .join(costly, "pool")
+        .where("after < cost")
     )
+    split = look_up(prefixes, better, "pool", "load").select("kin", "node", "size", "root")
+    split = _cross_tiles(split.distinct().withColumnRenamed("kin", "pool"), settings)
+    unsplit = look_up(whole, better, "pool", "load", "left").where("load IS NULL")
+    return split.union(unsplit.select(split.columns))
 
 
 def _cross_tiles(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Add `tiles`, so that any two members of a pool meet unless both are in its largest component.
 
-    That component's blocks are numbered after the `outer` blocks of all other members.
+    That component's blocks are numbered after the `outer` blocks of all other members. `routes`
+    is the number of a member's tiles.
     """
     members = materialize(members)
     pools = materialize(
@@ -244,9 +299,11 @@ def _cross_tiles(members: DataFrame, settings: NearDuplicateSettings) -> DataFra
     )
     inner, outer, inside = F.col("inner"), F.col("outer"), F.col("root") == F.col("largest")
     own = F.when(inside, outer + _block(inner)).otherwise(_block(outer))
-    others = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
+    routes = F.when(inside, outer).otherwise(outer + inner)
+    others = F.sequence(F.lit(0), routes - 1)
     tiles = F.transform(others, lambda other: F.greatest(own, other) * outer + F.least(own, other))
-    return look_up(members, pools, "pool", "members").withColumn("tiles", tiles)
+    routed = look_up(members, pools, "pool", "members")
+    return routed.select(*members.columns, tiles.alias("tiles"), routes.alias("routes"))
 
 
 def _links(members: DataFrame, sets: DataFrame, settings: NearDuplicateSettings) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from scripflow.llm import queries
+from scripflow.llm import near_duplicates, queries
 from scripflow.llm.components import connected_components
 from scripflow.llm.definitions import EXACT_DUPLICATES, NEAR_DUPLICATES
 from scripflow.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate_groups
@@ -87,6 +87,28 @@ def test_no_link_is_lost_when_pools_span_many_blocks(spark, either_plan):
     assert_same_rows(found, without(by_sql(NEAR_DUPLICATES, records(rows)), "kept"))
 
 
+def test_a_prefix_filter_splits_pages_from_one_template_and_loses_no_link(spark, monkeypatch):
+    def note_routes(members, bridged, settings, settle=near_duplicates._settling_tiles):
+        ways = near_duplicates._cross_tiles(members, settings), settle(members, bridged, settings)
+        routes.extend(way.groupBy().sum("routes").first()[0] for way in ways)
+        return ways[1]
+
+    choose, template, routes = random.Random(6), prose(7, 130), []
+    fillings = [choose.choices(range(40), k=5) for _ in range(260)]
+    # Each of these differs from another page in two slots, which is just inside the threshold.
+    fillings += [[*own[:3], *choose.choices(range(40), k=2)] for own in fillings[:40]]
+    texts = [
+        " ".join(f"v{own[at // 26]}" if at % 26 == 13 else word for at, word in enumerate(template))
+        for own in fillings
+    ]
+    monkeypatch.setattr(near_duplicates, "_settling_tiles", note_routes)
+    rows, settings = documents(spark, texts), NearDuplicateSettings(85, block_shingles=4_000)
+    expected = without(by_sql(NEAR_DUPLICATES, records(rows)), "kept")
+    assert 240 < len({row["component_id"] for row in expected}) <= 260
+    assert_same_rows(near_duplicate_groups(rows, settings), expected)
+    assert routes[1] < routes[0] / 2
+
+
 def test_a_long_path_is_one_component(spark):
     nodes = random.Random(4).sample(range(300), 300)
     links = [*zip(nodes, nodes[1:]), (500, 400), (400, 500), (600, 600)]
