@@ -6,7 +6,8 @@ best container is kept, with the siblings that continue it.
 
 Class names and ids that speak of menus, adverts or comments only lower the points under them, so
 whatever wraps the best container is never removed for its name. Inside that container, a part goes
-only if a whole name marks it, or if a word of its name does and it is dense with links.
+only if a whole name marks it, or if a word of its name does and it is dense with links. If no
+prose is left, the named boxes are scored again among themselves.
 """
 
 from __future__ import annotations
@@ -73,15 +74,16 @@ def main_blocks(html: str) -> list[str]:
     """The text blocks of a page's article, in page order. Of equal containers the first wins."""
     elements, blocks = parse_page(html)
     _read_titles(elements, blocks)
-    found = _article(elements, blocks)
-    if found or any(element.tag == "article" and not element.mark for element in elements):
-        return found
-    # The names have left nothing, so the page is scored without them. One block is still a notice.
-    for element in elements:
-        if element.mark < Mark.TAGGED and not element.discussion:
-            element.mark = Mark.NONE
-    found = _article(elements, blocks)
-    return found if len(found) > 1 else []
+    found = _article(elements, blocks, _best_container(elements, blocks, Mark.HINTED))
+    if any(map(_is_sentence, found)) or any(e.tag == "article" and not e.mark for e in elements):
+        return [block.text for block in found]
+    # The names have left no prose, so the named boxes get a second pass among themselves.
+    left = set(found)
+    named = [block for block in blocks if block not in left and not block.element.in_comments]
+    best = _best_container(elements, named, Mark.NAMED)
+    if _score(best) and len(second := _article(elements, blocks, best)) > 1:
+        found = second if any(map(_is_sentence, second)) else found
+    return [block.text for block in found]
 
 
 def _read_titles(elements: list[Element], blocks: list[TextBlock]) -> None:
@@ -98,28 +100,28 @@ def _read_titles(elements: list[Element], blocks: list[TextBlock]) -> None:
                 before.mark, before.discussion = Mark.NAMED, True
 
 
-def _article(elements: list[Element], blocks: list[TextBlock]) -> list[str]:
-    """Find the best container, clear what wraps it, and choose again without the furniture."""
-    best = _best_container(elements, blocks)
+def _article(elements: list[Element], blocks: list[TextBlock], best: Element) -> list[TextBlock]:
+    """Clear the marks of what wraps the best container, and choose again without the furniture."""
     for wrapper in (best, *_ancestors(best)):
         wrapper.mark = Mark.NONE
     covered = _under_marks(elements, Mark.NAMED)
     blocks = [block for block in blocks if block.element not in covered]
-    best = _widen(_best_container(elements, blocks))
+    best = _widen(_best_container(elements, blocks, Mark.HINTED))
 
     kept, link_lists = {best}, _link_lists(elements)
     for element in elements[1:]:
         inside = element.parent in kept and element not in link_lists
         if inside or element.parent is best.parent and _continues(element, best):
             kept.add(element)
-    return [block.text for block in blocks if block.element in kept or _is_loose_prose(block, best)]
+    return [block for block in blocks if block.element in kept or _is_loose_prose(block, best)]
 
 
-def _best_container(elements: list[Element], blocks: list[TextBlock]) -> Element:
+def _best_container(elements: list[Element], blocks: list[TextBlock], worst: Mark) -> Element:
+    """The highest score among the containers whose own mark is no stronger than `worst`."""
     _weigh(elements)
     _measure(elements, blocks)
     _pass_points(elements, blocks)
-    rivals = (own for own in elements if _is_container(own) and own.mark < Mark.NAMED)
+    rivals = (own for own in elements if _is_container(own) and own.mark <= worst)
     return max((elements[0], *rivals), key=_score)
 
 
@@ -127,12 +129,12 @@ def _weigh(elements: list[Element]) -> None:
     """Multiply the weights down the tree. If all landmarks are under marks, those only hint."""
     covered = _under_marks(elements, Mark.HINTED)
     landmarks = {e for e in elements if e.landmark and not e.mark and e.tag != "h1"}
-    rescued, in_comments = landmarks if landmarks <= covered else (), set()
+    rescued = landmarks if landmarks <= covered else ()
     for element in elements[1:]:
         mark = Mark.NAMED if element.mark == Mark.HINTED and element.discussion else element.mark
         element.weight = element.parent.weight * WEIGHTS[mark]
-        if element.parent in in_comments or (element.discussion and element.mark >= Mark.NAMED):
-            in_comments.add(element)
+        if element.parent.in_comments or (element.discussion and element.mark >= Mark.NAMED):
+            element.in_comments = True
         elif element in rescued and (element.weight or element.tag == "main"):
             element.weight = WEIGHTS[Mark.HINTED]
 
@@ -212,8 +214,11 @@ def _is_loose_prose(block: TextBlock, best: Element) -> bool:
     beside = best.parent in (block.element, block.element.parent) and not best.landmark
     if not beside or block.element.mark or block.linked > len(block.text) / 4:
         return False
-    sentence = len(block.text) > 80 or block.text.endswith(SENTENCE_ENDS)
-    return block.element.tag in HEADINGS or block.element.tag == "p" and sentence
+    return block.element.tag in HEADINGS or block.element.tag == "p" and _is_sentence(block)
+
+
+def _is_sentence(block: TextBlock) -> bool:
+    return len(block.text) > 80 or block.text.endswith(SENTENCE_ENDS)
 
 
 def _link_lists(elements: list[Element]) -> set[Element]:

@@ -49,6 +49,8 @@ FILLER_WORDS = ARTICLE_WORDS | frozenset(
 )
 # Words that also end the names of topics, as in `binary-search`.
 EVERYDAY_WORDS = frozenset("discussion foot related search sharing side social".split())
+# Words that settle a class name by leading it, as in `ad-leaderboard`.
+LEADING_WORDS = frozenset("ad ads advert comment cookie newsletter promo".split())
 CONJUNCTIONS = frozenset(("and", "with"))
 # Class names that describe a state or a topic, such as `has-sidebar`, and not the element.
 MODIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with|without)[-_]\S*")
@@ -80,6 +82,7 @@ class Element:
     mark: Mark = Mark.NONE
     landmark: bool = False
     discussion: bool = False
+    in_comments: bool = False
     anchor: tuple[str, ...] = ()
     weight: float = 1.0
     blocks: int = 0
@@ -212,20 +215,22 @@ def _names(values: dict[str, str]) -> dict[tuple[str, ...], str]:
 
 
 def _mark_of_name(words: tuple[str, ...], is_id: bool) -> Mark:
-    """A class name is whole if its last word says what the element is. An id needs all words."""
+    """A class name can be whole by its first or last word. An id, often a title, needs all."""
     telling = [word for word in words if word not in FILLER_WORDS]
     marks = [word in FURNITURE_WORDS or word in DISCUSSION_WORDS for word in telling]
     if not any(marks):
         return Mark.NONE
     by_last = marks[-1] and telling[-1] not in EVERYDAY_WORDS and CONJUNCTIONS.isdisjoint(words)
-    return Mark.NAMED if all(marks) or (by_last and not is_id) else Mark.HINTED
+    whole = all(marks) or not is_id and (by_last or words[0] in LEADING_WORDS)
+    return Mark.NAMED if whole else Mark.HINTED
 
 
 def _element(tag: str, parent: Element, classes: str, mark: Mark, names: dict) -> Element:
     words = {word for name in names for word in name}
     landmark = tag in ("article", "main", "h1") or not ARTICLE_WORDS.isdisjoint(words)
     element = Element(tag, parent, classes, mark, landmark, not DISCUSSION_WORDS.isdisjoint(words))
-    if mark == Mark.HINTED and tag in ("article", "main"):
+    named_article = any(name and ARTICLE_WORDS.issuperset(name) for name in names)
+    if mark == Mark.HINTED and (tag in ("article", "main") or named_article):
         element.mark = Mark.NONE
     elif mark and tag not in FURNITURE_TAGS:
         marking = [name for name in names if _mark_of_name(name, is_id=False)]

@@ -50,6 +50,13 @@ LAYOUTS = {
     "a wrapper named as furniture": f'<div class="content-sidebar-wrap"><main>{BODY}</main></div>'
     + TAIL,
     "nothing but a misnamed box": f'<nav>{LINKS}</nav><div class="widget">{BODY}</div>',
+    "nested widgets": f'<div class="builder-widget"><div class="widget-container">{BODY}</div>'
+    f"</div>{TAIL}",
+    "a bare form": f'<form><div class="menu">{LINKS}</div><div>{BODY}</div></form>{TAIL}',
+    "a sponsored article": f'<article class="post sponsored">{BODY}</article>{TAIL}',
+    "a state in the post's class": f'<div class="post comments-open">{BODY}'
+    f'<div class="ad-300x250">Buy</div><div class="comment-feed"><p>{OTHER}</div></div>'
+    f'<div id="comments"><div><p>{OTHER}<p>{OTHER}</div></div>',
     "topics in ids": f'<article><section id="side-effects"><p>{ONE}</section>'
     f'<h2 id="binary-search">Yes.</h2><section id="related-work"><p>{TWO}</section>'
     '<p class="related-reading">See also our story on <a href=x>the harbour</a></article>',
