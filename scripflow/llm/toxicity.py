@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from scripflow.llm.frames import (
     ROW_BYTES,
     SLICE_BYTES,
-    among,
     binary_labels,
     broadcast_model,
     ids_and_texts,
@@ -34,19 +33,14 @@ from scripflow.llm.frames import (
     slice_bounds,
     store_pass,
     whole_text,
-    without,
 )
 from scripflow.llm.linear import fit_sigmoid, sigmoid
-from scripflow.llm.minhash import shingle_sets
-from scripflow.llm.words import GOLDEN, Words, lists, mix, offsets_of
+from scripflow.llm.words import GOLDEN, Words, expand, offsets_of
 from scripflow.session import broadcast_if_small, materialize
 
 STEM_CHARACTERS = 5
 BOUNDARY = 0
 CLASSES = ("ordinary", "toxic")
-# A training text is compared with the first one that agrees with it in each of this many MinHashes.
-COPY_HASHES = 4
-COPY_SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -54,14 +48,14 @@ class ToxicitySettings:
     """How the two models are fitted.
 
     `per_class` bounds the labelled documents of each class that are learned from, and with them the
-    model. One of them is left out only if `copy_percent` of its shingles are verified to be common
-    with an earlier one of its class; over 100, none is. An expression keeps counts of its own if
-    one class uses it `min_lift` times as often as the other, with a likelihood-ratio statistic of
-    at least `piece_evidence` or `bigram_evidence`.
+    model. A run of `passage_words` words that several of a class share is counted in the first
+    only; otherwise every phrase of a much-copied text would look typical of that class. An
+    expression keeps counts of its own if one class uses it `min_lift` times as often as the other,
+    with a likelihood-ratio statistic of at least `piece_evidence` or `bigram_evidence`.
     """
 
     per_class: int = 8_000
-    copy_percent: int = 80
+    passage_words: int = 5
     discount: float = 0.75
     min_lift: float = 4.0
     piece_evidence: float = 11.0
@@ -80,7 +74,7 @@ class ClassModels:
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """The mean natural log-probability of each text's pieces under each class."""
-        owners, contexts, pieces = _bigrams(texts)
+        owners, contexts, pieces = _bigrams(Words.alphanumeric(texts))
         rows = self.pieces.get_indexer(pieces)
         own = self.bigram[self.bigrams.get_indexer(_bigram_keys(contexts, pieces))]
         logs = np.log(own + self.backoff[np.roll(rows, 1)] * self.unigram[rows])
@@ -117,8 +111,7 @@ def fit_toxicity(
     Other and null labels are ignored. If a class has no example, nothing can be compared and every
     text scores 0.
     """
-    sample = labelled_sample(documents, binary_labels(labels), settings.per_class)
-    sample = _without_near_copies(materialize(sample), settings.copy_percent)
+    sample = materialize(labelled_sample(documents, binary_labels(labels), settings.per_class))
     models = _fit_class_models(sample, settings)
     shared = broadcast_model(documents, models)
 
@@ -162,9 +155,11 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) ->
     return documents.where(F.arrow_udf(score, "double")(whole_text()) < threshold)
 
 
-def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every piece of `texts`, in order: its text, the piece before it and itself."""
-    words = Words.alphanumeric(texts)
+def _bigrams(words: Words, copied: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Every piece in order: its text, the piece before it and itself.
+
+    The pieces of `copied` words are left out, and so is an end mark that follows one.
+    """
     stems = words.prefixes(STEM_CHARACTERS)
     longer = stems.ends < words.ends
     place = offsets_of(1 + longer)
@@ -173,53 +168,66 @@ def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pieces = np.full(lengths.sum(), BOUNDARY, np.int64)
     pieces[place] = stems.hashes.view(np.int64)
     pieces[place[longer] + 1] = words.hashes.view(np.int64)[longer]
-    return np.repeat(np.arange(len(texts)), lengths), np.roll(pieces, 1), pieces
+    bigrams = np.repeat(np.arange(len(lengths)), lengths), np.roll(pieces, 1), pieces
+    if copied is None:
+        return bigrams
+    skipped = np.zeros(len(pieces), bool)
+    skipped[place[copied]] = skipped[(place + longer)[copied]] = True
+    skipped |= np.roll(skipped, 1) & (pieces == BOUNDARY)
+    return tuple(column[~skipped] for column in bigrams)
 
 
 def _bigram_keys(contexts: np.ndarray, pieces: np.ndarray) -> np.ndarray:
     return contexts * GOLDEN.view(np.int64) + pieces
 
 
-def _without_near_copies(sample: DataFrame, percent: int) -> DataFrame:
-    """Drop near copies of a training text, whose every phrase would look typical of its class."""
+def _passages(words: Words, part: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
+    """Each run of `width` words: its text, its first word, and its hash with the text's label."""
+    hashes, counts = words.shingles(width)
+    text, place = expand(counts)
+    return text, words.offsets[text] + place, hashes.view(np.int64) + part["label"].to_numpy()[text]
 
-    def minimums(part: pa.RecordBatch) -> dict:
-        hashes, counts = shingle_sets(part["text"], COPY_SHINGLE_WORDS)
-        least = np.tile(np.arange(COPY_HASHES, dtype=np.uint64), (len(counts), 1))
-        variants = mix(hashes[:, None] + least[0])
-        least[counts > 0] = np.minimum.reduceat(variants, offsets_of(counts)[:-1][counts > 0])
-        return {"hashes": lists(np.full(len(counts), COPY_HASHES), least.view(np.int64).ravel())}
 
-    def full_sets(part: pa.RecordBatch) -> dict:
-        hashes, counts = shingle_sets(part["text"], COPY_SHINGLE_WORDS)
-        return {"shingles": lists(counts, hashes.view(np.int64))}
+def _first_holders(sample: DataFrame, width: int) -> pd.Series:
+    """By the hash of each passage that several texts of a class hold, the smallest of their ids."""
 
-    # The sample bounds every window, and with it the pairs.
-    pairs = broadcast_if_small(
-        map_slices(sample, minimums, "doc_id long, label int, hashes array<long>")
-        .select("doc_id", "label", F.explode("hashes").alias("hash"))
-        .selectExpr("doc_id", "min(doc_id) OVER (PARTITION BY label, hash) AS earlier")
-        .where("earlier < doc_id")
-        .distinct()
-    )
-    paired = among(sample, F.col("doc_id"), pairs.selectExpr("explode(array(doc_id, earlier))"))
-    sets = store_pass(map_slices(paired, full_sets, "doc_id long, shingles array<long>"))
-    common = F.size(F.array_intersect("shingles", "theirs")).cast("long")
-    both = F.size("shingles").cast("long") + F.size("theirs")
-    copies = (
-        sets.join(pairs, "doc_id")
-        .join(sets.toDF("earlier", "theirs").hint("merge"), "earlier")
-        .where((100 + percent) * common >= percent * F.greatest(both, F.lit(1)))
+    def passages(part: pa.RecordBatch) -> dict:
+        text, _, hashes = _passages(Words.alphanumeric(part["text"]), part, width)
+        return {"passage": hashes, "doc_id": part["doc_id"].take(text)}
+
+    repeated = store_pass(
+        map_slices(sample, passages, "passage long, doc_id long")
+        .groupBy("passage")
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where("first < last")
+        .drop("last")
     )
-    return without(sample, F.col("doc_id"), copies.select("doc_id"))
+    return repeated.toArrow().to_pandas().set_index("passage")["first"]
+
+
+def _copied_words(words: Words, part: pa.RecordBatch, holders: pd.Series, width: int) -> np.ndarray:
+    """Which words lie in a passage that an earlier text holds too."""
+    text, starts, hashes = _passages(words, part, width)
+    first = holders.reindex(hashes, fill_value=np.iinfo(np.int64).max).to_numpy()
+    copied = first < part["doc_id"].to_numpy()[text]
+    edges = starts, np.minimum(starts + width, words.offsets[text + 1])
+    opened, closed = (np.bincount(at[copied], minlength=len(words.starts) + 1) for at in edges)
+    return np.cumsum(opened - closed)[:-1] > 0
 
 
 def _fit_class_models(sample: DataFrame, settings: ToxicitySettings) -> ClassModels:
+    def count(part: pa.RecordBatch) -> dict:
+        words = Words.alphanumeric(part["text"])
+        copied = _copied_words(words, part, holders.value, settings.passage_words)
+        return _count_bigrams(*_bigrams(words, copied), part["label"].to_numpy())
+
+    holders = broadcast_model(sample, _first_holders(sample, settings.passage_words))
     counts = store_pass(
-        map_slices(sample, _count_bigrams, "context long, piece long, ordinary long, toxic long")
+        map_slices(sample, count, "context long, piece long, ordinary long, toxic long")
         .groupBy("context", "piece")
         .agg(*(F.sum(name).alias(name) for name in CLASSES))
     )
+    holders.unpersist()
     bigrams = _telling_bigrams(counts, settings).toArrow().to_pandas()
     pieces, totals = _continuation_counts(counts, settings)
     known = pieces.index.union(bigrams["context"].unique())
@@ -240,14 +248,15 @@ def _fit_class_models(sample: DataFrame, settings: ToxicitySettings) -> ClassMod
     return ClassModels(known, unigram, backoff, pd.Index(keys), np.vstack([bigram, [0, 0]]))
 
 
-def _count_bigrams(part: pa.RecordBatch) -> dict:
+def _count_bigrams(
+    owners: np.ndarray, contexts: np.ndarray, pieces: np.ndarray, labels: np.ndarray
+) -> dict:
     """In how many of the slice's texts of each class each bigram occurs."""
-    owners, contexts, pieces = _bigrams(part["text"])
     codes, keys = pd.factorize(_bigram_keys(contexts, pieces))
     example = np.empty(len(keys), np.int64)
     example[codes] = np.arange(len(codes))
     text, code = np.divmod(pd.unique(owners * len(keys) + codes), len(keys))
-    label = part["label"].to_numpy()[text]
+    label = labels[text]
     counts = {
         name: np.bincount(code[label == value], minlength=len(keys))
         for value, name in enumerate(CLASSES)
