@@ -14,6 +14,8 @@ import pytest
 from scripflow.jobs import live
 from scripflow.operators.signals import TrendSettings
 from scripflow.plans import streams
+from scripflow.sources.inputs import Inputs
+from scripflow.streaming.runner import StreamRun
 from tests.brute_force import strategies
 from tests.brute_force.orders import TERMS, Desk
 from tests.feeds import Feed, crash_before_writing
@@ -87,7 +89,7 @@ def test_trend_filters_keep_unfinished_days_and_weeks_across_a_crash(market, fee
     assert_same_rows(found, by_definition("stream_trend_filters", market))
 
 
-def test_stop_alerts_can_advance_their_own_trends(market, feed):
+def test_stop_alerts_can_advance_their_own_trends_and_feed_a_stream(spark, market, feed, tmp_path):
     bars = feed("intraday_bars")
     filters = streamed_filters(market, bars.rows)
     expected = [a for own in strategies.series(bars.rows) for a in trend_alerts(own, filters)]
@@ -96,6 +98,11 @@ def test_stop_alerts_can_advance_their_own_trends(market, feed):
     alerts = bars.run(job, bars.parts("ts"))
     assert_same_rows(alerts.selectExpr(*streams.BAR_EVENT, "quantity"), expected)
 
+    written, read = Inputs(spark, alerts=f"{tmp_path}/alerts.json").stream("alerts"), []
+    reader = StreamRun(f"{tmp_path}/reader")
+    reader.for_each_batch(written, lambda batch: read.extend(records(batch))).awaitTermination()
+    assert_same_rows(read, alerts.select(written.columns))
+
 
 def test_a_replayed_session_equals_a_bar_by_bar_run(spark, market, session_outcomes):
     assert_same_rows(streams.live_trading_session(spark, market), session_outcomes)
