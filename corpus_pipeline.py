@@ -17,11 +17,16 @@ from scripflow.llm.mixing import cycling_weights, mix_sources
 from scripflow.llm.near_duplicates import drop_near_duplicates
 from scripflow.llm.queries import DECISION_THRESHOLD, WEIGHT_CYCLE, read, toxicity_model
 from scripflow.llm.toxicity import drop_toxic
-from scripflow.session import scratch_folder
+from scripflow.session import BATCH_BYTES, BATCH_SETTING, scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents takes for toxic."""
+    """Drop what a model of the folder's labelled documents takes for toxic.
+
+    The filter runs in whatever action the caller takes, so a session that names no size for the
+    batches sent to Python is given that of `build_session`.
+    """
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, None) or BATCH_BYTES)
     return drop_toxic(docs, toxicity_model(spark, sf_dir), DECISION_THRESHOLD)
 
 
