@@ -35,7 +35,7 @@ from scripflow.llm.frames import (
     whole_text,
 )
 from scripflow.llm.linear import fit_sigmoid, sigmoid
-from scripflow.llm.words import GOLDEN, Words, expand, offsets_of
+from scripflow.llm.words import GOLDEN, Words, expand, offsets_of, run_starts
 from scripflow.session import broadcast_if_small, materialize
 
 STEM_CHARACTERS = 5
@@ -206,13 +206,18 @@ def _first_holders(sample: DataFrame, width: int) -> pd.Series:
 
 
 def _copied_words(words: Words, part: pa.RecordBatch, holders: pd.Series, width: int) -> np.ndarray:
-    """Which words lie in a passage that an earlier text holds too."""
+    """Which words lie in a passage that an earlier text holds too, or in a short gap beside one.
+
+    Two edits close together, or one near an end, leave such a gap of words that are copied as well.
+    """
     text, starts, hashes = _passages(words, part, width)
     first = holders.reindex(hashes, fill_value=np.iinfo(np.int64).max).to_numpy()
     copied = first < part["doc_id"].to_numpy()[text]
     edges = starts, np.minimum(starts + width, words.offsets[text + 1])
     opened, closed = (np.bincount(at[copied], minlength=len(words.starts) + 1) for at in edges)
-    return np.cumsum(opened - closed)[:-1] > 0
+    covered = np.cumsum(opened - closed)[:-1] > 0
+    runs = np.diff(run_starts(2 * words.owners + covered), append=len(covered))
+    return covered | (np.repeat(runs, runs) < np.minimum(width + 2, words.counts[words.owners]))
 
 
 def _fit_class_models(sample: DataFrame, settings: ToxicitySettings) -> ClassModels:
