@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scripflow.errors import JobError
 from scripflow.ml import cell_search, cells, clustering, imputation, kmeans, silhouette
@@ -55,6 +59,11 @@ def as_points(spark, values):
     return frame(spark, rows, "symbol string, point array<double>")
 
 
+def as_cohorts(tables: dict[str, DataFrame]) -> DataFrame:
+    named = (table.withColumn("cohort", F.lit(name)) for name, table in tables.items())
+    return reduce(DataFrame.unionByName, named).repartition(3)
+
+
 def assert_near_donors(gaps: list[dict], table: pd.DataFrame) -> None:
     possible, near = brute.donors_by_distance(table), []
     assert sorted((row["symbol"], row["feature"]) for row in gaps) == sorted(possible)
@@ -254,3 +263,61 @@ def test_there_are_no_more_clusters_than_distinct_points(spark):
     points = as_points(spark, [[0.1]] * 600 + [[0.7]] * 600 + [[5.0]])
     labelled = kmeans.assign_clusters(points, kmeans.fit_kmeans(points, [5]))
     assert column(labelled, "cluster", "symbol") == [0] * 600 + [1] * 600 + [2]
+
+
+def test_gaps_are_filled_only_from_their_own_cohort(spark, awkward):
+    tables = {"all": awkward[:300], "half": awkward[:300:2], "narrow": awkward[["a", "d"]][:90] * 3}
+    together = as_cohorts({name: as_feature_table(spark, own) for name, own in tables.items()})
+    filled = grouped(records(feature_rows(imputation.knn_impute(together, cell_size=32))), "cohort")
+    for name, own in tables.items():
+        found = brute.matrix(filled[name], "feature", "value")
+        np.testing.assert_allclose(found, brute.knn_filled(own))
+
+
+@pytest.fixture(scope="module")
+def cohorts(spark) -> tuple:
+    """Cohorts of different widths with three, two and no planted groups, and their projection."""
+    random = np.random.default_rng(9)
+    values = {
+        "three": random.normal(size=(600, 5)) + 12 * np.eye(5)[np.arange(600) % 3],
+        "two": random.normal(size=(90, 3)) + 12 * np.eye(3)[np.arange(90) % 2],
+        "lone": np.ones((1, 2)),
+    }
+    return values, pca_project(as_cohorts({n: as_points(spark, own) for n, own in values.items()}))
+
+
+def test_each_cohort_gets_its_own_count_clusters_and_silhouettes(cohorts):
+    values, projected = cohorts
+    trials = clustering.try_cluster_counts(projected, max_clusters=4)
+    labelled = kmeans.assign_clusters(projected.points, dict(enumerate(t.model for t in trials)))
+    labelled = labelled.toPandas().sort_values("symbol")
+    assert [trial.eligible for trial in trials if trial.model.cohort == "lone"] == [False]
+    for name, planted in (("three", 3), ("two", 2)):
+        own = {n: trial for n, trial in enumerate(trials) if trial.model.cohort == name}
+        assert clustering.choose_cluster_count(list(own.values())) == planted
+        for number, trial in own.items():
+            labels = labelled[labelled.k == number].cluster.to_numpy()
+            assert trial.silhouette == pytest.approx(brute.silhouette(values[name], labels))
+            assert trial.k != planted or (labels == np.arange(len(labels)) % planted).all()
+
+
+def test_cohorts_share_the_passes_of_a_bounded_estimate(cohorts, monkeypatch):
+    monkeypatch.setattr(silhouette, "CELLS_PER_PASS", 48)
+    points = cohorts[1].points
+    models = list(kmeans.fit_cohorts(points, {"three": [2, 3], "two": [2, 4]}, restarts=2).values())
+    exact = silhouette.exact_silhouettes(points, models, block_points=20)
+    found = silhouette.silhouettes(points, models, tolerance=1.0, cell_counts=[16])
+    for own, truth in zip(found, exact, strict=True):
+        assert silhouette.ROUNDING_ERROR < own.bound and abs(own.estimate - truth) <= own.bound
+
+
+def test_more_cohorts_take_no_more_passes(spark, monkeypatch):
+    points, passes = as_points(spark, np.random.default_rng(2).normal(size=(400, 3))), []
+    add_up = kmeans.sum_over_points
+    monkeypatch.setattr(kmeans, "sum_over_points", lambda *args: passes.append(1) or add_up(*args))
+    alone, passes_alone = kmeans.fit_kmeans(points, [4])[4], len(passes)
+    copies = as_cohorts(dict.fromkeys("abcde", points))
+    together = kmeans.fit_cohorts(copies, dict.fromkeys("abcde", [4]))
+    assert (len(together), len(passes)) == (5, 2 * passes_alone)
+    for model in together.values():
+        np.testing.assert_allclose(model.means, alone.means)
