@@ -1,13 +1,18 @@
-"""The command line: `python -m scripflow.llm REPORT --data FOLDER --output FOLDER`."""
+"""The command line: `python -m scripflow.llm COMMAND --data FOLDER --output FOLDER`."""
 
 from __future__ import annotations
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from scripflow.errors import JobError
 from scripflow.llm import queries
+from scripflow.llm.manifest import audit_copy
+from scripflow.llm.search import SearchIndex, build_index, search
 from scripflow.session import build_session
 from scripflow.sources.tables import Table
 
@@ -26,21 +31,62 @@ REPORTS = {
     "chats": queries.training_chats,
     "search": queries.benchmark_search,
 }
+OPTIONS = {
+    "data": "the folder of the Parquet tables",
+    "output": "the table to write",
+    "manifest": "the table that the command manifest wrote",
+    "root": "the root digest that you trust",
+    "index": "the table that the command build-index wrote",
+}
+
+
+def write_report(
+    report: Callable[[SparkSession, str], DataFrame], spark: SparkSession, data: str, output: str
+) -> None:
+    """Replace the table `output` by a report on the corpus."""
+    Table(spark, output).replace(report(spark, data))
+
+
+def audit(spark: SparkSession, data: str, output: str, manifest: str, root: str) -> None:
+    """List the documents of a copy that were lost, added or altered, and fail if there are any."""
+    copy, proofs = queries.read(spark, data, "documents"), Table(spark, manifest).read()
+    findings = Table(spark, output).replace(audit_copy(copy, proofs, root.lower()))
+    if count := findings.count():
+        raise JobError(f"The copy does not match the root. {output} lists {count:,} findings.")
+
+
+def store_index(spark: SparkSession, data: str, output: str) -> None:
+    """Index all terms of all documents, for any number of later searches."""
+    build_index(queries.read(spark, data, "documents")).save(output)
+
+
+def search_index(spark: SparkSession, data: str, output: str, index: str) -> None:
+    """Search a stored index for each benchmark item, without reading the documents."""
+    hits = search(SearchIndex.load(spark, index), queries.read(spark, data, "benchmark"))
+    Table(spark, output).replace(hits)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Write one report on a corpus as a table. Returns the exit status."""
-    parser = argparse.ArgumentParser(prog="scripflow.llm", description="Reports on a text corpus.")
+    """Run one command on a corpus. Returns the exit status."""
+    parser = argparse.ArgumentParser(prog="scripflow.llm", description="Jobs on a text corpus.")
     parser.add_argument("--master", help="Spark master, if spark-submit does not name one")
-    commands = parser.add_subparsers(dest="report", required=True, metavar="REPORT")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add_command(name: str, job: Callable[..., None], purpose: str, *further: str) -> None:
+        command = commands.add_parser(name, help=purpose)
+        command.set_defaults(job=job)
+        for option in ("data", "output", *further):
+            command.add_argument(f"--{option}", required=True, help=OPTIONS[option])
+
     for name, report in REPORTS.items():
-        command = commands.add_parser(name, help=report.__doc__)
-        command.add_argument("--data", metavar="FOLDER", required=True, help="the Parquet tables")
-        command.add_argument("--output", metavar="FOLDER", required=True, help="the table to write")
-    options = parser.parse_args(arguments)
-    spark = build_session(options.master)
+        add_command(name, partial(write_report, report), report.__doc__)
+    add_command("audit", audit, audit.__doc__, "manifest", "root")
+    add_command("build-index", store_index, store_index.__doc__)
+    add_command("search-index", search_index, search_index.__doc__, "index")
+    options = vars(parser.parse_args(arguments))
+    job, spark = options.pop("job"), build_session(options.pop("master"))
     try:
-        Table(spark, options.output).replace(REPORTS[options.report](spark, options.data))
+        job(spark, **options)
     except JobError as error:
         print(f"scripflow.llm: {error}", file=sys.stderr)
         return 1

@@ -18,7 +18,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,6 +29,7 @@ from scripflow.llm.posting_blocks import FULL_IMPACT, Columns, Segment, block_po
 from scripflow.llm.words import Words, joined_bytes, lists
 from scripflow.operators.ranking import top_rows
 from scripflow.session import broadcast_if_small, materialize
+from scripflow.sources.tables import Table
 
 IN_TERM = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 MATRIX = (
@@ -60,11 +61,23 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """Two tables, which can be stored: the `segments`, and the `weights` of the terms."""
+    """The `segments` of the documents, and the `weights` of the terms."""
 
     segments: DataFrame
     weights: DataFrame
 
+    def save(self, path: str) -> None:
+        """Store both in one write, so that no reader pairs new segments with old weights."""
+        both = self.segments.unionByName(self.weights, allowMissingColumns=True)
+        Table(both.sparkSession, path).replace(both)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SearchIndex:
+        """The last index that was completely saved at `path`."""
+        both = Table(spark, path).read()
+        segments = both.where("term IS NULL").drop("term", "weight")
+        return cls(segments, both.where("term IS NOT NULL").select("term", "weight"))
+
 
 def rank_documents(
     documents: DataFrame,

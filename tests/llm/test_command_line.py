@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from scripflow.llm import queries
 from scripflow.llm.__main__ import main
-from tests.support import published, stored
+from tests.support import assert_same_rows, frame, published, records, stored
 
 
 def test_a_report_is_written_as_a_table(spark, corpus, tmp_path):
@@ -15,3 +16,29 @@ def test_a_missing_vocabulary_is_a_clear_error(spark, corpus, tmp_path, monkeypa
     monkeypatch.delenv("TOKENIZER_DIR", raising=False)
     assert main(["likelihoods", "--data", corpus, "--output", str(tmp_path)]) == 1
     assert "Set TOKENIZER_DIR" in capsys.readouterr().err
+
+
+def test_an_audit_passes_an_intact_copy_and_names_an_altered_document(spark, tmp_path, capsys):
+    schema = "doc_id long, source string, lang string, n_chars long, text string"
+    for name, texts in {"intact": "abc", "altered": "abx"}.items():
+        rows = [(number, "web", "en", 1, text) for number, text in enumerate(texts)]
+        frame(spark, rows, schema).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    assert main(["manifest", "--data", f"{tmp_path}/intact", "--output", f"{tmp_path}/proofs"]) == 0
+    root = published(spark, tmp_path, "proofs")[0]["root"]
+    audit = ["audit", "--manifest", f"{tmp_path}/proofs", "--root", root]
+    audit += ["--output", f"{tmp_path}/findings", "--data"]
+
+    assert main([*audit, f"{tmp_path}/intact"]) == 0
+    assert main([*audit, f"{tmp_path}/altered"]) == 1
+    assert "2 findings" in capsys.readouterr().err
+    found = {(row["doc_id"], row["finding"]) for row in published(spark, tmp_path, "findings")}
+    assert found == {(2, "missing"), (2, "unproven")}
+
+
+def test_a_stored_index_gives_the_hits_of_a_direct_search(spark, corpus, tmp_path):
+    index, hits = f"{tmp_path}/index", f"{tmp_path}/hits"
+    assert main(["search-index", "--data", corpus, "--index", index, "--output", hits]) == 1
+    assert main(["build-index", "--data", corpus, "--output", index]) == 0
+    assert main(["search-index", "--data", corpus, "--index", index, "--output", hits]) == 0
+    expected = records(queries.benchmark_search(spark, corpus))
+    assert_same_rows(published(spark, tmp_path, "hits"), expected)
