@@ -11,6 +11,7 @@ script that is written without spaces, each character is a word.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
@@ -58,8 +59,9 @@ class DecontaminationSettings:
     only a document of the same words. The default `masks` hit every overlap.
 
     A passage that occurs over `max_sharers` times in the benchmark, such as a common instruction,
-    is verified once as a class. It is sure to be reported only under the smallest item that has it.
-    Only a benchmark with such passages needs the `spare_masks`, whose seeds reach out of them.
+    is first verified once as a class. The documents that do hold it are then compared with every
+    item that has it, so the limit changes the cost and never the result. Only a benchmark with such
+    passages needs the `spare_masks`, whose seeds reach out of them.
     """
 
     masks: tuple[str, ...] = ("111111", "11010111", "11101011", "1110001011")
@@ -74,6 +76,10 @@ class DecontaminationSettings:
         window = min(self.window, item_words)
         return window, window - max(self.substitutions + (window - self.window) // 4, 0)
 
+    def widened(self) -> DecontaminationSettings:
+        """These settings with the spare masks in use."""
+        return replace(self, masks=self.masks + self.spare_masks, spare_masks=())
+
 
 def benchmark_overlaps(
     documents: DataFrame,
@@ -118,15 +124,17 @@ def alignments(
     items: DataFrame,
     settings: DecontaminationSettings = DecontaminationSettings(),
 ) -> DataFrame:
-    """For each `row_key` with an indexed seed of an `item`, the `shifts` at which it starts."""
+    """For each `row_key` with an indexed seed of an `item`, the `shifts` at which it starts.
+
+    Where `shared` is set, the item also stands for the others that have the same passage.
+    """
     lengths = items.select(F.size("words").alias("words")).distinct()
     short = lengths.where(F.col("words").between(1, min(map(len, settings.masks)) - 1)).collect()
     masks = (*settings.masks, *("1" * words for (words,) in sorted(short)))
     item_seeds = _each_seed(materialize(_seed_lists(items, "item long", masks, settings)), "item")
     sharers = materialize(item_seeds.groupBy("seed").agg(F.count("*").alias("sharers")))
     if settings.spare_masks and count_stored(sharers.where(f"sharers > {settings.max_sharers:d}")):
-        widened = replace(settings, masks=settings.masks + settings.spare_masks, spare_masks=())
-        return alignments(documents, items, widened)
+        return alignments(documents, items, settings.widened())
     wanted = KeyFilter.broadcast(sharers.select("seed"))
     texts = ids_and_texts(documents, row_key())
     hits = _each_seed(store_pass(_seed_lists(texts, ROW_KEY, masks, settings, wanted)), "row_key")
@@ -135,7 +143,10 @@ def alignments(
     return (
         _salted_join(hits, indexed, "seed", loads.drop("sharers"))
         .groupBy("row_key", "item")
-        .agg(F.collect_set(F.col("position") - F.col("item_position")).alias("shifts"))
+        .agg(
+            F.collect_set(F.col("position") - F.col("item_position")).alias("shifts"),
+            F.bool_or("shared").alias("shared"),
+        )
     )
 
 
@@ -156,7 +167,27 @@ def _words(texts: pa.Array) -> Words:
 def _verified(
     documents: DataFrame, benchmark: DataFrame, settings: DecontaminationSettings
 ) -> DataFrame:
-    """The `overlaps` of each `row_key` that has any."""
+    """All `overlaps` of each `row_key` that has any.
+
+    One item of each class settles which documents overlap at all. Those of them that met a class
+    are searched again without classes, so a clean document is never paired with a whole class.
+    """
+    items = benchmark_items(benchmark)
+    aligned = materialize(alignments(documents, items, settings))
+    found = _compared(documents, items, aligned, settings)
+    if not count_stored(met_class := aligned.where("shared")):
+        return found
+    holders = materialize(found.select("row_key").join(met_class, "row_key", "left_semi"))
+    holding = among(documents, row_key(), holders)
+    classless = replace(settings.widened(), max_sharers=sys.maxsize)
+    whole = _compared(holding, items, materialize(alignments(holding, items, classless)), settings)
+    return found.join(holders, "row_key", "left_anti").unionByName(whole)
+
+
+def _compared(
+    documents: DataFrame, items: DataFrame, aligned: DataFrame, settings: DecontaminationSettings
+) -> DataFrame:
+    """The `overlaps` that the `aligned` words give each `row_key`, if they give it any."""
 
     def verify(part: pa.RecordBatch) -> dict:
         words = _words(part["text"])
@@ -165,8 +196,6 @@ def _verified(
         suspects = zip(texts, part["items"])
         return {"overlaps": [_overlaps(*text, own.as_py(), settings) for text, own in suspects]}
 
-    items = benchmark_items(benchmark)
-    aligned = materialize(alignments(documents, items, settings))
     loads = materialize(aligned.groupBy("item").agg(F.count("*").alias("hits")))
     shelves = (items.agg(F.sum(F.size("words"))).first()[0] or 0) // SHELF_WORDS + 1
     suspects = materialize(
@@ -187,7 +216,10 @@ def _verified(
 def _rarest_seeds(
     items: DataFrame, counted: DataFrame, masks: Sequence[str], settings: DecontaminationSettings
 ) -> DataFrame:
-    """The `item`, `seed` and `item_position` of those `counted` seeds that cover all overlaps."""
+    """The `item`, `seed` and `item_position` of those `counted` seeds that cover all overlaps.
+
+    A `shared` seed is indexed under the smallest item of its class.
+    """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @cache
@@ -217,7 +249,8 @@ def _rarest_seeds(
     names = ("item", "item_position", "seed")
     smallest = F.min(F.struct(F.isnull("item_id"), "item_id", *names)).alias("owner")
     classes = chosen.where("witness IS NOT NULL").groupBy("witness").agg(smallest).select("owner.*")
-    return chosen.where("witness IS NULL").select(*names).union(classes.select(*names)).distinct()
+    own = chosen.where("witness IS NULL").selectExpr(*names, "false AS shared")
+    return own.union(classes.selectExpr(*names, "true AS shared")).distinct()
 
 
 def _salted_join(

@@ -83,7 +83,17 @@ def test_passages_that_many_items_share_flag_the_same_documents(spark, monkeypat
     expected = [{n for n, item in enumerate(items) if overlaps(t.split(), item)} for t in texts]
     assert 50 < sum(map(bool, expected)) < 140
     for number, quoted in enumerate(expected):
-        assert set(sorted(quoted)[:1]) <= {hit["item_id"] for hit in found[number]} <= quoted
+        assert {hit["item_id"] for hit in found[number]} == quoted
+
+
+def test_a_common_passage_is_reported_under_every_item_that_has_it(spark):
+    stem = prose(1, 20)
+    items = [" ".join(prose(n, n % 4, 10**6) + stem + prose(-n, 9, 10**6)) for n in range(2, 42)]
+    benchmark = frame(spark, enumerate(items), BENCHMARK)
+    rows = documents(spark, [" ".join(stem), " ".join(stem[:12]), items[7]])
+    found = by_id(benchmark_overlaps(rows, benchmark), "overlaps")
+    everyone = list(range(len(items)))
+    assert [[hit["item_id"] for hit in found[n]] for n in range(3)] == [everyone, [], everyone]
 
 
 def test_scripts_without_spaces_and_short_items(spark):
