@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scripflow.functions.averages import running_average
 from scripflow.operators.ranking import position_by_slices
 from scripflow.session import broadcast_if_small, large_groups, rows_per_task, task_count
 
@@ -94,11 +94,10 @@ class Memory(dict):
             level = total / length if seen + seeding == length else total
         levels = np.full(len(fresh) + 1, math.nan)
         if seen + len(fresh) >= length:
-            from_level = pd.Series(np.concatenate([[level], fresh[seeding:]]))
-            levels[seeding:] = from_level.ewm(alpha=weight, adjust=False).mean().to_numpy()
+            levels[seeding:] = running_average(np.concatenate([[level], fresh[seeding:]]), weight)
             level = levels[-1]
         self[name] = [float(min(seen + len(fresh), length)), float(level)]
-        return levels[np.cumsum(known)]
+        return levels[known.cumsum()]
 
 
 @dataclass(frozen=True)

@@ -73,18 +73,22 @@ class BarBuilder:
     def add(self, ticks: DataFrame) -> DataFrame:
         """Record a batch of ticks, and rebuild the bars of the time slots that it touches.
 
-        Returns the distinct ticks, each with any `reason` that lies in the tick itself.
+        Returns the distinct ticks, each with any `reason` that lies in the tick itself. The batch is
+        not copied: its files are quicker to read again, and only the writes need to drop repeats.
         """
-        checked = materialize(with_tick_faults(ticks, self.max_delay_minutes).distinct())
+        checked = with_tick_faults(ticks, self.max_delay_minutes)
         usable, rejected = checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
         if self.closed_until:
             behind = F.col("ts") < wall_clock(self.closed_until)
             usable, stragglers = usable.where(~behind), usable.where(behind)
             uncounted = stragglers.join(self.accepted.around(stragglers)[0], "tick_id", "left_anti")
             rejected = rejected.unionByName(uncounted.withColumn("reason", F.lit("bar_closed")))
-        writes = [lambda: self.quarantine.add(rejected), lambda: self._accept(usable)]
+        writes = [
+            lambda: self.quarantine.add(materialize(rejected.distinct())),
+            lambda: self._accept(usable),
+        ]
         concurrently(self.bars.spark, lambda write: write(), writes)
-        return checked
+        return checked.distinct()
 
     def newest_tick(self) -> datetime | None:
         """The time of the latest accepted trade."""
@@ -116,7 +120,7 @@ class BarBuilder:
         return bars.on(days).where(final & (F.col(bars.time) >= wall_clock(since)))
 
     def _accept(self, ticks: DataFrame) -> None:
-        if days := self.accepted.add(ticks):
+        if days := self.accepted.add(ticks.distinct()):
             slot = time_slot("ts", self.bar_minutes)["start"].alias("slot")
             # At most one row per bar interval of the batch's time span.
             touched = F.broadcast(ticks.select(slot).distinct())
