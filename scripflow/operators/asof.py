@@ -17,14 +17,18 @@ from scripflow.session import broadcast_if_small, large_groups, materialize
 SLOT_MINUTES = 1
 
 
-def carry_forward(rows: DataFrame, events: DataFrame, key: Sequence[str], time: str) -> DataFrame:
-    """Add `event` by sorting each key's rows and events together in one task.
+def carry_forward(
+    rows: DataFrame, events: DataFrame, key: Sequence[str], time: str, tasks: int | None = None
+) -> DataFrame:
+    """Add `event` by sorting each key's rows and events together in one task, of `tasks` if given.
 
     Use it where a key's size has a bound, as with one row per date. Otherwise use `asof_join`.
     """
     timeline = rows.withColumn("_asks", F.lit(True)).unionByName(
         events.select(*key, time, "event"), allowMissingColumns=True
     )
+    if tasks:
+        timeline = timeline.repartition(tasks, *key)
     latest = F.max("event").over(Window.partitionBy(*key).orderBy(time))
     return timeline.withColumn("event", latest).where("_asks").drop("_asks")
 

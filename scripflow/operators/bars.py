@@ -108,7 +108,9 @@ def _with_last_close(bars: DataFrame, bar_minutes: int) -> DataFrame:
 
 
 def _with_longer_trends(days: DataFrame, daily_bars: DataFrame) -> DataFrame:
-    closes = clean_bars(daily_bars, DAILY).select(*DAY_KEY, "close_price")
+    """One shuffle by ticker, into partitions of a bounded size, serves copies, weeks and scans."""
+    axis = DAILY.sized_for(daily_bars)
+    closes = clean_bars(axis.gather(daily_bars), axis).select(*DAY_KEY, "close_price")
     weeks = (
         closes.groupBy("ticker", week_end("trade_date"))
         .agg(F.max_by("close_price", "trade_date"))
@@ -116,9 +118,9 @@ def _with_longer_trends(days: DataFrame, daily_bars: DataFrame) -> DataFrame:
     )
 
     def look_up(days: DataFrame, series: DataFrame, length: int, used: str, name: str) -> DataFrame:
-        averages = scan(series, DAILY, [ema(length, name)])
+        averages = scan(series, axis, [ema(length, name)])
         events = averages.withColumn("event", F.struct(F.col("trade_date").alias(used), name))
-        answered = carry_forward(days, events, ["ticker"], "trade_date")
+        answered = carry_forward(days, events, ["ticker"], "trade_date", axis.tasks)
         return answered.select(*days.columns, "event.*")
 
     days = look_up(days, closes, DAILY_TREND_LENGTH, "day_used", "daily_ema")

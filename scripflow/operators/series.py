@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +18,13 @@ from pyspark.sql.types import StructType
 
 from scripflow.functions.averages import running_average
 from scripflow.operators.ranking import position_by_slices
-from scripflow.session import broadcast_if_small, large_groups, rows_per_task, task_count
+from scripflow.session import (
+    broadcast_if_small,
+    large_groups,
+    rows_per_task,
+    task_count,
+    task_count_for,
+)
 
 SAVED_MEMORY = "_memory"
 # Shorter pieces would end before an indicator has forgotten how they began.
@@ -29,10 +35,14 @@ Arrays = Mapping[str, np.ndarray]
 
 @dataclass(frozen=True)
 class Axis:
-    """The columns that identify a series, and the one that orders its bars."""
+    """The columns that identify a series, and the one that orders its bars.
+
+    The series are dealt over `tasks` partitions, by default the session's `task_count`.
+    """
 
     keys: tuple[str, ...]
     time: str
+    tasks: int | None = None
 
     @property
     def window(self) -> WindowSpec:
@@ -41,7 +51,11 @@ class Axis:
 
     def gather(self, bars: DataFrame) -> DataFrame:
         """Shuffle once by series, for all the windows and scans that follow."""
-        return bars.repartition(task_count(bars.sparkSession), *self.keys)
+        return bars.repartition(self.tasks or task_count(bars.sparkSession), *self.keys)
+
+    def sized_for(self, bars: DataFrame) -> Axis:
+        """This axis with enough tasks that none holds more rows as `bars` grow."""
+        return replace(self, tasks=task_count_for(bars))
 
     def previous(self, value: Column | str) -> Column:
         """The value on the bar before."""
