@@ -58,3 +58,9 @@ def test_daily_history_is_only_shuffled_into_bounded_partitions(inputs, lookups,
     daily = tenfold(inputs.table("daily_bars"))
     bars.with_higher_timeframes(inputs.table("intraday_bars"), daily)
     assert_history_is_bounded(lookups[0], daily, capsys)
+
+
+def test_a_stream_prepares_its_trends_in_bounded_partitions(inputs, lookups, capsys):
+    daily = tenfold(inputs.table("daily_bars"))
+    bars.stream_with_higher_timeframes(inputs.stream("intraday_bars"), daily, None)
+    assert_history_is_bounded(lookups[0], daily, capsys)
