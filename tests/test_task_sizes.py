@@ -64,3 +64,9 @@ def test_a_stream_prepares_its_trends_in_bounded_partitions(inputs, lookups, cap
     daily = tenfold(inputs.table("daily_bars"))
     bars.stream_with_higher_timeframes(inputs.stream("intraday_bars"), daily, None)
     assert_history_is_bounded(lookups[0], daily, capsys)
+
+
+def test_intraday_entries_find_their_trends_in_bounded_partitions(inputs, lookups, capsys):
+    daily = tenfold(inputs.table("daily_bars"))
+    signals.intraday_trend_entries(bars.clean_bars(inputs.table("intraday_bars"), INTRADAY), daily)
+    assert_history_is_bounded(lookups[0], daily, capsys)
