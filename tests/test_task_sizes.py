@@ -70,3 +70,8 @@ def test_intraday_entries_find_their_trends_in_bounded_partitions(inputs, lookup
     daily = tenfold(inputs.table("daily_bars"))
     signals.intraday_trend_entries(bars.clean_bars(inputs.table("intraday_bars"), INTRADAY), daily)
     assert_history_is_bounded(lookups[0], daily, capsys)
+
+
+def test_scores_are_deduplicated_and_sorted_in_bounded_partitions(inputs, capsys):
+    scores = tenfold(inputs.table("desk_scores"))
+    assert shuffle_widths(portfolio.long_short_picks(scores), capsys) == [task_count_for(scores)]
