@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from scripflow.operators import bars, portfolio, signals
+from scripflow.operators import bars, portfolio, prices, signals
 from scripflow.operators.series import INTRADAY
 from scripflow.session import broadcast_if_small, task_count, task_count_for
 from scripflow.sources.inputs import Inputs
@@ -75,3 +75,9 @@ def test_intraday_entries_find_their_trends_in_bounded_partitions(inputs, lookup
 def test_scores_are_deduplicated_and_sorted_in_bounded_partitions(inputs, capsys):
     scores = tenfold(inputs.table("desk_scores"))
     assert shuffle_widths(portfolio.long_short_picks(scores), capsys) == [task_count_for(scores)]
+
+
+def test_technical_features_are_sorted_in_bounded_partitions(inputs, capsys):
+    daily = tenfold(inputs.table("daily_bars"))
+    _, *sorted_in = shuffle_widths(prices.technical_features(daily), capsys)
+    assert sorted_in == [task_count_for(daily)]
