@@ -5,16 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, time
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scripflow.functions.numbers import is_price
 from scripflow.functions.symbols import to_ticker
 from scripflow.functions.times import minutes, minutes_since_midnight, time_slot, week_end
-from scripflow.operators.asof import carry_forward
-from scripflow.operators.indicators import ema
-from scripflow.operators.series import DAILY, Axis, scan
-from scripflow.session import broadcast_if_small
+from scripflow.operators.indicators import FIRST_SATURDAY, ema, weekly_ema
+from scripflow.operators.series import DAILY, Arrays, Axis, Memory, Step, scan
+from scripflow.session import broadcast_if_small, task_count, task_count_for
 
 PRICE_COLUMNS = ("open_price", "high_price", "low_price", "close_price")
 DAY_KEY = ["ticker", "trade_date"]
@@ -23,6 +23,8 @@ MAX_TICK_DELAY_MINUTES = 10
 MARKET_CLOSE = time(15, 30)
 DAILY_TREND_LENGTH = 50
 WEEKLY_TREND_LENGTH = 200
+LONGER_TRENDS = "day_used date, daily_ema double, week_used date, weekly_ema double"
+FIRST_FRIDAY = FIRST_SATURDAY - 1
 
 
 def is_complete() -> Column:
@@ -73,7 +75,8 @@ def with_higher_timeframes(
     All bars between two market closes share an answer, so it is looked up once per symbol and day.
     """
     keyed = _with_last_close(bars, bar_minutes)
-    days = _with_longer_trends(keyed.select(DAY_KEY).distinct(), daily_bars)
+    asked = keyed.select(DAY_KEY).distinct()
+    days = _with_longer_trends(asked, daily_bars, task_count_for(daily_bars))
     return keyed.join(broadcast_if_small(days), DAY_KEY).drop(*DAY_KEY)
 
 
@@ -90,13 +93,11 @@ def stream_with_higher_timeframes(
     first = F.greatest(F.min("trade_date"), F.date_sub(F.lit(since).cast("date"), 1))
     spans = daily_bars.groupBy("ticker").agg(F.sequence(F.least(first, last), last).alias("days"))
     days = spans.select("ticker", F.explode("days").alias("trade_date"))
-    answers = _with_longer_trends(days, daily_bars).drop("day_used", "week_used")
-    return (
-        _with_last_close(bars, bar_minutes)
-        .withColumn("trade_date", F.least("trade_date", last))
-        .join(broadcast_if_small(answers), DAY_KEY, "left")
-        .drop(*DAY_KEY)
-    )
+    tasks = task_count_for(daily_bars)
+    answers = _with_longer_trends(days, daily_bars, tasks).drop("day_used", "week_used")
+    keyed = _with_last_close(bars, bar_minutes)
+    keyed = keyed.withColumn("trade_date", F.least("trade_date", last))
+    return _join_days(keyed, answers, tasks, "left")
 
 
 def _with_last_close(bars: DataFrame, bar_minutes: int) -> DataFrame:
@@ -107,24 +108,51 @@ def _with_last_close(bars: DataFrame, bar_minutes: int) -> DataFrame:
     )
 
 
-def _with_longer_trends(days: DataFrame, daily_bars: DataFrame) -> DataFrame:
-    """One shuffle by ticker, into partitions of a bounded size, serves copies, weeks and scans."""
-    axis = DAILY.sized_for(daily_bars)
-    closes = clean_bars(axis.gather(daily_bars), axis).select(*DAY_KEY, "close_price")
-    weeks = (
-        closes.groupBy("ticker", week_end("trade_date"))
-        .agg(F.max_by("close_price", "trade_date"))
-        .toDF(*closes.columns)
+def _with_longer_trends(days: DataFrame, daily_bars: DataFrame, tasks: int) -> DataFrame:
+    """Sort the days in among the closes, so that one scan in `tasks` partitions answers them."""
+    closes = complete_bars(daily_bars).select(*DAY_KEY, "close_price")
+    timeline = (
+        days.dropna()
+        .unionByName(closes, allowMissingColumns=True)
+        .withColumn("asks", F.col("close_price").isNull())
+        .withColumn("turn", F.expr("2L * unix_date(trade_date) + int(asks)"))
     )
-
-    def look_up(days: DataFrame, series: DataFrame, length: int, used: str, name: str) -> DataFrame:
-        averages = scan(series, axis, [ema(length, name)])
-        events = averages.withColumn("event", F.struct(F.col("trade_date").alias(used), name))
-        answered = carry_forward(days, events, ["ticker"], "trade_date", axis.tasks)
-        return answered.select(*days.columns, "event.*")
-
-    days = look_up(days, closes, DAILY_TREND_LENGTH, "day_used", "daily_ema")
-    return look_up(days, weeks, WEEKLY_TREND_LENGTH, "week_used", "weekly_ema")
+    step = Step(("trade_date", "close_price"), LONGER_TRENDS, _advance_longer_trends)
+    answered = scan(timeline, Axis(DAILY.keys, "turn", tasks), [step], only="asks")
+    return answered.drop("close_price", "asks", "turn")
+
+
+def _advance_longer_trends(rows: Arrays, memory: Memory) -> Arrays:
+    """The averages that have closed by each row's date. Only a date's first row brings a close."""
+
+    def friday_of(days: np.ndarray) -> np.ndarray:
+        return FIRST_FRIDAY + 7 * np.ceil((days - FIRST_FRIDAY) / 7)
+
+    day = rows["trade_date"].astype("datetime64[D]").astype(float)
+    is_first, friday = day != memory.previous("day", day), friday_of(day)
+    close = np.where(is_first, rows["close_price"], np.nan)
+    day_used = memory.latest("day_used", np.where(np.isnan(close), np.nan, day))
+    week = friday_of(day_used)
+    earlier = memory.previous("week", week)
+    week_before = memory.latest("week_before", np.where(earlier < week, earlier, np.nan))
+    # A week's latest close is carried along until the first row of its Friday, where it counts.
+    carries = (week == friday) & (is_first | (day < friday))
+    carried = np.where(carries, memory.latest("close", close), np.nan)
+    return {
+        "day_used": day_used.astype("datetime64[D]"),
+        **ema(DAILY_TREND_LENGTH, "daily_ema").advance({"close_price": close}, memory),
+        "week_used": np.where(week <= day, week, week_before).astype("datetime64[D]"),
+        **weekly_ema(WEEKLY_TREND_LENGTH, "weekly_ema").advance(
+            {**rows, "close_price": carried}, memory
+        ),
+    }
+
+
+def _join_days(keyed: DataFrame, answers: DataFrame, tasks: int, how: str) -> DataFrame:
+    """Add each bar's answers, in `tasks` partitions if those are more than the session's."""
+    if tasks > task_count(keyed.sparkSession):
+        keyed = keyed.repartition(tasks, *DAY_KEY)
+    return keyed.join(broadcast_if_small(answers), DAY_KEY, how).drop(*DAY_KEY)
 
 
 def with_tick_faults(

@@ -93,6 +93,11 @@ class Memory(dict):
         """The value before each of `values`."""
         return self.extend(name, values, 1)[:-1]
 
+    def latest(self, name: str, values: np.ndarray) -> np.ndarray:
+        """Each of `values`, or in place of a NaN the last number before it."""
+        known = ~np.isnan(values)
+        return self.extend(name, values[known], 1)[known.cumsum()]
+
     def smooth(self, name: str, values: np.ndarray, length: int, weight: float) -> np.ndarray:
         """A running average that skips NaN.
 

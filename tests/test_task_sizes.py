@@ -81,3 +81,13 @@ def test_technical_features_are_sorted_in_bounded_partitions(inputs, capsys):
     daily = tenfold(inputs.table("daily_bars"))
     _, *sorted_in = shuffle_widths(prices.technical_features(daily), capsys)
     assert sorted_in == [task_count_for(daily)]
+
+
+def test_a_stream_holds_its_daily_history_in_a_single_sort(inputs, lookups, capsys):
+    daily = tenfold(inputs.table("daily_bars"))
+    stream = bars.stream_with_higher_timeframes(inputs.stream("intraday_bars"), daily, None)
+    assert shuffle_widths(stream, capsys) == [task_count_for(daily)]
+    lookups[0].explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Sort [") == 1
+    assert not re.search(r"Aggregate\(keys?=\[[^\]]*trade_date", plan)
