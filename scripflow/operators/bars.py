@@ -68,16 +68,17 @@ def resample_bars(bars: DataFrame) -> DataFrame:
 
 
 def with_higher_timeframes(
-    bars: DataFrame, daily_bars: DataFrame, bar_minutes: int = BAR_MINUTES
+    bars: DataFrame, daily_bars: DataFrame, bar_minutes: int = BAR_MINUTES, tasks: int = 1
 ) -> DataFrame:
     """Give each intraday bar the daily and weekly averages that had closed by its own close.
 
     All bars between two market closes share an answer, so it is looked up once per symbol and day.
+    The bars meet their answers in `tasks` partitions, if those are more than the session's.
     """
     keyed = _with_last_close(bars, bar_minutes)
     asked = keyed.select(DAY_KEY).distinct()
     days = _with_longer_trends(asked, daily_bars, task_count_for(daily_bars))
-    return keyed.join(broadcast_if_small(days), DAY_KEY).drop(*DAY_KEY)
+    return _join_days(keyed, days, tasks, "inner")
 
 
 def stream_with_higher_timeframes(

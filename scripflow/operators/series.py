@@ -223,7 +223,7 @@ def cut_into_pieces(bars: DataFrame, axis: Axis) -> tuple[DataFrame, Axis]:
     size = max(rows_per_task(bars.sparkSession), MIN_PIECE_BARS)
     numbered = position_by_slices(bars, axis.keys, [axis.time])
     pieces = numbered.withColumn("piece", F.expr(f"(position - 1) div {size}"))
-    return pieces, Axis((*axis.keys, "piece"), axis.time)
+    return pieces, replace(axis, keys=(*axis.keys, "piece"))
 
 
 def _starting_memories(

@@ -36,7 +36,7 @@ from scripflow.operators.series import (
     scan,
     scan_in_pieces,
 )
-from scripflow.session import broadcast_if_small, materialize
+from scripflow.session import broadcast_if_small, materialize, materialize_columns
 
 NEUTRAL_RSI = 50
 # The columns that trigger a buy and a sell, for each kind of entry.
@@ -272,7 +272,9 @@ def intraday_trend_entries(
     bars: DataFrame, daily_bars: DataFrame, settings: TrendSettings = TrendSettings()
 ) -> DataFrame:
     """The sized entries on clean intraday bars, with the longer trends taken from daily bars."""
-    with_trends = with_higher_timeframes(materialize(bars), daily_bars)
-    gated = with_time_gates(with_trends, INTRADAY, settings)
-    flagged = scan_in_pieces(gated, INTRADAY, entry_steps(settings, daily=False), "signals")
-    return sized_entries(flagged, INTRADAY, settings)
+    bars = materialize_columns(bars)
+    axis = INTRADAY.sized_for(bars)
+    with_trends = with_higher_timeframes(bars, daily_bars, tasks=axis.tasks)
+    gated = with_time_gates(with_trends, axis, settings)
+    flagged = scan_in_pieces(gated, axis, entry_steps(settings, daily=False), "signals")
+    return sized_entries(flagged, axis, settings)

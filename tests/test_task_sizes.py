@@ -6,10 +6,11 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scripflow.operators import bars, portfolio, prices, signals
 from scripflow.operators.series import INTRADAY
-from scripflow.session import broadcast_if_small, task_count, task_count_for
+from scripflow.session import ROWS_PER_TASK, broadcast_if_small, task_count, task_count_for
 from scripflow.sources.inputs import Inputs
 
 
@@ -91,3 +92,13 @@ def test_a_stream_holds_its_daily_history_in_a_single_sort(inputs, lookups, caps
     plan = capsys.readouterr().out
     assert plan.count("Sort [") == 1
     assert not re.search(r"Aggregate\(keys?=\[[^\]]*trade_date", plan)
+
+
+def test_intraday_bars_are_joined_and_scanned_in_bounded_partitions(spark, inputs, capsys):
+    spark.conf.set(ROWS_PER_TASK, "1000")
+    copies = inputs.table("intraday_bars").selectExpr("*", "explode(sequence(1, 10)) AS copy")
+    intraday = copies.withColumn("symbol", F.concat("symbol", F.col("copy").cast("string")))
+    intraday = bars.clean_bars(intraday.drop("copy"), INTRADAY)
+    signals.intraday_trend_entries(intraday, inputs.table("daily_bars")).explain()
+    widths = re.findall(r"hashpartitioning\([^)]*, (\d+)\), REPARTITION", capsys.readouterr().out)
+    assert set(map(int, widths)) == {task_count_for(intraday)} != {task_count(spark)}
