live_trading_session: stop reading the same rows again

Symptom: Each tick batch was scanned five to seven times, a few new symbols rescanned all daily history, and a restart copied the last day's closed bars again.
Evidence: On 0.10 GB the session read 60.8M rows, 25.8M of them from batches of 4.4M ticks and 8.0M from 4.0M daily bars.
Fix: One grouped pass gives a batch's rejected ticks, days, slots and last arrival; a few new symbols become a filter on the daily scan; a restart copies bars from where the strategy stopped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2463 -> 2213 s, shuffle 8.04 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 9.91 -> 6.21 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 407 -> 407 MB; at 6 GB of input CPU 10293 -> 10390 s, shuffle 53.19 -> 51.86 GB, spill 0.00 -> 0.00 GB, read 61.66 -> 38.56 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2296 -> 2425 s, shuffle 7.62 -> 7.41 GB, spill 0.00 -> 0.00 GB, read 9.72 -> 6.08 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 407 -> 407 MB.

@@ -8,7 +8,6 @@ from datetime import datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scripflow.jobs.alerts import ALERT_FOLDER
 from scripflow.operators.bars import (
@@ -81,7 +80,7 @@ def stream_closed_bars(inputs: Inputs, output: str, run: StreamRun) -> DataFrame
     builder = BarBuilder(inputs.spark, output)
 
     def add_and_close(ticks: DataFrame) -> None:
-        (newest,) = builder.add(ticks).where("reason IS NULL").agg(F.max("ts")).first()
+        newest = builder.add(ticks).traded
         builder.close_bars(newest and newest - WATERMARK_DELAY)
 
     ticks = inputs.stream("ticks", run.files_per_batch)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +33,8 @@ DAYS_MERGED = 7
 
 Days = tuple[date, date]
 ALL_DAYS = (date.min, date.max)
+# The first and the last time of some rows, and their days.
+Span = tuple[datetime | None, datetime | None, list[date]]
 
 
 class Write(NamedTuple):
@@ -241,19 +243,22 @@ class Ledger(DatedTable):
     drops late rows, nor state that grows for ever.
     """
 
-    def add(self, rows: DataFrame) -> list[date]:
-        """Record those of the distinct `rows` that are new. Returns the days that `rows` have."""
-        known, days = self.around(rows)
+    def add(self, rows: DataFrame, span: Span | None = None) -> list[date]:
+        """Record those of the distinct `rows` that are new. Returns the days that `rows` have.
+
+        A caller that knows their `span` saves a pass over them.
+        """
+        known, days = self.around(rows, span)
         if days:
             new = rows.join(known, self.key, "left_anti")
             self._append(new.select(known.columns), days, added=[])
         return days
 
-    def around(self, rows: DataFrame) -> tuple[DataFrame, list[date]]:
+    def around(self, rows: DataFrame, span: Span | None = None) -> tuple[DataFrame, list[date]]:
         """The recorded rows of the days and the span of time that `rows` have, and those days."""
         instant = f"CAST({self.time} AS timestamp_ntz)"
-        span = (f"min({instant})", f"max({instant})", f"collect_set(date({instant}))")
-        ((first, last, days),) = rows.selectExpr(*span).collect()
+        measures = (f"min({instant})", f"max({instant})", f"collect_set(date({instant}))")
+        first, last, days = span or rows.selectExpr(*measures).collect()[0]
         inside = f"{self.time} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
         return self.on(days).where(inside if days else "false"), days
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scripflow.operators.orders import OrderSettings
 from scripflow.sources.inputs import Inputs
@@ -46,7 +45,7 @@ class TickChain:
         Once the feed has passed a bar's end by the longest allowed delay, any further tick for that
         bar would be too late.
         """
-        (arrived,) = self.builder.add(ticks).agg(F.max("received_at")).first()
+        arrived = self.builder.add(ticks).received
         self.finish_bars(arrived and arrived - self.builder.max_delay_minutes * MINUTE)
 
     def finish_all_bars(self) -> None:
@@ -56,9 +55,8 @@ class TickChain:
 
     def finish_bars(self, complete_until: datetime | None) -> None:
         """Close the bars that end by an instant, and write their alerts and orders."""
-        self.builder.close_bars(complete_until)
-        if until := self.builder.closed_until:
-            since = self.alerts.number and datetime.min + self.alerts.number * MINUTE
-            if since != until:
-                bars = self.builder.finished(self.builder.closed, since)
-                self.alerts.advance(bars, (until - datetime.min) // MINUTE)
+        since = self.alerts.number and datetime.min + self.alerts.number * MINUTE
+        self.builder.close_bars(complete_until, copied_until=since)
+        if (until := self.builder.closed_until) and since != until:
+            bars = self.builder.finished(self.builder.closed, since)
+            self.alerts.advance(bars, (until - datetime.min) // MINUTE)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scripflow.errors import InputError
+from scripflow.functions.symbols import to_ticker
 from scripflow.operators.bars import PRICE_COLUMNS, complete_bars, is_complete
 from scripflow.operators.series import DAILY, INTRADAY
 from scripflow.operators.trading_days import advancing_trends, stored_closes
@@ -26,6 +27,8 @@ from scripflow.streaming.state import NOT_NEWER, SCANNED, ResumedScan
 
 INVALID = "invalid_price"
 PUBLISHED = "_PUBLISHED"
+# Up to this many new symbols are named to the scan of the daily bars, so that it can skip the rest.
+MAX_NAMED_TICKERS = 500
 
 
 class Follower:
@@ -113,9 +116,13 @@ class Follower:
             return states
         firsts = bars.groupBy("symbol").agg(F.min("ts").cast("date").alias("first_day"))
         newcomers = broadcast_if_small(firsts.join(states, "symbol", "left_anti"))
-        if newcomers.isEmpty():
+        tickers = newcomers.select(to_ticker("symbol")).head(MAX_NAMED_TICKERS + 1)
+        if not tickers:
             return states
-        history = stored_closes(self.inputs.table("daily_bars"), newcomers)
+        daily_bars = self.inputs.table("daily_bars")
+        if len(tickers) <= MAX_NAMED_TICKERS:
+            daily_bars = daily_bars.where(F.col("ticker").isin([ticker for (ticker,) in tickers]))
+        history = stored_closes(daily_bars, newcomers)
         warm_up = ResumedScan(INTRADAY, [advancing_trends()], only="never")
         warmed = warm_up.advance_whole(history.withColumn("never", F.lit(False)), states)
         return warm_up.states(warmed)

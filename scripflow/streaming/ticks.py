@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scripflow.functions.times import time_slot, wall_clock
+from scripflow.functions.times import EPOCH, time_slot, wall_clock
 from scripflow.operators.bars import (
     BAR_MINUTES,
     MAX_TICK_DELAY_MINUTES,
@@ -23,12 +24,19 @@ from scripflow.operators.bars import (
 )
 from scripflow.session import concurrently, materialize
 from scripflow.sources.schemas import PRICES, SCHEMAS
-from scripflow.sources.tables import DatedTable, KeyedTable, Ledger
+from scripflow.sources.tables import DatedTable, KeyedTable, Ledger, Span
 
 BAR_SCHEMA = f"symbol string, bar_start timestamp_ntz, {PRICES}, tick_count bigint"
 PRICE_SCHEMA = "symbol string, price double, ts timestamp_ntz, tick_id bigint"
 
 
+class Progress(NamedTuple):
+    """How far a batch has come: its last arrival, and its last trade without a fault."""
+
+    received: datetime | None
+    traded: datetime | None
+
+
 class BarBuilder:
     """The tables in which ticks become bars, whatever order the ticks are read in."""
 
@@ -70,35 +78,47 @@ class BarBuilder:
     def _copied_until(self) -> date | None:
         return self.closed.last_day()
 
-    def add(self, ticks: DataFrame) -> DataFrame:
+    def add(self, ticks: DataFrame) -> Progress:
         """Record a batch of ticks, and rebuild the bars of the time slots that it touches.
 
-        Returns the distinct ticks, each with any `reason` that lies in the tick itself. The batch is
-        not copied: its files are quicker to read again, and only the writes need to drop repeats.
+        The batch is not copied. It is read once for its outline and once for its usable ticks.
         """
-        checked = with_tick_faults(ticks, self.max_delay_minutes)
-        usable, rejected = checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
+        checked, usable = with_tick_faults(ticks, self.max_delay_minutes), F.col("reason").isNull()
         if self.closed_until:
-            behind = F.col("ts") < wall_clock(self.closed_until)
-            usable, stragglers = usable.where(~behind), usable.where(behind)
-            uncounted = stragglers.join(self.accepted.around(stragglers)[0], "tick_id", "left_anti")
-            rejected = rejected.unionByName(uncounted.withColumn("reason", F.lit("bar_closed")))
+            usable &= F.col("ts") >= wall_clock(self.closed_until)
+        outline = materialize(self._outline(checked, usable))
+        (found,) = outline.selectExpr(
+            "max(last_received) AS received",
+            "max(last_ts) FILTER (WHERE reason IS NULL) AS traded",
+            "min(first_ts) FILTER (WHERE usable) AS first",
+            "max(last_ts) FILTER (WHERE usable) AS last",
+            "collect_set(day) FILTER (WHERE usable) AS days",
+            "count_if(reason IS NULL AND NOT usable) AS stragglers",
+        ).collect()
+        left_out = outline.where("NOT usable").select(checked.columns)
+        slots = outline.where("usable AND day IS NOT NULL").select("slot")
+        span = found.first, found.last, found.days
         writes = [
-            lambda: self.quarantine.add(materialize(rejected.distinct())),
-            lambda: self._accept(usable),
+            lambda: self._reject(left_out, found.stragglers > 0),
+            lambda: self._accept(checked.where(usable), span, slots),
         ]
         concurrently(self.bars.spark, lambda write: write(), writes)
-        return checked.distinct()
+        return Progress(found.received, found.traded)
 
     def newest_tick(self) -> datetime | None:
         """The time of the latest accepted trade."""
         return _newest(self.accepted)
 
-    def close_bars(self, complete_until: datetime | None) -> None:
+    def close_bars(
+        self, complete_until: datetime | None, copied_until: datetime | None = None
+    ) -> None:
         """Copy to `closed` the bars that end by `complete_until`, or by an earlier call's instant.
 
         They never change again: a new tick for one of them is quarantined as 'bar_closed'.
+        A restarted caller that knows up to when bars were copied saves copying their day again.
         """
+        if copied_until and copied_until == self.closed_until:
+            self._copied_until = copied_until
         if complete_until:
             bar = timedelta(minutes=self.bar_minutes)
             until = complete_until - (complete_until - datetime(1970, 1, 1)) % bar
@@ -119,11 +139,32 @@ class BarBuilder:
         days = map(date.fromordinal, range(since.toordinal(), self.closed_until.toordinal() + 1))
         return bars.on(days).where(final & (F.col(bars.time) >= wall_clock(since)))
 
-    def _accept(self, ticks: DataFrame) -> None:
-        if days := self.accepted.add(ticks.distinct()):
+    def _outline(self, checked: DataFrame, usable: Column) -> DataFrame:
+        """Each tick that is not `usable` once, and for all the others one row per time slot."""
+        # A time slot would drop the ticks that have no time.
+        slot = time_slot(F.coalesce("ts", F.expr(EPOCH)), self.bar_minutes)["start"].alias("slot")
+        placed = checked.select("*", slot, F.col("ts").cast("date").alias("day"))
+        left_out = (F.when(~usable, F.col(name)).alias(name) for name in checked.columns)
+        return placed.groupBy("day", "slot", usable.alias("usable"), *left_out).agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.max("received_at").alias("last_received"),
+        )
+
+    def _reject(self, left_out: DataFrame, has_stragglers: bool) -> None:
+        rejected = left_out.where("reason IS NOT NULL")
+        if has_stragglers:
+            stragglers = left_out.where("reason IS NULL")
+            uncounted = stragglers.join(self.accepted.around(stragglers)[0], "tick_id", "left_anti")
+            closed = materialize(uncounted.withColumn("reason", F.lit("bar_closed")))
+            rejected = rejected.unionByName(closed)
+        self.quarantine.add(rejected)
+
+    def _accept(self, ticks: DataFrame, span: Span, slots: DataFrame) -> None:
+        if days := self.accepted.add(ticks.distinct(), span):
             slot = time_slot("ts", self.bar_minutes)["start"].alias("slot")
             # At most one row per bar interval of the batch's time span.
-            touched = F.broadcast(ticks.select(slot).distinct())
+            touched = F.broadcast(slots)
             in_touched = self.accepted.on(days).select("*", slot).join(touched, "slot", "left_semi")
             self.bars.upsert(ticks_to_bars(in_touched, self.bar_minutes), days)
 
