refresh_fact_snapshot: read the merged table without sorting it

Symptom: Reading the table back sorted every stored and crawled fact twice and shuffled all of them, so a task's memory rose with the table.
Evidence: For ten times the data the largest task went from 42 to 134 MB and the read-back made 132 of 226 MB of shuffle; the totals grew no faster than the data (powers 0.90 for CPU, 1.00 for shuffle).
Fix: The last write passes through, and earlier rows meet only the upserted keys, which are broadcast while measured small and joined by shuffle otherwise.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1050 -> 801 s, shuffle 2.39 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.58 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 5255 -> 3245 s, shuffle 15.47 -> 6.33 GB, spill 4.24 -> 4.34 GB, read 5.24 -> 3.97 GB, longest task 177 -> 141 s, peak JVM execution memory of a task 1007 -> 885 MB; with hot keys, at 1 GB of input CPU 1005 -> 603 s, shuffle 2.39 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.58 GB, longest task 40 -> 28 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scripflow.errors import InputError
-from scripflow.session import concurrently
+from scripflow.session import broadcast_if_small, concurrently
 from scripflow.sources import files
 
 # Text formats would otherwise cut timestamps to milliseconds.
@@ -121,7 +122,7 @@ class Table:
         upsert = next((write.tags for write in writes if "key" in write.tags), None)
         if not upsert or len({write.day for write in writes}) == len(writes):
             return self.spark.read.load(folders, writes[-1].file_format, self.schema)
-        rows = _winners(self.spark.read.parquet(*folders), upsert["key"], upsert["newest"])
+        rows = _winners(self.spark, writes, upsert["key"], upsert["newest"])
         return rows.to(StructType.fromDDL(self.schema)) if self.schema else rows
 
     def _write(
@@ -278,8 +279,21 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
-def _winners(rows: DataFrame, key: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
-    write = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("write")
-    versions = rows.withColumn("_version", F.struct(*newest_by, write))
-    newest = versions.groupBy(*key).agg(F.max("_version").alias("_version"))
-    return versions.join(newest, [*key, "_version"], "left_semi").select(rows.columns)
+def _winners(
+    spark: SparkSession, writes: Sequence[Write], key: Sequence[str], newest_by: Sequence[str]
+) -> DataFrame:
+    rows = spark.read.parquet(*(write.folder for write in writes))
+    if newest_by or writes[0].day != date.min:
+        write = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("write")
+        versions = rows.withColumn("_version", F.struct(*newest_by, write))
+        newest = versions.groupBy(*key).agg(F.max("_version").alias("_version"))
+        return versions.join(newest, [*key, "_version"], "left_semi").select(rows.columns)
+    # An undated table has few writes. If their order alone decides, the first replaces no row and
+    # the last loses none, so only the upserts' keys have to meet the rows before them.
+    read = spark.read.schema(rows.schema).parquet
+    parts = [read(write.folder).withColumn("_write", F.lit(write.number)) for write in writes]
+    earlier, upserts = (reduce(DataFrame.union, own) for own in (parts[:-1], parts[1:]))
+    newest = broadcast_if_small(upserts.groupBy(*key).agg(F.max("_write").alias("_newest")))
+    kept = earlier.join(newest, list(key), "left").where("nvl(_newest, _write) = _write")
+    winners = kept.select(rows.columns).union(parts[-1].select(rows.columns))
+    return winners.where(" AND ".join(f"`{name}` IS NOT NULL" for name in key))

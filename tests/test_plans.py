@@ -33,6 +33,7 @@ def plan_of(capsys):
         (facts.normalize_amounts, 1),
         (facts.annual_growth, 2),
         (crawl.extract_table_cells, 1),
+        (crawl.refresh_fact_snapshot, 0),
         (prices.technical_features, 2),
         (signals.trend_entries, 2),
         (signals.donchian_channels, 2),

@@ -48,6 +48,19 @@ def test_upserts_replace_whole_keys_and_compaction_changes_nothing(spark, tmp_pa
     assert len(table.current()) == 2
 
 
+def test_the_last_write_of_a_key_wins_with_all_its_rows(spark, either_plan, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), VERSIONED, ["name"])
+    stored, unnamed = [("A", 1, "x"), ("A", 1, "x"), ("", None, None)], (None, 1, "x")
+    table.replace(frame(spark, [*stored, ("B", 9, "x"), ("C", 9, "x"), unnamed], VERSIONED))
+    second = [("B", 2, None), *((f"N{n}", n, "x") for n in range(200))]
+    third = [("C", 1, "y"), ("C", 1, "y"), ("C", 1, "z")]
+    table.upsert(frame(spark, [*second, ("C", 2, "x"), unnamed], VERSIONED))
+    for rows in ([*third, unnamed], []):
+        table.upsert(frame(spark, rows, VERSIONED))
+        for reader in (table, Table(spark, str(tmp_path))):
+            assert sorted(reader.read().collect()) == sorted([*stored, *second, *third])
+
+
 def test_a_ledger_records_a_key_once_and_opens_only_the_days_asked_for(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path), STAMPED, ["id"], "ts")
     rows = [(day, datetime(2024, 3, day, 2, 30)) for day in (9, 10, 20)]
